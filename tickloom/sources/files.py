@@ -1,0 +1,56 @@
+"""The few file operations that Spark has no API for, on whatever file system a path names."""
+
+from __future__ import annotations
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """The Hadoop file system that holds ``location``."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _matches(self, pattern: str) -> JavaObject | list:
+        return self._system.globStatus(self._path(pattern)) or []
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def find(self, pattern: str) -> list[str]:
+        """The paths that match a glob, in order of name."""
+        return [match.getPath().toString() for match in self._matches(pattern)]
+
+    def find_last(self, pattern: str) -> str | None:
+        """The last path by name that matches a glob."""
+        matches = self._matches(pattern)
+        return matches[len(matches) - 1].getPath().toString() if matches else None
+
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
+    def rename(self, source: str, target: str) -> None:
+        """Give ``source`` a name that is not taken yet."""
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not rename {source} to {target}")
+
+    def set_modified(self, path: str, epoch_millis: int) -> None:
+        self._system.setTimes(self._path(path), epoch_millis, -1)
+
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file that does not exist yet."""
+        stream = self._system.create(self._path(path), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()

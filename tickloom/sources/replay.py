@@ -1,0 +1,33 @@
+"""Replaying recorded rows as a stream, to backfill a streaming job or try one out."""
+
+from __future__ import annotations
+
+import math
+import time
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from tickloom.session import scratch_folder
+from tickloom.sources.files import Files
+
+MICRO_BATCHES = 2
+
+
+def replay_in_order(rows: DataFrame, order: Sequence[str], micro_batches: int = MICRO_BATCHES) -> DataFrame:
+    """A stream of ``rows`` in which no micro-batch holds a row that comes before one of an earlier micro-batch.
+
+    The rows are copied to the shared folder in consecutive ranges, one per file. A file stream takes the
+    oldest files first, so the copies are stamped in range order.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "replay")
+    rows.repartitionByRange(micro_batches * spark.sparkContext.defaultParallelism, *order).write.parquet(folder)
+
+    files = Files(spark, folder)
+    ranges = sorted(files.find(f"{folder}/part-*"), key=lambda path: (len(path), path))
+    first_stamp = int(time.time()) - len(ranges)
+    for number, path in enumerate(ranges):
+        files.set_modified(path, 1000 * (first_stamp + number))
+    per_trigger = max(1, math.ceil(len(ranges) / micro_batches))
+    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_trigger).parquet(folder)
