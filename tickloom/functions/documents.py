@@ -1,11 +1,13 @@
 """Strict reading of JSON documents.
 
-Documents are parsed into variants rather than typed structs. A variant keeps the JSON type of each value,
-so the number ``1.5`` differs from the text ``"1.5"``, and one bad field never spoils its neighbours.
+Values are parsed into variants rather than typed columns. A variant keeps its JSON type, so the number
+``1.5`` differs from the text ``"1.5"``, and one bad field never spoils its neighbours.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,24 +15,33 @@ from tickloom.functions.columns import as_column, opaque
 from tickloom.functions.numbers import finite
 
 DECIMAL_TEXT = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
-_END_MARK = "tickloom:end-of-document"
+_END_MARK = "tickloom_end_mark"
+
+
+def _parse_whole(text: Column, as_type: str, mark_of: Callable[[Column], Column]) -> Column:
+    # Spark's parser stops after the first value and ignores the rest. Making it go on to a closing
+    # mark exposes trailing junk.
+    listed = F.when(text.rlike(r"^\s*\{"), F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]')))
+    values = F.from_json(listed, f"array<{as_type}>", {"allowSingleQuotes": "false"})
+    checked = F.transform(F.array(values), lambda pair: F.when(mark_of(F.get(pair, 1)).isNotNull(), F.get(pair, 0)))
+    return opaque(F.get(checked, 0))
 
 
 def parse_object(text: Column | str) -> Column:
     """``text`` as a variant if it is exactly one complete JSON object, else null.
 
     Bare ``NaN`` and ``Infinity`` count as numbers. Select the result as a column of its own before reading
-    its fields, so that each text is parsed once.
+    from it, so that each text is parsed once.
     """
-    text = as_column(text)
-    # Spark's parser stops after the first value and ignores the rest. Making it go on to a closing
-    # mark exposes trailing junk.
-    listed = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
-    values = F.from_json(F.when(text.rlike(r"^\s*\{"), listed), "array<variant>", {"allowSingleQuotes": "false"})
-    checked = F.transform(
-        F.array(values), lambda parsed: F.when(F.get(parsed, 1).try_cast("string") == _END_MARK, F.get(parsed, 0))
-    )
-    return opaque(F.get(checked, 0))
+    return _parse_whole(as_column(text), "variant", lambda closing: value_at(closing, _END_MARK))
+
+
+def parse_fields(text: Column | str, fields: str) -> Column:
+    """Like ``parse_object``, but faster where the top-level names are known: a struct of just those.
+
+    Each of ``fields`` is declared as ``variant``, or as ``string`` to get any value as text.
+    """
+    return _parse_whole(as_column(text), f"struct<{fields}, {_END_MARK} string>", lambda closing: closing[_END_MARK])
 
 
 def value_at(document: Column | str, path: str) -> Column:
@@ -43,33 +54,27 @@ def text_at(document: Column | str, path: str) -> Column:
     return F.try_variant_get(document, f"$.{path}", "string")
 
 
-def _type_at(document: Column | str, path: str) -> Column:
-    return F.schema_of_variant(value_at(document, path))
-
-
-def is_set(document: Column | str, path: str) -> Column:
-    """Whether ``path`` holds something other than JSON null."""
-    value = value_at(document, path)
+def is_set(value: Column) -> Column:
+    """Whether a variant is present and not JSON null."""
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
-def number_at(document: Column | str, path: str) -> Column:
-    """The finite JSON number at ``path``, else null. Text and booleans are not numbers."""
-    is_number = F.substring_index(_type_at(document, path), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-    return F.when(is_number, finite(F.try_variant_get(document, f"$.{path}", "double")))
+def as_number(value: Column) -> Column:
+    """A variant that is a finite JSON number, else null. Text and booleans are not numbers."""
+    is_number = F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+    return F.when(is_number, finite(value.try_cast("double")))
 
 
-def integer_at(document: Column | str, path: str) -> Column:
-    """The JSON integer at ``path``, else null."""
-    return F.when(_type_at(document, path) == "BIGINT", F.try_variant_get(document, f"$.{path}", "bigint"))
+def as_integer(value: Column) -> Column:
+    """A variant that is a JSON integer, else null."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
-def amount_at(document: Column | str, path: str) -> Column:
-    """The finite amount at ``path``, written as a JSON number or as decimal text, else null."""
-    text = text_at(document, path)
+def as_amount(text: Column) -> Column:
+    """The finite amount in the text of a JSON number or of a decimal string, else null."""
     return F.when(text.rlike(DECIMAL_TEXT), finite(text.try_cast("double")))
 
 
-def members(document: Column | str) -> Column:
-    """An object's members as an array of ``(key, value)``; null for any other JSON value."""
-    return F.map_entries(F.try_variant_get(document, "$", "map<string,variant>"))
+def members(value: Column) -> Column:
+    """An object's members as an array of ``(key, value)``; null for any other variant."""
+    return F.map_entries(value.try_cast("map<string,variant>"))

@@ -18,7 +18,7 @@ def is_finite(value: Column | str) -> Column:
 
 def finite(value: Column | str) -> Column:
     """The value if it is finite, else null."""
-    return F.when(is_finite(value), as_column(value))
+    return F.when(F.abs(value) < math.inf, as_column(value))
 
 
 def or_zero(value: Column | str) -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -32,11 +32,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class BatchSettings:
-    """How a run filters. Turn ``learns_from_warm_up`` off where the model was trained on those very ticks."""
+    """How a run filters."""
 
     rule: SigmaRule = SigmaRule()
     chunk_size: int = CHUNK_SIZE
-    learns_from_warm_up: bool = True
 
 
 def archive_accepted(verdicts: DataFrame, warehouse: Warehouse, run_id: str, as_of: datetime) -> None:
@@ -56,7 +55,11 @@ def update_counters(verdicts: DataFrame, warehouse: Warehouse, run_id: str) -> D
 def run_batch(
     landed: DataFrame, warehouse: Warehouse, run_id: str, as_of: datetime, settings: BatchSettings = BatchSettings()
 ) -> None:
-    """Make one run over the ``landed`` rows. It is marked as finished only once all four outputs are stored."""
+    """Make one run over the ``landed`` rows. It is marked as finished only once all four outputs are stored.
+
+    If the rows have a column ``is_learnt``, it marks those that the model was already trained on. They
+    are filtered like any other, but not pooled into the model a second time.
+    """
     if warehouse.finished_runs.has(run_id):
         return
     run = run_filter(
@@ -64,7 +67,7 @@ def run_batch(
         warehouse.models.current(before=run_id),
         rule=settings.rule,
         chunk_size=settings.chunk_size,
-        learn_from=None if settings.learns_from_warm_up else ~is_calibration(),
+        learn_from=~F.col("is_learnt") if "is_learnt" in landed.columns else None,
     )
     verdicts = pin(run.verdicts)
     market = verdicts.where(is_accepted() & ~is_calibration())
@@ -111,4 +114,4 @@ def cold_start(
 ) -> None:
     """Learn a first model from the warm-up ticks if there is none, then process the backlog with it."""
     calibrate(landed, warehouse.models, as_of)
-    process_backlog(landed, warehouse, as_of, replace(settings, learns_from_warm_up=False))
+    process_backlog(landed.withColumn("is_learnt", is_calibration()), warehouse, as_of, settings)

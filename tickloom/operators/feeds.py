@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.documents import amount_at, integer_at, members, number_at, parse_object, text_at
+from tickloom.functions.documents import as_amount, as_integer, as_number, members, parse_object, text_at, value_at
 from tickloom.operators.lookups import attach
 from tickloom.operators.spans import ARRIVAL_ORDER, over_recent_rows
 from tickloom.session import pin
@@ -31,22 +31,22 @@ def _entry(symbol: Column, ts: Column, price: Column) -> Column:
 
 
 def _trade_entries(document: Column) -> Column:
-    millis = integer_at(document, "data.E")
+    millis = as_integer(value_at(document, "data.E"))
     ts = F.when(millis.between(0, LAST_MILLI_OF_9999), F.timestamp_millis(millis))
-    entry = _entry(F.lower(text_at(document, "data.s")), ts, amount_at(document, "data.p"))
+    entry = _entry(F.lower(text_at(document, "data.s")), ts, as_amount(text_at(document, "data.p")))
     return F.when(text_at(document, "data.e") == TRADE, F.array(entry))
 
 
 def _quote_entries(document: Column) -> Column:
-    entry = _entry(F.col("symbol"), F.col("received_at"), amount_at(document, "data.amount"))
+    entry = _entry(F.col("symbol"), F.col("received_at"), as_amount(text_at(document, "data.amount")))
     return F.when(document.isNotNull(), F.array(entry))
 
 
 def _snapshot_entries(document: Column) -> Column:
-    entries = F.transform(
-        members(document), lambda asset: _entry(asset["key"], F.col("received_at"), number_at(asset["value"], "usd"))
-    )
-    return F.filter(entries, lambda entry: entry["price"].isNotNull())
+    def entry_of(asset: Column) -> Column:
+        return _entry(asset["key"], F.col("received_at"), as_number(value_at(asset["value"], "usd")))
+
+    return F.filter(F.transform(members(document), entry_of), lambda entry: entry["price"].isNotNull())
 
 
 def unpack_payloads(payloads: DataFrame) -> DataFrame:

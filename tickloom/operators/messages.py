@@ -7,12 +7,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.documents import is_set, number_at, parse_object, text_at
+from tickloom.functions.documents import as_number, is_set, parse_fields
 from tickloom.functions.times import format_time, parse_time
 from tickloom.operators.lookups import with_display_name
 from tickloom.operators.ticks import TICK_IDENTITY, in_warm_up
 
 TICK_COLUMNS = ["seq", "received_at", "sensor_id", "ts", "price", "feed"]
+_TICK_FIELDS = "sensor_id string, price variant, temp variant, timestamp string, source string"
 
 
 def encode(ticks: DataFrame, roster: DataFrame, published_at: Column) -> DataFrame:
@@ -32,40 +33,41 @@ def encode(ticks: DataFrame, roster: DataFrame, published_at: Column) -> DataFra
 
 def with_fields(messages: DataFrame) -> DataFrame:
     """Add the seven fields of each ``body`` as a reader finds them, without checking that they make a tick."""
+    sent = F.col("sent")
     fields = {
-        "sensor_id": text_at("document", "sensor_id"),
-        "crypto_name": text_at("document", "crypto_name"),
-        "price": number_at("document", "price"),
-        "temp": number_at("document", "temp"),
-        "time_text": text_at("document", "timestamp"),
-        "source": text_at("document", "source"),
-        "ingestion_time": text_at("document", "ingestion_time"),
+        "sensor_id": sent["sensor_id"],
+        "crypto_name": sent["crypto_name"],
+        "price": as_number(sent["price"]),
+        "temp": as_number(sent["temp"]),
+        "time_text": sent["timestamp"],
+        "source": sent["source"],
+        "ingestion_time": sent["ingestion_time"],
     }
-    return messages.withColumn("document", parse_object("body")).withColumns(fields).drop("document")
+    parsed = parse_fields("body", f"{_TICK_FIELDS}, crypto_name string, ingestion_time string")
+    return messages.withColumn("sent", parsed).withColumns(fields).drop("sent")
 
 
 def inspect(messages: DataFrame) -> DataFrame:
     """Add each message's tick columns and ``reason``: why it is not a tick, or null if it is one."""
-    document = F.col("document")
-    price = F.when(is_set(document, "temp"), number_at(document, "temp")).otherwise(number_at(document, "price"))
+    sent, body = F.col("sent"), F.col("body")
     tick = F.struct(
-        text_at(document, "sensor_id").alias("sensor_id"),
-        parse_time(text_at(document, "timestamp")).alias("ts"),
-        price.alias("price"),
-        text_at(document, "source").alias("feed"),
+        "sent.sensor_id",
+        parse_time("sent.timestamp").alias("ts"),
+        as_number(F.col("amount")).alias("price"),
+        sent["source"].alias("feed"),
     )
     reason = (
-        F.when(F.col("body").isNull() | (F.col("body") == ""), "empty")
-        .when(document.isNull(), "malformed")
-        .when(F.col("sensor_id").isNull(), "no_series")
-        .when(F.col("ts").isNull(), "bad_time")
-        .when(F.col("price").isNull(), "bad_price")
+        F.when(body.isNull() | (body == ""), "empty")
+        .when(sent.isNull(), "malformed")
+        .when(F.isnull("sensor_id"), "no_series")
+        .when(F.isnull("ts"), "bad_time")
+        .when(F.isnull("price"), "bad_price")
     )
     return (
-        messages.select("seq", "received_at", "body", parse_object("body").alias("document"))
+        messages.select("seq", "received_at", "body", parse_fields(body, _TICK_FIELDS).alias("sent"))
+        .withColumn("amount", F.when(is_set(sent["temp"]), sent["temp"]).otherwise(sent["price"]))
         .select("*", F.inline(F.array(tick)))
-        .withColumn("reason", reason)
-        .drop("document")
+        .select(*TICK_COLUMNS, "body", reason.alias("reason"))
     )
 
 
@@ -99,10 +101,10 @@ def landing_lines(messages: DataFrame, ready_at: datetime | None) -> DataFrame:
     The message's own text is kept, unknown fields included. Its offset, its receipt time and, during
     warm-up, ``"is_calibration": true`` go in front of the closing brace, where they outrank namesakes.
     """
-    flag = F.when(in_warm_up(ready_at), True).when(is_set("document", "is_calibration"), False)
+    flag = F.when(in_warm_up(ready_at), True).when(F.col("sent.is_calibration").isNotNull(), False)
     added = F.to_json(F.struct("seq", format_time("received_at").alias("received_at"), flag.alias("is_calibration")))
     one_line = F.trim(F.translate("body", "\r\n\t", "   "))
     own_fields = F.nullif(F.trim(F.substring(one_line, 2, F.length(one_line) - 2)), F.lit(""))
     line = F.concat(F.lit("{"), F.concat_ws(",", own_fields, F.substr(added, F.lit(2))))
-    objects = messages.withColumn("document", parse_object("body")).where(F.col("document").isNotNull())
-    return objects.select(line.alias("line"))
+    parsed = messages.withColumn("sent", parse_fields("body", "is_calibration string"))
+    return parsed.where(F.col("sent").isNotNull()).select(line.alias("line"))

@@ -19,6 +19,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
+BeforeAndAfter = tuple[np.ndarray, np.ndarray]
 Moments = tuple[int, float, float]
 
 _NOTHING: Moments = (0, 0.0, 0.0)
@@ -34,53 +35,60 @@ def _extended(batch: pa.RecordBatch, kept: Sequence[str], added: dict) -> pa.Rec
 
 
 class _Decay:
-    """``y = max(keep * y + gain, floor)`` along the rows, continued from batch to batch."""
+    """``y = max(keep * (y + push), floor)`` along the rows, continued from batch to batch."""
 
     def __init__(self, floor: float = -math.inf) -> None:
-        self.floor = floor
-        self.value = math.nan
+        self._floor, self._value = floor, math.nan
 
-    def run(self, keep: np.ndarray, gain: np.ndarray, opens: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
+    def run(self, keep: np.ndarray, push: np.ndarray, opens: np.ndarray, start: np.ndarray | float) -> BeforeAndAfter:
         """The values before and after each row. Where ``opens`` is set, ``y`` restarts from ``start``."""
-        y, floor = self.value, self.floor
+        y, floor = self._value, self._floor
         trail = [y]
-        for kept, gained, restart in zip(keep.tolist(), gain.tolist(), np.where(opens, start, None).tolist()):
-            y = kept * (y if restart is None else restart) + gained
+        for kept, pushed, restart in zip(keep.tolist(), push.tolist(), np.where(opens, start, None).tolist()):
+            y = kept * ((y if restart is None else restart) + pushed)
             if y < floor:
                 y = floor
             trail.append(y)
-        self.value = y
-        values = np.array(trail)
+        self._value, values = y, np.array(trail)
         return np.where(opens, start, values[:-1]), values[1:]
 
 
+class _MovingMean:
+    """An exponentially weighted mean, continued from batch to batch.
+
+    What decays is its distance from the price. A price that stands still is then reached exactly, whereas
+    the mean itself would stall a few roundings above or below it.
+    """
+
+    def __init__(self) -> None:
+        self._distance, self._last_price = _Decay(), math.nan
+
+    def run(self, price: np.ndarray, alpha: np.ndarray, opens: np.ndarray, start: np.ndarray) -> BeforeAndAfter:
+        """The mean before and after each price. Where ``opens`` is set, it restarts from ``start``."""
+        previous = np.where(opens, start, np.append(self._last_price, price[:-1]))
+        self._last_price = price[-1]
+        before, after = self._distance.run(1 - alpha, price - previous, opens, 0.0)
+        return previous - before, price - after
+
+
 def moving_moments(batches: Batches, kept: Sequence[str], variance_floor: float) -> Batches:
     """The exponentially weighted mean and variance before and after each ``price``, with its own ``alpha``."""
-    mean, variance = _Decay(), _Decay(variance_floor)
-    for batch in batches:
+    mean, variance = _MovingMean(), _Decay(variance_floor)
+    for batch in filter(len, batches):
         price, alpha, opens = (_numbers(batch, name) for name in ("price", "alpha", "opens_block"))
-        keep = 1 - alpha
-        means = mean.run(keep, alpha * price, opens, _numbers(batch, "seed_mean"))
-        variances = variance.run(keep, keep * alpha * (price - means[0]) ** 2, opens, _numbers(batch, "seed_variance"))
+        means = mean.run(price, alpha, opens, _numbers(batch, "seed_mean"))
+        variances = variance.run(1 - alpha, alpha * (price - means[0]) ** 2, opens, _numbers(batch, "seed_variance"))
         names = ("pre_mean", "ema_mean", "pre_variance", "ema_variance")
         yield _extended(batch, kept, dict(zip(names, means + variances)))
 
 
 def forecast_errors(batches: Batches, kept: Sequence[str], alphas: Sequence[float]) -> Batches:
-    """For each of ``alphas``, the distance of each ``price`` from the smoothed level before it, as ``error_<i>``.
-
-    The error is tracked in place of the level, which keeps it exactly 0 while the price stands still.
-    """
-    errors, last_price = [_Decay() for _ in alphas], math.nan
+    """For each of ``alphas``, as ``error_<i>``: how far each ``price`` is from a moving mean of those before it."""
+    levels = [_MovingMean() for _ in alphas]
     for batch in filter(len, batches):
         price, opens = _numbers(batch, "price"), _numbers(batch, "opens_block")
-        step = np.where(opens, 0.0, np.diff(price, prepend=last_price))
-        last_price = price[-1]
-        signed = [
-            error.run(np.full_like(step, 1 - alpha), step, opens, np.zeros_like(step))[1]
-            for error, alpha in zip(errors, alphas)
-        ]
-        yield _extended(batch, kept, {f"error_{i}": np.abs(values) for i, values in enumerate(signed)})
+        forecasts = (level.run(price, np.full_like(price, alpha), opens, price)[0] for level, alpha in zip(levels, alphas))
+        yield _extended(batch, kept, {f"error_{i}": np.abs(price - forecast) for i, forecast in enumerate(forecasts)})
 
 
 def _moments_in(column: pa.Array | pa.ChunkedArray) -> list[Moments]:

@@ -71,7 +71,7 @@ class Spans:
             .agg(per_span.alias("own"))
             .select(*self.group, combine("own").over(earlier).alias("carried"))
         )
-        return frame.join(F.broadcast(carried), self.group, "left")
+        return frame.join(F.broadcast(carried), self.group, "left").select(*frame.columns, "carried")
 
     def with_position(self) -> DataFrame:
         """The rows with ``position``, their place in the whole series counted from 0."""
@@ -132,7 +132,7 @@ def split_series(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = SE
         .agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
     )
     located = _locate(rows.join(F.broadcast(pin(cuts)), list(keys), "left"), order, 2 * longest // span_rows)
-    return Spans(located, keys, order, span_rows, longest, True)
+    return Spans(located.select(*rows.columns, "span"), keys, order, span_rows, longest, True)
 
 
 def _locate(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:

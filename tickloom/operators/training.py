@@ -35,10 +35,15 @@ def _whole_seconds_between(first: Column | str, last: Column | str) -> Column:
     return F.unix_seconds(last) - F.unix_seconds(first)
 
 
+def is_recent(ts: Column, as_of: datetime, lookback: timedelta) -> Column:
+    """Whether a time falls in the training window, which has no upper bound."""
+    return ts >= instant(as_of - lookback)
+
+
 def recent_ticks(landed: DataFrame, archived: DataFrame, as_of: datetime, lookback: timedelta = LOOKBACK) -> DataFrame:
-    """The ticks from ``lookback`` before ``as_of`` onwards, out of the landing area and that day's archive folder."""
+    """The ticks in the training window, out of the landing area and the archive folder of the day of ``as_of``."""
     todays = archived.where(F.col("archive_date") == utc_date(as_of))
-    return usable_ticks(union_history(landed, todays)).where(F.col("ts") >= instant(as_of - lookback))
+    return usable_ticks(union_history(landed, todays)).where(is_recent(F.col("ts"), as_of, lookback))
 
 
 def train(ticks: DataFrame) -> DataFrame:

@@ -28,6 +28,15 @@ class Files:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
+    def holds_less_than(self, path: str, files: int, total_bytes: int) -> bool:
+        """Whether there are fewer files and bytes than that under ``path``. Listing stops at either limit."""
+        listing = self._system.listFiles(self._path(path), True)
+        while files > 0 and total_bytes > 0:
+            if not listing.hasNext():
+                return True
+            files, total_bytes = files - 1, total_bytes - listing.next().getLen()
+        return False
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

@@ -18,16 +18,30 @@ _JSON_READERS = {
     "counter_files": json_layouts.read_counter_files,
 }
 
+# The tables whose rows hold JSON to parse, and the size below which Spark does not divide a scan.
+_COSTLY_ROWS = ("tick_messages", "feed_payloads")
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer removes from joins and unions."""
     return spark.range(1).limit(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")
 
 
-def _is_parquet(location: str) -> bool:
+def is_parquet(location: str) -> bool:
+    """Whether the name of a file or folder marks it as a Parquet table."""
     return location.rstrip("/").endswith(".parquet")
 
 
+def _spread_if_small(rows: DataFrame, name: str, location: str) -> DataFrame:
+    """Share a small table of costly rows among the cores, most of which its scan would leave idle."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if name in _COSTLY_ROWS and Files(spark, location).holds_less_than(location, cores, cores * _SMALLEST_SPLIT_BYTES // 2):
+        return rows.repartition(cores, "seq")
+    return rows
+
+
 def table_location(data_dir: str, name: str) -> str:
     """Where a folder of Parquet tables keeps the table ``name``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -36,7 +50,7 @@ def table_location(data_dir: str, name: str) -> str:
 def read_input(spark: SparkSession, name: str, location: str) -> DataFrame:
     """The table ``name`` at ``location``: Parquet if that ends in ``.parquet`` or the table has no JSON layout."""
     prepare(spark)
-    if name in _JSON_READERS and not _is_parquet(location):
+    if name in _JSON_READERS and not is_parquet(location):
         return _JSON_READERS[name](spark, location)
     return spark.read.schema(INPUT_TABLES[name]).parquet(location)
 
@@ -50,7 +64,8 @@ def read_optional(spark: SparkSession, name: str, location: str | None) -> DataF
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` in a folder of Parquet tables."""
-    return read_input(spark, name, table_location(data_dir, name))
+    location = table_location(data_dir, name)
+    return _spread_if_small(read_input(spark, name, location), name, location)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -69,7 +84,7 @@ def stream_input(spark: SparkSession, name: str, location: str, max_files: int |
     reader = prepare(spark).readStream
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if name == "landed_ticks" and not _is_parquet(location):
+    if name == "landed_ticks" and not is_parquet(location):
         Files(spark, location).make_folder(location)
         return json_layouts.scan_landing(reader, location)
     # A stream's path must be a folder or a glob, and a table may be a single file.
@@ -79,4 +94,5 @@ def stream_input(spark: SparkSession, name: str, location: str, max_files: int |
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` in a folder of Parquet tables, as a stream of its files."""
-    return stream_input(spark, name, table_location(data_dir, name))
+    location = table_location(data_dir, name)
+    return _spread_if_small(stream_input(spark, name, location), name, location)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.documents import integer_at, members, number_at, parse_object
+from tickloom.functions.documents import as_integer, as_number, members, parse_object, value_at
 from tickloom.functions.numbers import or_zero
 from tickloom.operators.baselines import stated_variance
 from tickloom.operators.lookups import attach
@@ -47,14 +47,14 @@ def document_entries(files: DataFrame) -> DataFrame:
     entry = F.col("value")
     return (
         files.withColumn("document", parse_object("body"))
-        .select("file_name", "written_at", F.inline(members("document")))
+        .select("file_name", "written_at", F.inline(members(F.col("document"))))
         .where(members(entry).isNotNull())
         .select(
             "file_name",
             F.col("key").alias("sensor_id"),
             "written_at",
-            integer_at(entry, "count").alias("n"),
-            *(number_at(entry, name).alias(name) for name in FULL_DOCUMENT.statistics),
+            as_integer(value_at(entry, "count")).alias("n"),
+            *(as_number(value_at(entry, name)).alias(name) for name in FULL_DOCUMENT.statistics),
         )
     )
 

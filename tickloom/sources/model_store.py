@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.functions.times import instant
+from tickloom.functions.times import MICROSECOND, fetch_time, in_utc, instant
 from tickloom.operators.baselines import complete_entries, current_model
-from tickloom.sources.inputs import empty_frame, read_input, read_optional
+from tickloom.sources.inputs import read_input, read_optional, stream_input
 from tickloom.sources.journal import Journal
 from tickloom.sources.model_documents import FULL_DOCUMENT, DocumentStyle, document_entries, to_documents
 
@@ -18,23 +18,19 @@ from tickloom.sources.model_documents import FULL_DOCUMENT, DocumentStyle, docum
 class ModelStore:
     """Every version of the model under ``path``. A new one appears whole, and the old one stays until then.
 
-    ``adopted`` holds model entries from elsewhere, which count as written before the first version here.
+    ``adopt`` names a Parquet table of model entries, which count as written before the first version here.
     """
 
-    def __init__(self, spark: SparkSession, path: str, adopted: DataFrame | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, adopt: str | None = None) -> None:
         self._spark = spark
         self._versions = Journal(spark, f"{path}/versions")
         self._documents = Journal(spark, f"{path}/documents")
-        self._adopted = empty_frame(spark, schemas.MODEL_ENTRIES) if adopted is None else adopted
+        self._adopt, self._adopted = adopt, read_optional(spark, "model_entries", adopt)
 
     def exists(self) -> bool:
         """Whether any model has been written."""
         return self._versions.latest() is not None or not self._adopted.isEmpty()
 
-    def has(self, run_id: str) -> bool:
-        """Whether the run has published its version."""
-        return self._versions.has(run_id)
-
     def current(self, before: str | None = None) -> DataFrame:
         """The newest model, empty if there is none. With ``before``, the one that that run started from."""
         version = self._versions.latest(before)
@@ -42,6 +38,10 @@ class ModelStore:
             return current_model(self._adopted)
         return complete_entries(read_input(self._spark, "model_entries", version))
 
+    def _latest_entries(self) -> DataFrame:
+        version = self._versions.latest()
+        return read_input(self._spark, "model_entries", version) if version else self._adopted
+
     def entries(self) -> DataFrame:
         """Every entry ever written."""
         if self._versions.latest() is None:
@@ -49,11 +49,14 @@ class ModelStore:
         return self._adopted.unionByName(read_input(self._spark, "model_entries", self._versions.every_entry))
 
     def stream(self) -> DataFrame:
-        """The entries of the versions published here, as they appear."""
-        return self._spark.readStream.schema(schemas.MODEL_ENTRIES).parquet(self._versions.every_entry)
+        """Every entry ever written, and those of new versions as they appear."""
+        own = self._spark.readStream.schema(schemas.MODEL_ENTRIES).parquet(self._versions.every_entry)
+        return own.unionByName(stream_input(self._spark, "model_entries", self._adopt)) if self._adopt else own
 
     def publish(self, model: DataFrame, run_id: str, written_at: datetime) -> None:
-        """Make ``model`` the current one."""
+        """Make ``model`` the current one. It is dated ``written_at``, or just after its predecessor if that is later."""
+        previous = fetch_time(self._latest_entries(), F.max("written_at"))
+        written_at = max(in_utc(written_at), previous + MICROSECOND) if previous else written_at
         entries = model.withColumns({"written_at": instant(written_at), "std_dev": F.sqrt("variance")})
         self._versions.publish(run_id, entries.select(*schemas.column_names(schemas.MODEL_ENTRIES)).write.parquet)
 

@@ -113,6 +113,13 @@ class StoredTable:
         if piled_up:
             self.replace(self.read(piled_up), f"{run_id}.compacted")
 
+    def superseded(self) -> list[str]:
+        """The folders of replaced and failed writes, which a retention job may remove once no run still reads them."""
+        current = {(day, write) for day, ids in self._manifest().writes.items() for write in ids}
+        under_way = self._manifests.next_number()
+        folders = {self._origin(folder): folder for folder in self._files.find(f"{self._folder('*')}/write=*")}
+        return [folder for (day, write), folder in folders.items() if write < under_way and (day, write) not in current]
+
     def _write(self, rows: DataFrame, run_id: str, replace: bool) -> None:
         if self.has(run_id):
             return
@@ -120,12 +127,10 @@ class StoredTable:
         rows = rows.select(*self.columns).to(empty_frame(self.spark, self.schema).schema)
         if self._date_column:
             rows.withColumn("write", F.lit(write)).write.parquet(self.path, "append", [self._date_column, "write"])
-            folders = self._files.find(f"{self._folder('*')}/write={write}")
-            days = [folder.split("/")[-2].partition("=")[2] for folder in folders]
         else:
             rows.write.parquet(f"{self.path}/write={write}")
-            days = [_UNDATED]
 
+        days = [self._origin(folder)[0] for folder in self._files.find(f"{self._folder('*')}/write={write}")]
         manifest = self._manifest()
         for day in days:
             manifest.writes[day] = [write] if replace else [*manifest.writes.get(day, []), write]
@@ -140,6 +145,11 @@ class StoredTable:
     def _folder(self, day: str) -> str:
         return f"{self.path}/{self._date_column}={day}" if self._date_column else self.path
 
+    def _origin(self, folder: str) -> tuple[str, str]:
+        """The date and the write id in a folder's path."""
+        day, write = (name.partition("=")[2] for name in folder.split("/")[-2:])
+        return day if self._date_column else _UNDATED, write
+
     def _is_on(self, days: list[str]) -> Column:
         if not self._date_column:
             return F.lit(_UNDATED in days)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickloom import schemas
 from tickloom.session import scratch_folder
 from tickloom.sources.counter_files import parse_counter_files
-from tickloom.sources.inputs import find_table
+from tickloom.sources.inputs import find_table, table_location
 from tickloom.sources.journal import Journal
 from tickloom.sources.model_store import ModelStore
 from tickloom.sources.stored_table import StoredTable
@@ -43,7 +43,8 @@ class Warehouse:
     @cached_property
     def models(self) -> ModelStore:
         """The baseline model."""
-        return ModelStore(self.spark, f"{self.root}/model", self._adopted("model_entries"))
+        entries = table_location(self._adopt, "model_entries") if self._adopt else None
+        return ModelStore(self.spark, f"{self.root}/model", entries)
 
     @cached_property
     def daily(self) -> StoredTable:

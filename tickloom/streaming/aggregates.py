@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.operators.baselines import MODEL_COLUMNS, fold_ticks
+from tickloom.operators.baselines import fold_ticks
 from tickloom.operators.candles import day_candles, update_day_candles
 from tickloom.operators.messages import decode
 from tickloom.operators.resources import resource_panel
@@ -73,8 +73,10 @@ def start_resource_panel(
 
 
 def baseline_table(spark: SparkSession, path: str, start: DataFrame) -> StoredTable:
-    """A model that begins as ``start`` and learns from every tick."""
-    return StoredTable(spark, path, BASELINE_SCHEMA, key=SERIES, adopted=start.select(*MODEL_COLUMNS))
+    """A model that learns from every tick. It is created as a copy of ``start``, which is ignored from then on."""
+    table = StoredTable(spark, path, BASELINE_SCHEMA, key=SERIES)
+    table.replace(start, "starting-model")
+    return table
 
 
 def start_baseline(

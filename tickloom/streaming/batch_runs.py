@@ -15,6 +15,8 @@ from tickloom.session import pin
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.runs import for_each_run
 
+# The pause between looks at the landing area, and the most landing time that one run covers.
+RUN_EVERY = timedelta(seconds=30)
 RUN_PERIOD = timedelta(hours=12)
 
 
@@ -34,13 +36,13 @@ def start_batch_runs(
     *,
     settings: BatchSettings = BatchSettings(),
     period: timedelta | None = RUN_PERIOD,
-    before_run: Callable[[DataFrame, datetime], None] | None = None,
+    before_run: Callable[[DataFrame, datetime], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Run the batch job on each new set of landing files, taking every file once.
 
     A backlog is worked off as one run per ``period`` of landing time, in order, each starting from what the
     previous one stored. A run is dated by its newest row, so a retry on another day gives the same result.
-    ``before_run`` is called with a run's rows and time, and may publish a model for it to start from.
+    ``before_run`` gets a run's rows and time, may publish a model for it to start from, and hands the rows on.
     """
 
     def run_periods(batch: DataFrame, batch_id: str) -> None:
@@ -50,8 +52,6 @@ def start_batch_runs(
             if warehouse.finished_runs.has(run_id):
                 continue
             of_period = rows.where(F.col("landed_at").between(instant(first), instant(last)))
-            if before_run:
-                before_run(of_period, last)
-            run_batch(of_period, warehouse, run_id, last, settings)
+            run_batch(before_run(of_period, last) if before_run else of_period, warehouse, run_id, last, settings)
 
     return for_each_run(landed, run_periods, checkpoint, every)

@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import MICROSECOND, fetch_time, instant, utc_date
-from tickloom.jobs.batch import BatchSettings
+from tickloom.functions.times import fetch_time, instant, parse_time, utc_date
 from tickloom.jobs.training import calibrate, train_new_series
+from tickloom.operators.lookups import attach
 from tickloom.operators.messages import decode
 from tickloom.operators.ticks import is_calibration
+from tickloom.operators.training import is_recent
+from tickloom.session import pin
 from tickloom.sources.inputs import read_optional, stream_input
 from tickloom.sources.journal import Journal
 from tickloom.sources.topic import FolderTopic
@@ -37,6 +39,8 @@ from tickloom.streaming.live import start_live_serving
 
 POLL_EVERY = timedelta(seconds=5)
 REPLAY_POLL = timedelta(milliseconds=100)
+# Longer than the coverage that training demands, which a look-back of just that length all but never has.
+NEW_SERIES_LOOKBACK = timedelta(minutes=15)
 
 
 class System:
@@ -55,13 +59,14 @@ class System:
         while self._queries:
             self._queries.pop().stop()
 
-    def _prepare_model(self, landed: DataFrame, as_of: datetime) -> None:
-        """Calibrate ahead of the first batch run, and train new series ahead of each later one."""
-        models, just_before = self.warehouse.models, as_of - MICROSECOND
-        if models.exists():
-            train_new_series(landed, self.warehouse.archive.read([utc_date(as_of)]), models, just_before)
-        else:
-            calibrate(landed, models, just_before)
+    def _train(self, landed: DataFrame, as_of: datetime) -> DataFrame:
+        """Ahead of a batch run, calibrate if need be and train new series. Marks the rows that this learnt from."""
+        models, archived = self.warehouse.models, self.warehouse.archive.read([utc_date(as_of)])
+        calibrate(landed, models, as_of)
+        origins = train_new_series(landed, archived, models, as_of, NEW_SERIES_LOOKBACK)
+        was_trained_on = (F.col("origin") == "trained") & is_recent(parse_time("time_text"), as_of, NEW_SERIES_LOOKBACK)
+        marked = attach(landed, origins.select("sensor_id", "origin"))
+        return pin(marked.withColumn("is_learnt", is_calibration() | was_trained_on).drop("origin"))
 
     def start(self, payloads: DataFrame, symbols: DataFrame, roster: DataFrame, every: timedelta = POLL_EVERY) -> None:
         """Start all queries on a stream of payloads, or resume them where they stopped."""
@@ -74,9 +79,8 @@ class System:
                 warehouse,
                 warehouse.checkpoint("batch_runs"),
                 every,
-                settings=BatchSettings(learns_from_warm_up=False),
                 period=None,
-                before_run=self._prepare_model,
+                before_run=self._train,
             )
         )
         events = interleave(self.topic.stream(), models.stream())
