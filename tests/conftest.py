@@ -12,7 +12,8 @@ from tests.builders import write_tables
 from tests.odd_tables import odd_rows
 from tickloom.operators.adaptive import MIN_BLOCK_ROWS_SETTING
 from tickloom.operators.spans import MIN_SPAN_ROWS_SETTING
-from tickloom.session import CHECKPOINT_DIR, build_session
+from tickloom.scratch import CHECKPOINT_DIR
+from tickloom.session import build_session
 
 
 @pytest.fixture(scope="session", autouse=True)

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from tickloom.sources.files import Files
+from tickloom.files import Files
 
 
 @contextmanager

@@ -30,7 +30,8 @@ BAD_TIMES = [
     "2024-03-06T10:00:00.",
     "２０２４-03-06T10:00:00",
 ]
-NOT_OBJECTS = [None, "", " ", "null", "[]", "7", '"{}"', "ping", "{'a': 1}", '{"a": 1} x', "{}{}", "{},{}", "{}]", "[{}]"]
+TRAILING_JUNK = ['{"a": 1} x', "{}{}", "{},{}", "{}]"]
+NOT_OBJECTS = [None, "", " ", "null", "[]", "7", '"{}"', "ping", "{'a': 1}", *TRAILING_JUNK, "[{}]"]
 NOW = 18 * 3600
 
 
@@ -120,7 +121,8 @@ def _payloads(random: Random) -> list[tuple]:
         else:
             millis = (now - datetime(1970, 1, 1)) // timedelta(seconds=4) * 4000
             event = {"e": _sometimes(random, "trade", ["Trade", None]), "s": f"{name.upper()}USD", "p": amount}
-            text = json.dumps({"data": {**event, "E": _sometimes(random, millis, [-1, 10**18, str(millis), 1.5, None])}})
+            event["E"] = _sometimes(random, millis, [-1, 10**18, str(millis), 1.5, None])
+            text = json.dumps({"data": event})
         rows.append((seq, now, feed, symbol, _sometimes(random, text, [text[:-1], *NOT_OBJECTS])))
     return rows
 

@@ -67,7 +67,7 @@ def test_each_command_stores_its_output(run, tmp_path, line, written):
 
 
 def test_serving_starts_from_an_adopted_model(spark, run, small_dir, tmp_path):
-    run("serve --topic {data}/tick_messages.parquet --warehouse {tmp}/store --adopt {data} --checkpoint {tmp}/at --once")
+    run("serve --topic {data}/tick_messages.parquet --warehouse {tmp}/store --adopt {data} --checkpoint {tmp}/c --once")
     served = Warehouse(spark, str(tmp_path / "store"), small_dir).serving.read().drop("event_date")
     assert_same(served, from_duckdb("live_serving_job", small_dir))
 

@@ -29,7 +29,8 @@ def assert_near_rank(value, level, values):
 
 
 def test_latency_percentiles(spark, data_dir):
-    hours = grouped(records(from_duckdb("decode_ticks", data_dir)), lambda row: (row["feed"], hour_of(row["received_at"])))
+    decoded = records(from_duckdb("decode_ticks", data_dir))
+    hours = grouped(decoded, lambda row: (row["feed"], hour_of(row["received_at"])))
     result = records(latency_percentiles(spark, data_dir))
     assert len(result) == len(hours)
     for row in result:
@@ -53,7 +54,7 @@ def test_daily_price_quantiles(spark, data_dir):
 
 def test_quantiles_of_a_large_group_merged_from_many_tasks(spark):
     rows = spark.range(1, 400_001, numPartitions=40)
-    ticks = rows.select(F.lit("A").alias("sensor_id"), F.timestamp_seconds(F.lit(0)).alias("ts"), rows.id.alias("price"))
+    ticks = rows.selectExpr("'A' AS sensor_id", "timestamp_seconds(0) AS ts", "id AS price")
     estimates = tuples(daily_price_quantiles(ticks).select("p05", "p50", "p95"))[0]
     assert estimates == pytest.approx((20_000, 200_000, 380_000), abs=2000)
 

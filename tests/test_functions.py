@@ -18,7 +18,7 @@ def apply(expression, kind, values):
 
 def read_field(read, values):
     texts = frame("text string", [(f'{{"x": {value}}}',) for value in values])
-    return [row[0] for row in tuples(texts.select(documents.parse_object("text").alias("doc")).select(read))]
+    return [row[0] for row in tuples(documents.with_document(texts, "text").select(read))]
 
 
 def test_only_the_wire_format_is_a_time():
@@ -54,24 +54,26 @@ def test_equal_values_have_no_spread_however_they_are_partitioned(spark):
 
 def test_pooling_moments():
     pairs = [((4, 2.5, 1.25), (2, 5.5, 0.25)), (None, (2, 1.0, 3.0)), ((0, 9.0, 9.0), None)]
-    pooled = frame(f"a {moments.MOMENTS_TYPE}, b {moments.MOMENTS_TYPE}", pairs).select(moments.pool("a", "b").alias("m"))
+    both = frame(f"a {moments.MOMENTS_TYPE}, b {moments.MOMENTS_TYPE}", pairs)
+    pooled = both.select(moments.pool("a", "b").alias("m"))
     assert tuples(pooled.select("m.*")) == [(6, 3.5, pytest.approx(35 / 12)), (2, 1.0, 3.0), (0, 9.0, 9.0)]
 
 
-@pytest.mark.parametrize("parse", [documents.parse_object, lambda text: documents.parse_fields(text, "a variant")])
-def test_a_document_must_be_exactly_one_object(parse):
+@pytest.mark.parametrize("fields", [None, "a variant"])
+def test_a_document_must_be_exactly_one_object(fields):
     good = ["{}", ' {"a": NaN}\n', '{"a": 1, "a": 2}', '{"b": [{"a": null}]}']
     bad = [*NOT_OBJECTS, '{"a": 1', '{"a": 1,}', '{"a": 01}', '{"b": "\\q"}']
-    parsed = frame("text string", [(text,) for text in good + bad]).withColumn("doc", parse("text"))
-    assert tuples(parsed.where(F.col("doc").isNotNull()).select("text")) == [(text,) for text in good]
+    parsed = documents.with_document(frame("text string", [(text,) for text in good + bad]), "text", fields)
+    assert tuples(parsed.where(F.col("document").isNotNull()).select("text")) == [(text,) for text in good]
 
 
 def test_text_and_booleans_are_not_numbers():
     values = ["1", "-2.5", "1e2", '"3"', "true", "null", "NaN", "-Infinity", "1e999", "[1]"]
-    assert read_field(documents.as_number(documents.value_at("doc", "x")), values) == [1.0, -2.5, 100.0] + [None] * 7
-    assert read_field(documents.as_integer(documents.value_at("doc", "x")), values) == [1] + [None] * 9
+    value = documents.value_at("document", "x")
+    assert read_field(documents.as_number(value), values) == [1.0, -2.5, 100.0] + [None] * 7
+    assert read_field(documents.as_integer(value), values) == [1] + [None] * 9
 
 
 def test_an_amount_may_be_decimal_text():
     values = ["1.5", '" -1.5e1 "', '"+.5"', '"1,5"', '"1d"', '"0x10"', '"NaN"', '""', "true"]
-    assert read_field(documents.as_amount(documents.text_at("doc", "x")), values) == [1.5, -15.0, 0.5] + [None] * 6
+    assert read_field(documents.as_amount(documents.text_at("document", "x")), values) == [1.5, -15.0, 0.5] + [None] * 6

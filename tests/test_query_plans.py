@@ -61,7 +61,8 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, con
         }
     )
     number = F.col("id")
-    rows = spark.range(60_000, numPartitions=8).withColumn("sensor_id", F.when(number % 3 == 0, 0).otherwise(number % 997))
+    sensor_id = F.when(number % 3 == 0, 0).otherwise(number % 997)
+    rows = spark.range(60_000, numPartitions=8).withColumn("sensor_id", sensor_id)
     lookup = rows.groupBy("sensor_id").agg(F.avg("id").alias("centre"))
     joined = attach(rows, lookup).groupBy("sensor_id").agg(F.max(number - F.col("centre")))
     joined.collect()
@@ -73,3 +74,8 @@ def test_reading_one_date_opens_only_its_folder(spark, small_dir, tmp_path):
     daily.replace(Warehouse(spark, str(tmp_path / "other"), adopt=small_dir).daily.read(), "copy")
     files = daily.read(["2024-03-06"]).inputFiles()
     assert files and all("summary_date=2024-03-06" in path for path in files)
+
+
+def test_the_many_side_of_a_lookup_is_never_broadcast(spark, plan_of):
+    rows, lookup = spark.range(10).toDF("sensor_id"), spark.range(10**9).selectExpr("id AS sensor_id", "id AS n")
+    assert "Broadcast" not in plan_of(attach(rows, lookup, only_known=True).where("n > 0"))

@@ -5,8 +5,10 @@ from types import SimpleNamespace
 import pytest
 
 from tests.compare import assert_same, from_duckdb
+from tickloom.files import Files
 from tickloom.plans.history.queries import validate_ticks
-from tickloom.session import CHECKPOINT_DIR, scratch_folder, shared_root, side_by_side
+from tickloom.scratch import CHECKPOINT_DIR, materialize, scratch_folder, shared_root, tidy_step
+from tickloom.session import side_by_side
 
 
 def test_scratch_folders_are_fresh_and_in_the_shared_folder(spark):
@@ -31,3 +33,11 @@ def test_all_steps_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: 1 / 0, lambda: done.append(spark.range(3).count()))
     assert done == [3]
+
+
+def test_a_step_removes_only_the_tables_that_it_made(spark):
+    outside, inside = materialize(spark.range(3)), []
+    with tidy_step(spark):
+        side_by_side(spark, lambda: inside.extend(materialize(spark.range(3)).inputFiles()))
+    assert inside and not any(Files(spark, path).exists(path) for path in inside)
+    assert outside.count() == 3

@@ -59,7 +59,7 @@ def test_blocks_settle_on_the_result_of_a_single_pass(short_spans, configure):
         "jumps and returns": [random.gauss(108 if 400 < step < 1100 else 100, 1) for step in range(length)],
         "creeping": [100 + (step / 300) ** 2 + random.gauss(0, 1) for step in range(length)],
     }
-    rows = frame(TICKS, [(seq, name, at(seq), price) for name, prices in curves.items() for seq, price in enumerate(prices)])
+    rows = frame(TICKS, [(seq, name, at(seq), curves[name][seq]) for name in curves for seq in range(length)])
     model = {name: by_hand.Baseline(10, 100.0, 25.0) for name in curves}
     _, rejected = by_hand.filter_rows(records(rows), model, chunk_size=20)
 

@@ -81,5 +81,6 @@ def test_topics_are_told_apart_by_their_address(spark, tmp_path):
 def test_broker_records_are_keyed_by_series_and_tolerate_bad_bytes():
     outgoing = frame("seq bigint, sensor_id string, body string", [(2, "A", "second"), (1, "A", "first")])
     assert tuples(to_records(outgoing)) == [("A", "first"), ("A", "second")]
-    incoming = frame("offset bigint, timestamp timestamp, value binary", [(0, at(0), "Ω".encode()), (1, at(1), b"\xff")])
+    received = [(0, at(0), "Ω".encode()), (1, at(1), b"\xff")]
+    incoming = frame("offset bigint, timestamp timestamp, value binary", received)
     assert_rows(from_records(incoming), [(0, at(0), "Ω"), (1, at(1), None)])

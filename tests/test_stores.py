@@ -69,7 +69,8 @@ def test_superseded_folders_are_listed_and_left_in_place(table, tmp_path):
 @pytest.mark.parametrize("date_column", ["day", None])
 def test_upserts_keep_the_newest_row_and_are_compacted(spark, tmp_path, monkeypatch, date_column):
     monkeypatch.setattr(stored_table, "MAX_LAYERS", 2)
-    table = StoredTable(spark, str(tmp_path), SCHEMA, date_column=date_column, key=["name"], adopted=frame(SCHEMA, ADOPTED))
+    adopted = frame(SCHEMA, ADOPTED)
+    table = StoredTable(spark, str(tmp_path), SCHEMA, date_column=date_column, key=["name"], adopted=adopted)
     for step in range(4):
         table.upsert(frame(SCHEMA, [("a", 10 + step, MONDAY), (f"new{step}", step, MONDAY)]), f"run{step}")
         added = [(f"new{earlier}", earlier, MONDAY) for earlier in range(step + 1)]

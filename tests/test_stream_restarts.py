@@ -90,7 +90,9 @@ def test_running_baseline(spark, run_in_parts, output, warehouse, odd_dir):
 @pytest.mark.parametrize("crash_at", ["/output/", "/last_trades/"])
 def test_ingest(spark, run_in_parts, output, odd_dir, crash_at):
     topic, lookups = FolderTopic(spark, output), read_tables(spark, odd_dir, "feed_symbols", "series_roster")
-    run_in_parts("feed_payloads", lambda stream, checkpoint: start_ingest(stream, *lookups, topic, checkpoint), crash_at)
+    run_in_parts(
+        "feed_payloads", lambda stream, checkpoint: start_ingest(stream, *lookups, topic, checkpoint), crash_at
+    )
     published = with_fields(topic.read())
     assert_as_stated(published, "published_ticks", odd_dir)
     assert all(datetime.fromisoformat(text) for (text,) in tuples(published.select("ingestion_time").distinct()))
@@ -110,14 +112,18 @@ def test_landing(spark, run_in_parts, output, warehouse, odd_dir):
 @pytest.mark.parametrize("crash_at", ["/output/", "/bands/"])
 def test_alerts(spark, run_in_parts, output, warehouse, odd_dir, crash_at):
     table, models = live.alerts_table(spark, f"{output}/alerts"), warehouse.models
-    run_in_parts("tick_messages", lambda stream, checkpoint: live.start_alerts(stream, models, table, checkpoint), crash_at)
+    run_in_parts(
+        "tick_messages", lambda stream, checkpoint: live.start_alerts(stream, models, table, checkpoint), crash_at
+    )
     assert_as_stated(table.read(), "stream_ema_alerts", odd_dir)
 
 
 @pytest.mark.parametrize("crash_at", ["/output/", "/gate/"])
 def test_routing(spark, run_in_parts, output, odd_dir, crash_at):
     routes = gate.routes_table(spark, output)
-    progress = run_in_parts("events", lambda stream, checkpoint: gate.start_routing(stream, routes, checkpoint), crash_at)
+    progress = run_in_parts(
+        "events", lambda stream, checkpoint: gate.start_routing(stream, routes, checkpoint), crash_at
+    )
     routed = routes.read().unionByName(gate.Gate(spark, progress).held().select(*routes.columns))
     assert_as_stated(routed, "hold_and_release", odd_dir)
     assert routed.select("route").distinct().count() == 6

@@ -122,7 +122,8 @@ def backfill(
 
 def compact_archive(spark: SparkSession, *, warehouse: str, output: str, adopt: str | None = None) -> None:
     """Write the archive's distinct ticks by event date."""
-    archive.compact_archive(Warehouse(spark, warehouse, adopt).archive.read(), output, run_name("compact", or_now(None)))
+    archived = Warehouse(spark, warehouse, adopt).archive.read()
+    archive.compact_archive(archived, output, run_name("compact", or_now(None)))
 
 
 def republish(

@@ -45,6 +45,10 @@ class Files:
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def remove(self, folder: str) -> None:
+        """Delete a scratch folder that this run made."""
+        self._system.delete(self._path(folder), True)
+
     def set_modified(self, path: str, epoch_millis: int) -> None:
         self._system.setTimes(self._path(path), epoch_millis, -1)
 

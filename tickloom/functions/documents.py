@@ -6,42 +6,31 @@ Values are parsed into variants rather than typed columns. A variant keeps its J
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import as_column, opaque
+from tickloom.functions.columns import opaque
 from tickloom.functions.numbers import finite
 
 DECIMAL_TEXT = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
 _END_MARK = "tickloom_end_mark"
 
 
-def _parse_whole(text: Column, as_type: str, mark_of: Callable[[Column], Column]) -> Column:
-    # Spark's parser stops after the first value and ignores the rest. Making it go on to a closing
-    # mark exposes trailing junk.
-    listed = F.when(text.rlike(r"^\s*\{"), F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]')))
-    values = F.from_json(listed, f"array<{as_type}>", {"allowSingleQuotes": "false"})
-    checked = F.transform(F.array(values), lambda pair: F.when(mark_of(F.get(pair, 1)).isNotNull(), F.get(pair, 0)))
-    return opaque(F.get(checked, 0))
-
-
-def parse_object(text: Column | str) -> Column:
-    """``text`` as a variant if it is exactly one complete JSON object, else null.
+def with_document(rows: DataFrame, text: str, fields: str | None = None) -> DataFrame:
+    """Add ``document``: the column ``text``, parsed once, if it is exactly one complete JSON object, else null.
 
-    Bare ``NaN`` and ``Infinity`` count as numbers. Select the result as a column of its own before reading
-    from it, so that each text is parsed once.
+    Bare ``NaN`` and ``Infinity`` count as numbers. The document is a variant, or, if ``fields`` declares the
+    top-level names of interest, a struct of just those, which is faster. Each is declared as ``variant``,
+    or as ``string`` to get any value as text.
     """
-    return _parse_whole(as_column(text), "variant", lambda closing: value_at(closing, _END_MARK))
-
-
-def parse_fields(text: Column | str, fields: str) -> Column:
-    """Like ``parse_object``, but faster where the top-level names are known: a struct of just those.
-
-    Each of ``fields`` is declared as ``variant``, or as ``string`` to get any value as text.
-    """
-    return _parse_whole(as_column(text), f"struct<{fields}, {_END_MARK} string>", lambda closing: closing[_END_MARK])
+    # Spark's parser stops after the first value and ignores the rest. Making it go on to a closing
+    # mark exposes trailing junk.
+    listed = F.when(F.col(text).rlike(r"^\s*\{"), F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]')))
+    kind = f"struct<{fields}, {_END_MARK} string>" if fields else "variant"
+    parsed = rows.withColumn("document", opaque(F.from_json(listed, f"array<{kind}>", {"allowSingleQuotes": "false"})))
+    closing = F.get("document", 1)
+    mark = closing[_END_MARK] if fields else value_at(closing, _END_MARK)
+    return parsed.withColumn("document", F.when(mark.isNotNull(), F.get("document", 0)))
 
 
 def value_at(document: Column | str, path: str) -> Column:

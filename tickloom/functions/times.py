@@ -33,10 +33,15 @@ def instant(moment: datetime | None) -> Column:
     return F.lit(in_utc(moment)) if moment else F.lit(None).cast("timestamp")
 
 
+def from_micros(micros: int) -> datetime:
+    """The UTC time that many microseconds after the epoch."""
+    return EPOCH + micros * MICROSECOND
+
+
 def fetch_time(frame: DataFrame, aggregate: Column) -> datetime | None:
     """Run one timestamp aggregate over ``frame`` and return it in UTC."""
     micros = frame.agg(F.unix_micros(aggregate)).first()[0]
-    return None if micros is None else EPOCH + micros * MICROSECOND
+    return None if micros is None else from_micros(micros)
 
 
 def parse_time(text: Column | str) -> Column:

@@ -23,7 +23,8 @@ from tickloom.operators.quality import tally_days, updated_counters
 from tickloom.operators.sigma import SigmaRule
 from tickloom.operators.summaries import summarise_days
 from tickloom.operators.ticks import is_calibration, with_event_time
-from tickloom.session import pin, side_by_side
+from tickloom.scratch import materialize, pin, tidy_step
+from tickloom.session import side_by_side
 from tickloom.sources.stored_table import dates_in
 from tickloom.sources.warehouse import Warehouse
 
@@ -52,32 +53,36 @@ def update_counters(verdicts: DataFrame, warehouse: Warehouse, run_id: str) -> D
     return warehouse.counters.read(dates)
 
 
+def timed_rows(landed: DataFrame) -> DataFrame:
+    """Landed rows as a run takes them. It reads them several times, so materialize them first."""
+    return with_event_time(landed).drop("file_name")
+
+
 def run_batch(
-    landed: DataFrame, warehouse: Warehouse, run_id: str, as_of: datetime, settings: BatchSettings = BatchSettings()
+    rows: DataFrame, warehouse: Warehouse, run_id: str, as_of: datetime, settings: BatchSettings = BatchSettings()
 ) -> None:
-    """Make one run over the ``landed`` rows. It is marked as finished only once all four outputs are stored.
+    """Make one run over some ``timed_rows``. It is marked as finished only once all four outputs are stored.
 
     If the rows have a column ``is_learnt``, it marks those that the model was already trained on. They
     are filtered like any other, but not pooled into the model a second time.
     """
-    if warehouse.finished_runs.has(run_id):
-        return
     run = run_filter(
-        with_event_time(landed).drop("file_name"),
+        rows,
         warehouse.models.current(before=run_id),
         rule=settings.rule,
         chunk_size=settings.chunk_size,
-        learn_from=~F.col("is_learnt") if "is_learnt" in landed.columns else None,
-    )
-    verdicts = pin(run.verdicts)
-    market = verdicts.where(is_accepted() & ~is_calibration())
-    side_by_side(
-        warehouse.spark,
-        lambda: merge_into_daily(summarise_days(market), warehouse.daily, run_id, as_of),
-        lambda: update_counters(verdicts, warehouse, run_id),
-        lambda: archive_accepted(verdicts, warehouse, run_id, as_of),
-        lambda: warehouse.models.publish(run.model, run_id, as_of),
+        learn_from=~F.col("is_learnt") if "is_learnt" in rows.columns else None,
     )
+    with tidy_step(warehouse.spark):
+        verdicts = materialize(run.verdicts)
+        market = verdicts.where(is_accepted() & ~is_calibration())
+        side_by_side(
+            warehouse.spark,
+            lambda: merge_into_daily(summarise_days(market), warehouse.daily, run_id, as_of),
+            lambda: update_counters(verdicts, warehouse, run_id),
+            lambda: archive_accepted(verdicts, warehouse, run_id, as_of),
+            lambda: warehouse.models.publish(run.model, run_id, as_of),
+        )
     warehouse.finished_runs.publish_text(run_id)
     log.info("batch run %s is stored", run_id)
 
@@ -94,7 +99,9 @@ def process_backlog(
 
     def run_claimed(run_id: str) -> None:
         files = claims.read().where(F.col("run_id") == run_id)
-        run_batch(pin(attach(landed, files, ["file_name"], "left_semi")), warehouse, run_id, as_of, settings)
+        claimed = attach(landed, files, ["file_name"], only_known=True).drop("run_id")
+        with tidy_step(warehouse.spark):
+            run_batch(materialize(timed_rows(claimed)), warehouse, run_id, as_of, settings)
 
     interrupted = claims.latest_run()
     if interrupted and not warehouse.finished_runs.has(interrupted):

@@ -13,7 +13,8 @@ from tickloom.operators.adaptive import REJECTED, is_accepted, run_filter
 from tickloom.operators.feeds import merge_feeds
 from tickloom.operators.summaries import SUMMARY_COLUMNS, SUMMARY_KEY, merge_summaries, summarise_days
 from tickloom.operators.ticks import usable_ticks
-from tickloom.session import pin, side_by_side
+from tickloom.scratch import pin
+from tickloom.session import side_by_side
 from tickloom.sources.inputs import empty_frame
 from tickloom.sources.journal import run_name
 from tickloom.sources.stored_table import StoredTable, dates_in
@@ -55,7 +56,7 @@ def backfill(payloads: DataFrame, symbols: DataFrame, warehouse: Warehouse, as_o
     Returns the summaries with the number of ticks ``rejected`` per series and date.
     """
     order, run_id = ["ts", "seq", "symbol"], run_name("backfill", as_of)
-    ticks = pin(merge_feeds(payloads, symbols).where(F.col("sensor_id").isNotNull()).select("sensor_id", *order, "price"))
+    ticks = pin(merge_feeds(payloads, symbols).select("sensor_id", *order, "price").dropna(subset="sensor_id"))
     run = run_filter(ticks, empty_frame(warehouse.spark, schemas.MODEL_ENTRIES), order=order)
     verdicts = pin(run.verdicts)
     summaries = pin(summarise_days(verdicts.where(is_accepted()), order))

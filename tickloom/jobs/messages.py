@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.messages import decode, rejects
 from tickloom.operators.serving import apply_writes, last_writes
-from tickloom.session import pin
+from tickloom.scratch import pin
 from tickloom.sources.stored_table import StoredTable, dates_in
 from tickloom.sources.warehouse import with_event_date
 

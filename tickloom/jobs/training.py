@@ -18,7 +18,8 @@ from tickloom.operators.training import (
     train,
     with_anomaly_counts,
 )
-from tickloom.session import pin, side_by_side
+from tickloom.scratch import materialize, pin
+from tickloom.session import side_by_side
 from tickloom.sources.journal import run_name
 from tickloom.sources.model_documents import TRAINED_DOCUMENT, document_entries, unreadable_files, with_defaults
 from tickloom.sources.model_store import ModelStore
@@ -38,7 +39,7 @@ def _train_if_covered(ticks: DataFrame, min_coverage: timedelta) -> DataFrame:
     trained = pin(train(ticks))
     covered = coverage_seconds(trained)
     if covered is None or covered < min_coverage.total_seconds():
-        log.warning("not training: the ticks span %s s of the %.0f s needed", covered or 0, min_coverage.total_seconds())
+        log.warning("not training: the ticks span %d s of the %d s needed", covered or 0, min_coverage.total_seconds())
         trained = trained.where(F.lit(False))
     return trained.withColumn("coverage_seconds", F.lit(covered).cast("bigint"))
 
@@ -94,13 +95,14 @@ def calibrate(
 ) -> None:
     """Publish a first model from the warm-up ticks, unless there is a model. Too short a warm-up gives an empty one."""
     if not models.exists():
-        models.publish(_train_if_covered(usable_ticks(landed.where(is_calibration())), min_coverage), "calibrate", as_of)
+        warm_up = usable_ticks(landed.where(is_calibration()))
+        models.publish(_train_if_covered(warm_up, min_coverage), "calibrate", as_of)
 
 
 def retrain_from_history(landed: DataFrame, archived: DataFrame, models: ModelStore, as_of: datetime) -> DataFrame:
     """Replace the model with one learnt from all ticks, and return it with the number of anomalies among them."""
     history = usable_ticks(union_history(landed, archived))
-    trained = pin(train(history))
+    trained = materialize(train(history))
     models.publish(trained, run_name("retrain", as_of), as_of)
     return with_anomaly_counts(trained, history).select(
         "sensor_id", "n", "mean", "std_dev", "trained_from", "trained_to", "anomalies"

@@ -23,9 +23,9 @@ from tickloom.functions.numbers import finite, is_finite, or_zero
 from tickloom.operators import recurrences
 from tickloom.operators.lookups import attach
 from tickloom.operators.sigma import SigmaRule, with_baseline
-from tickloom.operators.spans import EVENT_ORDER, Spans, split_series
+from tickloom.operators.spans import EVENT_ORDER, SPANS_PER_PARTITION, Spans, split_series
 from tickloom.operators.ticks import is_placed
-from tickloom.session import pin
+from tickloom.scratch import pin
 
 CHUNK_SIZE = 200
 ACCEPTED, REJECTED, INCOMPLETE = "accepted", "rejected", "incomplete"
@@ -95,7 +95,7 @@ def run_filter(
     chunks = chunked.groupBy(*_CHUNK).agg(F.sort_array(F.collect_list(lesson)).alias("prices"))
 
     min_block_rows = int(rows.sparkSession.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS)))
-    block_chunks = max(2 * spans.span_rows, min_block_rows, chunk_size) // chunk_size
+    block_chunks = max(SPANS_PER_PARTITION * spans.span_rows, min_block_rows, chunk_size) // chunk_size
     blocks = _in_blocks(chunks, model, block_chunks)
     if spans.longest_series > block_chunks * chunk_size:
         blocks = _with_settled_starts(pin(blocks), rule)
@@ -132,8 +132,8 @@ def _with_settled_starts(blocks: DataFrame, rule: SigmaRule) -> DataFrame:
     """Correct the ``start`` of every block of the series that have several.
 
     Each pass runs the blocks whose start has changed. It settles at least one more block per series, so
-    the loop ends; as a baseline moves less and less, most blocks settle together. Blocks are at least
-    twice as long as spans, so ``MAX_SPANS`` also bounds the one-row-per-block frames broadcast here.
+    the loop ends; as a baseline moves less and less, most blocks settle together. Blocks are several
+    spans long, so ``MAX_SPANS`` also bounds the one-row-per-block frames broadcast here.
     """
     openers = blocks.where("opens_block").select(*_BLOCK, "start")
     long_series = openers.where(F.col("block") == 1).select("sensor_id")

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.documents import as_amount, as_integer, as_number, members, parse_object, text_at, value_at
+from tickloom.functions.documents import as_amount, as_integer, as_number, members, text_at, value_at, with_document
 from tickloom.operators.lookups import attach
 from tickloom.operators.spans import ARRIVAL_ORDER, over_recent_rows
-from tickloom.session import pin
+from tickloom.scratch import pin
 
 TRADE, QUOTE, SNAPSHOT = FEEDS = ("trade", "quote", "snapshot")
 LAST_MILLI_OF_9999 = 253_402_300_799_999
@@ -62,7 +62,7 @@ def unpack_payloads(payloads: DataFrame) -> DataFrame:
     )
     envelope = ["seq", "received_at", "feed", "is_well_formed"]
     return (
-        payloads.withColumn("document", parse_object("payload"))
+        with_document(payloads, "payload")
         .withColumn("is_well_formed", document.isNotNull())
         .select(*envelope, F.posexplode_outer(entries).alias("entry", "fields"))
         .select(*envelope, F.coalesce("entry", F.lit(0)).alias("entry"), "fields.*")

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import or_zero, percent_change
-from tickloom.operators.spans import EVENT_ORDER, SERIES, over_recent_rows, split_series, with_context
+from tickloom.operators.spans import EVENT_ORDER, SERIES, over_recent_rows, split_series
+from tickloom.scratch import pin
 
 # The ratio of gains to losses that stands in when a frame has no loss, and the levels beyond which
 # the relative strength index counts as a signal.
@@ -126,13 +127,12 @@ def rsi_episodes(ticks: DataFrame, rsi: Rsi = Rsi()) -> DataFrame:
     Runs are first reduced within each span. A piece that began in an earlier span then takes over the
     latest start found before its span, so an episode of any length is stitched from one row per span.
     """
-    lookback = rsi.lookback + 1
-    spans = split_series(ticks, EVENT_ORDER, min_rows=lookback)
+    spans = split_series(ticks, EVENT_ORDER, overlap=rsi.lookback + 1)
     window, label, tick = spans.window, F.col("label"), F.struct("ts", "seq", "price")
     has_full_frame = F.lag("price", rsi.ticks - 1).over(window).isNotNull()
     so_far = window.rowsBetween(Window.unboundedPreceding, 0)
     pieces = (
-        rsi.add_to(with_context(spans, lookback), window)
+        rsi.add_to(spans.rows, window)
         .withColumn("label", F.when(has_full_frame, rsi_signal(F.round("rsi", 6))))
         .withColumn("opens", ~label.eqNullSafe(F.lag(label).over(window)))
         .where(label.isNotNull() & ~F.col("is_context"))
@@ -141,7 +141,7 @@ def rsi_episodes(ticks: DataFrame, rsi: Rsi = Rsi()) -> DataFrame:
         .agg(F.max(tick).alias("last"), F.count("*").alias("ticks"))
     )
     return (
-        spans.carry(pieces, F.max("first"), F.max)
+        spans.carry(pin(pieces) if spans.is_split else pieces, F.max("first"), F.max)
         .groupBy("sensor_id", "label", F.coalesce("first", "carried").alias("first"))
         .agg(F.max("last").alias("last"), F.sum("ticks").alias("ticks"))
         .select(

@@ -12,15 +12,25 @@ from tickloom.functions.columns import opaque
 UNKNOWN_NAME = "Unknown"
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str] = ("sensor_id",), how: str = "left") -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to a ``lookup`` with one row per key.
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str] = ("sensor_id",), *, only_known: bool = False
+) -> DataFrame:
+    """Add to ``rows``, in which a key may be hot, the other columns of a ``lookup`` with one row per key.
+
+    Rows whose key the lookup lacks get nulls, or with ``only_known`` are left out.
 
     Lookups grow with the number of series, so none is broadcast by force. Spark broadcasts one that it
-    finds to be under its size threshold, and otherwise splits the hot partitions of a shuffled join. It
-    can split them only if both sides come straight from a shuffle, which a lookup that was just grouped by
-    the key would skip; hiding the key's origin makes sure that it does not.
+    finds to be under its size threshold, and otherwise splits the hot partitions of a shuffled join.
     """
-    return rows.join(lookup.withColumn(keys[0], opaque(F.col(keys[0]))), list(keys), how)
+    values = [name for name in lookup.columns if name not in keys]
+    entry = F.array(F.struct(*values, F.lit(True).alias("is_known")))
+    # Spark splits hot partitions only if both sides come straight from a shuffle. A lookup that was just
+    # grouped by the key would skip its shuffle unless the key's origin is hidden.
+    entries = lookup.select(opaque(F.col(keys[0])).alias(keys[0]), *keys[1:], entry.alias("looked_up"))
+    # Unpacking with a generator keeps later filters from turning this into an inner join, in which a low
+    # size estimate could get ``rows`` broadcast instead.
+    joined = rows.join(entries, list(keys), "left").select(*rows.columns, F.inline_outer("looked_up"))
+    return (joined.where("is_known") if only_known else joined).drop("is_known")
 
 
 def display_name() -> Column:

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.documents import as_number, is_set, parse_fields
+from tickloom.functions.documents import as_number, is_set, with_document
 from tickloom.functions.times import format_time, parse_time
 from tickloom.operators.lookups import with_display_name
 from tickloom.operators.ticks import TICK_IDENTITY, in_warm_up
@@ -33,7 +33,7 @@ def encode(ticks: DataFrame, roster: DataFrame, published_at: Column) -> DataFra
 
 def with_fields(messages: DataFrame) -> DataFrame:
     """Add the seven fields of each ``body`` as a reader finds them, without checking that they make a tick."""
-    sent = F.col("sent")
+    sent = F.col("document")
     fields = {
         "sensor_id": sent["sensor_id"],
         "crypto_name": sent["crypto_name"],
@@ -43,16 +43,16 @@ def with_fields(messages: DataFrame) -> DataFrame:
         "source": sent["source"],
         "ingestion_time": sent["ingestion_time"],
     }
-    parsed = parse_fields("body", f"{_TICK_FIELDS}, crypto_name string, ingestion_time string")
-    return messages.withColumn("sent", parsed).withColumns(fields).drop("sent")
+    parsed = with_document(messages, "body", f"{_TICK_FIELDS}, crypto_name string, ingestion_time string")
+    return parsed.withColumns(fields).drop("document")
 
 
 def inspect(messages: DataFrame) -> DataFrame:
     """Add each message's tick columns and ``reason``: why it is not a tick, or null if it is one."""
-    sent, body = F.col("sent"), F.col("body")
+    sent, body = F.col("document"), F.col("body")
     tick = F.struct(
-        "sent.sensor_id",
-        parse_time("sent.timestamp").alias("ts"),
+        "document.sensor_id",
+        parse_time("document.timestamp").alias("ts"),
         as_number(F.col("amount")).alias("price"),
         sent["source"].alias("feed"),
     )
@@ -64,7 +64,7 @@ def inspect(messages: DataFrame) -> DataFrame:
         .when(F.isnull("price"), "bad_price")
     )
     return (
-        messages.select("seq", "received_at", "body", parse_fields(body, _TICK_FIELDS).alias("sent"))
+        with_document(messages.select("seq", "received_at", "body"), "body", _TICK_FIELDS)
         .withColumn("amount", F.when(is_set(sent["temp"]), sent["temp"]).otherwise(sent["price"]))
         .select("*", F.inline(F.array(tick)))
         .select(*TICK_COLUMNS, "body", reason.alias("reason"))
@@ -101,10 +101,10 @@ def landing_lines(messages: DataFrame, ready_at: datetime | None) -> DataFrame:
     The message's own text is kept, unknown fields included. Its offset, its receipt time and, during
     warm-up, ``"is_calibration": true`` go in front of the closing brace, where they outrank namesakes.
     """
-    flag = F.when(in_warm_up(ready_at), True).when(F.col("sent.is_calibration").isNotNull(), False)
+    flag = F.when(in_warm_up(ready_at), True).when(F.col("document.is_calibration").isNotNull(), False)
     added = F.to_json(F.struct("seq", format_time("received_at").alias("received_at"), flag.alias("is_calibration")))
     one_line = F.trim(F.translate("body", "\r\n\t", "   "))
     own_fields = F.nullif(F.trim(F.substring(one_line, 2, F.length(one_line) - 2)), F.lit(""))
     line = F.concat(F.lit("{"), F.concat_ws(",", own_fields, F.substr(added, F.lit(2))))
-    parsed = messages.withColumn("sent", parse_fields("body", "is_calibration string"))
-    return parsed.where(F.col("sent").isNotNull()).select(line.alias("line"))
+    parsed = with_document(messages, "body", "is_calibration string")
+    return parsed.where(F.col("document").isNotNull()).select(line.alias("line"))

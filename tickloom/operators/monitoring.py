@@ -12,7 +12,7 @@ from tickloom.functions.times import elapsed_millis, micros_between
 from tickloom.operators.feeds import FEEDS
 from tickloom.operators.spans import ARRIVAL_ORDER, EVENT_ORDER, split_series
 from tickloom.operators.ticks import is_calibration, is_placed, is_usable, with_event_time
-from tickloom.session import pin
+from tickloom.scratch import pin
 
 # Quantile sketches are off by at most a thousandth of a group's ranks, and distinct counts by about 0.8%.
 QUANTILE_ACCURACY = 1000

@@ -23,7 +23,7 @@ from tickloom.operators import recurrences
 from tickloom.operators.lookups import attach
 from tickloom.operators.sigma import SigmaRule, with_baseline
 from tickloom.operators.spans import ARRIVAL_ORDER, split_series
-from tickloom.session import pin
+from tickloom.scratch import pin
 
 # What a series starts with when its model entry gives no deviation or no count.
 DEFAULT_SEED_VARIANCE = 1_000_000.0
@@ -81,7 +81,7 @@ def track_band(
     default, so with the default width only ``pre_ok`` is ever false.
     """
     seed = [F.col(name).alias(f"seed_{name}") for name in ("n", "mean", "variance")]
-    seeded = pin(attach(ticks, seeds.select("sensor_id", *seed), how="inner"))
+    seeded = pin(attach(ticks, seeds.select("sensor_id", *seed), only_known=True))
     seen = F.col("seed_n") + F.col("position")
     alpha = F.when(seen > settings.warm_up_ticks, settings.alpha).otherwise(settings.warm_up_alpha)
     blocks = split_series(seeded, order).in_blocks(max(memory(settings.alpha), memory(settings.warm_up_alpha)))
@@ -126,7 +126,7 @@ def compare_filters(
     settings: BandSettings = BandSettings(),
 ) -> DataFrame:
     """Per series, how often the fixed baseline and the moving band agree on rejecting a tick."""
-    by_baseline = with_baseline(ticks, model, "inner").select(
+    by_baseline = with_baseline(ticks, model, only_known=True).select(
         "seq", "sensor_id", "price", rule.rejects(F.col("price"), F.col("baseline")).alias("is_outlier")
     )
     fixed, moving = F.col("is_outlier"), ~F.col("pre_ok")
@@ -150,7 +150,8 @@ def tune_alpha(ticks: DataFrame, test_from: datetime, alphas: Sequence[float] =
     alphas = sorted(alphas)
     errors = [f"error_{i}" for i in range(len(alphas))]
     is_test = F.col("is_test")
-    marked = pin(ticks.select("seq", "sensor_id", "price", (F.col("received_at") >= instant(test_from)).alias("is_test")))
+    held_out = F.col("received_at") >= instant(test_from)
+    marked = pin(ticks.select("seq", "sensor_id", "price", held_out.alias("is_test")))
     blocks = split_series(marked, ARRIVAL_ORDER).in_blocks(max(map(memory, alphas)))
     step = partial(recurrences.forecast_errors, alphas=alphas)
     trials = [

@@ -11,7 +11,7 @@ from tickloom.functions.numbers import or_zero
 from tickloom.operators.adaptive import INCOMPLETE, REJECTED, is_accepted
 from tickloom.operators.summaries import is_named, repair_summaries
 from tickloom.operators.ticks import is_calibration
-from tickloom.session import pin
+from tickloom.scratch import pin
 
 TOTALS = ("total_clean", "total_discarded", "total_processed")
 
@@ -60,12 +60,13 @@ def updated_counters(tally: DataFrame, summaries: DataFrame, counters: DataFrame
     return (
         tally.join(summarised, "stats_date", "left")
         .join(counters.select("stats_date", "total_discarded"), "stats_date", "left")
-        .select("stats_date", *(total.alias(name) for name, total in zip(TOTALS, (clean, discarded, clean + discarded))))
+        .select("stats_date", clean, discarded, clean + discarded)
+        .toDF("stats_date", *TOTALS)
     )
 
 
 def counter_calendar(counters: DataFrame, first: date, last: date) -> DataFrame:
-    """The counters of every day from ``first`` to ``last``, zero where none are stored, with a running discard total."""
+    """The counters of each day from ``first`` to ``last``, zero if none are stored, and the running discard total."""
     days = counters.sparkSession.range((last - first).days + 1, numPartitions=1)
     # The window has no partitions because it holds one row per requested day.
     to_date = F.sum("total_discarded").over(Window.orderBy("stats_date"))

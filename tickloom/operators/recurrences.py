@@ -84,10 +84,10 @@ def moving_moments(batches: Batches, kept: Sequence[str], variance_floor: float)
 
 def forecast_errors(batches: Batches, kept: Sequence[str], alphas: Sequence[float]) -> Batches:
     """For each of ``alphas``, as ``error_<i>``: how far each ``price`` is from a moving mean of those before it."""
-    levels = [_MovingMean() for _ in alphas]
+    levels = [(_MovingMean(), alpha) for alpha in alphas]
     for batch in filter(len, batches):
         price, opens = _numbers(batch, "price"), _numbers(batch, "opens_block")
-        forecasts = (level.run(price, np.full_like(price, alpha), opens, price)[0] for level, alpha in zip(levels, alphas))
+        forecasts = (level.run(price, np.full_like(price, alpha), opens, price)[0] for level, alpha in levels)
         yield _extended(batch, kept, {f"error_{i}": np.abs(price - forecast) for i, forecast in enumerate(forecasts)})
 
 

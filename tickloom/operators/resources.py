@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import or_zero
 from tickloom.operators.spans import over_recent_rows
-from tickloom.session import pin
+from tickloom.scratch import pin
 
 BYTES_PER_MB = 1024 * 1024
 POLL_COLUMNS = ["poll_id", "container_name", "polled_at", "failed", "mem_mb", "net_rx_mb", "net_tx_mb", "cpu_percent"]

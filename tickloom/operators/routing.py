@@ -22,7 +22,7 @@ from tickloom.operators.messages import inspect
 from tickloom.operators.moving_band import BandSettings, track_band
 from tickloom.operators.spans import split_series
 from tickloom.operators.ticks import in_warm_up
-from tickloom.session import pin
+from tickloom.scratch import pin
 
 HOLD_LIMIT = 1000
 INVALID, SKIPPED, DIRECT, HELD, RELEASED, OVERFLOW = "invalid", "skipped", "direct", "held", "released", "overflow"

@@ -41,9 +41,9 @@ def z_score(price: Column, baseline: Column) -> Column:
     return F.try_divide(price - baseline["mean"], F.sqrt(baseline["variance"]))
 
 
-def with_baseline(ticks: DataFrame, model: DataFrame, how: str = "left") -> DataFrame:
+def with_baseline(ticks: DataFrame, model: DataFrame, *, only_known: bool = False) -> DataFrame:
     """Add ``baseline``, the moments that the model holds for each tick's series."""
-    return attach(ticks, model.select("sensor_id", moments().alias("baseline")), how=how)
+    return attach(ticks, model.select("sensor_id", moments().alias("baseline")), only_known=only_known)
 
 
 def sigma_filter(rows: DataFrame, model: DataFrame, rule: SigmaRule = SigmaRule()) -> DataFrame:
@@ -81,7 +81,7 @@ def sweep_thresholds(
     ]
     rejected_pct = 100 * (F.col("below") + F.col("above")) / F.col("ticks")
     return (
-        with_baseline(ticks, model, "inner")
+        with_baseline(ticks, model, only_known=True)
         .where(rule.applies(baseline))
         .withColumn("score", F.round(z_score(F.col("price"), baseline), 6))
         .groupBy("sensor_id")

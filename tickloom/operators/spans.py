@@ -14,15 +14,15 @@ decides where work is divided: every row is processed, and any choice of cuts gi
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import opaque
 from tickloom.functions.numbers import or_zero
-from tickloom.session import pin
+from tickloom.scratch import pin
 
 SERIES = ("sensor_id",)
 EVENT_ORDER = ("ts", "seq")
@@ -33,7 +33,10 @@ MIN_SPAN_ROWS = 20_000
 # Spans grow with the input so that there are never more than about this many. That is the size bound
 # of everything this module broadcasts: one short row per span.
 MAX_SPANS = 100_000
+SPANS_PER_PARTITION = 8
 SAMPLES_PER_SPAN = 32
+# The share of a span that may be repeated in the next one. A smaller share takes a larger sample.
+OVERLAP_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -71,7 +74,7 @@ class Spans:
             .agg(per_span.alias("own"))
             .select(*self.group, combine("own").over(earlier).alias("carried"))
         )
-        return frame.join(F.broadcast(carried), self.group, "left").select(*frame.columns, "carried")
+        return frame.join(F.broadcast(pin(carried)), self.group, "left").select(*frame.columns, "carried")
 
     def with_position(self) -> DataFrame:
         """The rows with ``position``, their place in the whole series counted from 0."""
@@ -106,55 +109,64 @@ class Spans:
         )
 
 
-def split_series(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = SERIES, min_rows: int = 0) -> Spans:
+def split_series(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = SERIES, overlap: int = 0) -> Spans:
     """Measure the series in ``rows`` and cut the long ones along ``order``.
 
-    Every span but a series' last has at least ``min_rows`` rows. If no series is much longer than one
-    task's fair share, nothing is cut and the rest of the plan is a plain window per series.
+    With an ``overlap``, every span starts with copies of at least that many of the rows before it, and a
+    column ``is_context`` marks the copies. If no series is long enough to hold up a stage, nothing is cut
+    and the rest of the plan is a plain window per series.
     """
-    spark = rows.sparkSession
+    conf = rows.sparkSession.conf
     total, longest = rows.groupBy(*keys).count().agg(or_zero(F.sum("count")), or_zero(F.max("count"))).first()
-    wanted_spans = min(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SPANS)
-    stride = max(SAMPLES_PER_SPAN, min_rows + 1)
-    span_rows = max(total // wanted_spans, int(spark.conf.get(MIN_SPAN_ROWS_SETTING, str(MIN_SPAN_ROWS))), stride)
-    if longest <= 2 * span_rows:
-        return Spans(rows.withColumn("span", F.lit(None).cast("int")), keys, order, span_rows, longest, False)
-
-    cuts = (
-        rows.select(*keys, F.struct(*order).alias("cut"))
-        .sample(stride / span_rows, seed=0)
+    wanted_spans = min(SPANS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), MAX_SPANS)
+    samples = max(SAMPLES_PER_SPAN, math.ceil(overlap / OVERLAP_SHARE))
+    span_rows = max(total // wanted_spans, int(conf.get(MIN_SPAN_ROWS_SETTING, str(MIN_SPAN_ROWS))), samples)
+
+    is_split = longest > 2 * span_rows
+    if is_split:
+        marks = pin(_sample_marks(rows, order, keys, samples / span_rows, samples, overlap))
+        spanned = _assign_spans(rows.join(F.broadcast(marks), list(keys), "left"), order, 4 * longest // span_rows)
+    else:
+        spanned = rows.withColumns({"span": F.lit(None).cast("int"), "is_context": F.lit(False)})
+    added = ["span", "is_context"] if overlap else ["span"]
+    return Spans(spanned.select(*rows.columns, *added), keys, order, span_rows, longest, is_split)
+
+
+def _sample_marks(
+    rows: DataFrame, order: Sequence[str], keys: Sequence[str], fraction: float, samples: int, overlap: int
+) -> DataFrame:
+    """Per long series, the ascending ``marks``: where the overlap before each cut begins, and the cut itself.
+
+    There is a cut after every ``samples`` sampled rows. Its overlap begins ``overlap`` sampled rows earlier,
+    which is sure to be at least as many real ones.
+    """
+    along = Window.partitionBy(*keys).orderBy("place")
+    return (
+        rows.select(*keys, F.struct(*order).alias("place"))
+        .sample(fraction, seed=0)
         .distinct()
-        .withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy("cut")))
-        .where(F.col("rank") > stride)
-        .groupBy(*keys, F.ceil(F.col("rank") / stride))
-        .agg(F.min("cut").alias("cut"))
+        .withColumns({"before": F.row_number().over(along) - 1, "earlier": F.lag("place", overlap).over(along)})
+        .where(F.col("before") >= samples)
+        .groupBy(*keys, F.floor(F.col("before") / samples))
+        .agg(F.min_by(F.array("earlier", "place"), "before").alias("cut"))
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
+        .agg(F.sort_array(F.flatten(F.collect_list("cut"))).alias("marks"))
     )
-    located = _locate(rows.join(F.broadcast(pin(cuts)), list(keys), "left"), order, 2 * longest // span_rows)
-    return Spans(located.select(*rows.columns, "span"), keys, order, span_rows, longest, True)
-
-
-def _locate(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
-    """Replace ``cuts`` with ``span``, the number of cuts at or before the row, by a binary search in generated code."""
-    span, place = F.col("span"), F.struct(*order)
-    rows = rows.withColumn("span", F.when(F.col("cuts").isNotNull(), 0))
-    for bit in reversed(range(most_cuts.bit_length())):
-        step = 1 << bit
-        rows = rows.withColumn("span", span + F.when(F.get("cuts", span + (step - 1)) <= place, step).otherwise(0))
-    return rows.drop("cuts").withColumn("span", opaque(span))
 
 
-def with_context(spans: Spans, rows: int) -> DataFrame:
-    """The spans' rows, each span preceded by copies of the ``rows`` before it, which have ``is_context`` set.
+def _assign_spans(rows: DataFrame, order: Sequence[str], most_marks: int) -> DataFrame:
+    """Add ``span`` and ``is_context``, repeating the rows that lie in an overlap.
 
-    The spans must have been cut with ``min_rows`` of at least ``rows``.
+    The marks that a row has passed are counted by a binary search, unrolled so that it runs as generated code.
     """
-    own = spans.rows.withColumn("is_context", F.lit(False))
-    if not spans.is_split:
-        return own
-    tails = last_rows(spans.rows.where(F.col("span").isNotNull()), spans.group, spans.order, rows)
-    return own.unionByName(tails.withColumns({"span": F.col("span") + 1, "is_context": F.lit(True)}))
+    passed, place = F.col("passed"), F.struct(*order)
+    rows = rows.withColumn("passed", F.when(F.col("marks").isNotNull(), 0))
+    for bit in reversed(range(most_marks.bit_length())):
+        is_beyond = F.get("marks", passed + (2**bit - 1)) <= place
+        rows = rows.withColumn("passed", passed + F.when(is_beyond, 2**bit).otherwise(0))
+    own = F.shiftright(passed, 1)
+    spans = F.when(passed % 2 == 1, F.array(own, own + 1)).otherwise(F.array(own))
+    return rows.withColumn("span", F.explode(spans)).withColumn("is_context", ~F.col("span").eqNullSafe(own))
 
 
 def last_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int) -> DataFrame:
@@ -176,5 +188,5 @@ def over_recent_rows(
 
     ``compute`` receives the rows and the ordered window, and adds columns.
     """
-    spans = split_series(frame, order, keys, min_rows=rows)
-    return compute(with_context(spans, rows), spans.window).where(~F.col("is_context")).drop("is_context", "span")
+    spans = split_series(frame, order, keys, overlap=max(rows, 1))
+    return compute(spans.rows, spans.window).where(~F.col("is_context")).drop("is_context", "span")

@@ -16,7 +16,7 @@ from tickloom.functions.times import floor_time, instant, utc_date
 from tickloom.operators.lookups import attach
 from tickloom.operators.sigma import SigmaRule, with_baseline
 from tickloom.operators.ticks import union_history, usable_ticks
-from tickloom.session import pin
+from tickloom.scratch import pin
 
 # How far back training looks, and how much time its ticks must span.
 LOOKBACK = timedelta(minutes=5)
@@ -96,7 +96,7 @@ def coverage_report(
 def with_anomaly_counts(model: DataFrame, ticks: DataFrame, sigmas: float = ANOMALY_SIGMAS) -> DataFrame:
     """Add ``anomalies`` to the model: how many of the series' ``ticks`` lie beyond ``sigmas`` deviations."""
     is_anomaly = SigmaRule(sigmas, min_ticks=0).rejects(F.col("price"), F.col("baseline"))
-    counts = with_baseline(ticks, model, "inner").groupBy("sensor_id").agg(F.count_if(is_anomaly).alias("anomalies"))
+    counts = with_baseline(ticks, model).groupBy("sensor_id").agg(F.count_if(is_anomaly).alias("anomalies"))
     return model.join(counts, "sensor_id", "left").fillna({"anomalies": 0})
 
 
@@ -128,7 +128,7 @@ def clip_and_train(ticks: DataFrame, rule: SigmaRule = SigmaRule()) -> DataFrame
         if unfinished.isEmpty():
             break
         kept = F.when(~rule.rejects(price, F.col("baseline")), price)
-        prices = pin(with_baseline(prices, unfinished, "inner").select("sensor_id", kept.alias("price")))
+        prices = pin(with_baseline(prices, unfinished, only_known=True).select("sensor_id", kept.alias("price")))
     return reduce(DataFrame.unionByName, finished).select(
         "sensor_id", "rounds", "removed", "n", "mean", F.sqrt("variance").alias("std_dev")
     )

@@ -13,7 +13,7 @@ from tickloom.operators.summaries import SUMMARY_COLUMNS, repair_summaries, roll
 from tickloom.operators.ticks import market_ticks
 from tickloom.plans import AS_OF
 from tickloom.schemas import column_names
-from tickloom.session import scratch_folder
+from tickloom.scratch import scratch_folder
 from tickloom.sources.inputs import find_table, read_table, read_tables, stream_table
 from tickloom.sources.journal import run_name
 from tickloom.sources.warehouse import scratch_warehouse

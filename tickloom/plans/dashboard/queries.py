@@ -12,7 +12,7 @@ from tickloom.operators import serving, signals
 from tickloom.operators.serving import MINUTE_KEY
 from tickloom.operators.summaries import SUMMARY_KEY, is_named
 from tickloom.plans import AS_OF
-from tickloom.session import scratch_folder
+from tickloom.scratch import scratch_folder
 from tickloom.sources.inputs import find_table, read_table, read_tables, stream_table
 from tickloom.sources.warehouse import scratch_warehouse
 from tickloom.streaming.aggregates import latest_table, start_latest_value, start_minute_trend, trend_table

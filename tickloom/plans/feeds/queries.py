@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.operators import feeds
 from tickloom.operators.messages import with_fields
 from tickloom.operators.spans import ARRIVAL_ORDER
-from tickloom.session import scratch_folder
+from tickloom.scratch import scratch_folder
 from tickloom.sources.inputs import read_table
 from tickloom.sources.replay import replay_in_order
 from tickloom.sources.topic import FolderTopic

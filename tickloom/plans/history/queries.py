@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.jobs import archive
 from tickloom.operators import monitoring
 from tickloom.operators.ticks import count_copies, union_history, usable_ticks, validate
-from tickloom.session import scratch_folder
+from tickloom.scratch import scratch_folder
 from tickloom.sources.inputs import read_table, read_tables
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.operators import indicators
 from tickloom.operators.spans import ARRIVAL_ORDER
 from tickloom.operators.ticks import market_ticks
-from tickloom.session import scratch_folder
+from tickloom.scratch import scratch_folder
 from tickloom.sources.inputs import read_table
 from tickloom.sources.replay import replay_in_order
 from tickloom.streaming.indicators import enriched_table, start_indicators

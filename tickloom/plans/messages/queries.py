@@ -15,7 +15,7 @@ from tickloom.operators.messages import TICK_COLUMNS, decode, with_fields
 from tickloom.operators.spans import ARRIVAL_ORDER
 from tickloom.operators.ticks import is_calibration
 from tickloom.plans import AS_OF
-from tickloom.session import scratch_folder
+from tickloom.scratch import scratch_folder
 from tickloom.sources.inputs import read_optional, read_table, stream_table
 from tickloom.sources.replay import replay_in_order
 from tickloom.sources.topic import FolderTopic
@@ -51,9 +51,8 @@ def landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, adopt=data_dir)
     landing, messages = f"{warehouse.root}/landing", stream_table(spark, data_dir, "tick_messages")
     start_landing(messages, warehouse.models, landing, warehouse.checkpoint("landing")).awaitTermination()
-    return read_optional(spark, "landed_ticks", landing).select(
-        "seq", "sensor_id", "time_text", finite("price").alias("price"), "feed", is_calibration().alias("is_calibration")
-    )
+    lines = read_optional(spark, "landed_ticks", landing).drop("file_name", "landed_at")
+    return lines.withColumns({"price": finite("price"), "is_calibration": is_calibration()})
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tickloom.jobs.training import import_documents, retrain_from_history, train
 from tickloom.operators import baselines, training
 from tickloom.operators.ticks import usable_ticks
 from tickloom.plans import AS_OF
-from tickloom.session import scratch_folder
+from tickloom.scratch import scratch_folder
 from tickloom.sources.inputs import find_table, read_table, read_tables, stream_table
 from tickloom.sources.warehouse import scratch_warehouse
 from tickloom.streaming.aggregates import baseline_table, start_baseline

@@ -1,16 +1,13 @@
-"""Session settings and the shared scratch space."""
+"""Setting up and using a Spark session."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-CHECKPOINT_DIR = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 # Settings that results or skew handling depend on.
 REQUIRED_SETTINGS = {
@@ -49,36 +46,9 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
-
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="tickloom-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
-    return root.rstrip("/")
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_root(spark)}/tickloom/{purpose}-{uuid.uuid4().hex}"
-
-
-def pin(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, where it survives the loss of any executor."""
-    shared_root(frame.sparkSession)
-    return frame.checkpoint()
-
-
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
     """Submit independent Spark actions together, wait for all of them and raise the first failure."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     for step in running:
         step.result()

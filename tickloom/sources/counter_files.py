@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.documents import as_integer, parse_object, value_at
+from tickloom.functions.documents import as_integer, value_at, with_document
 from tickloom.functions.numbers import or_zero
 from tickloom.operators.quality import TOTALS
 
@@ -29,11 +29,10 @@ def parse_counter_files(files: DataFrame) -> DataFrame:
         F.when(is_old, F.regexp_substr("body", F.lit(r"\S[^\n]*"))).otherwise(F.col("body")).alias("text"),
     )
     totals = [or_zero(as_integer(value_at("document", name))).alias(name) for name in TOTALS]
-    return (
+    chosen = (
         files.where(path.rlike(CURRENT_PATH) | is_old)
         .groupBy(F.regexp_substr(path, F.lit(r"\d{4}-\d\d-\d\d")).try_cast("date").alias("stats_date"))
         .agg(F.min_by(candidate, F.struct(is_old, path)).alias("chosen"))
         .where(F.col("stats_date").isNotNull())
-        .withColumn("document", parse_object("chosen.text"))
-        .select("stats_date", "chosen.layout", *totals)
     )
+    return with_document(chosen, "chosen.text").select("stats_date", "chosen.layout", *totals)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.files import Files
 from tickloom.schemas import INPUT_TABLES
 from tickloom.session import prepare
 from tickloom.sources import json_layouts
-from tickloom.sources.files import Files
 
 _JSON_READERS = {
     "landed_ticks": json_layouts.read_landing,
@@ -18,9 +18,9 @@ _JSON_READERS = {
     "counter_files": json_layouts.read_counter_files,
 }
 
-# The tables whose rows hold JSON to parse, and the size below which Spark does not divide a scan.
+# The tables whose rows hold JSON to parse, and the size below which a scan uses under half of the cores.
 _COSTLY_ROWS = ("tick_messages", "feed_payloads")
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_BYTES_PER_CORE = 2 * 1024 * 1024
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
@@ -37,7 +37,7 @@ def _spread_if_small(rows: DataFrame, name: str, location: str) -> DataFrame:
     """Share a small table of costly rows among the cores, most of which its scan would leave idle."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if name in _COSTLY_ROWS and Files(spark, location).holds_less_than(location, cores, cores * _SMALLEST_SPLIT_BYTES // 2):
+    if name in _COSTLY_ROWS and Files(spark, location).holds_less_than(location, cores, cores * _BYTES_PER_CORE):
         return rows.repartition(cores, "seq")
     return rows
 

@@ -10,9 +10,9 @@ from posixpath import basename
 
 from pyspark.sql import SparkSession
 
+from tickloom.files import Files
 from tickloom.functions.times import in_utc
 from tickloom.session import prepare
-from tickloom.sources.files import Files
 
 _DIGITS = 10
 _ANY_NUMBER = "[0-9]" * _DIGITS

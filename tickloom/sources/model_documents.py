@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.documents import as_integer, as_number, members, parse_object, value_at
+from tickloom.functions.documents import as_integer, as_number, members, value_at, with_document
 from tickloom.functions.numbers import or_zero
 from tickloom.operators.baselines import stated_variance
 from tickloom.operators.lookups import attach
@@ -46,7 +46,7 @@ def document_entries(files: DataFrame) -> DataFrame:
     """One row per readable file and series, with each statistic as stated or null."""
     entry = F.col("value")
     return (
-        files.withColumn("document", parse_object("body"))
+        with_document(files, "body")
         .select("file_name", "written_at", F.inline(members(F.col("document"))))
         .where(members(entry).isNotNull())
         .select(
@@ -77,5 +77,5 @@ def with_defaults(entries: DataFrame) -> DataFrame:
 def unreadable_files(files: DataFrame) -> DataFrame:
     """The files that hold no complete JSON object, with ``reason`` ``empty`` or ``malformed``."""
     reason = F.when(F.length("body") > 0, "malformed").otherwise("empty")
-    broken = files.withColumn("document", parse_object("body")).where(F.col("document").isNull())
+    broken = with_document(files, "body").where(F.col("document").isNull())
     return broken.select("file_name", "written_at", reason.alias("reason"))

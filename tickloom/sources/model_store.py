@@ -54,7 +54,7 @@ class ModelStore:
         return own.unionByName(stream_input(self._spark, "model_entries", self._adopt)) if self._adopt else own
 
     def publish(self, model: DataFrame, run_id: str, written_at: datetime) -> None:
-        """Make ``model`` the current one. It is dated ``written_at``, or just after its predecessor if that is later."""
+        """Make ``model`` the current one, dated ``written_at`` or, if that is later, just after its predecessor."""
         previous = fetch_time(self._latest_entries(), F.max("written_at"))
         written_at = max(in_utc(written_at), previous + MICROSECOND) if previous else written_at
         entries = model.withColumns({"written_at": instant(written_at), "std_dev": F.sqrt("variance")})

@@ -8,8 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tickloom.session import scratch_folder
-from tickloom.sources.files import Files
+from tickloom.files import Files
+from tickloom.scratch import scratch_folder
 
 MICRO_BATCHES = 2
 

@@ -15,8 +15,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.files import Files
 from tickloom.schemas import column_names
-from tickloom.sources.files import Files
 from tickloom.sources.inputs import empty_frame
 from tickloom.sources.journal import Journal
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.session import scratch_folder
+from tickloom.scratch import scratch_folder
 from tickloom.sources.counter_files import parse_counter_files
 from tickloom.sources.inputs import find_table, table_location
 from tickloom.sources.journal import Journal

@@ -20,7 +20,7 @@ from tickloom.operators.resources import resource_panel
 from tickloom.operators.serving import MINUTE_KEY, minute_means, update_minute_means
 from tickloom.operators.spans import SERIES
 from tickloom.operators.summaries import SUMMARY_KEY
-from tickloom.session import pin
+from tickloom.scratch import pin
 from tickloom.sources.stored_table import StoredTable, dates_in
 from tickloom.streaming.runs import for_each_run
 

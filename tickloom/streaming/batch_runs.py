@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import EPOCH, MICROSECOND, floor_time, instant
-from tickloom.jobs.batch import BatchSettings, run_batch
-from tickloom.session import pin
+from tickloom.functions.times import floor_time, from_micros
+from tickloom.jobs.batch import BatchSettings, run_batch, timed_rows
+from tickloom.scratch import materialize
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.runs import for_each_run
 
@@ -20,14 +20,6 @@ RUN_EVERY = timedelta(seconds=30)
 RUN_PERIOD = timedelta(hours=12)
 
 
-def _landing_periods(landed: DataFrame, period: timedelta | None) -> list[tuple[datetime, datetime]]:
-    """The first and last landing time of each period that has rows, in order."""
-    micros = F.unix_micros("landed_at")
-    periods = landed.groupBy(floor_time("landed_at", period) if period else F.lit("whole"))
-    bounds = periods.agg(F.min(micros).alias("first"), F.max(micros).alias("last")).collect()
-    return sorted((EPOCH + row["first"] * MICROSECOND, EPOCH + row["last"] * MICROSECOND) for row in bounds)
-
-
 def start_batch_runs(
     landed: DataFrame,
     warehouse: Warehouse,
@@ -44,14 +36,15 @@ def start_batch_runs(
     previous one stored. A run is dated by its newest row, so a retry on another day gives the same result.
     ``before_run`` gets a run's rows and time, may publish a model for it to start from, and hands the rows on.
     """
+    period_start = F.unix_micros(floor_time("landed_at", period)) if period else F.lit(0)
 
     def run_periods(batch: DataFrame, batch_id: str) -> None:
-        rows = pin(batch)
-        for number, (first, last) in enumerate(_landing_periods(rows, period)):
-            run_id = f"{batch_id}-{number}"
-            if warehouse.finished_runs.has(run_id):
-                continue
-            of_period = rows.where(F.col("landed_at").between(instant(first), instant(last)))
-            run_batch(before_run(of_period, last) if before_run else of_period, warehouse, run_id, last, settings)
+        rows = materialize(timed_rows(batch).withColumn("period", period_start), partition_by="period")
+        periods = rows.groupBy("period").agg(F.unix_micros(F.max("landed_at"))).collect()
+        for number, (start, last_landed) in enumerate(sorted(periods)):
+            run_id, as_of = f"{batch_id}-{number}", from_micros(last_landed)
+            if not warehouse.finished_runs.has(run_id):
+                own = rows.where(F.col("period") == start).drop("period")
+                run_batch(before_run(own, as_of) if before_run else own, warehouse, run_id, as_of, settings)
 
     return for_each_run(landed, run_periods, checkpoint, every)

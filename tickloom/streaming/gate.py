@@ -18,7 +18,8 @@ from tickloom.functions.times import fetch_time
 from tickloom.operators.moving_band import seeds_from
 from tickloom.operators.routing import HELD, HOLD_LIMIT, RELEASED, route_messages
 from tickloom.operators.spans import SERIES
-from tickloom.session import pin, side_by_side
+from tickloom.scratch import pin
+from tickloom.session import side_by_side
 from tickloom.sources.stored_table import StoredTable
 from tickloom.streaming.runs import for_each_run
 

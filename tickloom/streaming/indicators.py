@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.operators.indicators import STANDARD_INDICATORS, lookback_of, with_indicators
 from tickloom.operators.messages import decode
 from tickloom.operators.spans import ARRIVAL_ORDER
-from tickloom.session import pin, side_by_side
+from tickloom.scratch import pin
+from tickloom.session import side_by_side
 from tickloom.sources.stored_table import StoredTable
 from tickloom.streaming.runs import for_each_run
 from tickloom.streaming.state import RecentRows

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.times import format_time
 from tickloom.operators.feeds import drop_repeated_trades, is_trade, normalize
 from tickloom.operators.messages import encode
-from tickloom.session import pin, side_by_side
+from tickloom.scratch import pin
+from tickloom.session import side_by_side
 from tickloom.sources.topic import Topic
 from tickloom.streaming.runs import for_each_run
 from tickloom.streaming.state import RecentRows

@@ -12,7 +12,8 @@ from tickloom.operators.messages import decode
 from tickloom.operators.moving_band import BandSettings, alerts, seeds_from, track_band
 from tickloom.operators.routing import HOLD_LIMIT, STREAM_ORDER, is_admitted
 from tickloom.operators.serving import last_writes
-from tickloom.session import pin, side_by_side
+from tickloom.scratch import pin
+from tickloom.session import side_by_side
 from tickloom.sources.model_store import ModelStore
 from tickloom.sources.stored_table import StoredTable
 from tickloom.sources.warehouse import with_event_date
@@ -76,6 +77,8 @@ def start_alerts(
 
     def raise_alerts(ticks: DataFrame, run_id: str) -> None:
         tracked = pin(track_band(ticks, bands.resume(seeds_from(models.entries()), run_id), settings))
-        side_by_side(table.spark, lambda: table.append(alerts(tracked), run_id), lambda: bands.remember(tracked, run_id))
+        side_by_side(
+            table.spark, lambda: table.append(alerts(tracked), run_id), lambda: bands.remember(tracked, run_id)
+        )
 
     return for_each_run(decode(messages).select("seq", "sensor_id", "ts", "price"), raise_alerts, checkpoint, every)

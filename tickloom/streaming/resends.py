@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.messages import decode, first_copies, not_among
-from tickloom.session import pin
+from tickloom.scratch import pin
 from tickloom.sources.stored_table import StoredTable, dates_in
 from tickloom.sources.warehouse import with_event_date
 from tickloom.streaming.runs import for_each_run

@@ -9,8 +9,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.files import Files
+from tickloom.scratch import tidy_step
 from tickloom.session import prepare
-from tickloom.sources.files import Files
 
 
 def for_each_run(
@@ -29,7 +30,8 @@ def for_each_run(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         query_id = json.loads(files.read_text(f"{checkpoint}/metadata"))["id"]
-        step(batch, f"{query_id}-{batch_id}")
+        with tidy_step(batch.sparkSession):
+            step(batch, f"{query_id}-{batch_id}")
 
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)

@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import fetch_time, instant, parse_time, utc_date
+from tickloom.functions.times import fetch_time, instant, utc_date
 from tickloom.jobs.training import calibrate, train_new_series
 from tickloom.operators.lookups import attach
 from tickloom.operators.messages import decode
 from tickloom.operators.ticks import is_calibration
 from tickloom.operators.training import is_recent
-from tickloom.session import pin
+from tickloom.scratch import materialize
 from tickloom.sources.inputs import read_optional, stream_input
 from tickloom.sources.journal import Journal
 from tickloom.sources.topic import FolderTopic
@@ -64,9 +64,9 @@ class System:
         models, archived = self.warehouse.models, self.warehouse.archive.read([utc_date(as_of)])
         calibrate(landed, models, as_of)
         origins = train_new_series(landed, archived, models, as_of, NEW_SERIES_LOOKBACK)
-        was_trained_on = (F.col("origin") == "trained") & is_recent(parse_time("time_text"), as_of, NEW_SERIES_LOOKBACK)
+        was_trained_on = (F.col("origin") == "trained") & is_recent(F.col("ts"), as_of, NEW_SERIES_LOOKBACK)
         marked = attach(landed, origins.select("sensor_id", "origin"))
-        return pin(marked.withColumn("is_learnt", is_calibration() | was_trained_on).drop("origin"))
+        return materialize(marked.withColumn("is_learnt", is_calibration() | was_trained_on).drop("origin"))
 
     def start(self, payloads: DataFrame, symbols: DataFrame, roster: DataFrame, every: timedelta = POLL_EVERY) -> None:
         """Start all queries on a stream of payloads, or resume them where they stopped."""
@@ -110,7 +110,8 @@ class System:
 
         inbox, pending = Journal(spark, f"{self.warehouse.root}/inbox"), payloads
         with self:
-            self.start(spark.readStream.schema(payloads.schema).parquet(inbox.every_entry), symbols, roster, REPLAY_POLL)
+            arriving = spark.readStream.schema(payloads.schema).parquet(inbox.every_entry)
+            self.start(arriving, symbols, roster, REPLAY_POLL)
             for last_seq in sorted(set(last_seqs)):
                 inbox.publish(f"up-to-{last_seq}", pending.where(F.col("seq") <= last_seq).write.parquet)
                 pending = payloads.where(F.col("seq") > last_seq)
