@@ -69,6 +69,15 @@ def filter_rows(
     return accepted, rejected
 
 
+def clipped(prices: list[float]) -> list[float]:
+    """The prices that are left when outliers are removed again and again."""
+    if len(prices) < 10 or min(prices) == max(prices):
+        return prices
+    centre, reach = fmean(prices), 3.5 * stdev(prices)
+    kept = [price for price in prices if abs(price - centre) <= reach]
+    return prices if len(kept) == len(prices) else clipped(kept)
+
+
 def _summary_of(prices: list[float]) -> dict:
     steps = [0.0] + [after - before for before, after in pairwise(prices)]
     strengths, uppers, lowers, momenta = [], [], [], []

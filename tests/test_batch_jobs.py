@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -12,7 +13,7 @@ from tickloom import schemas
 from tickloom.jobs.archive import compact_archive
 from tickloom.jobs.batch import cold_start, process_backlog
 from tickloom.jobs.daily import rebuild_days
-from tickloom.jobs.training import train_model, train_new_series
+from tickloom.jobs.training import retrain_locked_out, train_model, train_new_series
 from tickloom.sources.inputs import read_optional, stream_input
 from tickloom.sources.stored_table import StoredTable
 from tickloom.sources.warehouse import Warehouse
@@ -78,7 +79,7 @@ def test_each_file_is_taken_once(landing, warehouse, first_file):
     assert tuples(warehouse.archive.read().select("archive_date").distinct()) == [(TODAY,)]
 
 
-@pytest.mark.parametrize("output", ["store/daily", "store/archive", "store/counters", "store/model", "finished_runs"])
+@pytest.mark.parametrize("output", ["store/daily", "store/archive", "store/counters", "store/model", "ledger/closed"])
 def test_an_interrupted_run_is_finished_before_newer_files(landing, warehouse, first_file, output):
     with crash_before_publishing(output):
         process_backlog(landing.read(), warehouse, at(100))
@@ -96,17 +97,48 @@ def test_the_stream_of_runs_resumes_after_a_failure(spark, landing, warehouse, f
         run_to_end()
     landing.land("second", body("A", at(50), 11), body("A", at(51), -99))
     run_to_end()
-    last_run = warehouse.finished_runs.latest()
+    files = set(Path(warehouse.root).rglob("*"))
     run_to_end()
-    assert warehouse.finished_runs.latest() == last_run
+    assert set(Path(warehouse.root).rglob("*")) == files
     assert stored(warehouse) == ([(3,)], [(3, 3, 6)], [9, 10, 11, 12], {"A": 14, "IDLE": 5})
     assert tuples(warehouse.daily.read().select("runs")) == [(2,)]
 
 
+def test_one_off_and_streaming_runs_never_repeat_each_other(spark, landing, warehouse, first_file):
+    def stream_to_end(checkpoint):
+        landed = stream_input(spark, "landed_ticks", str(landing.folder))
+        start_batch_runs(landed, warehouse, warehouse.checkpoint(checkpoint)).awaitTermination()
+
+    process_backlog(landing.read(), warehouse, at(100))
+    landing.land("second", body("A", at(50), 11), body("A", at(51), -99))
+    with crash_before_publishing("store/archive"):
+        stream_to_end("runs")
+    landing.land("third", body("A", at(52), None))
+    with pytest.raises(RuntimeError, match="not finished"):
+        process_backlog(landing.read(), warehouse, at(200))
+
+    stream_to_end("runs")
+    stream_to_end("started-afresh")
+    process_backlog(landing.read(), warehouse, at(300))
+    assert stored(warehouse) == ([(3,)], [(3, 4, 7)], [9, 10, 11, 12], {"A": 14, "IDLE": 5})
+
+
+def test_a_locked_out_series_is_accepted_again_after_retraining(landing, warehouse, first_file):
+    landing.land("moved", *(body("A", at(10 + step), price) for step, price in enumerate([49, 51] * 15 + [900])))
+    process_backlog(landing.read(), warehouse, at(100))
+    for _ in range(2):
+        moved = retrain_locked_out(landing.read(), warehouse.models, at(100))
+        assert_rows(moved, [("A", 32, 10.076923, 30, 50.0, 1.017095)], tolerance=1e-6)
+
+    landing.land("after", body("A", at(150), 52), body("A", at(151), 10))
+    process_backlog(landing.read(), warehouse, at(200))
+    assert stored(warehouse)[2:] == ([9, 10, 12, 52], {"A": 31, "IDLE": 5})
+
+
 def test_a_cold_start_calibrates_once_and_learns_each_tick_once(landing, warehouse):
     warm_up = [body("A", at(30 * step), 9 + 2 * (step % 2), is_calibration=True) for step in range(12)]
     landing.land("all", *warm_up, body("A", at(400), 10), body("A", at(401), 99))
-    with crash_before_publishing("claimed_files"):
+    with crash_before_publishing("ledger/files"):
         cold_start(landing.read(), warehouse, at(500))
     assert tuples(warehouse.models.current().select("n")) == [(12,)]
 

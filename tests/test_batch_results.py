@@ -1,6 +1,7 @@
 """The whole batch jobs against the same work done by hand."""
 
-from statistics import fmean, variance
+from math import inf, sqrt
+from statistics import fmean, stdev, variance
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from tests import by_hand
 from tests.compare import assert_rows, from_duckdb, records
 from tickloom.plans.daily import queries
+from tickloom.plans.models.queries import locked_out_training_job
 from tickloom.sources.inputs import table_location
 
 
@@ -68,3 +70,18 @@ def test_backfill_from_feeds(spark, data_dir):
     days = {key: dict(day, rejected=len(lost[key])) for key, day in by_hand.summarise(accepted).items()}
     result = queries.backfill_from_feeds(spark, data_dir)
     assert_rows(result, by_hand.as_rows(days, result.columns))
+
+
+def test_retraining_locked_out_series(spark, data_dir, landed):
+    series = by_hand.grouped((row for row in landed if row["usable"]), lambda row: row["sensor_id"])
+    expected = []
+    for entry in records(from_duckdb("current_model", data_dir)):
+        reach = 3.5 * sqrt(entry["variance"]) if entry["n"] >= 10 and entry["variance"] > 0 else inf
+        streak = []
+        for row in by_hand.in_order(series[entry["sensor_id"]]):
+            streak = [*streak, row["price"]] if abs(row["price"] - entry["mean"]) > reach else []
+        if len(streak) >= 10:
+            kept = by_hand.clipped(streak)
+            expected.append((entry["sensor_id"], len(streak), entry["mean"], len(kept), fmean(kept), stdev(kept)))
+    assert bool(expected) == bool(landed)
+    assert_rows(locked_out_training_job(spark, data_dir), expected)

@@ -35,6 +35,8 @@ def test_from_feeds_to_dashboard(spark, run, tmp_path):
     [
         ("train-new-series LANDING STORE --as-of {now} --lookback 900", "store/model/versions"),
         ("retrain LANDING STORE", "store/model/versions"),
+        ("retrain-locked-out LANDING STORE --adopt {data}", "store/model/versions"),
+        ("serve TOPIC STORE --model {data}/model_entries.parquet STREAM", "store/serving"),
         ("cold-start LANDING STORE", "store/daily"),
         ("batch-runs --landing {tmp}/nothing-yet STORE STREAM", "progress"),
         ("export-model STORE --adopt {data}", "store/model/documents"),

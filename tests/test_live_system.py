@@ -9,13 +9,14 @@ from tests.builders import MODEL, Inbox, at, body, frame
 from tests.by_hand import grouped
 from tests.compare import assert_rows, from_duckdb, records, tuples
 from tickloom.plans.live.queries import continuous_system_job
-from tickloom.schemas import TICK_MESSAGES
+from tickloom.schemas import FEED_PAYLOADS, FEED_SYMBOLS, SERIES_ROSTER, TICK_MESSAGES
 from tickloom.sources.inputs import read_input
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.aggregates import start_minute_trend, trend_table
 from tickloom.streaming.gate import Gate, interleave
 from tickloom.streaming.landing import start_landing
 from tickloom.streaming.live import start_live_serving
+from tickloom.streaming.system import System
 
 OFTEN = timedelta(milliseconds=100)
 
@@ -110,5 +111,21 @@ def test_the_whole_system_accounts_for_every_tick(spark, request, tables):
     assert any(row["served"] and not row["calibration"] for row in series) or tables == "odd_dir"
 
 
+def test_the_system_warms_up_for_five_minutes_even_across_a_restart(warehouse, tmp_path):
+    feeds = Inbox(tmp_path / "feeds", FEED_PAYLOADS)
+    lookups = frame(FEED_SYMBOLS, [("A-USD", "A")]), frame(SERIES_ROSTER)
+
+    def run_on(*seconds):
+        feeds.put([(second, at(second), "quote", "A-USD", '{"data": {"amount": "10"}}') for second in seconds])
+        with System(warehouse, OFTEN) as system:
+            system.start(feeds.stream(), *lookups)
+            system.catch_up()
+        return tuples(system.overview().select("landed", "calibration", "summarised", "served", "model_n"))
+
+    assert run_on(0, 299) == [(2, 2, 0, 0, 0)]
+    assert run_on(300) == [(3, 3, 0, 0, 3)]
+    assert run_on(301, 302) == [(5, 3, 2, 2, 5)]
+
+
 def test_the_whole_system_with_nothing_to_do(spark, empty_dir):
     assert continuous_system_job(spark, empty_dir).isEmpty()

@@ -70,8 +70,8 @@ def test_blocks_settle_on_the_result_of_a_single_pass(short_spans, configure):
 
 
 def test_clipping_uncovers_spikes_that_larger_ones_hide():
-    clipped = clip_and_train(ticks([5.0] * 50 + [1e2, 1e4, 1e6]))
-    assert_rows(clipped, [("A", 3, 3, 50, 5.0, 0.0)])
+    clipped = clip_and_train(ticks([5.0] * 50 + [100.0**power for power in range(1, 31)]).coalesce(1))
+    assert_rows(clipped, [("A", 30, 30, 50, 5.0, 0.0)])
 
 
 def test_senseless_settings_are_refused():

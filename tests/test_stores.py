@@ -66,17 +66,24 @@ def test_superseded_folders_are_listed_and_left_in_place(table, tmp_path):
     assert table.superseded() == [f"file:{old}"]
 
 
-@pytest.mark.parametrize("date_column", ["day", None])
-def test_upserts_keep_the_newest_row_and_are_compacted(spark, tmp_path, monkeypatch, date_column):
-    monkeypatch.setattr(stored_table, "MAX_LAYERS", 2)
-    adopted = frame(SCHEMA, ADOPTED)
-    table = StoredTable(spark, str(tmp_path), SCHEMA, date_column=date_column, key=["name"], adopted=adopted)
-    for step in range(4):
-        table.upsert(frame(SCHEMA, [("a", 10 + step, MONDAY), (f"new{step}", step, MONDAY)]), f"run{step}")
-        added = [(f"new{earlier}", earlier, MONDAY) for earlier in range(step + 1)]
-        assert_rows(table.read(), [("a", 10 + step, MONDAY), ("b", 2, TUESDAY), *added])
-    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
-    assert tuples(table.read(before="run2").where("name = 'a'")) == [("a", 11, MONDAY)]
+@pytest.mark.parametrize(("date_column", "key"), [("day", ["name"]), (None, ["name"]), ("day", [])])
+def test_small_writes_are_merged_without_changing_the_rows(spark, tmp_path, monkeypatch, date_column, key):
+    monkeypatch.setattr(stored_table, "WRITES_PER_MERGE", 2)
+    table = StoredTable(spark, str(tmp_path), SCHEMA, date_column=date_column, key=key, adopted=frame(SCHEMA, ADOPTED))
+    expected, folders = ADOPTED, []
+    for step in range(5):
+        rows = [("a", None if step == 3 else step, MONDAY), (f"new{step}", step, MONDAY)]
+        (table.upsert if key else table.append)(frame(SCHEMA, rows), f"run{step}")
+        assert_rows(table.read(before=f"run{step}"), expected)
+        expected = [row for row in expected if not key or row[0] != "a"] + rows
+        assert_rows(table.read(), expected)
+        folders.append(len({path.rpartition("/")[0] for path in table.read().inputFiles()}))
+    assert folders == [1, 1, 2, 1, 2]
+
+
+def test_an_upsert_needs_a_key(table):
+    with pytest.raises(ValueError, match="no key"):
+        table.upsert(frame(SCHEMA), "one")
 
 
 @pytest.mark.parametrize("run_id", ["", "a/b", "*", "a b"])
@@ -109,3 +116,13 @@ def test_a_large_model_is_spread_over_documents():
     documents = [json.loads(text) for (text,) in tuples(to_documents(model, series_per_document=25))]
     assert len(documents) == 4
     assert sorted(entry["count"] for document in documents for entry in document.values()) == list(range(100))
+
+
+def test_first_entries_follow_new_versions(spark, tmp_path):
+    models = ModelStore(spark, str(tmp_path))
+    assert models.first_entries().isEmpty()
+    models.publish(frame(MODEL, [("A", 1, 1.0, 0.0)]), "one", at(5))
+    assert tuples(models.first_entries().select("sensor_id", "n")) == [("A", 1)]
+    models.publish(frame(MODEL, [("A", 2, 1.0, 0.0), ("B", 3, 1.0, 0.0)]), "two", at(5))
+    expected = [("A", 1, at(5)), ("B", 3, at(5.000001))]
+    assert_rows(models.first_entries().select("sensor_id", "n", "written_at"), expected)

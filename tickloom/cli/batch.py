@@ -5,14 +5,15 @@ from __future__ import annotations
 import inspect
 from datetime import datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.cli.options import or_now
-from tickloom.jobs import archive, daily, training
+from tickloom.jobs import daily, training
+from tickloom.jobs import archive as archiving
 from tickloom.jobs import batch as runs
 from tickloom.jobs import messages as loads
 from tickloom.jobs.dashboard import refresh_dashboard
-from tickloom.operators.adaptive import CHUNK_SIZE
+from tickloom.operators.adaptive import CHUNK_SIZE, MIN_STREAK
 from tickloom.operators.sigma import SigmaRule
 from tickloom.operators.training import LOOKBACK, MIN_COVERAGE
 from tickloom.plans.catalog import all_queries
@@ -22,6 +23,12 @@ from tickloom.sources.topic import open_topic
 from tickloom.sources.warehouse import Warehouse
 
 
+def _history(store: Warehouse, landing: str, archive: str | None) -> tuple[DataFrame, DataFrame]:
+    """The landed rows that no batch run has taken yet, and the archive, which holds what runs kept of the others."""
+    landed = store.ledger.unclaimed(read_optional(store.spark, "landed_ticks", landing))
+    return landed, read_optional(store.spark, "archived_ticks", archive) if archive else store.archive.read()
+
+
 def query(
     spark: SparkSession, *, name: str, tables: str, output: str | None = None, as_of: datetime | None = None
 ) -> None:
@@ -43,13 +50,14 @@ def train(
     landing: str,
     warehouse: str,
     adopt: str | None = None,
+    archive: str | None = None,
     as_of: datetime | None = None,
     lookback: timedelta = LOOKBACK,
     coverage: timedelta = MIN_COVERAGE,
 ) -> None:
     """Replace the model with one learnt from recent landed and archived ticks."""
-    store, landed = Warehouse(spark, warehouse, adopt), read_optional(spark, "landed_ticks", landing)
-    training.train_model(landed, store.archive.read(), store.models, or_now(as_of), lookback, coverage)
+    store = Warehouse(spark, warehouse, adopt)
+    training.train_model(*_history(store, landing, archive), store.models, or_now(as_of), lookback, coverage)
 
 
 def train_new_series(
@@ -58,21 +66,42 @@ def train_new_series(
     landing: str,
     warehouse: str,
     adopt: str | None = None,
+    archive: str | None = None,
     as_of: datetime | None = None,
     lookback: timedelta = LOOKBACK,
     coverage: timedelta = MIN_COVERAGE,
 ) -> None:
     """Add baselines for the landed series that the model lacks."""
-    store, landed = Warehouse(spark, warehouse, adopt), read_optional(spark, "landed_ticks", landing)
-    training.train_new_series(landed, store.archive.read(), store.models, or_now(as_of), lookback, coverage)
+    store = Warehouse(spark, warehouse, adopt)
+    training.train_new_series(*_history(store, landing, archive), store.models, or_now(as_of), lookback, coverage)
 
 
 def retrain(
-    spark: SparkSession, *, landing: str, warehouse: str, adopt: str | None = None, as_of: datetime | None = None
+    spark: SparkSession,
+    *,
+    landing: str,
+    warehouse: str,
+    adopt: str | None = None,
+    archive: str | None = None,
+    as_of: datetime | None = None,
 ) -> None:
     """Replace the model with one learnt from the whole history."""
-    store, landed = Warehouse(spark, warehouse, adopt), read_optional(spark, "landed_ticks", landing)
-    training.retrain_from_history(landed, store.archive.read(), store.models, or_now(as_of))
+    store = Warehouse(spark, warehouse, adopt)
+    training.retrain_from_history(*_history(store, landing, archive), store.models, or_now(as_of))
+
+
+def retrain_locked_out(
+    spark: SparkSession,
+    *,
+    landing: str,
+    warehouse: str,
+    adopt: str | None = None,
+    as_of: datetime | None = None,
+    min_streak: int = MIN_STREAK,
+) -> None:
+    """Give new baselines to the series whose latest landed prices the model all rejects."""
+    landed, models = read_optional(spark, "landed_ticks", landing), Warehouse(spark, warehouse, adopt).models
+    training.retrain_locked_out(landed, models, or_now(as_of), min_streak)
 
 
 def export_model(spark: SparkSession, *, warehouse: str, adopt: str | None = None) -> None:
@@ -123,7 +152,7 @@ def backfill(
 def compact_archive(spark: SparkSession, *, warehouse: str, output: str, adopt: str | None = None) -> None:
     """Write the archive's distinct ticks by event date."""
     archived = Warehouse(spark, warehouse, adopt).archive.read()
-    archive.compact_archive(archived, output, run_name("compact", or_now(None)))
+    archiving.compact_archive(archived, output, run_name("compact", or_now(None)))
 
 
 def republish(
@@ -137,7 +166,7 @@ def republish(
 ) -> None:
     """Put the archive on a topic as tick messages."""
     archived, names = Warehouse(spark, warehouse, adopt).archive.read(), read_optional(spark, "series_roster", roster)
-    archive.republish(archived, names, open_topic(spark, topic), or_now(as_of))
+    archiving.republish(archived, names, open_topic(spark, topic), or_now(as_of))
 
 
 def quarantine(spark: SparkSession, *, messages: str, output: str, run_id: str) -> None:
@@ -170,6 +199,7 @@ COMMANDS = (
     train,
     train_new_series,
     retrain,
+    retrain_locked_out,
     export_model,
     import_models,
     batch,

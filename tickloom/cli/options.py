@@ -36,6 +36,9 @@ OPTIONS = {
     "roster": {"help": "Parquet table of the listed series and their names"},
     "stats": {"help": "Parquet table of container statistics"},
     "landing": {"help": "landing area: a folder of JSON Lines, or a .parquet table"},
+    "archive": {"help": "archive to read in place of the warehouse's: dated JSON Lines folders, or a .parquet table"},
+    "model": {"help": "Parquet table of model entries to follow in place of the warehouse's model"},
+    "min_streak": {"type": int, "help": "rejections in a row after which a series counts as locked out"},
     "documents": {"help": "folder of JSON model documents, or a .parquet table of them"},
     "run_id": {"help": "name of this load; a name that was used before stores nothing"},
     "as_of": {"type": moment, "help": "the time that counts as now, and the date of the run (default: the present)"},

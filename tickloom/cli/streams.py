@@ -95,6 +95,7 @@ def serve(
     warehouse: str,
     checkpoint: str,
     adopt: str | None = None,
+    model: str | None = None,
     alpha: float = BandSettings.alpha,
     width: float = BandSettings.width,
     band: str = "post",
@@ -102,10 +103,11 @@ def serve(
     every: timedelta = POLL_EVERY,
     once: bool = False,
 ) -> StreamingQuery:
-    """Filter the topic with a moving band, seeded from the warehouse's model, into its serving table."""
+    """Filter the topic with a moving band, seeded from the model, into the warehouse's serving table."""
     store = Warehouse(spark, warehouse, adopt)
+    entries = stream_input(spark, "model_entries", model) if model else store.models.stream()
     return live.start_live_serving(
-        gate.interleave(_messages(spark, topic), store.models.stream()),
+        gate.interleave(_messages(spark, topic), entries),
         store.serving,
         checkpoint,
         None if once else every,
@@ -187,12 +189,12 @@ def system(
     once: bool = False,
 ) -> None:
     """Run ingest, landing, training, batch runs and live serving side by side."""
-    with System(Warehouse(spark, warehouse, adopt)) as running:
-        running.start(*_feeds(spark, payloads, symbols, roster), every)
+    with System(Warehouse(spark, warehouse, adopt), every) as running:
+        running.start(*_feeds(spark, payloads, symbols, roster))
         if once:
             running.catch_up()
         else:
-            spark.streams.awaitAnyTermination()
+            running.run_until_stopped()
 
 
 def _topic_to_table(

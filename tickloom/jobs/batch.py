@@ -18,7 +18,6 @@ from tickloom.functions.times import utc_date
 from tickloom.jobs.daily import merge_into_daily
 from tickloom.jobs.training import calibrate
 from tickloom.operators.adaptive import CHUNK_SIZE, is_accepted, run_filter
-from tickloom.operators.lookups import attach
 from tickloom.operators.quality import tally_days, updated_counters
 from tickloom.operators.sigma import SigmaRule
 from tickloom.operators.summaries import summarise_days
@@ -30,6 +29,8 @@ from tickloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_ONE_OFF = "backlog-"
+
 
 @dataclass(frozen=True)
 class BatchSettings:
@@ -53,21 +54,22 @@ def update_counters(verdicts: DataFrame, warehouse: Warehouse, run_id: str) -> D
     return warehouse.counters.read(dates)
 
 
-def timed_rows(landed: DataFrame) -> DataFrame:
-    """Landed rows as a run takes them. It reads them several times, so materialize them first."""
-    return with_event_time(landed).drop("file_name")
+def is_finished(warehouse: Warehouse, run_id: str) -> bool:
+    """Whether all four outputs of a run are stored."""
+    outputs = (warehouse.daily, warehouse.counters, warehouse.archive, warehouse.models)
+    return all(output.has(run_id) for output in outputs)
 
 
 def run_batch(
     rows: DataFrame, warehouse: Warehouse, run_id: str, as_of: datetime, settings: BatchSettings = BatchSettings()
 ) -> None:
-    """Make one run over some ``timed_rows``. It is marked as finished only once all four outputs are stored.
+    """Make one run over landed ``rows`` that have their event time. They are read several times.
 
     If the rows have a column ``is_learnt``, it marks those that the model was already trained on. They
     are filtered like any other, but not pooled into the model a second time.
     """
     run = run_filter(
-        rows,
+        rows.drop("file_name"),
         warehouse.models.current(before=run_id),
         rule=settings.rule,
         chunk_size=settings.chunk_size,
@@ -83,42 +85,36 @@ def run_batch(
             lambda: archive_accepted(verdicts, warehouse, run_id, as_of),
             lambda: warehouse.models.publish(run.model, run_id, as_of),
         )
-    warehouse.finished_runs.publish_text(run_id)
     log.info("batch run %s is stored", run_id)
 
 
 def process_backlog(
     landed: DataFrame, warehouse: Warehouse, as_of: datetime, settings: BatchSettings = BatchSettings()
 ) -> None:
-    """Make one run over the landing files that no earlier call has taken. With none, nothing is written.
+    """Make one run over the landing files that no run has taken. With none, nothing is written.
 
-    A run claims its files before it starts. If it is interrupted, the next call first finishes it on the
-    same files, whatever has landed since. Landing files are never changed or removed.
+    If the previous call was interrupted, its run is first finished on the same files, whatever has landed since.
     """
-    claims = warehouse.claimed_files
-
-    def run_claimed(run_id: str) -> None:
-        files = claims.read().where(F.col("run_id") == run_id)
-        claimed = attach(landed, files, ["file_name"], only_known=True).drop("run_id")
+    ledger, interrupted = warehouse.ledger, warehouse.ledger.open_claim() or ""
+    resumed = [interrupted] if interrupted.startswith(_ONE_OFF) else []
+    for run_id in [*resumed, f"{_ONE_OFF}{uuid.uuid4().hex}"]:
         with tidy_step(warehouse.spark):
-            run_batch(materialize(timed_rows(claimed)), warehouse, run_id, as_of, settings)
-
-    interrupted = claims.latest_run()
-    if interrupted and not warehouse.finished_runs.has(interrupted):
-        run_claimed(interrupted)
-
-    unclaimed = pin(landed.select("file_name").distinct().join(claims.read(), "file_name", "left_anti"))
-    if unclaimed.isEmpty():
-        log.info("no new landing files")
-        return
-    run_id = f"backlog-{uuid.uuid4().hex}"
-    claims.append(unclaimed.withColumn("run_id", F.lit(run_id)), run_id)
-    run_claimed(run_id)
+            rows = materialize(with_event_time(ledger.due(landed, run_id)))
+            if run_id not in resumed and rows.isEmpty():
+                log.info("no new landing files")
+                return
+            ledger.open(rows, run_id)
+            run_batch(rows, warehouse, run_id, as_of, settings)
+            ledger.close(run_id)
 
 
 def cold_start(
     landed: DataFrame, warehouse: Warehouse, as_of: datetime, settings: BatchSettings = BatchSettings()
 ) -> None:
-    """Learn a first model from the warm-up ticks if there is none, then process the backlog with it."""
-    calibrate(landed, warehouse.models, as_of)
+    """Learn a first model from the warm-up ticks if there is none, then process the backlog with it.
+
+    After too short a warm-up the first model is empty, and every series starts unknown.
+    """
+    if not calibrate(landed, warehouse.models, as_of):
+        warehouse.models.publish(warehouse.models.current(), "uncalibrated", as_of)
     process_backlog(landed.withColumn("is_learnt", is_calibration()), warehouse, as_of, settings)

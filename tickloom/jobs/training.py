@@ -8,11 +8,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.adaptive import MIN_STREAK, final_streaks
 from tickloom.operators.baselines import MODEL_COLUMNS, unmodelled_series
+from tickloom.operators.sigma import SigmaRule, with_baseline
 from tickloom.operators.ticks import is_calibration, union_history, usable_ticks
 from tickloom.operators.training import (
     LOOKBACK,
     MIN_COVERAGE,
+    clip_and_train,
     coverage_seconds,
     recent_ticks,
     train,
@@ -90,13 +93,15 @@ def train_new_series(
     return series.select("sensor_id", "origin", "n", "mean", "variance")
 
 
-def calibrate(
-    landed: DataFrame, models: ModelStore, as_of: datetime, min_coverage: timedelta = MIN_COVERAGE
-) -> None:
-    """Publish a first model from the warm-up ticks, unless there is a model. Too short a warm-up gives an empty one."""
-    if not models.exists():
-        warm_up = usable_ticks(landed.where(is_calibration()))
-        models.publish(_train_if_covered(warm_up, min_coverage), "calibrate", as_of)
+def calibrate(landed: DataFrame, models: ModelStore, as_of: datetime, min_coverage: timedelta = MIN_COVERAGE) -> bool:
+    """Publish a first model from the warm-up ticks, if there is none and they suffice. Tells whether there is one."""
+    if models.exists():
+        return True
+    trained = _train_if_covered(usable_ticks(landed.where(is_calibration())), min_coverage)
+    if trained.isEmpty():
+        return False
+    models.publish(trained, "calibrate", as_of)
+    return True
 
 
 def retrain_from_history(landed: DataFrame, archived: DataFrame, models: ModelStore, as_of: datetime) -> DataFrame:
@@ -109,6 +114,27 @@ def retrain_from_history(landed: DataFrame, archived: DataFrame, models: ModelSt
     )
 
 
+def retrain_locked_out(
+    landed: DataFrame, models: ModelStore, as_of: datetime, min_streak: int = MIN_STREAK, rule: SigmaRule = SigmaRule()
+) -> DataFrame:
+    """Move the baseline of each series that has left it for good, and keep all others.
+
+    Such a series ends in at least ``min_streak`` prices that the model rejects. Its new baseline is learnt
+    from them, without their own spikes. Returns the new baselines beside the ``old_mean``.
+    """
+    run_id = run_name("locked-out", as_of)
+    model = models.current(before=run_id).select(*MODEL_COLUMNS)
+    ticks = with_baseline(usable_ticks(landed), model, only_known=True)
+    streaks = pin(final_streaks(ticks, ~rule.rejects(F.col("price"), F.col("baseline"))).select("sensor_id", "price"))
+    moved = clip_and_train(streaks, rule).withColumn("streak_ticks", F.col("n") + F.col("removed"))
+    moved = moved.where(F.col("streak_ticks") >= min_streak)
+    if not moved.isEmpty():
+        baselines = moved.withColumn("variance", F.col("std_dev") ** 2).select(*MODEL_COLUMNS)
+        models.publish(model.join(moved, "sensor_id", "left_anti").unionByName(baselines), run_id, as_of)
+    old = model.select("sensor_id", F.col("mean").alias("old_mean"))
+    return moved.join(old, "sensor_id").select("sensor_id", "streak_ticks", "old_mean", "n", "mean", "std_dev")
+
+
 def import_documents(files: DataFrame, output: str, run_id: str) -> DataFrame:
     """Turn JSON model documents into the table ``<output>/entries`` and return it.
 

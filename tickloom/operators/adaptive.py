@@ -25,9 +25,10 @@ from tickloom.operators.lookups import attach
 from tickloom.operators.sigma import SigmaRule, with_baseline
 from tickloom.operators.spans import EVENT_ORDER, SPANS_PER_PARTITION, Spans, split_series
 from tickloom.operators.ticks import is_placed
-from tickloom.scratch import pin
+from tickloom.scratch import materialize, pin
 
 CHUNK_SIZE = 200
+MIN_STREAK = 10
 ACCEPTED, REJECTED, INCOMPLETE = "accepted", "rejected", "incomplete"
 
 MIN_BLOCK_ROWS_SETTING = "spark.tickloom.minLearningBlockRows"
@@ -176,23 +177,24 @@ def _model_after(model: DataFrame, baselines: DataFrame) -> DataFrame:
     )
 
 
-def locked_out_series(run: FilterRun, min_streak: int = 10) -> DataFrame:
+def final_streaks(ticks: DataFrame, is_kept: Column) -> DataFrame:
+    """The ticks that follow the last one of their series for which ``is_kept`` holds, or all if there is none."""
+    place = F.struct(*EVENT_ORDER)
+    last_kept = ticks.where(is_kept).groupBy("sensor_id").agg(F.max(place).alias("last_kept"))
+    is_later = F.coalesce(place > F.col("last_kept"), F.lit(True))
+    return attach(ticks.where(~is_kept), last_kept).where(is_later).drop("last_kept")
+
+
+def locked_out_series(run: FilterRun, min_streak: int = MIN_STREAK) -> DataFrame:
     """Series whose last ``min_streak`` or more prices were all rejected.
 
     Rejected prices never reach the baseline, so a series that has moved for good stays shut out until it is retrained.
     """
-    place = F.struct(*EVENT_ORDER).alias("place")
-    complete = pin(run.verdicts.where(F.col("status") != INCOMPLETE).select("sensor_id", place, "price", "status"))
-    last_accepted = complete.where(is_accepted()).groupBy("sensor_id").agg(F.max("place").alias("last_accepted"))
+    complete = run.verdicts.where(F.col("status") != INCOMPLETE).select("sensor_id", *EVENT_ORDER, "price", "status")
     return (
-        attach(complete.where(~is_accepted()), last_accepted)
-        .where(F.coalesce(F.col("place") > F.col("last_accepted"), F.lit(True)))
+        final_streaks(materialize(complete), is_accepted())
         .groupBy("sensor_id")
-        .agg(
-            F.count("*").alias("streak_ticks"),
-            F.min("place.ts").alias("locked_since"),
-            F.avg("price").alias("streak_mean"),
-        )
+        .agg(F.count("*").alias("streak_ticks"), F.min("ts").alias("locked_since"), F.avg("price").alias("streak_mean"))
         .where(F.col("streak_ticks") >= min_streak)
         .join(run.model.select("sensor_id", F.col("mean").alias("model_mean")), "sensor_id")
     )

@@ -38,6 +38,12 @@ def current_model(entries: DataFrame) -> DataFrame:
     return complete_entries(entries).groupBy("sensor_id").agg(F.max("written_at").alias("written_at"), *latest)
 
 
+def first_entries(entries: DataFrame) -> DataFrame:
+    """Each series' earliest entry, as it was written."""
+    earliest = [F.min_by(name, "written_at").alias(name) for name in ("mean", "std_dev", "variance", "n")]
+    return entries.groupBy("sensor_id").agg(F.min("written_at").alias("written_at"), *earliest)
+
+
 def fold_ticks(model: DataFrame, ticks: DataFrame) -> DataFrame:
     """The model after learning from ``ticks``, without the history behind it. ``added`` counts them per series."""
     arrived = ticks.groupBy("sensor_id").agg(moments_of("price").alias("new"))

@@ -20,6 +20,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from tickloom.functions.numbers import finite, or_zero
 from tickloom.functions.times import instant
 from tickloom.operators import recurrences
+from tickloom.operators.baselines import first_entries
 from tickloom.operators.lookups import attach
 from tickloom.operators.sigma import SigmaRule, with_baseline
 from tickloom.operators.spans import ARRIVAL_ORDER, split_series
@@ -29,6 +30,7 @@ from tickloom.scratch import pin
 DEFAULT_SEED_VARIANCE = 1_000_000.0
 DEFAULT_SEED_COUNT = 100
 
+SWEEP_WIDTHS = (2.0, 2.5, 2.9, 3.5, 5.0)
 CANDIDATE_ALPHAS = (0.1, 0.2, 0.3)
 TIE_TOLERANCE = 1e-9
 
@@ -53,13 +55,13 @@ def memory(alpha: float) -> int:
 
 def seeds_from(entries: DataFrame) -> DataFrame:
     """Each series' starting ``n``, ``mean`` and ``variance``, from its first model entry (``modelled_at``)."""
-    n, mean, std_dev = (F.min_by(name, "written_at") for name in ("n", "mean", "std_dev"))
-    variance = F.when(finite(std_dev) != 0, std_dev * std_dev).otherwise(DEFAULT_SEED_VARIANCE)
-    return entries.groupBy("sensor_id").agg(
-        F.min("written_at").alias("modelled_at"),
-        F.coalesce(n, F.lit(DEFAULT_SEED_COUNT)).alias("n"),
-        or_zero(finite(mean)).alias("mean"),
-        variance.alias("variance"),
+    std_dev = finite("std_dev")
+    return first_entries(entries).select(
+        "sensor_id",
+        F.col("written_at").alias("modelled_at"),
+        F.coalesce("n", F.lit(DEFAULT_SEED_COUNT)).alias("n"),
+        or_zero(finite("mean")).alias("mean"),
+        F.when(std_dev != 0, std_dev * std_dev).otherwise(DEFAULT_SEED_VARIANCE).alias("variance"),
     )
 
 
@@ -118,6 +120,24 @@ def alerts(tracked: DataFrame) -> DataFrame:
     )
 
 
+def sweep_widths(tracked: DataFrame, widths: Sequence[float] = SWEEP_WIDTHS) -> DataFrame:
+    """How many of each series' ticks a band of each width would reject, tested before and after their update.
+
+    The state does not depend on the width, so one result of ``track_band`` serves them all.
+    """
+    price = F.col("price")
+    trials = [
+        F.struct(
+            F.lit(float(width)).alias("width"),
+            F.count_if(F.abs(price - F.col("pre_mean")) > width * F.col("pre_std")).alias("rejected_pre"),
+            F.count_if(F.abs(price - F.col("ema_mean")) > width * F.sqrt("ema_variance")).alias("rejected_post"),
+        )
+        for width in widths
+    ]
+    counted = tracked.groupBy("sensor_id").agg(F.count("*").alias("ticks"), F.array(*trials).alias("trials"))
+    return counted.select("sensor_id", "ticks", F.inline("trials"))
+
+
 def compare_filters(
     ticks: DataFrame,
     model: DataFrame,

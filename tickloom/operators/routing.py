@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import or_zero
+from tickloom.functions.times import elapsed_millis, instant
 from tickloom.operators.lookups import attach
 from tickloom.operators.messages import inspect
 from tickloom.operators.moving_band import BandSettings, track_band
@@ -67,6 +68,24 @@ def route_messages(
     )
 
 
+def hold_demand(
+    ticks: DataFrame, seeds: DataFrame, ready_at: datetime | None, as_of: datetime, hold_limit: int = HOLD_LIMIT
+) -> DataFrame:
+    """Per series that ticked before it had a model: how many ticks waited, how many found no place, and for how long.
+
+    A series that still has no model has waited until ``as_of``.
+    """
+    modelled_at, waiting = F.col("modelled_at"), F.col("waiting_ticks")
+    return (
+        attach(ticks.where(~in_warm_up(ready_at)), seeds.select("sensor_id", "modelled_at"))
+        .where(F.coalesce(F.col("received_at") < modelled_at, F.lit(True)))
+        .groupBy("sensor_id", "modelled_at")
+        .agg(F.min("received_at").alias("waiting_since"), F.count("*").alias("waiting_ticks"))
+        .withColumn("lost_ticks", F.greatest(waiting - hold_limit, F.lit(0)))
+        .withColumn("waited_ms", elapsed_millis("waiting_since", F.coalesce(modelled_at, instant(as_of))))
+    )
+
+
 def live_status(routed: DataFrame, seeds: DataFrame, settings: BandSettings = BandSettings()) -> DataFrame:
     """The live filter's counts and acceptance rate per series and, with a null id, overall.
 

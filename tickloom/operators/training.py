@@ -16,7 +16,7 @@ from tickloom.functions.times import floor_time, instant, utc_date
 from tickloom.operators.lookups import attach
 from tickloom.operators.sigma import SigmaRule, with_baseline
 from tickloom.operators.ticks import union_history, usable_ticks
-from tickloom.scratch import pin
+from tickloom.scratch import materialize, pin
 
 # How far back training looks, and how much time its ticks must span.
 LOOKBACK = timedelta(minutes=5)
@@ -115,7 +115,7 @@ def clip_and_train(ticks: DataFrame, rule: SigmaRule = SigmaRule()) -> DataFrame
     prices = ticks.select("sensor_id", "price")
     finished = []
     for passes in count():
-        trained = pin(
+        trained = materialize(
             prices.groupBy("sensor_id").agg(
                 *_statistics(),
                 F.count_if(price.isNull()).alias("removed"),

@@ -21,7 +21,9 @@ from tickloom.streaming.gate import Gate, interleave, routes_table, start_routin
 from tickloom.streaming.live import alerts_table, start_alerts, start_live_serving
 from tickloom.streaming.system import System
 
-REPLAY_WARM_UP = timedelta(hours=2)
+# Recorded feeds are replayed as a warm-up of two hours, the rest of the first day, and all that follows.
+REPLAY_CUTS = [timedelta(hours=2), timedelta(days=1)]
+REPLAY_POLL = timedelta(milliseconds=100)
 
 
 def _replayed_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +51,12 @@ def ema_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracked.select(*ticks.columns, "pre_mean", "pre_std", "pre_ok", "post_ok")
 
 
+def band_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many ticks each series would lose at each of several widths of the moving band."""
+    ticks = decode_ticks(spark, data_dir).select("seq", "sensor_id", "price")
+    return moving_band.sweep_widths(moving_band.track_band(ticks, ema_seed(spark, data_dir)))
+
+
 def filter_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the stored baseline and the moving band reject the same ticks."""
     ticks = decode_ticks(spark, data_dir)
@@ -68,6 +76,12 @@ def live_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.live_status(routed, seeds)
 
 
+def hold_demand(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """How long new series wait for a model and how many ticks that costs, to size the hold limit."""
+    seeds = ema_seed(spark, data_dir)
+    return routing.hold_demand(decode_ticks(spark, data_dir), seeds, fetch_time(seeds, F.min("modelled_at")), as_of)
+
+
 def upsert_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the topic into the serving table unfiltered, and return the table with what happened to each row."""
     serving = scratch_warehouse(spark, adopt=data_dir).serving
@@ -100,6 +114,6 @@ def stream_ema_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def continuous_system_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole system from nothing on the recorded feeds, and return how far each series' ticks got."""
-    system = System(scratch_warehouse(spark))
-    system.replay(*read_tables(spark, data_dir, "feed_payloads", "feed_symbols", "series_roster"), REPLAY_WARM_UP)
+    with System(scratch_warehouse(spark), REPLAY_POLL) as system:
+        system.replay(*read_tables(spark, data_dir, "feed_payloads", "feed_symbols", "series_roster"), REPLAY_CUTS)
     return system.overview()

@@ -7,7 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.jobs.training import import_documents, retrain_from_history, train_model, train_new_series
+from tickloom.jobs.training import (
+    import_documents,
+    retrain_from_history,
+    retrain_locked_out,
+    train_model,
+    train_new_series,
+)
 from tickloom.operators import baselines, training
 from tickloom.operators.ticks import usable_ticks
 from tickloom.plans import AS_OF
@@ -70,6 +76,12 @@ def train_baseline(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     return retrain_from_history(*_history(spark, data_dir), scratch_warehouse(spark).models, as_of)
 
 
+def locked_out_training_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Publish new baselines for the series whose latest prices the model all rejects, and return those."""
+    models = scratch_warehouse(spark, adopt=data_dir).models
+    return retrain_locked_out(read_table(spark, data_dir, "landed_ticks"), models, as_of)
+
+
 def merge_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored baselines with all landed ticks folded in."""
     ticks = usable_ticks(read_table(spark, data_dir, "landed_ticks"))

@@ -54,6 +54,10 @@ class Journal:
             return self._files.find_last(self.every_entry)
         return self._files.find_last(f"{self.path}/{_number_of(own) - 1:0{_DIGITS}d}_*")
 
+    def entries(self) -> list[str]:
+        """The paths of all entries, oldest first."""
+        return self._files.find(self.every_entry)
+
     def latest_run(self) -> str | None:
         """The id of the run that published last."""
         latest = self.latest()

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.functions.times import MICROSECOND, fetch_time, in_utc, instant
-from tickloom.operators.baselines import complete_entries, current_model
+from tickloom.operators.baselines import complete_entries, current_model, first_entries
+from tickloom.scratch import pin
 from tickloom.sources.inputs import read_input, read_optional, stream_input
 from tickloom.sources.journal import Journal
 from tickloom.sources.model_documents import FULL_DOCUMENT, DocumentStyle, document_entries, to_documents
@@ -26,11 +27,16 @@ class ModelStore:
         self._versions = Journal(spark, f"{path}/versions")
         self._documents = Journal(spark, f"{path}/documents")
         self._adopt, self._adopted = adopt, read_optional(spark, "model_entries", adopt)
+        self._firsts, self._firsts_through = first_entries(self._adopted), ""
 
     def exists(self) -> bool:
         """Whether any model has been written."""
         return self._versions.latest() is not None or not self._adopted.isEmpty()
 
+    def has(self, run_id: str) -> bool:
+        """Whether the run has published its version."""
+        return self._versions.has(run_id)
+
     def current(self, before: str | None = None) -> DataFrame:
         """The newest model, empty if there is none. With ``before``, the one that that run started from."""
         version = self._versions.latest(before)
@@ -48,6 +54,14 @@ class ModelStore:
             return self._adopted
         return self._adopted.unionByName(read_input(self._spark, "model_entries", self._versions.every_entry))
 
+    def first_entries(self) -> DataFrame:
+        """Each series' earliest entry. A running job may keep asking: each version is read only once."""
+        if (self._versions.latest() or "") > self._firsts_through:
+            unread = [version for version in self._versions.entries() if version > self._firsts_through]
+            entries = self._firsts.unionByName(self._spark.read.schema(schemas.MODEL_ENTRIES).parquet(*unread))
+            self._firsts, self._firsts_through = pin(first_entries(entries)), unread[-1]
+        return self._firsts
+
     def stream(self) -> DataFrame:
         """Every entry ever written, and those of new versions as they appear."""
         own = self._spark.readStream.schema(schemas.MODEL_ENTRIES).parquet(self._versions.every_entry)

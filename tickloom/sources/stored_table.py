@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
@@ -20,8 +20,10 @@ from tickloom.schemas import column_names
 from tickloom.sources.inputs import empty_frame
 from tickloom.sources.journal import Journal
 
-# A date with more upserts than this is rewritten as one folder.
-MAX_LAYERS = 16
+# So that a stream does not leave one folder per micro-batch, this many writes of one size to the same
+# date are merged into one of the next size. No row is rewritten more than twice.
+WRITES_PER_MERGE = 16
+_SIZES = ("small", "medium", "large")
 _UNDATED = "all"
 
 
@@ -65,85 +67,100 @@ class StoredTable:
         """Whether the run's write is part of the table."""
         return self._manifests.has(run_id)
 
-    def latest_run(self) -> str | None:
-        """The id of the run that wrote last."""
-        return self._manifests.latest_run()
-
     def read(self, dates: Iterable[date | str] | None = None, before: str | None = None) -> DataFrame:
         """The table's rows, of all dates or of some. With ``before``, as they were ahead of that run's write."""
         manifest = self._manifest(before)
         days = None if dates is None else sorted(map(str, dates))
         writes = {day: ids for day, ids in manifest.writes.items() if days is None or day in days}
-        folders = [f"{self._folder(day)}/write={write}" for day, ids in writes.items() for write in ids]
-        with_write = f"{self.schema}, write string"
-        if folders:
-            rows = self.spark.read.schema(with_write).option("basePath", self.path).parquet(*folders)
-        else:
-            rows = empty_frame(self.spark, with_write)
-
-        layered = {day for day, ids in writes.items() if len(ids) > 1}
+        rows, layered = self._scan(writes), {day for day, ids in writes.items() if len(ids) > 1}
         if self._adopted is not None:
             adopted = self._adopted.where(~self._is_on(manifest.replaced))
             adopted = adopted if days is None else adopted.where(self._is_on(days))
-            rows = rows.unionByName(adopted.withColumn("write", F.lit("")), allowMissingColumns=True)
+            rows = rows.unionByName(adopted.withColumn("write", F.lit("0")), allowMissingColumns=True)
             layered |= writes.keys() - manifest.replaced
         if not (self._key and layered):
             return rows.select(*self.columns)
-
         is_layered = self._is_on(sorted(layered))
-        newest = rows.where(is_layered).groupBy(*self._key).agg(F.max_by(F.struct(*self.columns), "write").alias("row"))
-        return rows.where(~is_layered).select(*self.columns).unionByName(newest.select("row.*"))
-
-    def append(self, rows: DataFrame, run_id: str) -> None:
-        """Add ``rows``."""
-        self._write(rows, run_id, replace=False)
+        return rows.where(~is_layered).select(*self.columns).unionByName(self._newest(rows.where(is_layered)))
 
     def replace(self, rows: DataFrame, run_id: str) -> None:
         """Put ``rows`` in place of everything on their dates, or of the whole of an undated table."""
-        self._write(rows, run_id, replace=True)
+        if not self.has(run_id):
+            manifest, written = self._manifest(), self._write(rows, _SIZES[-1])
+            self._publish(_Manifest(manifest.writes | written, sorted({*manifest.replaced, *written})), run_id)
+
+    def append(self, rows: DataFrame, run_id: str) -> None:
+        """Add ``rows``."""
+        self._add(rows, run_id, _SIZES[0])
+        for size, larger in zip(_SIZES, _SIZES[1:]):
+            tails = {day: ids[-WRITES_PER_MERGE:] for day, ids in self._manifest().writes.items()}
+            full = {day: ids for day, ids in tails.items() if sum(i.endswith(size) for i in ids) == WRITES_PER_MERGE}
+            if not full:
+                break
+            self._add(self._newest(self._scan(full)), f"{run_id}.{larger}", larger, instead_of=full)
 
     def upsert(self, rows: DataFrame, run_id: str) -> None:
         """Put ``rows``, which are unique on the key, in place of any stored rows with their keys.
 
-        Only ``rows`` are written, and readers pick the newest row of each key. That keeps a micro-batch
-        from rewriting a whole day; a day is rewritten when its layers have piled up.
+        Only ``rows`` are written, so that a micro-batch does not rewrite a whole day. Readers pick each key's newest.
         """
+        if not self._key:
+            raise ValueError(f"the table at {self.path} has no key")
         self.append(rows, run_id)
-        piled_up = [day for day, ids in self._manifest().writes.items() if len(ids) > MAX_LAYERS]
-        if piled_up:
-            self.replace(self.read(piled_up), f"{run_id}.compacted")
 
     def superseded(self) -> list[str]:
         """The folders of replaced and failed writes, which a retention job may remove once no run still reads them."""
         current = {(day, write) for day, ids in self._manifest().writes.items() for write in ids}
         under_way = self._manifests.next_number()
-        folders = {self._origin(folder): folder for folder in self._files.find(f"{self._folder('*')}/write=*")}
+        folders = {self._origin(folder): folder for folder in self._files.find(self._folder("*", "*"))}
         return [folder for (day, write), folder in folders.items() if write < under_way and (day, write) not in current]
 
-    def _write(self, rows: DataFrame, run_id: str, replace: bool) -> None:
+    def _scan(self, writes: Mapping[str, list[str]]) -> DataFrame:
+        folders = [self._folder(day, write) for day, ids in writes.items() for write in ids]
+        schema = f"{self.schema}, write string"
+        if not folders:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        if not self._key:
+            return rows
+        # A key belongs to one date. Grouping by that too lets a reader's filter on the date skip folders.
+        group = [name for name in self.columns if name in (*self._key, self._date_column)]
+        values = [F.max_by(name, "write_number").alias(name) for name in self.columns if name not in group]
+        numbered = rows.withColumn("write_number", F.substring_index("write", "-", 1).cast("bigint"))
+        return numbered.groupBy(*group).agg(*values).select(*self.columns)
+
+    def _add(self, rows: DataFrame, run_id: str, size: str, instead_of: Mapping[str, list[str]] | None = None) -> None:
         if self.has(run_id):
             return
-        write = f"{self._manifests.next_number()}-{uuid.uuid4().hex[:12]}"
+        manifest = self._manifest()
+        for day, merged in (instead_of or {}).items():
+            manifest.writes[day] = [write for write in manifest.writes[day] if write not in merged]
+        for day, written in self._write(rows, size).items():
+            manifest.writes.setdefault(day, []).extend(written)
+        self._publish(manifest, run_id)
+
+    def _write(self, rows: DataFrame, size: str) -> dict[str, list[str]]:
+        """Write ``rows`` to folders that no manifest lists yet, and return those as a manifest would list them."""
+        write = f"{self._manifests.next_number()}-{uuid.uuid4().hex[:12]}-{size}"
         rows = rows.select(*self.columns).to(empty_frame(self.spark, self.schema).schema)
         if self._date_column:
             rows.withColumn("write", F.lit(write)).write.parquet(self.path, "append", [self._date_column, "write"])
         else:
-            rows.write.parquet(f"{self.path}/write={write}")
-
-        days = [self._origin(folder)[0] for folder in self._files.find(f"{self._folder('*')}/write={write}")]
-        manifest = self._manifest()
-        for day in days:
-            manifest.writes[day] = [write] if replace else [*manifest.writes.get(day, []), write]
-        if replace:
-            manifest.replaced = sorted({*manifest.replaced, *days})
-        self._manifests.publish_text(run_id, json.dumps(asdict(manifest)))
+            rows.write.parquet(self._folder(_UNDATED, write))
+        return {self._origin(folder)[0]: [write] for folder in self._files.find(self._folder("*", write))}
 
     def _manifest(self, before: str | None = None) -> _Manifest:
         latest = self._manifests.latest(before)
         return _Manifest(**json.loads(self._files.read_text(latest))) if latest else _Manifest()
 
-    def _folder(self, day: str) -> str:
-        return f"{self.path}/{self._date_column}={day}" if self._date_column else self.path
+    def _publish(self, manifest: _Manifest, run_id: str) -> None:
+        self._manifests.publish_text(run_id, json.dumps(asdict(manifest)))
+
+    def _folder(self, day: str, write: str) -> str:
+        parent = f"{self.path}/{self._date_column}={day}" if self._date_column else self.path
+        return f"{parent}/write={write}"
 
     def _origin(self, folder: str) -> tuple[str, str]:
         """The date and the write id in a folder's path."""

@@ -12,7 +12,7 @@ from tickloom import schemas
 from tickloom.scratch import scratch_folder
 from tickloom.sources.counter_files import parse_counter_files
 from tickloom.sources.inputs import find_table, table_location
-from tickloom.sources.journal import Journal
+from tickloom.sources.ledger import Ledger
 from tickloom.sources.model_store import ModelStore
 from tickloom.sources.stored_table import StoredTable
 
@@ -73,14 +73,9 @@ class Warehouse:
         return StoredTable(self.spark, path, SERVING_SCHEMA, date_column="event_date", key=key, adopted=adopted)
 
     @cached_property
-    def claimed_files(self) -> StoredTable:
-        """Which one-off batch run took which landing file."""
-        return StoredTable(self.spark, f"{self.root}/progress/claimed_files", "file_name string, run_id string")
-
-    @cached_property
-    def finished_runs(self) -> Journal:
-        """The batch runs that have stored all their outputs."""
-        return Journal(self.spark, f"{self.root}/progress/finished_runs")
+    def ledger(self) -> Ledger:
+        """The landing files that batch runs have taken."""
+        return Ledger(self.spark, f"{self.root}/ledger")
 
 
 def scratch_warehouse(spark: SparkSession, adopt: str | None = None) -> Warehouse:

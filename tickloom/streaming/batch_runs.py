@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import floor_time, from_micros
-from tickloom.jobs.batch import BatchSettings, run_batch, timed_rows
+from tickloom.jobs.batch import BatchSettings, is_finished, run_batch
+from tickloom.operators.ticks import with_event_time
 from tickloom.scratch import materialize
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.runs import for_each_run
@@ -39,12 +40,15 @@ def start_batch_runs(
     period_start = F.unix_micros(floor_time("landed_at", period)) if period else F.lit(0)
 
     def run_periods(batch: DataFrame, batch_id: str) -> None:
-        rows = materialize(timed_rows(batch).withColumn("period", period_start), partition_by="period")
+        due = with_event_time(warehouse.ledger.due(batch, batch_id))
+        rows = materialize(due.withColumn("period", period_start), partition_by="period")
+        warehouse.ledger.open(rows, batch_id)
         periods = rows.groupBy("period").agg(F.unix_micros(F.max("landed_at"))).collect()
         for number, (start, last_landed) in enumerate(sorted(periods)):
             run_id, as_of = f"{batch_id}-{number}", from_micros(last_landed)
-            if not warehouse.finished_runs.has(run_id):
+            if not is_finished(warehouse, run_id):
                 own = rows.where(F.col("period") == start).drop("period")
                 run_batch(before_run(own, as_of) if before_run else own, warehouse, run_id, as_of, settings)
+        warehouse.ledger.close(batch_id)
 
     return for_each_run(landed, run_periods, checkpoint, every)

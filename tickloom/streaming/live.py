@@ -76,7 +76,7 @@ def start_alerts(
     bands = BandState(table.spark, f"{checkpoint}/bands")
 
     def raise_alerts(ticks: DataFrame, run_id: str) -> None:
-        tracked = pin(track_band(ticks, bands.resume(seeds_from(models.entries()), run_id), settings))
+        tracked = pin(track_band(ticks, bands.resume(seeds_from(models.first_entries()), run_id), settings))
         side_by_side(
             table.spark, lambda: table.append(alerts(tracked), run_id), lambda: bands.remember(tracked, run_id)
         )

@@ -6,8 +6,9 @@
                                  |                  v
                                  +-----------> live serving -> serving table
 
-The system runs on the clock of its input: a model is dated by the newest message that it learnt from.
-Recorded feeds therefore replay as they would have run live.
+Batch runs begin once the landed warm-up ticks span enough time to calibrate a first model on. The system
+runs on the clock of its input: a model is dated by the newest message that it learnt from, so recorded
+feeds replay as they would have run live.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import fetch_time, instant, utc_date
+from tickloom.functions.times import MICROSECOND, fetch_time, instant, utc_date
 from tickloom.jobs.training import calibrate, train_new_series
 from tickloom.operators.lookups import attach
 from tickloom.operators.messages import decode
@@ -38,7 +39,6 @@ from tickloom.streaming.landing import start_landing
 from tickloom.streaming.live import start_live_serving
 
 POLL_EVERY = timedelta(seconds=5)
-REPLAY_POLL = timedelta(milliseconds=100)
 # Longer than the coverage that training demands, which a look-back of just that length all but never has.
 NEW_SERIES_LOOKBACK = timedelta(minutes=15)
 
@@ -46,89 +46,67 @@ NEW_SERIES_LOOKBACK = timedelta(minutes=15)
 class System:
     """Everything under one warehouse's root. Use it in a ``with`` block, which stops the queries at the end."""
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        self.warehouse = warehouse
-        self.topic = FolderTopic(warehouse.spark, f"{warehouse.root}/topic")
-        self.landing = f"{warehouse.root}/landing"
-        self._queries: list[StreamingQuery] = []
+    def __init__(self, warehouse: Warehouse, every: timedelta = POLL_EVERY) -> None:
+        self._spark, self._warehouse, self._every = warehouse.spark, warehouse, every
+        self._topic, self._landing = FolderTopic(self._spark, f"{warehouse.root}/topic"), f"{warehouse.root}/landing"
+        self._queries: dict[str, StreamingQuery] = {}
 
     def __enter__(self) -> System:
         return self
 
     def __exit__(self, kind: type | None, error: BaseException | None, trace: TracebackType | None) -> None:
         while self._queries:
-            self._queries.pop().stop()
+            self._queries.popitem()[1].stop()
 
-    def _train(self, landed: DataFrame, as_of: datetime) -> DataFrame:
-        """Ahead of a batch run, calibrate if need be and train new series. Marks the rows that this learnt from."""
-        models, archived = self.warehouse.models, self.warehouse.archive.read([utc_date(as_of)])
-        calibrate(landed, models, as_of)
-        origins = train_new_series(landed, archived, models, as_of, NEW_SERIES_LOOKBACK)
-        was_trained_on = (F.col("origin") == "trained") & is_recent(F.col("ts"), as_of, NEW_SERIES_LOOKBACK)
-        marked = attach(landed, origins.select("sensor_id", "origin"))
-        return materialize(marked.withColumn("is_learnt", is_calibration() | was_trained_on).drop("origin"))
+    def start(self, payloads: DataFrame, symbols: DataFrame, roster: DataFrame) -> None:
+        """Start on a stream of payloads, or resume where the system stopped."""
+        store, topic, every, at = self._warehouse, self._topic, self._every, self._warehouse.checkpoint
+        self._queries["ingest"] = start_ingest(payloads, symbols, roster, topic, at("ingest"), every)
+        self._queries["landing"] = start_landing(topic.stream(), store.models, self._landing, at("landing"), every)
+        events = interleave(topic.stream(), store.models.stream())
+        self._queries["live"] = start_live_serving(events, store.serving, at("live"), every, band="pre")
 
-    def start(self, payloads: DataFrame, symbols: DataFrame, roster: DataFrame, every: timedelta = POLL_EVERY) -> None:
-        """Start all queries on a stream of payloads, or resume them where they stopped."""
-        warehouse, models, started = self.warehouse, self.warehouse.models, self._queries.append
-        started(start_ingest(payloads, symbols, roster, self.topic, warehouse.checkpoint("ingest"), every))
-        started(start_landing(self.topic.stream(), models, self.landing, warehouse.checkpoint("landing"), every))
-        started(
-            start_batch_runs(
-                stream_input(warehouse.spark, "landed_ticks", self.landing),
-                warehouse,
-                warehouse.checkpoint("batch_runs"),
-                every,
-                period=None,
-                before_run=self._train,
-            )
-        )
-        events = interleave(self.topic.stream(), models.stream())
-        started(start_live_serving(events, warehouse.serving, warehouse.checkpoint("live"), every, band="pre"))
+    def run_until_stopped(self) -> None:
+        """Block while the queries run. Raises if one of them fails."""
+        while not self._spark.streams.awaitAnyTermination(max(1, int(self._every.total_seconds()))):
+            self._leave_warm_up()
 
     def catch_up(self) -> None:
         """Wait until all payloads so far have passed through every query. Raises if one of them has failed."""
-        for query in self._queries:
-            query.processAllAvailable()
+        self._queries["ingest"].processAllAvailable()
+        self._queries["landing"].processAllAvailable()
+        if self._leave_warm_up():
+            self._queries["batch_runs"].processAllAvailable()
+        self._queries["live"].processAllAvailable()
 
-    def replay(
-        self, payloads: DataFrame, symbols: DataFrame, roster: DataFrame, warm_up: timedelta, instalments: int = 2
-    ) -> None:
-        """Run the system on recorded payloads, then stop it.
+    def replay(self, payloads: DataFrame, symbols: DataFrame, roster: DataFrame, cuts: list[timedelta]) -> None:
+        """Start on recorded payloads and hand them over in order, each part once the one before has gone through.
 
-        They are handed over in order, each part once the one before has gone through: first the ``warm_up``
-        that the model is calibrated on, then the rest in ``instalments`` of equal time.
+        The parts end at each of ``cuts`` after the first payload, and at the last payload.
         """
-        spark, received = self.warehouse.spark, F.col("received_at")
-        first, last = fetch_time(payloads, F.min(received)), fetch_time(payloads, F.max(received))
+        first, seq = fetch_time(payloads, F.min("received_at")), F.col("seq")
         if first is None:
             return
-        ready = min(first + warm_up, last)
-        ends = [ready + (last - ready) * part / instalments for part in range(instalments)] + [last]
         # Cutting by ``seq`` keeps the arrival order even where receipt times disagree with it.
-        last_seqs = payloads.agg(*(F.max(F.when(received <= instant(end), F.col("seq"))) for end in ends)).first()
-
-        inbox, pending = Journal(spark, f"{self.warehouse.root}/inbox"), payloads
-        with self:
-            arriving = spark.readStream.schema(payloads.schema).parquet(inbox.every_entry)
-            self.start(arriving, symbols, roster, REPLAY_POLL)
-            for last_seq in sorted(set(last_seqs)):
-                inbox.publish(f"up-to-{last_seq}", pending.where(F.col("seq") <= last_seq).write.parquet)
-                pending = payloads.where(F.col("seq") > last_seq)
-                self.catch_up()
+        ends = [F.max(F.when(F.col("received_at") <= instant(first + cut), seq)) for cut in cuts]
+        inbox, pending = Journal(self._spark, f"{self._warehouse.root}/inbox"), payloads
+        self.start(self._spark.readStream.schema(payloads.schema).parquet(inbox.every_entry), symbols, roster)
+        for last_seq in sorted(set(payloads.agg(*ends, F.max(seq)).first())):
+            inbox.publish(f"up-to-{last_seq}", pending.where(seq <= last_seq).write.parquet)
+            pending = payloads.where(seq > last_seq)
+            self.catch_up()
 
     def overview(self) -> DataFrame:
         """Per series: how many of its ticks reached each stage, its baseline, and its newest served price."""
-        warehouse, count = self.warehouse, F.count("*")
-        landed = read_optional(warehouse.spark, "landed_ticks", self.landing)
+        store, count = self._warehouse, F.count("*")
         stages = [
-            (decode(self.topic.read()), {"published": count}),
-            (landed, {"landed": count, "calibration": F.count_if(is_calibration())}),
-            (warehouse.archive.read(), {"archived": count}),
-            (warehouse.daily.read(), {"summarised": F.sum("tick_count")}),
-            (Gate(warehouse.spark, warehouse.checkpoint("live")).held(), {"held": count}),
-            (warehouse.serving.read(), {"served": count, "latest_price": F.max_by("price", "ts")}),
-            (warehouse.models.current(), {"model_n": F.max("n"), "model_mean": F.max("mean")}),
+            (decode(self._topic.read()), {"published": count}),
+            (self._landed(), {"landed": count, "calibration": F.count_if(is_calibration())}),
+            (store.archive.read(), {"archived": count}),
+            (store.daily.read(), {"summarised": F.sum("tick_count")}),
+            (Gate(self._spark, store.checkpoint("live")).held(), {"held": count}),
+            (store.serving.read(), {"served": count, "latest_price": F.max_by("price", "ts")}),
+            (store.models.current(), {"model_n": F.max("n"), "model_mean": F.max("mean")}),
         ]
         per_series = (
             rows.groupBy("sensor_id").agg(*(value.alias(name) for name, value in figures.items()))
@@ -136,3 +114,29 @@ class System:
         )
         joined = reduce(lambda left, right: left.join(right, "sensor_id", "left"), per_series)
         return joined.fillna(0, ["landed", "calibration", "archived", "summarised", "held", "served", "model_n"])
+
+    def _landed(self) -> DataFrame:
+        return read_optional(self._spark, "landed_ticks", self._landing)
+
+    def _leave_warm_up(self) -> bool:
+        """Start the batch runs if there is a model or one can now be calibrated. Tells whether they are running."""
+        store = self._warehouse
+        if "batch_runs" in self._queries:
+            return True
+        landed = self._landed()
+        newest = fetch_time(landed, F.max("landed_at"))
+        if newest is None or not calibrate(landed, store.models, newest + MICROSECOND):
+            return False
+        files = stream_input(self._spark, "landed_ticks", self._landing)
+        self._queries["batch_runs"] = start_batch_runs(
+            files, store, store.checkpoint("batch_runs"), self._every, period=None, before_run=self._train_new_series
+        )
+        return True
+
+    def _train_new_series(self, rows: DataFrame, as_of: datetime) -> DataFrame:
+        """Give a run's new series a baseline to start from, and mark the rows that the model has been trained on."""
+        archived = self._warehouse.archive.read([utc_date(as_of)])
+        origins = train_new_series(rows, archived, self._warehouse.models, as_of, NEW_SERIES_LOOKBACK)
+        was_trained_on = (F.col("origin") == "trained") & is_recent(F.col("ts"), as_of, NEW_SERIES_LOOKBACK)
+        marked = attach(rows, origins.select("sensor_id", "origin"))
+        return materialize(marked.withColumn("is_learnt", is_calibration() | was_trained_on).drop("origin"))
