@@ -32,6 +32,7 @@ BAD_TIMES = [
 ]
 TRAILING_JUNK = ['{"a": 1} x', "{}{}", "{},{}", "{}]"]
 NOT_OBJECTS = [None, "", " ", "null", "[]", "7", '"{}"', "ping", "{'a': 1}", *TRAILING_JUNK, "[{}]"]
+EXTREME_TIMES = ["0001-01-01T00:00:00", "1969-12-31T23:59:59.9995", "9999-12-31T23:59:59.999999"]
 NOW = 18 * 3600
 
 
@@ -66,6 +67,8 @@ def _landed(random: Random) -> list[tuple]:
     rows += [(9900, "BROKEN", None, 1.0, None, None, "last", at(NOW))]
     rows += [(9901, "ONCE", at(NOW).isoformat(), 1.0, None, None, "last", at(NOW))]
     rows += [(9902, "PRICELESS", at(NOW).isoformat(), None, None, None, "last", at(NOW))]
+    for seq, time_text in zip((-(2**63), 9903, 2**63 - 1), EXTREME_TIMES):
+        rows.append((seq, "AGELESS", time_text, -0.0, None, None, "last", at(NOW)))
     random.shuffle(rows)
     return rows
 
@@ -78,6 +81,7 @@ def _archived(random: Random, landed: list[tuple]) -> list[tuple]:
         rows.append((sensor_id, _sometimes(random, ts.isoformat(), BAD_TIMES), price, random.choice(FEEDS), folder))
     rows += [("HOT", "2024-03-06T12:05:00.50", 103.0, None, date(2024, 3, 6))] * 400
     rows += [("HOT", "2024-03-06T12:05:00.5", price, "trade", date(2024, 3, 6)) for price in (102.0, 101.0)]
+    rows += [("AGELESS", time_text, 0.0, None, date(2024, 3, 6)) for time_text in EXTREME_TIMES]
     return rows + [(*row[1:5], date(2024, 3, 6)) for row in landed[:40] if row[1] is not None and row[3] is not None]
 
 
@@ -102,6 +106,8 @@ def _messages(random: Random) -> list[tuple]:
         ]
         received_at = now + timedelta(seconds=_sometimes(random, 0, [-30, 30]))
         rows.append((seq * 2, received_at, _sometimes(random, text, variants, 0.1)))
+    for number, time_text in enumerate(EXTREME_TIMES):
+        rows.append((2**63 - 1 - number, at(NOW + 100), body("A", at(0), 105, timestamp=time_text)))
     random.shuffle(rows)
     return rows
 

@@ -35,21 +35,21 @@ def test_from_feeds_to_dashboard(spark, run, tmp_path):
     [
         ("train-new-series LANDING STORE --as-of {now} --lookback 900", "store/model/versions"),
         ("retrain LANDING STORE", "store/model/versions"),
-        ("retrain-locked-out LANDING STORE --adopt {data}", "store/model/versions"),
+        ("ADOPT; retrain-locked-out LANDING STORE", "store/model/versions"),
         ("serve TOPIC STORE --model {data}/model_entries.parquet STREAM", "store/serving"),
         ("cold-start LANDING STORE", "store/daily"),
         ("batch-runs --landing {tmp}/nothing-yet STORE STREAM", "progress"),
-        ("export-model STORE --adopt {data}", "store/model/documents"),
+        ("ADOPT; export-model STORE", "store/model/documents"),
         ("import-models --documents {data}/model_files.parquet OUT --run-id one", "out/entries"),
-        ("rebuild-daily STORE --adopt {data} --as-of {now}", "store/daily"),
+        ("ADOPT; rebuild-daily STORE --as-of {now}", "store/daily"),
         ("backfill FEEDS STORE", "store/daily"),
         ("system FEEDS STORE --every 0.1 --once", "store/archive"),
-        ("compact-archive STORE --adopt {data} OUT", "out/ticks"),
-        ("republish STORE --adopt {data} --topic {tmp}/out", "out"),
+        ("ADOPT; compact-archive STORE OUT", "out/ticks"),
+        ("ADOPT; republish STORE --topic {tmp}/out", "out"),
         ("quarantine --messages {data}/tick_messages.parquet OUT --run-id one", "out"),
         ("load-serving --messages {data}/tick_messages.parquet STORE --run-id one", "store/serving"),
-        ("route TOPIC STORE --adopt {data} OUT STREAM", "out"),
-        ("alerts TOPIC STORE --adopt {data} OUT STREAM", "out"),
+        ("ADOPT; route TOPIC STORE OUT STREAM", "out"),
+        ("ADOPT; alerts TOPIC STORE OUT STREAM", "out"),
         ("running-baseline TOPIC STORE OUT STREAM", "out"),
         ("resource-panel --stats {data}/container_stats.parquet OUT STREAM", "out"),
         ("minute-trend TOPIC OUT STREAM", "out"),
@@ -57,6 +57,7 @@ def test_from_feeds_to_dashboard(spark, run, tmp_path):
 )
 def test_each_command_stores_its_output(run, tmp_path, line, written):
     shorthand = {
+        "ADOPT": "adopt --tables {data} --warehouse {tmp}/store",
         "LANDING": "--landing {data}/landed_ticks.parquet",
         "FEEDS": "--payloads {data}/feed_payloads.parquet --symbols {data}/feed_symbols.parquet",
         "TOPIC": "--topic {data}/tick_messages.parquet",
@@ -64,13 +65,15 @@ def test_each_command_stores_its_output(run, tmp_path, line, written):
         "OUT": "--output {tmp}/out",
         "STREAM": "--checkpoint {tmp}/progress --once",
     }
-    run(" ".join(shorthand.get(word, word) for word in line.split()))
+    for command in line.split(";"):
+        run(" ".join(shorthand.get(word, word) for word in command.split()))
     assert any((tmp_path / written).iterdir())
 
 
 def test_serving_starts_from_an_adopted_model(spark, run, small_dir, tmp_path):
-    run("serve --topic {data}/tick_messages.parquet --warehouse {tmp}/store --adopt {data} --checkpoint {tmp}/c --once")
-    served = Warehouse(spark, str(tmp_path / "store"), small_dir).serving.read().drop("event_date")
+    run("adopt --tables {data} --warehouse {tmp}/store")
+    run("serve --topic {data}/tick_messages.parquet --warehouse {tmp}/store --checkpoint {tmp}/c --once")
+    served = Warehouse(spark, str(tmp_path / "store")).serving.read().drop("event_date")
     assert_same(served, from_duckdb("live_serving_job", small_dir))
 
 

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tests.builders import TICKS, at, body, frame, messages
-from tests.compare import assert_rows, assert_same
+from tests.compare import assert_rows, assert_same, from_duckdb
 from tickloom import schemas
 from tickloom.jobs.dashboard import read_view, refresh_dashboard
 from tickloom.jobs.messages import load_serving
@@ -71,6 +71,7 @@ def test_a_refresh_replaces_all_views(spark, small_dir, tmp_path):
     assert_rows(read_view(spark, output, "status"), [defaults])
     assert_rows(read_view(spark, output, "metrics").select("summary_date", "status"), [(date(2024, 3, 6), "pending")])
     assert read_view(spark, output, "trend").isEmpty() and read_view(spark, output, "resources").isEmpty()
+    assert_rows(read_view(spark, output, "discards"), [(0,)])
 
     full = Warehouse(spark, str(tmp_path / "full"), adopt=small_dir)
     refresh_dashboard(*read_tables(spark, small_dir, "series_roster", "container_stats"), full, output, AS_OF)
@@ -78,3 +79,5 @@ def test_a_refresh_replaces_all_views(spark, small_dir, tmp_path):
         expected = query(spark, small_dir)
         assert_same(read_view(spark, output, view).select(*expected.columns), expected)
     assert not read_view(spark, output, "resources").isEmpty()
+    discarded = sum(from_duckdb("read_counters", small_dir)["total_discarded"].to_pylist())
+    assert_rows(read_view(spark, output, "discards"), [(discarded,)])

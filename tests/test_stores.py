@@ -14,6 +14,7 @@ from tickloom.sources.journal import Journal
 from tickloom.sources.model_documents import TRAINED_DOCUMENT, to_documents
 from tickloom.sources.model_store import ModelStore
 from tickloom.sources.stored_table import StoredTable
+from tickloom.sources.warehouse import Warehouse
 
 SCHEMA = "name string, value bigint, day date"
 MONDAY, TUESDAY = date(2024, 3, 4), date(2024, 3, 5)
@@ -126,3 +127,11 @@ def test_first_entries_follow_new_versions(spark, tmp_path):
     models.publish(frame(MODEL, [("A", 2, 1.0, 0.0), ("B", 3, 1.0, 0.0)]), "two", at(5))
     expected = [("A", 1, at(5)), ("B", 3, at(5.000001))]
     assert_rows(models.first_entries().select("sensor_id", "n", "written_at"), expected)
+
+
+def test_a_warehouse_remembers_what_it_adopted_and_adopts_nothing_else(spark, small_dir, sample_dir, tmp_path):
+    rows = Warehouse(spark, str(tmp_path), adopt=small_dir).archive.read().count()
+    assert Warehouse(spark, str(tmp_path)).archive.read().count() == rows > 0
+    assert Warehouse(spark, str(tmp_path), adopt=f"{small_dir}/").archive.read().count() == rows
+    with pytest.raises(ValueError, match="already in use"):
+        Warehouse(spark, str(tmp_path), adopt=sample_dir)

@@ -44,19 +44,23 @@ def query(
         result.show(truncate=False)
 
 
+def adopt(spark: SparkSession, *, tables: str, warehouse: str) -> None:
+    """Start a new warehouse from existing tables, which are read in place and never changed."""
+    Warehouse(spark, warehouse, adopt=tables)
+
+
 def train(
     spark: SparkSession,
     *,
     landing: str,
     warehouse: str,
-    adopt: str | None = None,
     archive: str | None = None,
     as_of: datetime | None = None,
     lookback: timedelta = LOOKBACK,
     coverage: timedelta = MIN_COVERAGE,
 ) -> None:
     """Replace the model with one learnt from recent landed and archived ticks."""
-    store = Warehouse(spark, warehouse, adopt)
+    store = Warehouse(spark, warehouse)
     training.train_model(*_history(store, landing, archive), store.models, or_now(as_of), lookback, coverage)
 
 
@@ -65,48 +69,35 @@ def train_new_series(
     *,
     landing: str,
     warehouse: str,
-    adopt: str | None = None,
     archive: str | None = None,
     as_of: datetime | None = None,
     lookback: timedelta = LOOKBACK,
     coverage: timedelta = MIN_COVERAGE,
 ) -> None:
     """Add baselines for the landed series that the model lacks."""
-    store = Warehouse(spark, warehouse, adopt)
+    store = Warehouse(spark, warehouse)
     training.train_new_series(*_history(store, landing, archive), store.models, or_now(as_of), lookback, coverage)
 
 
 def retrain(
-    spark: SparkSession,
-    *,
-    landing: str,
-    warehouse: str,
-    adopt: str | None = None,
-    archive: str | None = None,
-    as_of: datetime | None = None,
+    spark: SparkSession, *, landing: str, warehouse: str, archive: str | None = None, as_of: datetime | None = None
 ) -> None:
     """Replace the model with one learnt from the whole history."""
-    store = Warehouse(spark, warehouse, adopt)
+    store = Warehouse(spark, warehouse)
     training.retrain_from_history(*_history(store, landing, archive), store.models, or_now(as_of))
 
 
 def retrain_locked_out(
-    spark: SparkSession,
-    *,
-    landing: str,
-    warehouse: str,
-    adopt: str | None = None,
-    as_of: datetime | None = None,
-    min_streak: int = MIN_STREAK,
+    spark: SparkSession, *, landing: str, warehouse: str, as_of: datetime | None = None, min_streak: int = MIN_STREAK
 ) -> None:
     """Give new baselines to the series whose latest landed prices the model all rejects."""
-    landed, models = read_optional(spark, "landed_ticks", landing), Warehouse(spark, warehouse, adopt).models
+    landed, models = read_optional(spark, "landed_ticks", landing), Warehouse(spark, warehouse).models
     training.retrain_locked_out(landed, models, or_now(as_of), min_streak)
 
 
-def export_model(spark: SparkSession, *, warehouse: str, adopt: str | None = None) -> None:
+def export_model(spark: SparkSession, *, warehouse: str) -> None:
     """Publish the current model as JSON."""
-    Warehouse(spark, warehouse, adopt).models.export(run_name("export", or_now(None)))
+    Warehouse(spark, warehouse).models.export(run_name("export", or_now(None)))
 
 
 def import_models(spark: SparkSession, *, documents: str, output: str, run_id: str) -> None:
@@ -119,13 +110,12 @@ def batch(
     *,
     landing: str,
     warehouse: str,
-    adopt: str | None = None,
     as_of: datetime | None = None,
     chunk_size: int = CHUNK_SIZE,
     threshold: float = SigmaRule.threshold,
 ) -> None:
     """Clean the new landing files and update the daily table, archive, counters and model."""
-    store, landed = Warehouse(spark, warehouse, adopt), read_optional(spark, "landed_ticks", landing)
+    store, landed = Warehouse(spark, warehouse), read_optional(spark, "landed_ticks", landing)
     runs.process_backlog(landed, store, or_now(as_of), runs.BatchSettings(SigmaRule(threshold), chunk_size))
 
 
@@ -134,11 +124,9 @@ def cold_start(spark: SparkSession, *, landing: str, warehouse: str, as_of: date
     runs.cold_start(read_optional(spark, "landed_ticks", landing), Warehouse(spark, warehouse), or_now(as_of))
 
 
-def rebuild_daily(
-    spark: SparkSession, *, warehouse: str, adopt: str | None = None, as_of: datetime | None = None
-) -> None:
+def rebuild_daily(spark: SparkSession, *, warehouse: str, as_of: datetime | None = None) -> None:
     """Recompute from the archive the summaries of the dates that the day's runs touched."""
-    daily.rebuild_days(Warehouse(spark, warehouse, adopt), or_now(as_of))
+    daily.rebuild_days(Warehouse(spark, warehouse), or_now(as_of))
 
 
 def backfill(
@@ -149,23 +137,17 @@ def backfill(
     daily.backfill(*inputs, Warehouse(spark, warehouse), or_now(as_of))
 
 
-def compact_archive(spark: SparkSession, *, warehouse: str, output: str, adopt: str | None = None) -> None:
+def compact_archive(spark: SparkSession, *, warehouse: str, output: str) -> None:
     """Write the archive's distinct ticks by event date."""
-    archived = Warehouse(spark, warehouse, adopt).archive.read()
+    archived = Warehouse(spark, warehouse).archive.read()
     archiving.compact_archive(archived, output, run_name("compact", or_now(None)))
 
 
 def republish(
-    spark: SparkSession,
-    *,
-    warehouse: str,
-    topic: str,
-    roster: str | None = None,
-    adopt: str | None = None,
-    as_of: datetime | None = None,
+    spark: SparkSession, *, warehouse: str, topic: str, roster: str | None = None, as_of: datetime | None = None
 ) -> None:
     """Put the archive on a topic as tick messages."""
-    archived, names = Warehouse(spark, warehouse, adopt).archive.read(), read_optional(spark, "series_roster", roster)
+    archived, names = Warehouse(spark, warehouse).archive.read(), read_optional(spark, "series_roster", roster)
     archiving.republish(archived, names, open_topic(spark, topic), or_now(as_of))
 
 
@@ -174,9 +156,9 @@ def quarantine(spark: SparkSession, *, messages: str, output: str, run_id: str)
     loads.quarantine(read_input(spark, "tick_messages", messages), output, run_id)
 
 
-def load_serving(spark: SparkSession, *, messages: str, warehouse: str, run_id: str, adopt: str | None = None) -> None:
+def load_serving(spark: SparkSession, *, messages: str, warehouse: str, run_id: str) -> None:
     """Load recorded messages into the serving table, unfiltered."""
-    loads.load_serving(read_input(spark, "tick_messages", messages), Warehouse(spark, warehouse, adopt).serving, run_id)
+    loads.load_serving(read_input(spark, "tick_messages", messages), Warehouse(spark, warehouse).serving, run_id)
 
 
 def dashboard(
@@ -186,16 +168,16 @@ def dashboard(
     warehouse: str,
     output: str,
     stats: str | None = None,
-    adopt: str | None = None,
     as_of: datetime | None = None,
 ) -> None:
     """Refresh the dashboard's status, trend, metrics and resource views."""
     listed, polls = read_optional(spark, "series_roster", roster), read_optional(spark, "container_stats", stats)
-    refresh_dashboard(listed, polls, Warehouse(spark, warehouse, adopt), output, or_now(as_of))
+    refresh_dashboard(listed, polls, Warehouse(spark, warehouse), output, or_now(as_of))
 
 
 COMMANDS = (
     query,
+    adopt,
     train,
     train_new_series,
     retrain,

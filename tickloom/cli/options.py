@@ -24,9 +24,8 @@ def or_now(as_of: datetime | None) -> datetime:
 
 OPTIONS = {
     "name": {"help": "a query of tickloom.plans, such as daily_summary"},
-    "tables": {"help": "folder of Parquet input tables"},
+    "tables": {"help": "folder of input tables"},
     "warehouse": {"help": "root folder of the model, daily table, archive, counters and serving table"},
-    "adopt": {"help": "folder of existing tables that the warehouse starts from; give it on every call"},
     "output": {"help": "folder to write to"},
     "checkpoint": {"help": "folder in which the stream keeps its progress and state"},
     "topic": {"help": "kafka://SERVERS/NAME, a folder that stands in for a topic, or (to read) a .parquet recording"},

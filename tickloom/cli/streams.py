@@ -59,13 +59,12 @@ def land(
     landing: str,
     warehouse: str,
     checkpoint: str,
-    adopt: str | None = None,
     flush_rows: int = FLUSH_ROWS,
     every: timedelta = FLUSH_EVERY,
     once: bool = False,
 ) -> StreamingQuery:
     """Copy the topic into landing files, flagging what arrives before the first model."""
-    models = Warehouse(spark, warehouse, adopt).models
+    models = Warehouse(spark, warehouse).models
     return start_landing(_messages(spark, topic), models, landing, checkpoint, None if once else every, flush_rows)
 
 
@@ -75,7 +74,6 @@ def batch_runs(
     landing: str,
     warehouse: str,
     checkpoint: str,
-    adopt: str | None = None,
     chunk_size: int = CHUNK_SIZE,
     threshold: float = SigmaRule.threshold,
     max_files: int | None = None,
@@ -83,7 +81,9 @@ def batch_runs(
     once: bool = False,
 ) -> StreamingQuery:
     """Run the batch job whenever files land."""
-    landed, store = stream_input(spark, "landed_ticks", landing, max_files), Warehouse(spark, warehouse, adopt)
+    if max_files and is_parquet(landing):
+        raise SystemExit("--max-files could split the rows of one landing file in a Parquet table between two runs")
+    landed, store = stream_input(spark, "landed_ticks", landing, max_files), Warehouse(spark, warehouse)
     settings = BatchSettings(SigmaRule(threshold), chunk_size)
     return start_batch_runs(landed, store, checkpoint, None if once else every, settings=settings)
 
@@ -94,7 +94,6 @@ def serve(
     topic: str,
     warehouse: str,
     checkpoint: str,
-    adopt: str | None = None,
     model: str | None = None,
     alpha: float = BandSettings.alpha,
     width: float = BandSettings.width,
@@ -104,7 +103,7 @@ def serve(
     once: bool = False,
 ) -> StreamingQuery:
     """Filter the topic with a moving band, seeded from the model, into the warehouse's serving table."""
-    store = Warehouse(spark, warehouse, adopt)
+    store = Warehouse(spark, warehouse)
     entries = stream_input(spark, "model_entries", model) if model else store.models.stream()
     return live.start_live_serving(
         gate.interleave(_messages(spark, topic), entries),
@@ -124,13 +123,12 @@ def route(
     warehouse: str,
     output: str,
     checkpoint: str,
-    adopt: str | None = None,
     hold_limit: int = HOLD_LIMIT,
     every: timedelta = POLL_EVERY,
     once: bool = False,
 ) -> StreamingQuery:
     """Record whether each message reaches the live filter at once, after waiting for a model, or not at all."""
-    events = gate.interleave(_messages(spark, topic), Warehouse(spark, warehouse, adopt).models.stream())
+    events = gate.interleave(_messages(spark, topic), Warehouse(spark, warehouse).models.stream())
     return gate.start_routing(events, gate.routes_table(spark, output), checkpoint, None if once else every, hold_limit)
 
 
@@ -141,14 +139,13 @@ def alerts(
     warehouse: str,
     output: str,
     checkpoint: str,
-    adopt: str | None = None,
     alpha: float = BandSettings.alpha,
     width: float = BandSettings.width,
     every: timedelta = POLL_EVERY,
     once: bool = False,
 ) -> StreamingQuery:
     """Record each tick that falls outside its series' moving band."""
-    models, table = Warehouse(spark, warehouse, adopt).models, live.alerts_table(spark, output)
+    models, table = Warehouse(spark, warehouse).models, live.alerts_table(spark, output)
     settings = BandSettings(alpha, width)
     return live.start_alerts(_messages(spark, topic), models, table, checkpoint, None if once else every, settings)
 
@@ -160,12 +157,11 @@ def running_baseline(
     warehouse: str,
     output: str,
     checkpoint: str,
-    adopt: str | None = None,
     every: timedelta = POLL_EVERY,
     once: bool = False,
 ) -> StreamingQuery:
     """Keep a copy of the warehouse's model learning from every tick."""
-    table = aggregates.baseline_table(spark, output, Warehouse(spark, warehouse, adopt).models.current())
+    table = aggregates.baseline_table(spark, output, Warehouse(spark, warehouse).models.current())
     return aggregates.start_baseline(_messages(spark, topic), table, checkpoint, None if once else every)
 
 
@@ -184,12 +180,11 @@ def system(
     symbols: str,
     warehouse: str,
     roster: str | None = None,
-    adopt: str | None = None,
     every: timedelta = POLL_EVERY,
     once: bool = False,
 ) -> None:
     """Run ingest, landing, training, batch runs and live serving side by side."""
-    with System(Warehouse(spark, warehouse, adopt), every) as running:
+    with System(Warehouse(spark, warehouse), every) as running:
         running.start(*_feeds(spark, payloads, symbols, roster))
         if once:
             running.catch_up()

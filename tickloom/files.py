@@ -16,6 +16,10 @@ class Files:
     def _matches(self, pattern: str) -> JavaObject | list:
         return self._system.globStatus(self._path(pattern)) or []
 
+    def absolute(self, path: str) -> str:
+        """``path`` in full, so that it means the same from any working directory."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -56,6 +57,11 @@ def format_time(ts: Column | str) -> Column:
     return F.when(whole, F.date_format(ts, WHOLE_SECONDS)).otherwise(F.date_format(ts, WITH_FRACTION))
 
 
+def is_among(day: Column | str, dates: Iterable[date | str]) -> Column:
+    """Whether ``day`` is one of ``dates``. They go to Spark as text, which works for years before 1000 too."""
+    return as_column(day).isin([F.lit(str(each)).cast("date") for each in dates])
+
+
 def floor_time(ts: Column | str, step: timedelta) -> Column:
     """The start of the period that holds ``ts``, with periods of length ``step`` counted from the epoch."""
     micros = F.unix_micros(ts)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.functions.times import format_time, instant, utc_date
+from tickloom.functions.times import format_time, instant, is_among, utc_date
 from tickloom.operators.adaptive import REJECTED, is_accepted, run_filter
 from tickloom.operators.feeds import merge_feeds
 from tickloom.operators.summaries import SUMMARY_COLUMNS, SUMMARY_KEY, merge_summaries, summarise_days
@@ -44,10 +44,10 @@ def rebuild_days(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     touched = dates_in(archived.where(F.col("archive_date") == utc_date(as_of)), event_date)
     # Archived rows have no id. Numbering them, fixed by pinning, lets a flood of copies be shared among tasks.
     order = ["ts", "feed", "price", "copy"]
-    ticks = archived.where(event_date.isin(touched)).withColumn("copy", F.monotonically_increasing_id())
+    ticks = archived.where(is_among(event_date, touched)).withColumn("copy", F.monotonically_increasing_id())
     summaries = summarise_days(pin(ticks.select("sensor_id", *order)), order)
     warehouse.daily.replace(_stamped(summaries, as_of), run_name("rebuild", as_of))
-    return warehouse.daily.read().select(*SUMMARY_COLUMNS, F.col("summary_date").isin(touched).alias("rebuilt"))
+    return warehouse.daily.read().select(*SUMMARY_COLUMNS, is_among("summary_date", touched).alias("rebuilt"))
 
 
 def backfill(payloads: DataFrame, symbols: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:

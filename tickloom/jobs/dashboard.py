@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import utc_date
-from tickloom.operators.quality import TOTALS
+from tickloom.operators.quality import TOTALS, discard_total
 from tickloom.operators.resources import resource_panel
 from tickloom.operators.serving import for_chart, roster_status, trend_points, with_daily_mean
 from tickloom.operators.signals import look_up_day, with_labels
@@ -43,7 +43,7 @@ def _status_view(newest: DataFrame, points: DataFrame, metrics: DataFrame, total
 def refresh_dashboard(
     roster: DataFrame, container_stats: DataFrame, warehouse: Warehouse, output: str, as_of: datetime
 ) -> None:
-    """Publish the views ``status``, ``trend``, ``metrics`` and ``resources`` together, in place of the last ones.
+    """Replace the views ``status``, ``trend``, ``metrics``, ``resources`` and ``discards``, all at once.
 
     Where a table is missing or empty, series show as ``NO_DATA`` or ``pending`` and the totals as 0.
     """
@@ -57,6 +57,7 @@ def refresh_dashboard(
         "trend": with_daily_mean(for_chart(points), summaries, as_of),
         "metrics": with_labels(metrics),
         "resources": resource_panel(container_stats),
+        "discards": discard_total(warehouse.counters.read()),
     }
 
     def write_views(folder: str) -> None:

@@ -65,6 +65,11 @@ def updated_counters(tally: DataFrame, summaries: DataFrame, counters: DataFrame
     )
 
 
+def discard_total(counters: DataFrame) -> DataFrame:
+    """One row with the number of ticks discarded on all dates together."""
+    return counters.agg(or_zero(F.sum("total_discarded")).alias("total_discarded"))
+
+
 def counter_calendar(counters: DataFrame, first: date, last: date) -> DataFrame:
     """The counters of each day from ``first`` to ``last``, zero if none are stored, and the running discard total."""
     days = counters.sparkSession.range((last - first).days + 1, numPartitions=1)

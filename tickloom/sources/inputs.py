@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,8 +90,8 @@ def stream_input(spark: SparkSession, name: str, location: str, max_files: int |
         Files(spark, location).make_folder(location)
         return json_layouts.scan_landing(reader, location)
     # A stream's path must be a folder or a glob, and a table may be a single file.
-    parent, slash, leaf = location.rstrip("/").rpartition("/")
-    return reader.schema(INPUT_TABLES[name]).parquet(f"{parent}{slash}{{{leaf}}}")
+    parent, leaf = posixpath.split(location.rstrip("/"))
+    return reader.schema(INPUT_TABLES[name]).parquet(posixpath.join(parent, "{" + leaf + "}"))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

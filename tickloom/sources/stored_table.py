@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.files import Files
+from tickloom.functions.times import is_among
 from tickloom.schemas import column_names
 from tickloom.sources.inputs import empty_frame
 from tickloom.sources.journal import Journal
@@ -168,6 +169,4 @@ class StoredTable:
         return day if self._date_column else _UNDATED, write
 
     def _is_on(self, days: list[str]) -> Column:
-        if not self._date_column:
-            return F.lit(_UNDATED in days)
-        return F.col(self._date_column).isin([F.lit(day).cast("date") for day in days])
+        return is_among(self._date_column, days) if self._date_column else F.lit(_UNDATED in days)

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
+from tickloom.files import Files
 from tickloom.scratch import scratch_folder
 from tickloom.sources.counter_files import parse_counter_files
 from tickloom.sources.inputs import find_table, table_location
+from tickloom.sources.journal import Journal
 from tickloom.sources.ledger import Ledger
 from tickloom.sources.model_store import ModelStore
 from tickloom.sources.stored_table import StoredTable
@@ -27,11 +29,19 @@ def with_event_date(ticks: DataFrame) -> DataFrame:
 class Warehouse:
     """The model, daily table, archive, counters and serving table under ``root``.
 
-    ``adopt`` names a folder of existing input tables to start from. They are only read; any may be missing.
+    ``adopt`` names a folder of existing input tables for a new warehouse to start from. They are only read,
+    and any may be missing. The warehouse remembers the folder, so it has to be named just once.
     """
 
     def __init__(self, spark: SparkSession, root: str, adopt: str | None = None) -> None:
-        self.spark, self.root, self._adopt = spark, root.rstrip("/"), adopt
+        self.spark, self.root = spark, root.rstrip("/")
+        files, record = Files(spark, root), Journal(spark, f"{self.root}/adopted")
+        self._adopt = files.read_text(entry) if (entry := record.latest()) else None
+        if adopt and (folder := Files(spark, adopt).absolute(adopt)) != self._adopt:
+            if files.find(f"{self.root}/*"):
+                raise ValueError(f"the warehouse at {root} is already in use and cannot start from {adopt}")
+            record.publish_text("tables", folder)
+            self._adopt = folder
 
     def _adopted(self, name: str, conform: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame | None:
         return conform(find_table(self.spark, self._adopt, name)) if self._adopt else None

@@ -42,8 +42,10 @@ def start_batch_runs(
     def run_periods(batch: DataFrame, batch_id: str) -> None:
         due = with_event_time(warehouse.ledger.due(batch, batch_id))
         rows = materialize(due.withColumn("period", period_start), partition_by="period")
-        warehouse.ledger.open(rows, batch_id)
         periods = rows.groupBy("period").agg(F.unix_micros(F.max("landed_at"))).collect()
+        if not periods:
+            return
+        warehouse.ledger.open(rows, batch_id)
         for number, (start, last_landed) in enumerate(sorted(periods)):
             run_id, as_of = f"{batch_id}-{number}", from_micros(last_landed)
             if not is_finished(warehouse, run_id):

@@ -73,14 +73,11 @@ class System:
 
     def catch_up(self) -> None:
         """Wait until all payloads so far have passed through every query. Raises if one of them has failed."""
-        self._queries["ingest"].processAllAvailable()
-        self._queries["landing"].processAllAvailable()
-        if self._leave_warm_up():
-            self._queries["batch_runs"].processAllAvailable()
+        self._catch_up_batch_path()
         self._queries["live"].processAllAvailable()
 
     def replay(self, payloads: DataFrame, symbols: DataFrame, roster: DataFrame, cuts: list[timedelta]) -> None:
-        """Start on recorded payloads and hand them over in order, each part once the one before has gone through.
+        """Start on recorded payloads and hand them over in order, each part once the one before has been learnt.
 
         The parts end at each of ``cuts`` after the first payload, and at the last payload.
         """
@@ -94,7 +91,8 @@ class System:
         for last_seq in sorted(set(payloads.agg(*ends, F.max(seq)).first())):
             inbox.publish(f"up-to-{last_seq}", pending.where(seq <= last_seq).write.parquet)
             pending = payloads.where(seq > last_seq)
-            self.catch_up()
+            self._catch_up_batch_path()
+        self.catch_up()
 
     def overview(self) -> DataFrame:
         """Per series: how many of its ticks reached each stage, its baseline, and its newest served price."""
@@ -118,6 +116,12 @@ class System:
     def _landed(self) -> DataFrame:
         return read_optional(self._spark, "landed_ticks", self._landing)
 
+    def _catch_up_batch_path(self) -> None:
+        self._queries["ingest"].processAllAvailable()
+        self._queries["landing"].processAllAvailable()
+        if self._leave_warm_up():
+            self._queries["batch_runs"].processAllAvailable()
+
     def _leave_warm_up(self) -> bool:
         """Start the batch runs if there is a model or one can now be calibrated. Tells whether they are running."""
         store = self._warehouse
