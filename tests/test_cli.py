@@ -53,6 +53,10 @@ def test_from_feeds_to_dashboard(spark, run, tmp_path):
         ("running-baseline TOPIC STORE OUT STREAM", "out"),
         ("resource-panel --stats {data}/container_stats.parquet OUT STREAM", "out"),
         ("minute-trend TOPIC OUT STREAM", "out"),
+        ("drop-resends TOPIC OUT STREAM --horizon 600", "out"),
+        ("indicators TOPIC OUT STREAM", "out"),
+        ("latest-value TOPIC OUT STREAM", "out"),
+        ("daily-candles TOPIC OUT STREAM", "out"),
     ],
 )
 def test_each_command_stores_its_output(run, tmp_path, line, written):

@@ -16,6 +16,7 @@ from tickloom.streaming.aggregates import start_minute_trend, trend_table
 from tickloom.streaming.gate import Gate, interleave
 from tickloom.streaming.landing import start_landing
 from tickloom.streaming.live import start_live_serving
+from tickloom.streaming.resends import distinct_ticks_table, start_dropping_resends
 from tickloom.streaming.system import System
 
 OFTEN = timedelta(milliseconds=100)
@@ -91,6 +92,25 @@ def test_a_micro_batch_that_was_stored_but_not_acknowledged_counts_once(spark, i
     assert tuples(table.read().select("ticks", "mean_price")) == [(2, 2.0)]
 
 
+def test_with_a_horizon_the_trend_counts_all_ticks_inside_it_and_no_others(spark, inbox, tmp_path):
+    table = trend_table(spark, str(tmp_path / "trend"))
+    for seq, (received, happened) in enumerate([(0, 0), (590, 1190), (595, 10**8), (599, 599), (600, 0), (601, 0)]):
+        inbox.put([(seq, at(received), body("A", at(happened), seq))])
+    query = start_minute_trend(inbox.stream(), table, str(tmp_path / "progress"), horizon=timedelta(minutes=10))
+    query.awaitTermination()
+    expected = [(at(0), 2, 2.0), (at(540), 1, 3.0), (at(1140), 1, 1.0)]
+    assert_rows(table.read().select("minute_start", "ticks", "mean_price"), expected)
+
+
+def test_with_a_horizon_copies_are_remembered_for_that_long(spark, inbox, tmp_path):
+    table = distinct_ticks_table(spark, str(tmp_path / "distinct"))
+    for received, price in [(0, 1), (50, 1), (500, 2), (501, 3), (502, 1)]:
+        inbox.put([(received, at(received), body("A", at(0), price))])
+    query = start_dropping_resends(inbox.stream(), table, str(tmp_path / "progress"), horizon=timedelta(minutes=1))
+    query.awaitTermination()
+    assert_rows(table.read().select("seq"), [(0,), (500,), (501,), (502,)])
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_the_whole_system_accounts_for_every_tick(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

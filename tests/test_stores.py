@@ -135,3 +135,27 @@ def test_a_warehouse_remembers_what_it_adopted_and_adopts_nothing_else(spark, sm
     assert Warehouse(spark, str(tmp_path), adopt=f"{small_dir}/").archive.read().count() == rows
     with pytest.raises(ValueError, match="already in use"):
         Warehouse(spark, str(tmp_path), adopt=sample_dir)
+
+
+def test_a_run_cannot_overwrite_a_model_that_it_has_not_seen(spark, tmp_path):
+    slow, quick = ModelStore(spark, str(tmp_path)), ModelStore(spark, str(tmp_path))
+    stale = slow.current(before="slow")
+    quick.publish(frame(MODEL, [("A", 1, 1.0, 0.0)]), "quick", at(1))
+    with pytest.raises(RuntimeError, match="another job"):
+        slow.publish(stale, "slow", at(2))
+    slow.publish(slow.current(before="slow"), "slow", at(2))
+    assert tuples(slow.current().select("sensor_id")) == [("A",)]
+
+
+def test_a_write_that_is_overtaken_fails_instead_of_hiding_the_other(spark, table, tmp_path, monkeypatch):
+    other, write = StoredTable(spark, str(tmp_path), SCHEMA, date_column="day"), table._write
+
+    def write_slowly(rows, size):
+        other.append(frame(SCHEMA, [("quick", 0, MONDAY)]), "quick")
+        return write(rows, size)
+
+    monkeypatch.setattr(table, "_write", write_slowly)
+    with pytest.raises(RuntimeError, match="another job"):
+        table.append(frame(SCHEMA, [("slow", 0, MONDAY)]), "slow")
+    table.append(frame(SCHEMA, [("slow", 0, MONDAY)]), "slow")
+    assert_rows(table.read(), [*ADOPTED, ("quick", 0, MONDAY), ("slow", 0, MONDAY)])

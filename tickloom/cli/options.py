@@ -50,6 +50,7 @@ OPTIONS = {
     "band": {"choices": ["pre", "post"], "help": "test a tick before or after it has moved the band"},
     "hold_limit": {"type": int, "help": "ticks to hold for each series that has no model yet"},
     "flush_rows": {"type": int, "help": "most lines in one landing file"},
+    "horizon": {"type": seconds, "help": "seconds of lateness to allow for (default: any lateness)"},
     "every": {"type": seconds, "help": "seconds between micro-batches"},
     "once": {"action": "store_true", "help": "process what is there and stop"},
     "max_files": {"type": int, "help": "most input files in one micro-batch"},

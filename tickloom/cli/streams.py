@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +13,11 @@ from tickloom.operators.moving_band import BandSettings
 from tickloom.operators.routing import HOLD_LIMIT
 from tickloom.operators.sigma import SigmaRule
 from tickloom.sources.inputs import is_parquet, read_input, read_optional, stream_input
-from tickloom.sources.stored_table import StoredTable
 from tickloom.sources.topic import open_topic
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming import aggregates, gate, indicators, live, resends
+from tickloom.streaming import aggregates, gate, live, resends
 from tickloom.streaming.batch_runs import RUN_EVERY, start_batch_runs
+from tickloom.streaming.indicators import enriched_table, start_indicators
 from tickloom.streaming.ingest import start_ingest
 from tickloom.streaming.landing import FLUSH_EVERY, FLUSH_ROWS, start_landing
 from tickloom.streaming.system import POLL_EVERY, System
@@ -192,27 +191,61 @@ def system(
             running.run_until_stopped()
 
 
-def _topic_to_table(
-    name: str, purpose: str, table_at: Callable[[SparkSession, str], StoredTable], start: Callable[..., StreamingQuery]
-) -> Callable[..., StreamingQuery]:
-    """The command for a stream that needs nothing but the topic and its own table."""
+def drop_resends(
+    spark: SparkSession,
+    *,
+    topic: str,
+    output: str,
+    checkpoint: str,
+    horizon: timedelta | None = None,
+    every: timedelta = POLL_EVERY,
+    once: bool = False,
+) -> StreamingQuery:
+    """Store each distinct tick once."""
+    table = resends.distinct_ticks_table(spark, output)
+    return resends.start_dropping_resends(_messages(spark, topic), table, checkpoint, None if once else every, horizon)
 
-    def command(
-        spark: SparkSession,
-        *,
-        topic: str,
-        output: str,
-        checkpoint: str,
-        every: timedelta = POLL_EVERY,
-        once: bool = False,
-    ) -> StreamingQuery:
-        return start(_messages(spark, topic), table_at(spark, output), checkpoint, None if once else every)
 
-    command.__name__, command.__doc__ = name, purpose
-    return command
+def minute_trend(
+    spark: SparkSession,
+    *,
+    topic: str,
+    output: str,
+    checkpoint: str,
+    horizon: timedelta | None = None,
+    every: timedelta = POLL_EVERY,
+    once: bool = False,
+) -> StreamingQuery:
+    """Keep a table of each series' minute means."""
+    table = aggregates.trend_table(spark, output)
+    return aggregates.start_minute_trend(_messages(spark, topic), table, checkpoint, None if once else every, horizon)
+
+
+def indicators(
+    spark: SparkSession, *, topic: str, output: str, checkpoint: str, every: timedelta = POLL_EVERY, once: bool = False
+) -> StreamingQuery:
+    """Store each tick with its RSI, Bollinger bands and momentum."""
+    return start_indicators(_messages(spark, topic), enriched_table(spark, output), checkpoint, None if once else every)
+
+
+def latest_value(
+    spark: SparkSession, *, topic: str, output: str, checkpoint: str, every: timedelta = POLL_EVERY, once: bool = False
+) -> StreamingQuery:
+    """Keep a table of each series' newest price."""
+    table = aggregates.latest_table(spark, output)
+    return aggregates.start_latest_value(_messages(spark, topic), table, checkpoint, None if once else every)
+
+
+def daily_candles(
+    spark: SparkSession, *, topic: str, output: str, checkpoint: str, every: timedelta = POLL_EVERY, once: bool = False
+) -> StreamingQuery:
+    """Keep a table of each series' daily open, close, range and volatility."""
+    table = aggregates.candle_table(spark, output)
+    return aggregates.start_daily_candles(_messages(spark, topic), table, checkpoint, None if once else every)
 
 
 COMMANDS = (
+    system,
     ingest,
     land,
     batch_runs,
@@ -221,20 +254,9 @@ COMMANDS = (
     alerts,
     running_baseline,
     resource_panel,
-    system,
-    _topic_to_table(
-        "drop_resends", "Keep each distinct tick once.", resends.distinct_ticks_table, resends.start_dropping_resends
-    ),
-    _topic_to_table(
-        "indicators", "Store each tick with its indicators.", indicators.enriched_table, indicators.start_indicators
-    ),
-    _topic_to_table(
-        "latest_value", "Keep each series' newest price.", aggregates.latest_table, aggregates.start_latest_value
-    ),
-    _topic_to_table(
-        "minute_trend", "Keep each series' minute means.", aggregates.trend_table, aggregates.start_minute_trend
-    ),
-    _topic_to_table(
-        "daily_candles", "Keep each series' daily candles.", aggregates.candle_table, aggregates.start_daily_candles
-    ),
+    drop_resends,
+    minute_trend,
+    indicators,
+    latest_value,
+    daily_candles,
 )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Callable
@@ -14,6 +15,8 @@ from tickloom.files import Files
 from tickloom.functions.times import in_utc
 from tickloom.session import prepare
 
+log = logging.getLogger(__name__)
+
 _DIGITS = 10
 _ANY_NUMBER = "[0-9]" * _DIGITS
 
@@ -68,17 +71,25 @@ class Journal:
         latest = self.latest()
         return f"{_number_of(latest) + 1 if latest else 1:0{_DIGITS}d}"
 
-    def publish(self, run_id: str, write: Callable[[str], None]) -> None:
-        """Add the entry that ``write`` creates at the path given to it, unless the run already has one."""
+    def publish(self, run_id: str, write: Callable[[str], None], number: str | None = None) -> None:
+        """Add the entry that ``write`` creates at the path given to it, unless the run already has one.
+
+        An entry that builds on the previous one gives the ``next_number`` from when it read that. If another
+        writer has taken the number since, this fails instead of undoing the other's work.
+        """
         if self.has(run_id):
+            log.info("%s already holds the run %s", self.path, run_id)
             return
         draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
         write(draft)
-        self._files.rename(draft, f"{self.path}/{self.next_number()}_{run_id}")
+        free_number = self.next_number()
+        if number not in (None, free_number):
+            raise RuntimeError(f"another job wrote to {self.path} during the run {run_id}; run it again")
+        self._files.rename(draft, f"{self.path}/{free_number}_{run_id}")
 
-    def publish_text(self, run_id: str, text: str = "") -> None:
+    def publish_text(self, run_id: str, text: str = "", number: str | None = None) -> None:
         """Add an entry that is one small file."""
-        self.publish(run_id, lambda draft: self._files.write_text(draft, text))
+        self.publish(run_id, lambda draft: self._files.write_text(draft, text), number)
 
 
 def _number_of(entry: str) -> int:

@@ -28,6 +28,7 @@ class ModelStore:
         self._documents = Journal(spark, f"{path}/documents")
         self._adopt, self._adopted = adopt, read_optional(spark, "model_entries", adopt)
         self._firsts, self._firsts_through = first_entries(self._adopted), ""
+        self._due_numbers: dict[str, str] = {}
 
     def exists(self) -> bool:
         """Whether any model has been written."""
@@ -38,16 +39,17 @@ class ModelStore:
         return self._versions.has(run_id)
 
     def current(self, before: str | None = None) -> DataFrame:
-        """The newest model, empty if there is none. With ``before``, the one that that run started from."""
+        """The newest model, empty if there is none. With ``before``, the one that that run starts from.
+
+        That run can then publish only if no other has done so in between.
+        """
+        if before:
+            self._due_numbers[before] = self._versions.next_number()
         version = self._versions.latest(before)
         if version is None:
             return current_model(self._adopted)
         return complete_entries(read_input(self._spark, "model_entries", version))
 
-    def _latest_entries(self) -> DataFrame:
-        version = self._versions.latest()
-        return read_input(self._spark, "model_entries", version) if version else self._adopted
-
     def entries(self) -> DataFrame:
         """Every entry ever written."""
         if self._versions.latest() is None:
@@ -72,7 +74,8 @@ class ModelStore:
         previous = fetch_time(self._latest_entries(), F.max("written_at"))
         written_at = max(in_utc(written_at), previous + MICROSECOND) if previous else written_at
         entries = model.withColumns({"written_at": instant(written_at), "std_dev": F.sqrt("variance")})
-        self._versions.publish(run_id, entries.select(*schemas.column_names(schemas.MODEL_ENTRIES)).write.parquet)
+        writer = entries.select(*schemas.column_names(schemas.MODEL_ENTRIES)).write
+        self._versions.publish(run_id, writer.parquet, self._due_numbers.pop(run_id, None))
 
     def export(self, run_id: str, style: DocumentStyle = FULL_DOCUMENT) -> None:
         """Publish the current model as JSON, one document per file, in place of the previous export."""
@@ -82,3 +85,7 @@ class ModelStore:
         """The latest export, read back."""
         files = read_optional(self._spark, "model_files", self._documents.latest())
         return document_entries(files).select("sensor_id", "n", *FULL_DOCUMENT.statistics)
+
+    def _latest_entries(self) -> DataFrame:
+        version = self._versions.latest()
+        return read_input(self._spark, "model_entries", version) if version else self._adopted

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
@@ -86,9 +87,12 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, run_id: str) -> None:
         """Put ``rows`` in place of everything on their dates, or of the whole of an undated table."""
-        if not self.has(run_id):
-            manifest, written = self._manifest(), self._write(rows, _SIZES[-1])
-            self._publish(_Manifest(manifest.writes | written, sorted({*manifest.replaced, *written})), run_id)
+        if self.has(run_id):
+            return
+        with self._next_manifest(run_id) as manifest:
+            written = self._write(rows, _SIZES[-1])
+            manifest.writes.update(written)
+            manifest.replaced = sorted({*manifest.replaced, *written})
 
     def append(self, rows: DataFrame, run_id: str) -> None:
         """Add ``rows``."""
@@ -135,12 +139,11 @@ class StoredTable:
     def _add(self, rows: DataFrame, run_id: str, size: str, instead_of: Mapping[str, list[str]] | None = None) -> None:
         if self.has(run_id):
             return
-        manifest = self._manifest()
-        for day, merged in (instead_of or {}).items():
-            manifest.writes[day] = [write for write in manifest.writes[day] if write not in merged]
-        for day, written in self._write(rows, size).items():
-            manifest.writes.setdefault(day, []).extend(written)
-        self._publish(manifest, run_id)
+        with self._next_manifest(run_id) as manifest:
+            for day, merged in (instead_of or {}).items():
+                manifest.writes[day] = [write for write in manifest.writes[day] if write not in merged]
+            for day, written in self._write(rows, size).items():
+                manifest.writes.setdefault(day, []).extend(written)
 
     def _write(self, rows: DataFrame, size: str) -> dict[str, list[str]]:
         """Write ``rows`` to folders that no manifest lists yet, and return those as a manifest would list them."""
@@ -156,8 +159,12 @@ class StoredTable:
         latest = self._manifests.latest(before)
         return _Manifest(**json.loads(self._files.read_text(latest))) if latest else _Manifest()
 
-    def _publish(self, manifest: _Manifest, run_id: str) -> None:
-        self._manifests.publish_text(run_id, json.dumps(asdict(manifest)))
+    @contextmanager
+    def _next_manifest(self, run_id: str) -> Iterator[_Manifest]:
+        """The current manifest, to be changed in the block and published if that succeeds."""
+        number, manifest = self._manifests.next_number(), self._manifest()
+        yield manifest
+        self._manifests.publish_text(run_id, json.dumps(asdict(manifest)), number)
 
     def _folder(self, day: str, write: str) -> str:
         parent = f"{self.path}/{self._date_column}={day}" if self._date_column else self.path

@@ -1,4 +1,4 @@
-"""Tables of running aggregates. None depends on arrival order, and none drops a late tick.
+"""Tables of running aggregates. None depends on arrival order, and none drops a late tick unless told to.
 
 Aggregates with one row per series or container live in Spark's state store. Those keyed by time would grow
 there without end, since no watermark may close a period. They are merged into their own table instead,
@@ -22,7 +22,7 @@ from tickloom.operators.spans import SERIES
 from tickloom.operators.summaries import SUMMARY_KEY
 from tickloom.scratch import pin
 from tickloom.sources.stored_table import StoredTable, dates_in
-from tickloom.streaming.runs import for_each_run
+from tickloom.streaming.runs import for_each_run, interval
 
 LATEST_SCHEMA = "sensor_id string, seq bigint, ts timestamp, price double, feed string, ticks bigint"
 PANEL_SCHEMA = (
@@ -96,17 +96,39 @@ def trend_table(spark: SparkSession, path: str) -> StoredTable:
 
 
 def start_minute_trend(
-    messages: DataFrame, table: StoredTable, checkpoint: str, every: timedelta | None = None
+    messages: DataFrame,
+    table: StoredTable,
+    checkpoint: str,
+    every: timedelta | None = None,
+    horizon: timedelta | None = None,
 ) -> StreamingQuery:
-    """Keep ``trend_table`` current, correcting old minutes when their ticks come late."""
-    day = F.to_date("minute_start")
-
-    def merge(ticks: DataFrame, run_id: str) -> None:
-        arrived = pin(minute_means(ticks))
+    """Keep ``trend_table`` current, correcting old minutes when their ticks come late.
+
+    With a ``horizon``, only ticks received within that of their event time count. Open minutes then fit in
+    Spark's state store, and the table is never read.
+    """
+    ticks, day = decode(messages), F.to_date("minute_start")
+    if horizon:
+        minutes = _open_minutes(ticks, horizon).withColumn("event_date", day)
+        return for_each_run(minutes, table.upsert, checkpoint, every, output_mode="update")
+
+    def merge(batch: DataFrame, run_id: str) -> None:
+        arrived = pin(minute_means(batch))
         stored = table.read(dates_in(arrived, day))
         table.upsert(update_minute_means(stored, arrived).withColumn("event_date", day), run_id)
 
-    return for_each_run(decode(messages).select("sensor_id", "ts", "price"), merge, checkpoint, every)
+    return for_each_run(ticks.select("sensor_id", "ts", "price"), merge, checkpoint, every)
+
+
+def _open_minutes(ticks: DataFrame, horizon: timedelta) -> DataFrame:
+    # An early tick may move the watermark one horizon ahead, and a late one may lie one behind.
+    return (
+        ticks.where(F.abs(F.col("received_at") - F.col("ts")) <= F.lit(horizon))
+        .withWatermark("ts", interval(2 * horizon))
+        .groupBy("sensor_id", F.window("ts", "1 minute"))
+        .agg(F.count("*").alias("ticks"), F.avg("price").alias("mean_price"))
+        .withColumn("minute_start", F.col("window.start"))
+    )
 
 
 def candle_table(spark: SparkSession, path: str) -> StoredTable:

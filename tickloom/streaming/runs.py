@@ -14,6 +14,11 @@ from tickloom.scratch import tidy_step
 from tickloom.session import prepare
 
 
+def interval(length: timedelta) -> str:
+    """A duration as triggers and watermarks take it."""
+    return f"{length // timedelta(milliseconds=1)} milliseconds"
+
+
 def for_each_run(
     stream: DataFrame,
     step: Callable[[DataFrame, str], None],
@@ -33,6 +38,6 @@ def for_each_run(
         with tidy_step(batch.sparkSession):
             step(batch, f"{query_id}-{batch_id}")
 
-    trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
+    trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     return writer.foreachBatch(run).trigger(**trigger).start()
