@@ -104,6 +104,22 @@ def test_the_stream_of_runs_resumes_after_a_failure(spark, landing, warehouse, f
     assert tuples(warehouse.daily.read().select("runs")) == [(2,)]
 
 
+@pytest.mark.parametrize("output", ["daily/_manifests/0000000002", "versions/0000000003"])
+def test_a_backlog_of_several_runs_resumes_in_the_middle(spark, landing, warehouse, output):
+    def run_to_end():
+        landed = stream_input(spark, "landed_ticks", str(landing.folder))
+        start_batch_runs(landed, warehouse, warehouse.checkpoint("runs"), period=timedelta(hours=1)).awaitTermination()
+
+    for hour, prices in enumerate([[9, 11] * 5, [13.5, 14], [14, 20]]):
+        landed_at = at(3600 * hour)
+        landing.land(hour, *(body("A", landed_at, price, received_at=landed_at.isoformat()) for price in prices))
+    with crash_before_publishing(output):
+        run_to_end()
+    run_to_end()
+    assert stored(warehouse) == ([(12,)], [(12, 2, 14)], [9] * 5 + [11] * 5 + [13.5, 14], {"A": 12})
+    assert tuples(warehouse.daily.read().select("close_price", "runs")) == [(14, 3)]
+
+
 def test_one_off_and_streaming_runs_never_repeat_each_other(spark, landing, warehouse, first_file):
     def stream_to_end(checkpoint):
         landed = stream_input(spark, "landed_ticks", str(landing.folder))

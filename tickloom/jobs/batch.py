@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +42,19 @@ class BatchSettings:
     chunk_size: int = CHUNK_SIZE
 
 
+@dataclass(frozen=True)
+class Run:
+    """Landed ``rows`` with their event time, to be processed as of a time. They are read several times.
+
+    If they have a column ``is_learnt``, it marks those that the model was already trained on. Such rows
+    are filtered like any other, but not pooled into the model a second time.
+    """
+
+    id: str
+    rows: DataFrame
+    as_of: datetime
+
+
 def archive_accepted(verdicts: DataFrame, warehouse: Warehouse, run_id: str, as_of: datetime) -> None:
     """Append the accepted rows, warm-up ticks included, to the archive folder of the run's date."""
     warehouse.archive.append(verdicts.where(is_accepted()).withColumn("archive_date", F.lit(utc_date(as_of))), run_id)
@@ -54,38 +69,53 @@ def update_counters(verdicts: DataFrame, warehouse: Warehouse, run_id: str) -> D
     return warehouse.counters.read(dates)
 
 
-def is_finished(warehouse: Warehouse, run_id: str) -> bool:
-    """Whether all four outputs of a run are stored."""
+def _is_finished(run: Run, warehouse: Warehouse) -> bool:
     outputs = (warehouse.daily, warehouse.counters, warehouse.archive, warehouse.models)
-    return all(output.has(run_id) for output in outputs)
+    return all(output.has(run.id) for output in outputs)
 
 
-def run_batch(
-    rows: DataFrame, warehouse: Warehouse, run_id: str, as_of: datetime, settings: BatchSettings = BatchSettings()
-) -> None:
-    """Make one run over landed ``rows`` that have their event time. They are read several times.
-
-    If the rows have a column ``is_learnt``, it marks those that the model was already trained on. They
-    are filtered like any other, but not pooled into the model a second time.
-    """
-    run = run_filter(
-        rows.drop("file_name"),
-        warehouse.models.current(before=run_id),
+def _filter_and_learn(run: Run, warehouse: Warehouse, settings: BatchSettings) -> DataFrame:
+    """Publish the model that the run ends with, and return its verdicts."""
+    result = run_filter(
+        run.rows.drop("file_name"),
+        warehouse.models.current(before=run.id),
         rule=settings.rule,
         chunk_size=settings.chunk_size,
-        learn_from=~F.col("is_learnt") if "is_learnt" in rows.columns else None,
+        learn_from=~F.col("is_learnt") if "is_learnt" in run.rows.columns else None,
+    )
+    verdicts, _ = side_by_side(
+        warehouse.spark,
+        lambda: materialize(result.verdicts),
+        lambda: warehouse.models.publish(result.model, run.id, run.as_of),
+    )
+    return verdicts
+
+
+def _store(verdicts: DataFrame, run: Run, warehouse: Warehouse) -> None:
+    market = verdicts.where(is_accepted() & ~is_calibration())
+    side_by_side(
+        warehouse.spark,
+        lambda: merge_into_daily(summarise_days(market), warehouse.daily, run.id, run.as_of),
+        lambda: update_counters(verdicts, warehouse, run.id),
+        lambda: archive_accepted(verdicts, warehouse, run.id, run.as_of),
     )
+    log.info("batch run %s is stored", run.id)
+
+
+def make_runs(runs: Iterable[Run], warehouse: Warehouse, settings: BatchSettings = BatchSettings()) -> None:
+    """Make the unfinished ones of consecutive runs.
+
+    All that a run's filter needs from the run before is the model, so it works while that run's tables are written.
+    """
     with tidy_step(warehouse.spark):
-        verdicts = materialize(run.verdicts)
-        market = verdicts.where(is_accepted() & ~is_calibration())
-        side_by_side(
-            warehouse.spark,
-            lambda: merge_into_daily(summarise_days(market), warehouse.daily, run_id, as_of),
-            lambda: update_counters(verdicts, warehouse, run_id),
-            lambda: archive_accepted(verdicts, warehouse, run_id, as_of),
-            lambda: warehouse.models.publish(run.model, run_id, as_of),
-        )
-    log.info("batch run %s is stored", run_id)
+        unstored = []
+        for run in runs:
+            if not _is_finished(run, warehouse):
+                clean = partial(_filter_and_learn, run, warehouse, settings)
+                verdicts, *_ = side_by_side(warehouse.spark, clean, *unstored)
+                unstored = [partial(_store, verdicts, run, warehouse)]
+        for store in unstored:
+            store()
 
 
 def process_backlog(
@@ -104,7 +134,7 @@ def process_backlog(
                 log.info("no new landing files")
                 return
             ledger.open(rows, run_id)
-            run_batch(rows, warehouse, run_id, as_of, settings)
+            make_runs([Run(run_id, rows, as_of)], warehouse, settings)
             ledger.close(run_id)
 
 

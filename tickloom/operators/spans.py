@@ -159,14 +159,14 @@ def _assign_spans(rows: DataFrame, order: Sequence[str], most_marks: int) -> Dat
 
     The marks that a row has passed are counted by a binary search, unrolled so that it runs as generated code.
     """
-    passed, place = F.col("passed"), F.struct(*order)
-    rows = rows.withColumn("passed", F.when(F.col("marks").isNotNull(), 0))
+    passed, is_cut = F.col("passed"), F.col("marks").isNotNull()
+    rows = rows.withColumns({"passed": F.when(is_cut, 0), "sought": F.when(is_cut, F.struct(*order))})
     for bit in reversed(range(most_marks.bit_length())):
-        is_beyond = F.get("marks", passed + (2**bit - 1)) <= place
+        is_beyond = F.get("marks", passed + (2**bit - 1)) <= F.col("sought")
         rows = rows.withColumn("passed", passed + F.when(is_beyond, 2**bit).otherwise(0))
-    own = F.shiftright(passed, 1)
-    spans = F.when(passed % 2 == 1, F.array(own, own + 1)).otherwise(F.array(own))
-    return rows.withColumn("span", F.explode(spans)).withColumn("is_context", ~F.col("span").eqNullSafe(own))
+    roles = F.when(passed % 2 == 1, F.lit([False, True])).otherwise(F.lit([False]))
+    span = F.shiftright(passed, 1) + F.col("is_context").cast("int")
+    return rows.withColumn("is_context", F.explode(roles)).withColumn("span", span)
 
 
 def last_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int) -> DataFrame:

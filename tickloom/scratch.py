@@ -14,6 +14,9 @@ from tickloom.files import Files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Small row groups let many tasks share a table that few tasks wrote.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 _made_in_step: ContextVar[list[str] | None] = ContextVar("made_in_step", default=None)
 
 
@@ -53,7 +56,7 @@ def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     folder = scratch_folder(spark, "table")
     if (made := _made_in_step.get()) is not None:
         made.append(folder)
-    frame.write.parquet(folder, partitionBy=partition_by)
+    frame.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(folder).select(*frame.columns)
 
 

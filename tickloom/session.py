@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -46,9 +47,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
-    """Submit independent Spark actions together, wait for all of them and raise the first failure."""
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Submit independent Spark actions together and wait for all. Returns their results or raises the first failure."""
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
-    for step in running:
-        step.result()
+    return [step.result() for step in running]

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import floor_time, from_micros
-from tickloom.jobs.batch import BatchSettings, is_finished, run_batch
+from tickloom.jobs.batch import BatchSettings, Run, make_runs
 from tickloom.operators.ticks import with_event_time
 from tickloom.scratch import materialize
 from tickloom.sources.warehouse import Warehouse
@@ -29,13 +29,13 @@ def start_batch_runs(
     *,
     settings: BatchSettings = BatchSettings(),
     period: timedelta | None = RUN_PERIOD,
-    before_run: Callable[[DataFrame, datetime], DataFrame] | None = None,
+    before_run: Callable[[Run], Run] | None = None,
 ) -> StreamingQuery:
     """Run the batch job on each new set of landing files, taking every file once.
 
     A backlog is worked off as one run per ``period`` of landing time, in order, each starting from what the
     previous one stored. A run is dated by its newest row, so a retry on another day gives the same result.
-    ``before_run`` gets a run's rows and time, may publish a model for it to start from, and hands the rows on.
+    ``before_run`` may publish a model for a run to start from, and returns the run to make.
     """
     period_start = F.unix_micros(floor_time("landed_at", period)) if period else F.lit(0)
 
@@ -46,11 +46,11 @@ def start_batch_runs(
         if not periods:
             return
         warehouse.ledger.open(rows, batch_id)
-        for number, (start, last_landed) in enumerate(sorted(periods)):
-            run_id, as_of = f"{batch_id}-{number}", from_micros(last_landed)
-            if not is_finished(warehouse, run_id):
-                own = rows.where(F.col("period") == start).drop("period")
-                run_batch(before_run(own, as_of) if before_run else own, warehouse, run_id, as_of, settings)
+        runs = [
+            Run(f"{batch_id}-{number}", rows.where(F.col("period") == start).drop("period"), from_micros(last_landed))
+            for number, (start, last_landed) in enumerate(sorted(periods))
+        ]
+        make_runs(map(before_run, runs) if before_run else runs, warehouse, settings)
         warehouse.ledger.close(batch_id)
 
     return for_each_run(landed, run_periods, checkpoint, every)

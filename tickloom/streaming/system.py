@@ -13,7 +13,7 @@ feeds replay as they would have run live.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 from functools import reduce
 from types import TracebackType
 
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import MICROSECOND, fetch_time, instant, utc_date
+from tickloom.jobs.batch import Run
 from tickloom.jobs.training import calibrate, train_new_series
 from tickloom.operators.lookups import attach
 from tickloom.operators.messages import decode
@@ -137,10 +138,11 @@ class System:
         )
         return True
 
-    def _train_new_series(self, rows: DataFrame, as_of: datetime) -> DataFrame:
+    def _train_new_series(self, run: Run) -> Run:
         """Give a run's new series a baseline to start from, and mark the rows that the model has been trained on."""
-        archived = self._warehouse.archive.read([utc_date(as_of)])
-        origins = train_new_series(rows, archived, self._warehouse.models, as_of, NEW_SERIES_LOOKBACK)
-        was_trained_on = (F.col("origin") == "trained") & is_recent(F.col("ts"), as_of, NEW_SERIES_LOOKBACK)
-        marked = attach(rows, origins.select("sensor_id", "origin"))
-        return materialize(marked.withColumn("is_learnt", is_calibration() | was_trained_on).drop("origin"))
+        archived = self._warehouse.archive.read([utc_date(run.as_of)], before=run.id)
+        origins = train_new_series(run.rows, archived, self._warehouse.models, run.as_of, NEW_SERIES_LOOKBACK)
+        was_trained_on = (F.col("origin") == "trained") & is_recent(F.col("ts"), run.as_of, NEW_SERIES_LOOKBACK)
+        rows = attach(run.rows, origins.select("sensor_id", "origin"))
+        marked = rows.withColumn("is_learnt", is_calibration() | was_trained_on).drop("origin")
+        return Run(run.id, materialize(marked), run.as_of)
