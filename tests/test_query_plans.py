@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickloom.operators.lookups import attach
+from tickloom.operators.spans import ARRIVAL_ORDER, split_series
 from tickloom.plans.catalog import all_queries
 from tickloom.sources.warehouse import Warehouse
 
@@ -79,3 +80,11 @@ def test_reading_one_date_opens_only_its_folder(spark, small_dir, tmp_path):
 def test_the_many_side_of_a_lookup_is_never_broadcast(spark, plan_of):
     rows, lookup = spark.range(10).toDF("sensor_id"), spark.range(10**9).selectExpr("id AS sensor_id", "id AS n")
     assert "Broadcast" not in plan_of(attach(rows, lookup, only_known=True).where("n > 0"))
+
+
+def test_a_filter_on_the_span_stays_above_the_search_for_it(spark, short_spans, configure, plan_of):
+    configure({"spark.sql.shuffle.partitions": "200"})
+    spans = split_series(spark.range(100_000).selectExpr("id AS seq", "string(id % 2) AS sensor_id"), ARRIVAL_ORDER)
+    comparisons = plan_of(spans.rows).count("<= sought")
+    assert comparisons > 10
+    assert plan_of(spans.rows.where("span IS NOT NULL")).count("<=") == comparisons

@@ -164,9 +164,11 @@ def _assign_spans(rows: DataFrame, order: Sequence[str], most_marks: int) -> Dat
     for bit in reversed(range(most_marks.bit_length())):
         is_beyond = F.get("marks", passed + (2**bit - 1)) <= F.col("sought")
         rows = rows.withColumn("passed", passed + F.when(is_beyond, 2**bit).otherwise(0))
-    roles = F.when(passed % 2 == 1, F.lit([False, True])).otherwise(F.lit([False]))
-    span = F.shiftright(passed, 1) + F.col("is_context").cast("int")
-    return rows.withColumn("is_context", F.explode(roles)).withColumn("span", span)
+    own = F.struct(F.shiftright(passed, 1).alias("span"), F.lit(False).alias("is_context"))
+    copy = F.struct((own["span"] + 1).alias("span"), F.lit(True).alias("is_context"))
+    # Both columns must come out of the generator. A filter on one would otherwise be pushed down through
+    # the search, doubling in size with every step.
+    return rows.select("*", F.inline(F.when(passed % 2 == 1, F.array(own, copy)).otherwise(F.array(own))))
 
 
 def last_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int) -> DataFrame:

@@ -22,7 +22,8 @@ def replay_in_order(rows: DataFrame, order: Sequence[str], micro_batches: int =
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
-    rows.repartitionByRange(micro_batches * spark.sparkContext.defaultParallelism, *order).write.parquet(folder)
+    in_ranges = rows.repartitionByRange(micro_batches * spark.sparkContext.defaultParallelism, *order)
+    in_ranges.write.option("maxRecordsPerFile", 0).parquet(folder)
 
     files = Files(spark, folder)
     ranges = sorted(files.find(f"{folder}/part-*"), key=lambda path: (len(path), path))

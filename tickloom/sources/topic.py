@@ -29,6 +29,7 @@ class FolderTopic:
         self._spark, self._runs = spark, Journal(spark, folder)
 
     def publish(self, messages: DataFrame, run_id: str) -> None:
+        """Add a run's messages, unless it has added them before."""
         kept = [name for name in schemas.column_names(self.SCHEMA) if name in messages.columns]
         self._runs.publish(run_id, messages.select(*kept).write.parquet)
 
@@ -55,9 +56,11 @@ class KafkaTopic:
         self._connection = {"kafka.bootstrap.servers": servers}
 
     def publish(self, messages: DataFrame, run_id: str) -> None:
+        """Send a run's messages. The broker cannot tell whether the run has sent them before."""
         to_records(messages).write.format("kafka").options(topic=self._name, **self._connection).save()
 
     def stream(self) -> DataFrame:
+        """The messages from the earliest on, unless the source options say otherwise."""
         options = {"subscribe": self._name, "startingOffsets": "earliest", **self._connection, **self._source_options}
         return from_records(self._spark.readStream.format("kafka").options(**options).load())
 

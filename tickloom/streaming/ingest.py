@@ -26,7 +26,10 @@ def start_ingest(
     checkpoint: str,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Publish a message for every tick in a stream of payloads. Malformed payloads are skipped."""
+    """Publish a message for every tick in a stream of payloads. Malformed payloads are skipped.
+
+    Files added to ``symbols`` or ``roster`` take effect when the query is next started.
+    """
     spark = payloads.sparkSession
     # The last trade is remembered without its price: it hides a repeat, and is then dropped as priceless.
     last_trades = RecentRows(spark, f"{checkpoint}/last_trades", "seq bigint, ts timestamp, feed string", rows=1)
