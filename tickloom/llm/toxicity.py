@@ -26,7 +26,6 @@ _TERM_BITS = 22
 _STEM_LENGTHS = (4, 5)
 
 _CANDIDATES_PER_TERM = 100
-_MIN_EVIDENCE = 4.0
 _STEPS, _STEP_SIZE = 200, 0.3
 
 
@@ -105,7 +104,8 @@ def _telling_terms(toxic: DataFrame, n_toxic: int, corpus: DataFrame, n_corpus:
     usual = (_count_holders(corpus, candidates) + 0.5) / (n_corpus + 1)
     evidence = n_toxic * (seen * np.log(seen / usual) + (1 - seen) * np.log((1 - seen) / (1 - usual))) * (seen > usual)
     best = np.argsort(-evidence, kind="stable")[:limit]
-    return candidates[best[evidence[best] >= _MIN_EVIDENCE]]
+    # More texts offer more terms that stand out by luck, so the bar rises with their number.
+    return candidates[best[evidence[best] > math.log1p(n_toxic / 2)]]
 
 
 def _held_terms(terms: np.ndarray) -> Column:
@@ -145,7 +145,7 @@ def train_toxicity_model(
     prior: float,
     max_toxic: int = 20_000,
     max_terms: int = 1_000,
-    sparsity: float = 0.1,
+    sparsity: float = 0.01,
     block_rows: int = 25_000,
 ) -> ToxicityModel:
     """Learn from ``docs``, of which a share ``prior`` is toxic, and the ``doc_id`` of some ``confirmed`` toxic ones.
