@@ -24,9 +24,10 @@ Batches = Iterator[pa.RecordBatch]
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-# How many signatures one bucket of the sieve holds at most, and the key of those that are known to be shared.
+# How many signatures one bucket of the sieve holds at most.
 _BUCKET_SIGNATURES = 4_000_000
-_KNOWN_SHARED = 0
+# The keys that stand for a signature known to be shared, and for one dealing of a set's signatures.
+_KNOWN_SHARED, _DEALT = 0, 1
 
 
 @dataclass(frozen=True)
@@ -68,16 +69,19 @@ def _profile(batches: Batches, words: int, scheme: PartEnum) -> Batches:
         yield pa.record_batch(columns, ["doc_id", "n_shingles", "digest", "digest_rest", "bands"])
 
 
-def _pack(band: int, owners: np.ndarray, signatures: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _pack(band: int, digests: np.ndarray, signatures: np.ndarray, buckets: int) -> pa.RecordBatch:
     """One row for each bucket, with 32 further bits of each signature that falls into it and its owner's digest.
 
     Two holders prove that a signature is shared. All further ones only report that, and to any bucket, so that a
-    very common signature loads none.
+    very common signature loads none. Each owner also reports that it was dealt, as other batches may hold copies.
     """
+    owners = np.append(np.repeat(digests, len(signatures) // len(digests)), digests)
     by_value = np.argsort(signatures)
     surplus = by_value[2:][signatures[by_value[2:]] == signatures[by_value[:-2]]]
     bucket, keys = (signatures >> np.uint64(32)).astype(np.int64) % buckets, signatures.astype(np.int32)
     bucket[surplus], keys[surplus] = owners[surplus] % buckets, _KNOWN_SHARED
+    keys[keys == _DEALT] = _KNOWN_SHARED
+    bucket, keys = np.append(bucket, digests % buckets), np.append(keys, np.full(len(digests), _DEALT, np.int32))
     order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
     starts = np.flatnonzero(opens_run(bucket[order]))
     offsets = pa.array(np.append(starts, len(order)), pa.int32())
@@ -95,19 +99,22 @@ def _deal_signatures(batches: Batches, words: int, scheme: PartEnum, buckets: di
                 by_band[band][digest] = shingles
         for band, members in by_band.items():
             signatures = np.concatenate([scheme.signatures(shingles, band) for shingles in members.values()])
-            yield _pack(band, np.repeat(list(members), scheme.signatures_per_set(band)), signatures, buckets[band])
+            yield _pack(band, np.array(list(members)), signatures, buckets[band])
 
 
 def _count_shared(bucket: pa.Table) -> pa.Table:
-    """How many of its signatures in this bucket each set has in common with some other set, or more."""
+    """For each set, how often it was ``dealt`` here and how many of its signatures here some other set has too."""
     keys, owners = (bucket[name].combine_chunks().flatten().to_numpy() for name in ("keys", "owners"))
     order = np.argsort(keys)
     keys, owners = keys[order], owners[order]
     starts = np.flatnonzero(opens_run(keys))
     is_shared = np.minimum.reduceat(owners, starts) != np.maximum.reduceat(owners, starts)
     is_shared = np.repeat(is_shared, np.diff(starts, append=len(keys))) | (keys == _KNOWN_SHARED)
-    digests, counts = np.unique(owners[is_shared], return_counts=True)
-    return pa.table({"digest": digests, "band": np.full(len(counts), bucket["band"][0].as_py()), "shared": counts})
+    is_counted = is_shared | (keys == _DEALT)
+    digests, owner, counts = np.unique(owners[is_counted], return_inverse=True, return_counts=True)
+    dealt = np.bincount(owner[keys[is_counted] == _DEALT], minlength=len(digests))
+    band = np.full(len(digests), bucket["band"][0].as_py())
+    return pa.table({"digest": digests, "band": band, "shared": counts - dealt, "dealt": dealt})
 
 
 def _sieve(texts: DataFrame, demands: DataFrame, words: int, scheme: PartEnum) -> DataFrame:
@@ -123,8 +130,9 @@ def _sieve(texts: DataFrame, demands: DataFrame, words: int, scheme: PartEnum) -
     packed = texts.sortWithinPartitions("doc_id").mapInArrow(
         deal, "band long, bucket long, keys array<int>, owners array<long>"
     )
-    counts = packed.groupBy("band", "bucket").applyInArrow(_count_shared, "digest long, band long, shared long")
-    totals = counts.groupBy("digest", "band").agg(F.sum("shared").alias("shared"))
+    by_bucket = packed.groupBy("band", "bucket")
+    counts = by_bucket.applyInArrow(_count_shared, "digest long, band long, shared long, dealt long")
+    totals = counts.groupBy("digest", "band").agg((F.sum("shared") / F.sum("dealt")).alias("shared"))
     return demands.where("doc_id = set_id").join(totals, ["digest", "band"]).where("shared >= needed")
 
 
