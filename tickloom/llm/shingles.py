@@ -102,8 +102,8 @@ def _deal_signatures(batches: Batches, words: int, scheme: PartEnum, buckets: di
             yield _pack(band, np.array(list(members)), signatures, buckets[band])
 
 
-def _count_shared(bucket: pa.Table) -> pa.Table:
-    """For each set, how often it was ``dealt`` here and how many of its signatures here some other set has too."""
+def _shared_in(bucket: pa.Table) -> pa.Table:
+    """The owner of each signature in a bucket that some other set has too, and of each report of a dealing."""
     keys, owners = (bucket[name].combine_chunks().flatten().to_numpy() for name in ("keys", "owners"))
     order = np.argsort(keys)
     keys, owners = keys[order], owners[order]
@@ -111,10 +111,8 @@ def _count_shared(bucket: pa.Table) -> pa.Table:
     is_shared = np.minimum.reduceat(owners, starts) != np.maximum.reduceat(owners, starts)
     is_shared = np.repeat(is_shared, np.diff(starts, append=len(keys))) | (keys == _KNOWN_SHARED)
     is_counted = is_shared | (keys == _DEALT)
-    digests, owner, counts = np.unique(owners[is_counted], return_inverse=True, return_counts=True)
-    dealt = np.bincount(owner[keys[is_counted] == _DEALT], minlength=len(digests))
-    band = np.full(len(digests), bucket["band"][0].as_py())
-    return pa.table({"digest": digests, "band": band, "shared": counts - dealt, "dealt": dealt})
+    band = np.full(is_counted.sum(), bucket["band"][0].as_py())
+    return pa.table({"digest": owners[is_counted], "band": band, "is_dealing": keys[is_counted] == _DEALT})
 
 
 def _sieve(texts: DataFrame, demands: DataFrame, words: int, scheme: PartEnum) -> DataFrame:
@@ -130,9 +128,9 @@ def _sieve(texts: DataFrame, demands: DataFrame, words: int, scheme: PartEnum) -
     packed = texts.sortWithinPartitions("doc_id").mapInArrow(
         deal, "band long, bucket long, keys array<int>, owners array<long>"
     )
-    by_bucket = packed.groupBy("band", "bucket")
-    counts = by_bucket.applyInArrow(_count_shared, "digest long, band long, shared long, dealt long")
-    totals = counts.groupBy("digest", "band").agg((F.sum("shared") / F.sum("dealt")).alias("shared"))
+    owners = packed.groupBy("band", "bucket").applyInArrow(_shared_in, "digest long, band long, is_dealing boolean")
+    per_dealing = F.count_if(~F.col("is_dealing")) / F.count_if("is_dealing")
+    totals = owners.groupBy("digest", "band").agg(per_dealing.alias("shared"))
     return demands.where("doc_id = set_id").join(totals, ["digest", "band"]).where("shared >= needed")
 
 
