@@ -6,6 +6,8 @@ Values are parsed into variants rather than typed columns. A variant keeps its J
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,13 @@ from tickloom.functions.columns import opaque
 from tickloom.functions.numbers import finite
 
 DECIMAL_TEXT = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
-_END_MARK = "tickloom_end_mark"
+
+# Random, so that no sender can close a document early by writing it.
+_END_MARK = f"end_{secrets.token_hex(8)}"
+
+# Spellings of infinity that Spark's parser takes as numbers too, and a JSON string, in which they do no harm.
+_OTHER_INFINITIES = r"INF|\+Infinity"
+_STRING = r'(?s)"(?:[^"\\]++|\\.)*+"'
 
 
 def with_document(rows: DataFrame, text: str, fields: str | None = None) -> DataFrame:
@@ -23,9 +31,12 @@ def with_document(rows: DataFrame, text: str, fields: str | None = None) -> Data
     top-level names of interest, a struct of just those, which is faster. Each is declared as ``variant``,
     or as ``string`` to get any value as text.
     """
+    body = F.col(text)
+    is_suspect = body.contains("INF") | body.contains("+Infinity")
+    is_candidate = body.rlike(r"^\s*\{") & ~(is_suspect & F.regexp_replace(body, _STRING, "").rlike(_OTHER_INFINITIES))
     # Spark's parser stops after the first value and ignores the rest. Making it go on to a closing
     # mark exposes trailing junk.
-    listed = F.when(F.col(text).rlike(r"^\s*\{"), F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]')))
+    listed = F.when(is_candidate, F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]')))
     kind = f"struct<{fields}, {_END_MARK} string>" if fields else "variant"
     parsed = rows.withColumn("document", opaque(F.from_json(listed, f"array<{kind}>", {"allowSingleQuotes": "false"})))
     closing = F.get("document", 1)
