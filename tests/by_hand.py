@@ -36,13 +36,14 @@ class Baseline:
 
     def __init__(self, n: int = 0, mean: float = 0.0, variance: float = 0.0) -> None:
         self.n, self.total, self.squares = n, n * Fraction(mean), n * (Fraction(variance) + Fraction(mean) ** 2)
+        self._start = n, mean, variance
 
     def learn(self, price: float) -> None:
         self.n, self.total, self.squares = self.n + 1, self.total + Fraction(price), self.squares + Fraction(price) ** 2
 
     def moments(self) -> tuple[int, float, float]:
         if not self.n:
-            return 0, 0.0, 0.0
+            return self._start
         mean = self.total / self.n
         return self.n, float(mean), float(self.squares / self.n - mean**2)
 
@@ -69,6 +70,12 @@ def filter_rows(
     return accepted, rejected
 
 
+def moved_band(n: int, mean: float, variance: float, price: float) -> tuple[int, float, float]:
+    """The moving state after one more price."""
+    alpha, gap = 0.1 if n > 20 else 0.5, price - mean
+    return n + 1, alpha * price + (1 - alpha) * mean, max((1 - alpha) * (variance + alpha * gap * gap), 0.0001)
+
+
 def clipped(prices: list[float]) -> list[float]:
     """The prices that are left when outliers are removed again and again."""
     if len(prices) < 10 or min(prices) == max(prices):

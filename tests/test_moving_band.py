@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.builders import MODEL, at, frame, ticks
+from tests.by_hand import moved_band
 from tests.compare import assert_rows, assert_same, tuples
 from tickloom.operators import recurrences
 from tickloom.operators.moving_band import BandSettings, memory, seeds_from, track_band, tune_alpha
@@ -93,3 +94,25 @@ def test_batch_boundaries_change_nothing(prices, batch_rows):
 def test_a_price_is_always_inside_the_default_band_that_it_has_moved(prices):
     for row in run_recurrence(prices, 7).to_pylist():
         assert abs(row["price"] - row["ema_mean"]) <= 3.5 * math.sqrt(row["ema_variance"])
+
+
+@pytest.mark.parametrize("batch_rows", [999, 10_000])
+def test_the_scan_matches_a_plain_loop_through_warm_up_floor_and_restarts(batch_rows):
+    random, seed, rows, expected = Random(5), {"seed_mean": 50.0, "seed_variance": 1e6}, [], []
+    for length in (3, 20_000, 1, 500):
+        state = 15, 50.0, 1e6
+        for step in range(length):
+            price = 100.0 if step % 3000 > 2000 else random.gauss(100, 1) * (1e6 if random.random() < 0.001 else 1)
+            alpha = 0.1 if state[0] > 20 else 0.5
+            rows.append({"price": price, "alpha": alpha, "opens_block": not step, **seed})
+            state = moved_band(*state, price)
+            expected += state[1:]
+    batches = recurrences.moving_moments(pa.Table.from_pylist(rows).to_batches(batch_rows), [], 0.0001)
+    found = tuples(pa.Table.from_batches(batches).select(["ema_mean", "ema_variance"]))
+    assert [value for row in found for value in row] == pytest.approx(expected, rel=1e-9)
+
+
+def test_a_variance_that_overflows_stays_in_its_own_series():
+    both = ticks([1e200, 1.0, 1.0]).union(ticks([5.0] * 3, "B")).coalesce(1)
+    tracked = track_band(both, frame(MODEL, [(name, 100, 5.0, 1.0) for name in "AB"]))
+    assert_rows(tracked.where("seq = 2").select("sensor_id", "ema_variance"), [("A", math.inf), ("B", 0.729)])

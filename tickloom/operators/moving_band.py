@@ -55,8 +55,13 @@ def memory(alpha: float) -> int:
 
 def seeds_from(entries: DataFrame) -> DataFrame:
     """Each series' starting ``n``, ``mean`` and ``variance``, from its first model entry (``modelled_at``)."""
+    return as_seeds(first_entries(entries))
+
+
+def as_seeds(entries: DataFrame) -> DataFrame:
+    """The state that each model entry would start its series with."""
     std_dev = finite("std_dev")
-    return first_entries(entries).select(
+    return entries.select(
         "sensor_id",
         F.col("written_at").alias("modelled_at"),
         F.coalesce("n", F.lit(DEFAULT_SEED_COUNT)).alias("n"),

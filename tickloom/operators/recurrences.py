@@ -1,7 +1,7 @@
 """The steps that feed on their own results, which no Spark window can express.
 
 Each function makes one pass over the Arrow batches of a partition that Spark has grouped into blocks
-and sorted. It holds one batch and a few numbers of state at a time. The module is sent to the executors
+and sorted. It holds one batch and a bounded state at a time. The module is sent to the executors
 with the tasks, so it must import nothing from this package.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
@@ -22,6 +23,9 @@ Batches = Iterator[pa.RecordBatch]
 BeforeAndAfter = tuple[np.ndarray, np.ndarray]
 Moments = tuple[int, float, float]
 
+# The logarithm of a weight that 64-bit floats cannot tell from zero.
+_LOG_OF_NOTHING = math.log(math.ulp(0.0)) - 1
+
 _NOTHING: Moments = (0, 0.0, 0.0)
 _MOMENTS = pa.struct([("n", pa.int64()), ("mean", pa.float64()), ("variance", pa.float64())])
 
@@ -34,22 +38,46 @@ def _extended(batch: pa.RecordBatch, kept: Sequence[str], added: dict) -> pa.Rec
     return pa.record_batch({**{name: batch[name] for name in kept}, **added})
 
 
+def _scan(weight: np.ndarray, offset: np.ndarray, floor: float | None) -> np.ndarray:
+    """``y = max(weight * y + offset, floor)`` along the rows, where a weight of 0 starts afresh.
+
+    Two such steps in a row make one of the same form. Each pass joins every row's step to the one that ends where
+    it begins, doubling its reach, until the weight of all that lies further back is zero.
+    """
+    weight, offset = weight.copy(), offset.copy()
+    lowest = None if floor is None else np.full_like(offset, floor)
+    has_overflowed = not np.isfinite(np.abs(offset).sum())
+
+    def carried(values: np.ndarray) -> np.ndarray:
+        earlier = np.where(weight[reach:] > 0, values[:-reach], 0) if has_overflowed else values[:-reach]
+        return weight[reach:] * earlier + offset[reach:]
+
+    reach = 1
+    while weight[reach:].any():
+        if lowest is not None:
+            np.maximum(carried(lowest), lowest[reach:], out=lowest[reach:])
+        offset[reach:] = carried(offset)
+        weight[reach:] = weight[reach:] * weight[:-reach]
+        reach *= 2
+    return offset if lowest is None else np.maximum(offset, lowest)
+
+
 class _Decay:
-    """``y = max(keep * (y + push), floor)`` along the rows, continued from batch to batch."""
+    """``y = max(keep * (y + push), floor)`` along the rows, continued from batch to batch.
 
-    def __init__(self, floor: float = -math.inf) -> None:
-        self._floor, self._value = floor, math.nan
+    The steps that still carry weight are scanned again with the next batch, so where batches end changes no bit.
+    """
+
+    def __init__(self, floor: float | None = None) -> None:
+        self._floor, self._value, self._recent = floor, math.nan, np.empty((2, 0))
 
     def run(self, keep: np.ndarray, push: np.ndarray, opens: np.ndarray, start: np.ndarray | float) -> BeforeAndAfter:
         """The values before and after each row. Where ``opens`` is set, ``y`` restarts from ``start``."""
-        y, floor = self._value, self._floor
-        trail = [y]
-        for kept, pushed, restart in zip(keep.tolist(), push.tolist(), np.where(opens, start, None).tolist()):
-            y = kept * ((y if restart is None else restart) + pushed)
-            if y < floor:
-                y = floor
-            trail.append(y)
-        self._value, values = y, np.array(trail)
+        steps = np.hstack([self._recent, [np.where(opens, 0, keep), keep * (np.where(opens, start, 0) + push)]])
+        values = np.append(self._value, _scan(*steps, self._floor)[-len(keep) :])
+        reach = 1 << math.ceil(_LOG_OF_NOTHING / math.log(keep.max())).bit_length()
+        last_opening = np.flatnonzero(steps[0] == 0).max(initial=0)
+        self._value, self._recent = values[-1], steps[:, last_opening:][:, -reach:]
         return np.where(opens, start, values[:-1]), values[1:]
 
 
@@ -149,3 +177,50 @@ def restart_blocks(blocks: pa.Table) -> pa.Table:
     is_stale = [not np.array_equal(was, now, equal_nan=True) for was, now in zip(old, new)]
     restarted = blocks.drop_columns("start").append_column("start", pa.array(new, _MOMENTS))
     return restarted.append_column("is_stale", pa.array(is_stale))
+
+
+@dataclass(frozen=True)
+class FlushChain:
+    """The chain of flushes through blocks of ``block_rows`` messages, each followed by the next ``max_lines``.
+
+    A block's rows have a ``position`` in the stream and a time in ``micros``.
+    """
+
+    max_lines: int
+    max_wait: int
+    block_rows: int
+
+    def _successors(self, block: pa.Table) -> np.ndarray:
+        """The row of the flush that would follow one at each of the block's own rows; past the end if none does."""
+        micros = block.sort_by("position")["micros"].to_numpy()
+        own = np.arange(min(len(micros), self.block_rows))
+        return np.clip(np.searchsorted(micros[1:], micros[own] + self.max_wait) + 1, own + 1, own + self.max_lines)
+
+    def exits(self, block: pa.Table) -> pa.Table:
+        """For each row at which the chain may enter the block, that at which it enters the next, or -1."""
+        successors = self._successors(block)
+        jumps = np.append(successors, np.arange(len(successors), len(block) + 1))
+        for _ in range(len(successors).bit_length()):
+            jumps = jumps[jumps]
+        exits = np.where(jumps < len(block), jumps - self.block_rows, -1)[: self.max_lines]
+        return pa.table({"block": block["block"][:1], "exits": [exits]})
+
+    @staticmethod
+    def entries(batches: Batches) -> Batches:
+        """Follow the ``exits`` of all blocks in order, as far as the chain goes."""
+        entry = 0
+        for batch in batches:
+            entered = []
+            for exits in batch["exits"]:
+                if entry >= 0:
+                    entered.append(entry)
+                    entry = exits[entry].as_py()
+            yield pa.record_batch({"block": batch["block"][: len(entered)], "entry": pa.array(entered, pa.int64())})
+
+    def flushes(self, block: pa.Table) -> pa.Table:
+        """The position of each ``flush`` whose ``previous`` one lies in the block, from its ``entry`` on."""
+        successors, trail = self._successors(block), [block["entry"][0].as_py()]
+        while trail[-1] < len(successors) and successors[trail[-1]] < len(block):
+            trail.append(successors[trail[-1]])
+        positions = block["block"][0].as_py() * self.block_rows + np.array(trail)
+        return pa.table({"previous": positions[:-1], "flush": positions[1:]})
