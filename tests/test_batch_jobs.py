@@ -1,7 +1,9 @@
 """What the batch jobs store, and that failures and repeats never count a tick twice."""
 
+import gzip
 import json
-from datetime import date, timedelta
+import os
+from datetime import UTC, date, timedelta
 from pathlib import Path
 
 import pytest
@@ -11,32 +13,33 @@ from tests.compare import assert_rows, assert_same, tuples
 from tests.failures import crash_before_publishing
 from tickloom import schemas
 from tickloom.jobs.archive import compact_archive
-from tickloom.jobs.batch import cold_start, process_backlog
+from tickloom.jobs.batch import cold_start, process_backlog, retire_landed
 from tickloom.jobs.daily import rebuild_days
 from tickloom.jobs.training import retrain_locked_out, train_model, train_new_series
-from tickloom.sources.inputs import read_optional, stream_input
+from tickloom.sources.landing_area import LandingArea
 from tickloom.sources.stored_table import StoredTable
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming.batch_runs import start_batch_runs
+from tickloom.streaming.batch_runs import run_by_period
 
 TODAY, YESTERDAY = date(2024, 3, 6), date(2024, 3, 5)
 
 
-class LandingArea:
+class LandingFolder(LandingArea):
     def __init__(self, spark, folder):
-        self.spark, self.folder = spark, folder
+        super().__init__(spark, str(folder))
+        self.folder = folder
 
     def land(self, name, *lines):
+        """Files count as written one second apart, early on the day of the ticks."""
         self.folder.mkdir(exist_ok=True)
-        (self.folder / f"{name}.jsonl").write_text("\n".join(lines))
-
-    def read(self):
-        return read_optional(self.spark, "landed_ticks", str(self.folder))
+        path, written_at = self.folder / f"{name}.jsonl", at(len(list(self.folder.iterdir()))).replace(tzinfo=UTC)
+        path.write_text("\n".join(lines))
+        os.utime(path, (written_at.timestamp(), written_at.timestamp()))
 
 
 @pytest.fixture
 def landing(spark, tmp_path):
-    return LandingArea(spark, tmp_path / "landing")
+    return LandingFolder(spark, tmp_path / "landing area")
 
 
 @pytest.fixture
@@ -63,17 +66,17 @@ def stored(warehouse):
 
 
 def test_an_empty_landing_area_writes_nothing(landing, warehouse, tmp_path):
-    process_backlog(landing.read(), warehouse, at(100))
+    process_backlog(landing, warehouse, at(100))
     assert not (tmp_path / "store").exists()
 
 
 def test_each_file_is_taken_once(landing, warehouse, first_file):
     for _ in range(2):
-        process_backlog(landing.read(), warehouse, at(100))
+        process_backlog(landing, warehouse, at(100))
     assert stored(warehouse) == ([(2,)], [(2, 2, 4)], [9, 10, 12], {"A": 13, "IDLE": 5})
 
     landing.land("late", body("A", at(-60), 11))
-    process_backlog(landing.read(), warehouse, at(200))
+    process_backlog(landing, warehouse, at(200))
     days = warehouse.daily.read().select("summary_date", "tick_count", "processed_at")
     assert_rows(days, [(TODAY, 2, "2024-03-06T00:01:40Z"), (YESTERDAY, 1, "2024-03-06T00:03:20Z")])
     assert tuples(warehouse.archive.read().select("archive_date").distinct()) == [(TODAY,)]
@@ -82,16 +85,15 @@ def test_each_file_is_taken_once(landing, warehouse, first_file):
 @pytest.mark.parametrize("output", ["store/daily", "store/archive", "store/counters", "store/model", "ledger/closed"])
 def test_an_interrupted_run_is_finished_before_newer_files(landing, warehouse, first_file, output):
     with crash_before_publishing(output):
-        process_backlog(landing.read(), warehouse, at(100))
+        process_backlog(landing, warehouse, at(100))
     landing.land("second", body("A", at(50), 11), body("A", at(51), -99))
-    process_backlog(landing.read(), warehouse, at(200))
+    process_backlog(landing, warehouse, at(200))
     assert stored(warehouse) == ([(3,)], [(3, 3, 6)], [9, 10, 11, 12], {"A": 14, "IDLE": 5})
 
 
-def test_the_stream_of_runs_resumes_after_a_failure(spark, landing, warehouse, first_file):
+def test_the_stream_of_runs_resumes_after_a_failure(landing, warehouse, first_file):
     def run_to_end():
-        landed = stream_input(spark, "landed_ticks", str(landing.folder))
-        start_batch_runs(landed, warehouse, warehouse.checkpoint("runs")).awaitTermination()
+        run_by_period(landing, warehouse, warehouse.checkpoint("runs"))
 
     with crash_before_publishing("store/counters"):
         run_to_end()
@@ -101,14 +103,13 @@ def test_the_stream_of_runs_resumes_after_a_failure(spark, landing, warehouse, f
     run_to_end()
     assert set(Path(warehouse.root).rglob("*")) == files
     assert stored(warehouse) == ([(3,)], [(3, 3, 6)], [9, 10, 11, 12], {"A": 14, "IDLE": 5})
-    assert tuples(warehouse.daily.read().select("runs")) == [(2,)]
+    assert tuples(warehouse.daily.read().select("runs")) == [(1,)]
 
 
 @pytest.mark.parametrize("output", ["daily/_manifests/0000000002", "versions/0000000003"])
-def test_a_backlog_of_several_runs_resumes_in_the_middle(spark, landing, warehouse, output):
+def test_a_backlog_of_several_runs_resumes_in_the_middle(landing, warehouse, output):
     def run_to_end():
-        landed = stream_input(spark, "landed_ticks", str(landing.folder))
-        start_batch_runs(landed, warehouse, warehouse.checkpoint("runs"), period=timedelta(hours=1)).awaitTermination()
+        run_by_period(landing, warehouse, warehouse.checkpoint("runs"), period=timedelta(hours=1))
 
     for hour, prices in enumerate([[9, 11] * 5, [13.5, 14], [14, 20]]):
         landed_at = at(3600 * hour)
@@ -120,34 +121,96 @@ def test_a_backlog_of_several_runs_resumes_in_the_middle(spark, landing, warehou
     assert tuples(warehouse.daily.read().select("close_price", "runs")) == [(14, 3)]
 
 
-def test_one_off_and_streaming_runs_never_repeat_each_other(spark, landing, warehouse, first_file):
+def test_one_off_and_streaming_runs_never_repeat_each_other(landing, warehouse, first_file):
     def stream_to_end(checkpoint):
-        landed = stream_input(spark, "landed_ticks", str(landing.folder))
-        start_batch_runs(landed, warehouse, warehouse.checkpoint(checkpoint)).awaitTermination()
+        run_by_period(landing, warehouse, warehouse.checkpoint(checkpoint))
 
-    process_backlog(landing.read(), warehouse, at(100))
+    process_backlog(landing, warehouse, at(100))
     landing.land("second", body("A", at(50), 11), body("A", at(51), -99))
     with crash_before_publishing("store/archive"):
         stream_to_end("runs")
     landing.land("third", body("A", at(52), None))
     with pytest.raises(RuntimeError, match="not finished"):
-        process_backlog(landing.read(), warehouse, at(200))
+        process_backlog(landing, warehouse, at(200))
 
     stream_to_end("runs")
     stream_to_end("started-afresh")
-    process_backlog(landing.read(), warehouse, at(300))
+    process_backlog(landing, warehouse, at(300))
     assert stored(warehouse) == ([(3,)], [(3, 4, 7)], [9, 10, 11, 12], {"A": 14, "IDLE": 5})
 
 
+def test_triggers_and_stops_change_no_output(spark, landing, tmp_path):
+    def land(name, prices_by_hour):
+        hours = prices_by_hour.items()
+        moments = [(at(3600 * hour + step), price) for hour, prices in hours for step, price in enumerate(prices)]
+        landing.land(name, *(body("A", moment, price, received_at=moment.isoformat()) for moment, price in moments))
+
+    def outputs_after(name, **options):
+        store = Warehouse(spark, str(tmp_path / name))
+        run_by_period(landing, store, store.checkpoint("runs"), **options)
+        return store.daily.read(), store.counters.read(), store.archive.read(), store.models.exported()
+
+    files = [{13: [9, 11] * 5}, {14: [10, 30], 25: [12, 99]}, {1: [10, 12, None]}]
+    for name, prices_by_hour in enumerate(files):
+        land(name, prices_by_hour)
+        with_stops = outputs_after("with stops")
+    at_once, one_by_one = outputs_after("at once"), outputs_after("one by one", max_files=1)
+    assert_rows(at_once[0].select("tick_count", "max_price", "runs"), [(14, 30.0, 2), (1, 12.0, 1)])
+    for expected, *others in zip(at_once, with_stops, one_by_one):
+        for other in others:
+            assert_same(other, expected)
+
+
+def test_a_revision_never_undoes_what_another_job_wrote(landing, warehouse, first_file):
+    run_by_period(landing, warehouse, warehouse.checkpoint("runs"))
+    warehouse.models.publish(frame(MODEL, [("A", 100, 50.0, 1.0)]), "retrained", at(60))
+    for second in (70, 80):
+        landing.land(second, body("A", at(second), 50))
+        run_by_period(landing, warehouse, warehouse.checkpoint("runs"))
+    assert stored(warehouse) == ([(4,)], [(4, 2, 6)], [9, 10, 12, 50, 50], {"A": 102})
+    assert tuples(warehouse.daily.read().select("runs")) == [(2,)]
+
+
+def test_a_run_opens_no_file_that_an_earlier_one_took(landing, warehouse, first_file):
+    packed = landing.folder / "packed.jsonl.gz"
+    packed.write_bytes(gzip.compress(body("A", at(9), 10).encode()))
+    process_backlog(landing, warehouse, at(100))
+    # Deliberately corrupted, so that any reader of it fails.
+    packed.write_bytes(b"not gzip")
+    landing.land("second", body("A", at(50), 11))
+    process_backlog(landing, warehouse, at(200))
+    assert stored(warehouse)[2] == [9, 10, 10, 11, 12]
+
+
+def test_a_run_stores_no_unnamed_summary_and_exports_its_model(landing, warehouse, tmp_path):
+    landing.land("all", body("", at(1), 1), body("A", at(1), 2))
+    process_backlog(landing, warehouse, at(100))
+    assert tuples(warehouse.daily.read().select("sensor_id")) == [("A",)]
+    (document,) = tmp_path.glob("store/model/documents/0*")
+    assert json.loads(document.read_text())["A"] == {"mean": 2, "std_dev": 0, "variance": 0, "count": 1}
+
+
+def test_files_are_retired_only_once_they_are_stored(landing, warehouse, first_file):
+    landing.land("junk", "not json")
+    with crash_before_publishing("store/archive"):
+        retire_landed(landing, warehouse, at(1))
+    assert warehouse.ledger.retired().isEmpty()
+
+    landing.land("meanwhile", body("A", at(50), 11), body("A", at(51), 11))
+    report = retire_landed(landing, warehouse, at(1)).drop("file_name")
+    assert_rows(report, [("retired", 3, 2, 0), ("retired", 0, 1, 0), ("waiting", 0, 0, 2)])
+    assert stored(warehouse)[2:] == ([9, 10, 12], {"A": 13, "IDLE": 5})
+
+
 def test_a_locked_out_series_is_accepted_again_after_retraining(landing, warehouse, first_file):
     landing.land("moved", *(body("A", at(10 + step), price) for step, price in enumerate([49, 51] * 15 + [900])))
-    process_backlog(landing.read(), warehouse, at(100))
+    process_backlog(landing, warehouse, at(100))
     for _ in range(2):
         moved = retrain_locked_out(landing.read(), warehouse.models, at(100))
         assert_rows(moved, [("A", 32, 10.076923, 30, 50.0, 1.017095)], tolerance=1e-6)
 
     landing.land("after", body("A", at(150), 52), body("A", at(151), 10))
-    process_backlog(landing.read(), warehouse, at(200))
+    process_backlog(landing, warehouse, at(200))
     assert stored(warehouse)[2:] == ([9, 10, 12, 52], {"A": 31, "IDLE": 5})
 
 
@@ -155,10 +218,10 @@ def test_a_cold_start_calibrates_once_and_learns_each_tick_once(landing, warehou
     warm_up = [body("A", at(30 * step), 9 + 2 * (step % 2), is_calibration=True) for step in range(12)]
     landing.land("all", *warm_up, body("A", at(400), 10), body("A", at(401), 99))
     with crash_before_publishing("ledger/files"):
-        cold_start(landing.read(), warehouse, at(500))
+        cold_start(landing, warehouse, at(500))
     assert tuples(warehouse.models.current().select("n")) == [(12,)]
 
-    cold_start(landing.read(), warehouse, at(500))
+    cold_start(landing, warehouse, at(500))
     assert stored(warehouse)[:2] == ([(1,)], [(1, 1, 2)])
     assert tuples(warehouse.models.entries().orderBy("written_at").select("n")) == [(12,), (13,)]
     assert warehouse.models.entries().select("written_at").distinct().count() == 2
@@ -167,7 +230,7 @@ def test_a_cold_start_calibrates_once_and_learns_each_tick_once(landing, warehou
 def test_a_short_warm_up_gives_an_empty_first_model(landing, warehouse):
     warm_up = [body("A", at(step), 9 + 2 * (step % 2), is_calibration=True) for step in range(12)]
     landing.land("all", *warm_up, body("A", at(401), 99))
-    cold_start(landing.read(), warehouse, at(500))
+    cold_start(landing, warehouse, at(500))
     assert tuples(warehouse.daily.read().select("max_price")) == [(99.0,)]
 
 
@@ -178,7 +241,7 @@ def test_training_needs_coverage_and_then_publishes_json(landing, warehouse, fir
 
     landing.land("second", body("B", at(300), 1 / 3))
     assert_rows(train_model(landing.read(), no_archive, warehouse.models, at(300)).select("n"), [(4,), (1,)])
-    (document,) = tmp_path.glob("store/model/documents/0*/part-*")
+    document = max(tmp_path.glob("store/model/documents/0*"))
     assert json.loads(document.read_text())["B"] == {"mean": 0.3333, "std_dev": 0.0, "count": 1}
     assert stored(warehouse)[3] == {"A": 4, "B": 1}
 
@@ -200,7 +263,7 @@ def test_new_series_are_added_without_touching_the_others(landing, warehouse, fi
 def test_rebuilding_makes_merged_days_exact(landing, warehouse):
     for name, prices in (("first", {0: 10, 1: 12}), ("second", {2: 11, 3: 11, 4: 14})):
         landing.land(name, *(body("A", at(second), price) for second, price in prices.items()))
-        process_backlog(landing.read(), warehouse, at(100))
+        process_backlog(landing, warehouse, at(100))
     assert_rows(warehouse.daily.read().select("volatility"), [(1.604916,)], tolerance=1e-6)
 
     rebuilt = rebuild_days(warehouse, at(200)).toArrow()

@@ -1,6 +1,7 @@
 """The whole batch jobs against the same work done by hand."""
 
-from math import inf, sqrt
+import json
+from collections import Counter
 from statistics import fmean, stdev, variance
 
 import pyarrow.parquet as pq
@@ -8,7 +9,9 @@ import pytest
 
 from tests import by_hand
 from tests.compare import assert_rows, from_duckdb, records
+from tickloom.plans import AS_OF
 from tickloom.plans.daily import queries
+from tickloom.plans.live.queries import warm_start_job
 from tickloom.plans.models.queries import locked_out_training_job
 from tickloom.sources.inputs import table_location
 
@@ -72,16 +75,46 @@ def test_backfill_from_feeds(spark, data_dir):
     assert_rows(result, by_hand.as_rows(days, result.columns))
 
 
-def test_retraining_locked_out_series(spark, data_dir, landed):
+def test_exactly_the_locked_out_series_are_retrained(spark, data_dir, landed):
     series = by_hand.grouped((row for row in landed if row["usable"]), lambda row: row["sensor_id"])
+    old_means = {row["sensor_id"]: row["mean"] for row in records(from_duckdb("current_model", data_dir))}
     expected = []
-    for entry in records(from_duckdb("current_model", data_dir)):
-        reach = 3.5 * sqrt(entry["variance"]) if entry["n"] >= 10 and entry["variance"] > 0 else inf
-        streak = []
-        for row in by_hand.in_order(series[entry["sensor_id"]]):
-            streak = [*streak, row["price"]] if abs(row["price"] - entry["mean"]) > reach else []
-        if len(streak) >= 10:
-            kept = by_hand.clipped(streak)
-            expected.append((entry["sensor_id"], len(streak), entry["mean"], len(kept), fmean(kept), stdev(kept)))
+    for report in records(from_duckdb("locked_out_series", data_dir)):
+        sensor_id, length = report["sensor_id"], report["streak_ticks"]
+        kept = by_hand.clipped([row["price"] for row in by_hand.in_order(series[sensor_id])[-length:]])
+        expected.append((sensor_id, length, old_means.get(sensor_id), len(kept), fmean(kept), stdev(kept)))
     assert bool(expected) == bool(landed)
     assert_rows(locked_out_training_job(spark, data_dir), expected)
+
+
+def test_retiring_accounts_for_every_line(spark, data_dir, landed, model):
+    files = by_hand.grouped(landed, lambda row: row["file_name"])
+    late = {row["file_name"] for row in landed if row["landed_at"] > AS_OF.replace(tzinfo=None)}
+    accepted, _ = by_hand.filter_rows((row for row in landed if row["file_name"] not in late), model)
+    kept = Counter(row["file_name"] for row in accepted)
+    expected = [(name, "waiting", 0, 0, len(files[name])) for name in late]
+    expected += [(name, "retired", kept[name], len(files[name]) - kept[name], 0) for name in files.keys() - late]
+    assert_rows(queries.retire_landing_job(spark, data_dir), expected)
+
+
+def test_warm_start(spark, data_dir, landed):
+    bodies = {row["file_name"]: row["body"] for row in records(pq.read_table(table_location(data_dir, "model_files")))}
+    ticks = sorted(records(from_duckdb("decode_ticks", data_dir)), key=lambda row: row["seq"])
+    live = by_hand.grouped(ticks, lambda row: row["sensor_id"])
+    model, started = {}, {}
+    for entry in (row for row in records(from_duckdb("import_model_files", data_dir)) if row["is_latest"]):
+        sensor_id, stated = entry["sensor_id"], json.loads(bodies[entry["file_name"]])[entry["sensor_id"]]
+        std_dev, count = stated.get("std_dev"), stated.get("count")
+        has_spread = type(std_dev) in (int, float) and by_hand.is_finite(std_dev) and std_dev != 0
+        band = count if type(count) is int else 100, entry["mean"], float(std_dev) ** 2 if has_spread else 1e6
+        for tick in live[sensor_id]:
+            band = by_hand.moved_band(*band, tick["price"])
+        started[sensor_id] = entry["file_name"], *band
+        model[sensor_id] = by_hand.Baseline(max(entry["n"], 0), entry["mean"], max(entry["variance"], 0.0))
+    lost = Counter(row["sensor_id"] for row in by_hand.filter_rows(landed, model)[1])
+    expected = [
+        (sensor_id, *started.get(sensor_id, [None] * 4), *baseline.moments(), lost[sensor_id])
+        for sensor_id, baseline in model.items()
+        if sensor_id in started or baseline.n
+    ]
+    assert_rows(warm_start_job(spark, data_dir), expected)

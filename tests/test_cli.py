@@ -37,6 +37,10 @@ def test_from_feeds_to_dashboard(spark, run, tmp_path):
         ("retrain LANDING STORE", "store/model/versions"),
         ("ADOPT; retrain-locked-out LANDING STORE", "store/model/versions"),
         ("serve TOPIC STORE --model {data}/model_entries.parquet STREAM", "store/serving"),
+        ("retire-landing LANDING STORE OUT --as-of {now}", "store/model/documents"),
+        ("warm-start --documents {data}/model_files.parquet TOPIC LANDING STORE", "store/serving"),
+        ("land-in-flushes TOPIC --landing {tmp}/out STORE STREAM --flush-after 9000 --max-files 1", "out"),
+        ("ADOPT; live-daily STORE OUT --series K7", "out"),
         ("cold-start LANDING STORE", "store/daily"),
         ("batch-runs --landing {tmp}/nothing-yet STORE STREAM", "progress"),
         ("ADOPT; export-model STORE", "store/model/documents"),
@@ -53,7 +57,7 @@ def test_from_feeds_to_dashboard(spark, run, tmp_path):
         ("running-baseline TOPIC STORE OUT STREAM", "out"),
         ("resource-panel --stats {data}/container_stats.parquet OUT STREAM", "out"),
         ("minute-trend TOPIC OUT STREAM", "out"),
-        ("drop-resends TOPIC OUT STREAM --horizon 600", "out"),
+        ("drop-resends TOPIC OUT STREAM", "out"),
         ("indicators TOPIC OUT STREAM", "out"),
         ("latest-value TOPIC OUT STREAM", "out"),
         ("daily-candles TOPIC OUT STREAM", "out"),
@@ -79,6 +83,13 @@ def test_serving_starts_from_an_adopted_model(spark, run, small_dir, tmp_path):
     run("serve --topic {data}/tick_messages.parquet --warehouse {tmp}/store --checkpoint {tmp}/c --once")
     served = Warehouse(spark, str(tmp_path / "store")).serving.read().drop("event_date")
     assert_same(served, from_duckdb("live_serving_job", small_dir))
+    run("live-counters --warehouse {tmp}/store --output {tmp}/out")
+    assert_same(spark.read.parquet(str(tmp_path / "out")), from_duckdb("stream_live_counters", small_dir))
+
+
+def test_a_query_can_be_asked_for_one_series(spark, run, tmp_path):
+    run("query --name latest_value --tables {data} --series K7 --output {tmp}/out")
+    assert [row.sensor_id for row in spark.read.parquet(str(tmp_path / "out")).collect()] == ["K7"]
 
 
 def test_a_query_is_written_or_shown(spark, run, small_dir, tmp_path, capsys):

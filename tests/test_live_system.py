@@ -1,6 +1,7 @@
 """Jobs that keep running: new models reach them, and all of them work together."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,15 +10,19 @@ from tests.builders import MODEL, Inbox, at, body, frame
 from tests.by_hand import grouped
 from tests.compare import assert_rows, from_duckdb, records, tuples
 from tickloom.plans.live.queries import continuous_system_job
-from tickloom.schemas import FEED_PAYLOADS, FEED_SYMBOLS, SERIES_ROSTER, TICK_MESSAGES
+from tickloom.schemas import FEED_PAYLOADS, FEED_SYMBOLS, MODEL_FILES, SERIES_ROSTER, TICK_MESSAGES
 from tickloom.sources.inputs import read_input
+from tickloom.sources.landing_area import LandingArea
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.aggregates import start_minute_trend, trend_table
 from tickloom.streaming.gate import Gate, interleave
 from tickloom.streaming.landing import start_landing
 from tickloom.streaming.live import start_live_serving
 from tickloom.streaming.resends import distinct_ticks_table, start_dropping_resends
+from tickloom.streaming.runs import for_each_run
+from tickloom.streaming.state import KEPT_SNAPSHOTS
 from tickloom.streaming.system import System
+from tickloom.streaming.warm_start import run_from_documents
 
 OFTEN = timedelta(milliseconds=100)
 
@@ -40,7 +45,7 @@ def tick(second, sensor_id, price):
 
 def test_a_new_model_releases_held_ticks_and_resets_nothing(spark, inbox, warehouse):
     events, checkpoint = interleave(inbox.stream(), warehouse.models.stream()), warehouse.checkpoint("live")
-    query = start_live_serving(events, warehouse.serving, checkpoint, OFTEN, band="pre", hold_limit=2)
+    query = start_live_serving(events, warehouse, checkpoint, OFTEN, band="pre", hold_limit=2)
 
     def served():
         query.processAllAvailable()
@@ -54,6 +59,7 @@ def test_a_new_model_releases_held_ticks_and_resets_nothing(spark, inbox, wareho
     inbox.put([tick(3, "A", 20), tick(4, "B", 1), tick(5, "B", 2), tick(6, "B", 3)])
     assert_rows(served(), [("A", 20.0, 11.0)])
     assert_rows(Gate(spark, checkpoint).held().select("seq"), [(4,), (5,)])
+    assert tuples(warehouse.overflow.read()) == [(6, at(6), "B", at(6), 3.0)]
 
     warehouse.models.publish(frame(MODEL, [("A", 100, 500.0, 1.0), ("B", 100, 0.0, 4.0)]), "two", at(7))
     released = [("B", 1.0, 0.1), ("B", 2.0, 0.29)]
@@ -92,23 +98,51 @@ def test_a_micro_batch_that_was_stored_but_not_acknowledged_counts_once(spark, i
     assert tuples(table.read().select("ticks", "mean_price")) == [(2, 2.0)]
 
 
-def test_with_a_horizon_the_trend_counts_all_ticks_inside_it_and_no_others(spark, inbox, tmp_path):
+def test_the_trend_counts_every_tick_however_late_or_early(spark, inbox, tmp_path):
     table = trend_table(spark, str(tmp_path / "trend"))
-    for seq, (received, happened) in enumerate([(0, 0), (590, 1190), (595, 10**8), (599, 599), (600, 0), (601, 0)]):
+    for seq, (received, happened) in enumerate([(0, 0), (595, 6 * 10**7), (10**6, 59)]):
         inbox.put([(seq, at(received), body("A", at(happened), seq))])
-    query = start_minute_trend(inbox.stream(), table, str(tmp_path / "progress"), horizon=timedelta(minutes=10))
-    query.awaitTermination()
-    expected = [(at(0), 2, 2.0), (at(540), 1, 3.0), (at(1140), 1, 1.0)]
-    assert_rows(table.read().select("minute_start", "ticks", "mean_price"), expected)
+    start_minute_trend(inbox.stream(), table, str(tmp_path / "progress")).awaitTermination()
+    assert_rows(table.read().select("minute_start", "ticks", "mean_price"), [(at(0), 2, 1.0), (at(6 * 10**7), 1, 1.0)])
 
 
-def test_with_a_horizon_copies_are_remembered_for_that_long(spark, inbox, tmp_path):
+def test_a_copy_is_dropped_however_much_later_it_comes(spark, inbox, tmp_path):
     table = distinct_ticks_table(spark, str(tmp_path / "distinct"))
-    for received, price in [(0, 1), (50, 1), (500, 2), (501, 3), (502, 1)]:
+    for received, price in [(0, 1), (10**6, 2), (10**7, 1)]:
         inbox.put([(received, at(received), body("A", at(0), price))])
-    query = start_dropping_resends(inbox.stream(), table, str(tmp_path / "progress"), horizon=timedelta(minutes=1))
-    query.awaitTermination()
-    assert_rows(table.read().select("seq"), [(0,), (500,), (501,), (502,)])
+    start_dropping_resends(inbox.stream(), table, str(tmp_path / "progress")).awaitTermination()
+    assert_rows(table.read().select("seq"), [(0,), (10**6,)])
+
+
+def test_a_late_micro_batch_opens_no_more_state_files_than_an_early_one(spark, inbox, warehouse):
+    warehouse.models.publish(frame(MODEL, [("A", 100, 10.0, 100.0)]), "one", at(0))
+    checkpoint, opened = warehouse.checkpoint("gate"), []
+    gate = Gate(spark, checkpoint)
+
+    def pass_through(batch, run_id):
+        opened.append(len(gate.held().inputFiles()))
+        gate.remember(gate.route(batch, run_id), run_id)
+
+    for second in range(5):
+        inbox.put([tick(second, f"new {second}", 1)])
+    for_each_run(interleave(inbox.stream(), warehouse.models.stream()), pass_through, checkpoint).awaitTermination()
+    assert opened == [0, 1, 1, 1, 1] and gate.held().count() == 5
+    assert len(list(Path(checkpoint).glob("gate/*"))) == KEPT_SNAPSHOTS
+
+
+def test_a_warm_start_can_be_repeated_and_holds_series_without_an_entry(spark, inbox, warehouse, tmp_path):
+    good = "good", at(99), '{"A": {"mean": 10, "std_dev": 2, "count": 30}}'
+    documents = frame(MODEL_FILES, [good, ("cut", at(0), "{")])
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "one.jsonl").write_text("\n".join(body("A", at(0), price) for price in (10, 99)))
+    inbox.put([tick(1, "A", 20), tick(2, "B", 1)])
+    for _ in range(2):
+        landing = LandingArea(spark, str(tmp_path / "landing"))
+        series = run_from_documents(documents, inbox.stream(), landing, warehouse, at(100))
+        assert_rows(series, [("A", "good", 31, 11.0, 12.6, 31, 10.0, 120 / 31, 1)])
+    assert tuples(warehouse.serving.read().select("sensor_id")) == [("A",)]
+    assert tuples(Gate(spark, warehouse.checkpoint("warm_start")).held().select("sensor_id")) == [("B",)]
+    assert tuples(warehouse.models.exported().select("n")) == [(31,)]
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
@@ -147,5 +181,16 @@ def test_the_system_warms_up_for_five_minutes_even_across_a_restart(warehouse, t
     assert run_on(301, 302) == [(5, 3, 2, 2, 5)]
 
 
+def test_the_warm_up_ends_inside_a_micro_batch_and_no_waiting_tick_is_lost(warehouse, tmp_path):
+    feeds = Inbox(tmp_path / "feeds", FEED_PAYLOADS)
+    quotes = [(second, "A-USD") for second in (0, 299, 300, 301)] + [(400 + step, "B-USD") for step in range(1200)]
+    feeds.put([(second, at(second), "quote", symbol, '{"data": {"amount": "10"}}') for second, symbol in quotes])
+    with System(warehouse, OFTEN) as system:
+        system.start(feeds.stream(), frame(FEED_SYMBOLS, [("A-USD", "A"), ("B-USD", "B")]), frame(SERIES_ROSTER))
+        system.catch_up()
+    series = system.overview().select("sensor_id", "calibration", "served", "model_n")
+    assert_rows(series, [("A", 3, 1, 4), ("B", 0, 1200, 1200)])
+
+
 def test_the_whole_system_with_nothing_to_do(spark, empty_dir):
     assert continuous_system_job(spark, empty_dir).isEmpty()

@@ -3,12 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tests.builders import at, frame
+from tests.compare import tuples
 from tickloom.operators.lookups import attach
 from tickloom.operators.spans import ARRIVAL_ORDER, split_series
 from tickloom.plans.catalog import all_queries
 from tickloom.sources.warehouse import Warehouse
+from tickloom.streaming.aggregates import TREND_SCHEMA, trend_table
 
 QUERIES = all_queries()
 
@@ -88,3 +92,50 @@ def test_a_filter_on_the_span_stays_above_the_search_for_it(spark, short_spans,
     comparisons = plan_of(spans.rows).count("<= sought")
     assert comparisons > 10
     assert plan_of(spans.rows.where("span IS NOT NULL")).count("<=") == comparisons
+
+
+@pytest.fixture
+def plans_run(monkeypatch, plan_of, spark):
+    """The plans of everything that is pinned or written during the test."""
+    plans = []
+
+    def record(owner, method, frame_of):
+        original = getattr(owner, method)
+
+        def recorded(self, *arguments, **options):
+            plans.append(plan_of(frame_of(self)))
+            return original(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, method, recorded)
+
+    record(type(spark.range(0)), "checkpoint", lambda rows: rows)
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    return plans
+
+
+@pytest.mark.parametrize(
+    "name", ["model_training_job", "training_coverage", "new_series_training_job", "rebuild_daily"]
+)
+def test_a_bound_on_the_time_text_reaches_the_scan(spark, sample_dir, plan_of, plans_run, name):
+    plans_run.append(plan_of(QUERIES[name](spark, sample_dir)))
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(time_text,", "".join(plans_run))
+
+
+def test_the_learning_filter_reads_twice_and_sorts_once(spark, odd_dir, short_spans, plan_of, plans_run):
+    plans_run.append(plan_of(QUERIES["adaptive_filter"](spark, odd_dir)))
+    plans = "".join(plans_run)
+    assert plans.count("landed_ticks.parquet") == 2
+    assert len(re.findall(r"Sort \[.*span#.* ts#", plans)) == 1
+
+
+def test_a_micro_batch_reads_only_its_own_series_and_times_of_a_stream_table(spark, tmp_path, plan_of):
+    def minutes(*keys):
+        return frame(TREND_SCHEMA, [(sensor_id, at(second), 1, 1.0, at(second).date()) for sensor_id, second in keys])
+
+    table = trend_table(spark, str(tmp_path))
+    table.upsert(minutes(("A", 0), ("A", 60), ("A", -60)), "one")
+    table.upsert(minutes(("A", 60), ("B", 60)), "two")
+    near = table.read_near(minutes(("A", 60)), "minute_start")
+    assert tuples(near.select("sensor_id", "minute_start")) == [("A", at(60))]
+    assert "GreaterThanOrEqual(minute_start," in plan_of(near)
+    assert not any("2024-03-05" in path for path in near.inputFiles())

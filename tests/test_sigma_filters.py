@@ -57,6 +57,7 @@ def test_blocks_settle_on_the_result_of_a_single_pass(short_spans, configure):
         "steady": [random.gauss(100, 1) * (1.04 if random.random() < 0.02 else 1) for _ in range(length)],
         "wandering": list(accumulate((random.gauss(0, 0.3) for _ in range(length)), initial=100)),
         "jumps and returns": [random.gauss(108 if 400 < step < 1100 else 100, 1) for step in range(length)],
+        "jumps for good": [100 + 3.2 * (step > 300) + (step * 7 % 11 - 5) / 5 for step in range(length)],
         "creeping": [100 + (step / 300) ** 2 + random.gauss(0, 1) for step in range(length)],
     }
     rows = frame(TICKS, [(seq, name, at(seq), curves[name][seq]) for name in curves for seq in range(length)])

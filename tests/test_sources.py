@@ -1,18 +1,18 @@
-"""Readers of JSON layouts, the replay and the topic. The corrupt lines here are made up for the tests."""
+"""Readers of JSON layouts, and the topic. The corrupt lines here are made up for the tests."""
 
 import json
 import math
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from tests.builders import at, frame
 from tests.compare import assert_rows, records, tuples
 from tickloom.jobs.training import UNREADABLE_SCHEMA, import_documents
 from tickloom.sources.counter_files import parse_counter_files
 from tickloom.sources.inputs import find_table, read_input
-from tickloom.sources.replay import replay_in_order
 from tickloom.sources.stored_table import StoredTable
 from tickloom.sources.topic import FolderTopic, KafkaTopic, from_records, open_topic, to_records
-from tickloom.streaming.runs import for_each_run
 
 
 def write(path, *lines):
@@ -65,14 +65,6 @@ def test_unreadable_model_files_are_reported(spark, tmp_path):
     assert broken["file_name"].endswith("cut.json") and broken["reason"] == "malformed"
 
 
-def test_a_replay_delivers_consecutive_ranges(spark, tmp_path):
-    batches = []
-    stream = replay_in_order(spark.range(1000).repartition(5), ["id"], micro_batches=4)
-    for_each_run(stream, lambda batch, _: batches.append(sorted(tuples(batch))), str(tmp_path)).awaitTermination()
-    assert len(batches) == 4
-    assert [value for batch in batches for (value,) in batch] == list(range(1000))
-
-
 def test_topics_are_told_apart_by_their_address(spark, tmp_path):
     assert isinstance(open_topic(spark, "kafka://one:9092,two:9092/prices?maxOffsetsPerTrigger=5000"), KafkaTopic)
     assert isinstance(open_topic(spark, str(tmp_path)), FolderTopic)
@@ -84,3 +76,11 @@ def test_broker_records_are_keyed_by_series_and_tolerate_bad_bytes():
     received = [(0, at(0), "Ω".encode()), (1, at(1), b"\xff")]
     incoming = frame("offset bigint, timestamp timestamp, value binary", received)
     assert_rows(from_records(incoming), [(0, at(0), "Ω"), (1, at(1), None)])
+
+
+def test_in_bulk_only_a_hot_series_has_several_senders(spark, short_spans, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    messages = spark.range(20_000).selectExpr("id AS seq", "if(id % 100 = 0, 'A', 'HOT') AS sensor_id", "'' AS body")
+    sent = to_records(messages, in_bulk=True).select("key", F.spark_partition_id()).distinct()
+    senders = dict(tuples(sent.groupBy("key").count()))
+    assert senders["A"] == 1 and senders["HOT"] > 4

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tests.builders import MODEL, at, frame
 from tests.compare import assert_rows, tuples
 from tests.failures import crash_before_publishing
+from tickloom.files import Files
 from tickloom.sources import stored_table
-from tickloom.sources.journal import Journal
-from tickloom.sources.model_documents import TRAINED_DOCUMENT, to_documents
+from tickloom.sources.journal import MICRO_BATCH, Journal
+from tickloom.sources.model_documents import TRAINED_DOCUMENT
 from tickloom.sources.model_store import ModelStore
 from tickloom.sources.stored_table import StoredTable
 from tickloom.sources.warehouse import Warehouse
@@ -68,18 +69,59 @@ def test_superseded_folders_are_listed_and_left_in_place(table, tmp_path):
 
 
 @pytest.mark.parametrize(("date_column", "key"), [("day", ["name"]), (None, ["name"]), ("day", [])])
-def test_small_writes_are_merged_without_changing_the_rows(spark, tmp_path, monkeypatch, date_column, key):
-    monkeypatch.setattr(stored_table, "WRITES_PER_MERGE", 2)
+def test_scattered_writes_are_folded_without_changing_the_rows(spark, tmp_path, monkeypatch, date_column, key):
+    monkeypatch.setattr(stored_table, "FOLD_AFTER_WRITES", 3)
     table = StoredTable(spark, str(tmp_path), SCHEMA, date_column=date_column, key=key, adopted=frame(SCHEMA, ADOPTED))
     expected, folders = ADOPTED, []
     for step in range(5):
         rows = [("a", None if step == 3 else step, MONDAY), (f"new{step}", step, MONDAY)]
-        (table.upsert if key else table.append)(frame(SCHEMA, rows), f"run{step}")
+        table.append(frame(SCHEMA, rows), f"run{step}")
+        table.fold(f"run{step}")
         assert_rows(table.read(before=f"run{step}"), expected)
         expected = [row for row in expected if not key or row[0] != "a"] + rows
         assert_rows(table.read(), expected)
         folders.append(len({path.rpartition("/")[0] for path in table.read().inputFiles()}))
-    assert folders == [1, 1, 2, 1, 2]
+    assert folders == [1, 2, 1, 2, 1]
+
+
+def test_a_stream_folds_a_closed_date_once_and_keeps_few_manifests(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "FOLD_AFTER_WRITES", 3)
+    monkeypatch.setattr(stored_table, "KEPT_MANIFESTS", 2)
+    table = StoredTable(spark, str(tmp_path), SCHEMA, date_column="day", key=["name"])
+    for step, day in enumerate([MONDAY] * 2 + [TUESDAY] * 7):
+        table.upsert(frame(SCHEMA, [(str(day), step, day)]), f"{MICRO_BATCH}{step}")
+    assert_rows(table.read().select("value"), [(1,), (8,)])
+    assert len({path.rpartition("/")[0] for path in table.read([MONDAY]).inputFiles()}) == 1
+    assert len(list(tmp_path.glob(f"day={MONDAY}/*"))) == 3
+    assert len(table.runs()) == 2
+
+
+def test_a_revision_takes_the_place_of_its_run_and_of_all_since(table):
+    for run_id in ("early", "noon~1", "late", "noon~2"):
+        table.append(frame(SCHEMA, [(run_id, 0, MONDAY)]), run_id)
+    assert_rows(table.read(), [*ADOPTED, ("early", 0, MONDAY), ("noon~2", 0, MONDAY)])
+
+
+@pytest.mark.parametrize(("overlap_at", "winner"), [("/_claim-", "quick"), ("_slow", "slow")])
+def test_of_two_writers_that_find_one_number_free_one_fails(spark, tmp_path, monkeypatch, overlap_at, winner):
+    journal, rename, failed = Journal(spark, str(tmp_path)), Files.rename, []
+
+    def publish(run_id):
+        try:
+            journal.publish_text(run_id, run_id)
+        except (RuntimeError, OSError):
+            failed.append(run_id)
+
+    def let_the_other_in(files, source, target):
+        if overlap_at in target:
+            monkeypatch.undo()
+            publish("quick")
+        rename(files, source, target)
+
+    monkeypatch.setattr(Files, "rename", let_the_other_in)
+    publish("slow")
+    assert journal.runs() == [journal.latest_text()] == [winner]
+    assert {"quick", "slow"} - {winner} <= set(failed)
 
 
 def test_an_upsert_needs_a_key(table):
@@ -96,27 +138,27 @@ def test_a_run_id_cannot_reach_other_paths(spark, tmp_path, run_id):
 def test_the_old_model_stays_until_the_new_one_is_whole(spark, tmp_path):
     models = ModelStore(spark, str(tmp_path))
     assert not models.exists() and models.current().isEmpty()
-    models.publish(frame(MODEL, [("A", 3, 1 / 3, 2.0)]), "one", at(1))
-    models.export("one", TRAINED_DOCUMENT)
+    models.publish(frame(MODEL, [("A", 3, 1 / 3, 2.0)]), "one", at(1), TRAINED_DOCUMENT)
     with crash_before_publishing("versions"):
         models.publish(frame(MODEL, [("B", 1, 1.0, 0.0)]), "two", at(2))
     with crash_before_publishing("documents"):
         models.export("two")
 
     assert tuples(models.current()) == [("A", at(1), 3, 1 / 3, 2.0)]
-    (document,) = tmp_path.glob("documents/0*/part-*")
+    (document,) = tmp_path.glob("documents/0*")
     assert json.loads(document.read_text()) == {"A": {"mean": 0.3333, "std_dev": 1.4142, "count": 3}}
 
 
-def test_an_empty_model_is_an_empty_document():
-    assert tuples(to_documents(frame(MODEL))) == [("{}",)]
-
-
-def test_a_large_model_is_spread_over_documents():
-    model = frame(MODEL, [(f'series "{number}"', number, 1.0, 4.0) for number in range(100)])
-    documents = [json.loads(text) for (text,) in tuples(to_documents(model, series_per_document=25))]
-    assert len(documents) == 4
-    assert sorted(entry["count"] for document in documents for entry in document.values()) == list(range(100))
+@pytest.mark.parametrize("series", [0, 3, 100_001])
+def test_a_model_of_any_size_is_one_json_object(spark, tmp_path, series):
+    models = ModelStore(spark, str(tmp_path))
+    name = F.concat(F.lit('"Ω}\n,'), "id").alias("sensor_id")
+    model = spark.range(series).select(name, "id", F.lit(1.0), F.lit(4.0)).toDF("sensor_id", "n", "mean", "variance")
+    models.publish(model, "one", at(1))
+    (document,) = tmp_path.glob("documents/[0-9_]*")
+    expected = {f'"Ω}}\n,{n}': {"mean": 1, "std_dev": 2, "variance": 4, "count": n} for n in range(series)}
+    assert json.loads(document.read_text(encoding="utf-8")) == expected
+    assert dict(tuples(models.exported().select("sensor_id", "n"))) == {key: n for n, key in enumerate(expected)}
 
 
 def test_first_entries_follow_new_versions(spark, tmp_path):
@@ -150,9 +192,9 @@ def test_a_run_cannot_overwrite_a_model_that_it_has_not_seen(spark, tmp_path):
 def test_a_write_that_is_overtaken_fails_instead_of_hiding_the_other(spark, table, tmp_path, monkeypatch):
     other, write = StoredTable(spark, str(tmp_path), SCHEMA, date_column="day"), table._write
 
-    def write_slowly(rows, size):
+    def write_slowly(rows):
         other.append(frame(SCHEMA, [("quick", 0, MONDAY)]), "quick")
-        return write(rows, size)
+        return write(rows)
 
     monkeypatch.setattr(table, "_write", write_slowly)
     with pytest.raises(RuntimeError, match="another job"):

@@ -4,25 +4,27 @@ Each job gets its input in three parts. It is stopped after the first, and made
 when that has been computed but only some of its stores have taken it.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import Inbox
-from tests.compare import assert_same, from_duckdb, records, tuples
+from tests.compare import assert_rows, assert_same, from_duckdb, records, tuples
 from tests.failures import crash_before_publishing
 from tickloom import schemas
 from tickloom.functions.numbers import finite
+from tickloom.operators.flushes import FlushRule
 from tickloom.operators.messages import with_fields
-from tickloom.operators.routing import STREAM_ORDER
+from tickloom.operators.routing import REPORT_EVERY, STREAM_ORDER, status_reports
 from tickloom.operators.ticks import is_calibration
-from tickloom.sources.inputs import read_input, read_tables, table_location
+from tickloom.plans.messages.queries import stream_landing_flushes
+from tickloom.sources.inputs import read_input, read_table, read_tables, table_location
 from tickloom.sources.topic import FolderTopic
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import aggregates, gate, indicators, live, resends
 from tickloom.streaming.ingest import start_ingest
-from tickloom.streaming.landing import start_landing
+from tickloom.streaming.landing import FlushedLanding, start_landing
 
 
 @pytest.fixture
@@ -41,6 +43,9 @@ def run_in_parts(spark, tmp_path, odd_dir):
         if table == "events":
             events = gate.interleave(*read_tables(spark, odd_dir, "tick_messages", "model_entries"))
             schema, rows = events.schema.toDDL(), records(events.orderBy(*STREAM_ORDER))
+        elif table == "messages by receipt":
+            messages = read_table(spark, odd_dir, "tick_messages")
+            schema, rows = schemas.TICK_MESSAGES, records(messages.orderBy(*STREAM_ORDER))
         else:
             recorded = pq.read_table(table_location(odd_dir, table))
             schema, rows = schemas.INPUT_TABLES[table], records(recorded.sort_by(recorded.column_names[0]))
@@ -129,8 +134,53 @@ def test_routing(spark, run_in_parts, output, odd_dir, crash_at):
     assert routed.select("route").distinct().count() == 6
 
 
-@pytest.mark.parametrize("crash_at", ["/output/", "/gate/", "/bands/"])
+@pytest.mark.parametrize("crash_at", ["/serving/", "/gate/", "/live_counts/"])
 def test_live_serving(run_in_parts, warehouse, odd_dir, crash_at):
-    serving = warehouse.serving
-    run_in_parts("events", lambda stream, checkpoint: live.start_live_serving(stream, serving, checkpoint), crash_at)
-    assert_as_stated(serving.read(), "live_serving_job", odd_dir)
+    def start(stream, checkpoint):
+        return live.start_live_serving(stream, warehouse, checkpoint, report_every=REPORT_EVERY)
+
+    run_in_parts("events", start, crash_at)
+    assert_as_stated(warehouse.serving.read(), "live_serving_job", odd_dir)
+    assert_as_stated(status_reports(warehouse.live_counts.read()), "stream_live_counters", odd_dir)
+    lost = [(row["seq"],) for row in records(from_duckdb("hold_and_release", odd_dir)) if row["route"] == "overflow"]
+    assert_rows(warehouse.overflow.read().select("seq"), lost)
+
+
+def flushes_by_hand(data_dir, rule):
+    flags = {row["seq"]: row["is_calibration"] for row in records(from_duckdb("landing_job", data_dir))}
+    topic = records(pq.read_table(table_location(data_dir, "tick_messages")))
+    lines = sorted((row["received_at"], row["seq"]) for row in topic if row["seq"] in flags)
+    log, held, since = [], [], lines[0][0] if lines else None
+
+    def flush(moment, reason):
+        log.append((held[0], held[-1], moment, reason, len(held), sum(flags[seq] for seq in held)))
+        held.clear()
+
+    for moment, seq in lines:
+        held.append(seq)
+        if len(held) == rule.max_lines or moment - since >= rule.max_wait:
+            flush(since := moment, "size" if len(held) == rule.max_lines else "time")
+    if held:
+        flush(None, "pending")
+    return log
+
+
+@pytest.mark.parametrize("crash_at", ["/output/", "/pending/"])
+def test_landing_in_flushes(spark, run_in_parts, output, warehouse, odd_dir, short_spans, crash_at):
+    rule, folder = FlushRule(max_lines=40, max_wait=timedelta(minutes=20)), f"{output}/landing"
+
+    def start(stream, checkpoint):
+        return FlushedLanding(spark, folder, checkpoint, rule).start(stream, warehouse.models)
+
+    log = FlushedLanding(spark, folder, run_in_parts("messages by receipt", start, crash_at), rule).log()
+    expected = flushes_by_hand(odd_dir, rule)
+    assert {"size", "time"} <= {row[3] for row in expected}
+    assert_rows(log, expected)
+    files = read_input(spark, "landed_ticks", folder).groupBy("file_name").count()
+    assert_rows(files.select("count"), [(row[4],) for row in expected if row[2]])
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "empty_dir"])
+def test_flushes_of_a_topic_that_is_all_there(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    assert_rows(stream_landing_flushes(spark, data_dir), flushes_by_hand(data_dir, FlushRule()))

@@ -14,23 +14,49 @@ from tickloom.jobs import batch as runs
 from tickloom.jobs import messages as loads
 from tickloom.jobs.dashboard import refresh_dashboard
 from tickloom.operators.adaptive import CHUNK_SIZE, MIN_STREAK
+from tickloom.operators.routing import status_reports
 from tickloom.operators.sigma import SigmaRule
+from tickloom.operators.summaries import top_up_summaries
 from tickloom.operators.training import LOOKBACK, MIN_COVERAGE
 from tickloom.plans.catalog import all_queries
+from tickloom.scratch import pin
 from tickloom.sources.inputs import read_input, read_optional
 from tickloom.sources.journal import run_name
+from tickloom.sources.landing_area import LandingArea
 from tickloom.sources.topic import open_topic
 from tickloom.sources.warehouse import Warehouse
 
 
 def _history(store: Warehouse, landing: str, archive: str | None) -> tuple[DataFrame, DataFrame]:
     """The landed rows that no batch run has taken yet, and the archive, which holds what runs kept of the others."""
-    landed = store.ledger.unclaimed(read_optional(store.spark, "landed_ticks", landing))
+    area = LandingArea(store.spark, landing)
+    landed = area.read(pin(store.ledger.unclaimed(area.files())))
     return landed, read_optional(store.spark, "archived_ticks", archive) if archive else store.archive.read()
 
 
+def _of_series(rows: DataFrame, series: str | None) -> DataFrame:
+    if series is None:
+        return rows
+    if "sensor_id" not in rows.columns:
+        raise SystemExit("this result is not by series")
+    return rows.where(rows["sensor_id"] == series)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+
+
 def query(
-    spark: SparkSession, *, name: str, tables: str, output: str | None = None, as_of: datetime | None = None
+    spark: SparkSession,
+    *,
+    name: str,
+    tables: str,
+    series: str | None = None,
+    output: str | None = None,
+    as_of: datetime | None = None,
 ) -> None:
     """Run a ready-made query, and show its first rows or write it to a new Parquet folder."""
     queries = all_queries()
@@ -38,10 +64,7 @@ def query(
         raise SystemExit(f"there is no query {name!r}; choose from: {', '.join(sorted(queries))}")
     is_timed = "as_of" in inspect.signature(queries[name]).parameters
     result = queries[name](spark, tables, **({"as_of": or_now(as_of)} if is_timed else {}))
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=False)
+    _deliver(_of_series(result, series), output)
 
 
 def adopt(spark: SparkSession, *, tables: str, warehouse: str) -> None:
@@ -90,7 +113,7 @@ def retrain(
 def retrain_locked_out(
     spark: SparkSession, *, landing: str, warehouse: str, as_of: datetime | None = None, min_streak: int = MIN_STREAK
 ) -> None:
-    """Give new baselines to the series whose latest landed prices the model all rejects."""
+    """Give new baselines to the series whose latest landed prices the learning filter all rejects."""
     landed, models = read_optional(spark, "landed_ticks", landing), Warehouse(spark, warehouse).models
     training.retrain_locked_out(landed, models, or_now(as_of), min_streak)
 
@@ -115,13 +138,32 @@ def batch(
     threshold: float = SigmaRule.threshold,
 ) -> None:
     """Clean the new landing files and update the daily table, archive, counters and model."""
-    store, landed = Warehouse(spark, warehouse), read_optional(spark, "landed_ticks", landing)
-    runs.process_backlog(landed, store, or_now(as_of), runs.BatchSettings(SigmaRule(threshold), chunk_size))
+    store, area = Warehouse(spark, warehouse), LandingArea(spark, landing)
+    runs.process_backlog(area, store, or_now(as_of), runs.BatchSettings(SigmaRule(threshold), chunk_size))
 
 
 def cold_start(spark: SparkSession, *, landing: str, warehouse: str, as_of: datetime | None = None) -> None:
     """Learn a first model from the warm-up ticks, then work off the landing area."""
-    runs.cold_start(read_optional(spark, "landed_ticks", landing), Warehouse(spark, warehouse), or_now(as_of))
+    runs.cold_start(LandingArea(spark, landing), Warehouse(spark, warehouse), or_now(as_of))
+
+
+def retire_landing(
+    spark: SparkSession, *, landing: str, warehouse: str, output: str | None = None, as_of: datetime | None = None
+) -> None:
+    """Store and retire the landing files that have appeared so far, and report on every file."""
+    _deliver(runs.retire_landed(LandingArea(spark, landing), Warehouse(spark, warehouse), or_now(as_of)), output)
+
+
+def live_daily(spark: SparkSession, *, warehouse: str, series: str | None = None, output: str | None = None) -> None:
+    """Give the daily figures as they stand now, with the ticks served since the last batch run."""
+    store = Warehouse(spark, warehouse)
+    _deliver(top_up_summaries(_of_series(store.daily.read(), series), _of_series(store.serving.read(), series)), output)
+
+
+def live_counters(spark: SparkSession, *, warehouse: str, output: str | None = None) -> None:
+    """Give the counts that the live job has logged, newest first."""
+    reports = status_reports(Warehouse(spark, warehouse).live_counts.read())
+    _deliver(reports.orderBy("report_at", ascending=False), output)
 
 
 def rebuild_daily(spark: SparkSession, *, warehouse: str, as_of: datetime | None = None) -> None:
@@ -186,6 +228,7 @@ COMMANDS = (
     import_models,
     batch,
     cold_start,
+    retire_landing,
     rebuild_daily,
     backfill,
     compact_archive,
@@ -193,4 +236,6 @@ COMMANDS = (
     quarantine,
     load_serving,
     dashboard,
+    live_daily,
+    live_counters,
 )

@@ -24,6 +24,7 @@ def or_now(as_of: datetime | None) -> datetime:
 
 OPTIONS = {
     "name": {"help": "a query of tickloom.plans, such as daily_summary"},
+    "series": {"help": "the one sensor_id to answer for (default: all)"},
     "tables": {"help": "folder of input tables"},
     "warehouse": {"help": "root folder of the model, daily table, archive, counters and serving table"},
     "output": {"help": "folder to write to"},
@@ -38,7 +39,7 @@ OPTIONS = {
     "archive": {"help": "archive to read in place of the warehouse's: dated JSON Lines folders, or a .parquet table"},
     "model": {"help": "Parquet table of model entries to follow in place of the warehouse's model"},
     "min_streak": {"type": int, "help": "rejections in a row after which a series counts as locked out"},
-    "documents": {"help": "folder of JSON model documents, or a .parquet table of them"},
+    "documents": {"help": "a JSON model document, a folder of them, or a .parquet table of them"},
     "run_id": {"help": "name of this load; a name that was used before stores nothing"},
     "as_of": {"type": moment, "help": "the time that counts as now, and the date of the run (default: the present)"},
     "lookback": {"type": seconds, "help": "seconds of history to train on"},
@@ -50,7 +51,9 @@ OPTIONS = {
     "band": {"choices": ["pre", "post"], "help": "test a tick before or after it has moved the band"},
     "hold_limit": {"type": int, "help": "ticks to hold for each series that has no model yet"},
     "flush_rows": {"type": int, "help": "most lines in one landing file"},
-    "horizon": {"type": seconds, "help": "seconds of lateness to allow for (default: any lateness)"},
+    "flush_after": {"type": seconds, "help": "seconds after a flush from which the next message closes its file"},
+    "report_every": {"type": seconds, "help": "seconds that one report of the live job's counts covers"},
+    "period": {"type": seconds, "help": "seconds of landing time that one batch run covers"},
     "every": {"type": seconds, "help": "seconds between micro-batches"},
     "once": {"action": "store_true", "help": "process what is there and stop"},
     "max_files": {"type": int, "help": "most input files in one micro-batch"},

@@ -2,29 +2,35 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.cli.options import or_now
 from tickloom.jobs.batch import BatchSettings
 from tickloom.operators.adaptive import CHUNK_SIZE
+from tickloom.operators.flushes import FlushRule
 from tickloom.operators.moving_band import BandSettings
-from tickloom.operators.routing import HOLD_LIMIT
+from tickloom.operators.routing import HOLD_LIMIT, REPORT_EVERY
 from tickloom.operators.sigma import SigmaRule
 from tickloom.sources.inputs import is_parquet, read_input, read_optional, stream_input
+from tickloom.sources.landing_area import LandingArea
 from tickloom.sources.topic import open_topic
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming import aggregates, gate, live, resends
-from tickloom.streaming.batch_runs import RUN_EVERY, start_batch_runs
+from tickloom.streaming.batch_runs import RUN_EVERY, RUN_PERIOD, run_by_period
 from tickloom.streaming.indicators import enriched_table, start_indicators
 from tickloom.streaming.ingest import start_ingest
-from tickloom.streaming.landing import FLUSH_EVERY, FLUSH_ROWS, start_landing
+from tickloom.streaming.landing import FlushedLanding, start_landing
 from tickloom.streaming.system import POLL_EVERY, System
+from tickloom.streaming.warm_start import run_from_documents
 
 
-def _messages(spark: SparkSession, topic: str) -> DataFrame:
-    return stream_input(spark, "tick_messages", topic) if is_parquet(topic) else open_topic(spark, topic).stream()
+def _messages(spark: SparkSession, topic: str, max_files: int | None = None) -> DataFrame:
+    if is_parquet(topic):
+        return stream_input(spark, "tick_messages", topic, max_files)
+    return open_topic(spark, topic).stream(max_files)
 
 
 def _feeds(spark: SparkSession, payloads: str, symbols: str, roster: str | None) -> tuple[DataFrame, ...]:
@@ -58,13 +64,41 @@ def land(
     landing: str,
     warehouse: str,
     checkpoint: str,
-    flush_rows: int = FLUSH_ROWS,
-    every: timedelta = FLUSH_EVERY,
+    flush_rows: int = FlushRule.max_lines,
+    max_files: int | None = None,
+    every: timedelta = FlushRule.max_wait,
     once: bool = False,
 ) -> StreamingQuery:
     """Copy the topic into landing files, flagging what arrives before the first model."""
-    models = Warehouse(spark, warehouse).models
-    return start_landing(_messages(spark, topic), models, landing, checkpoint, None if once else every, flush_rows)
+    messages, models = _messages(spark, topic, max_files), Warehouse(spark, warehouse).models
+    return start_landing(messages, models, landing, checkpoint, None if once else every, flush_rows)
+
+
+def land_in_flushes(
+    spark: SparkSession,
+    *,
+    topic: str,
+    landing: str,
+    warehouse: str,
+    checkpoint: str,
+    flush_rows: int = FlushRule.max_lines,
+    flush_after: timedelta = FlushRule.max_wait,
+    max_files: int | None = None,
+    every: timedelta = POLL_EVERY,
+    once: bool = False,
+) -> StreamingQuery:
+    """Like land, but close each file by its size or the messages' own clock, and log every flush."""
+    flushes = FlushedLanding(spark, landing, checkpoint, FlushRule(flush_rows, flush_after))
+    messages, models = _messages(spark, topic, max_files), Warehouse(spark, warehouse).models
+    return flushes.start(messages, models, None if once else every)
+
+
+def warm_start(
+    spark: SparkSession, *, documents: str, topic: str, landing: str, warehouse: str, as_of: datetime | None = None
+) -> None:
+    """Start from JSON models instead of calibrating: serve the topic so far, then make a batch run."""
+    inputs = read_input(spark, "model_files", documents), _messages(spark, topic), LandingArea(spark, landing)
+    run_from_documents(*inputs, Warehouse(spark, warehouse), or_now(as_of))
 
 
 def batch_runs(
@@ -75,16 +109,15 @@ def batch_runs(
     checkpoint: str,
     chunk_size: int = CHUNK_SIZE,
     threshold: float = SigmaRule.threshold,
+    period: timedelta = RUN_PERIOD,
     max_files: int | None = None,
     every: timedelta = RUN_EVERY,
     once: bool = False,
-) -> StreamingQuery:
-    """Run the batch job whenever files land."""
-    if max_files and is_parquet(landing):
-        raise SystemExit("--max-files could split the rows of one landing file in a Parquet table between two runs")
-    landed, store = stream_input(spark, "landed_ticks", landing, max_files), Warehouse(spark, warehouse)
-    settings = BatchSettings(SigmaRule(threshold), chunk_size)
-    return start_batch_runs(landed, store, checkpoint, None if once else every, settings=settings)
+) -> None:
+    """Take up files as they land, in one batch run for each period."""
+    area, store = LandingArea(spark, landing), Warehouse(spark, warehouse)
+    settings, pause = BatchSettings(SigmaRule(threshold), chunk_size), None if once else every
+    run_by_period(area, store, checkpoint, pause, settings=settings, period=period, max_files=max_files)
 
 
 def serve(
@@ -98,6 +131,7 @@ def serve(
     width: float = BandSettings.width,
     band: str = "post",
     hold_limit: int = HOLD_LIMIT,
+    report_every: timedelta = REPORT_EVERY,
     every: timedelta = POLL_EVERY,
     once: bool = False,
 ) -> StreamingQuery:
@@ -106,12 +140,13 @@ def serve(
     entries = stream_input(spark, "model_entries", model) if model else store.models.stream()
     return live.start_live_serving(
         gate.interleave(_messages(spark, topic), entries),
-        store.serving,
+        store,
         checkpoint,
         None if once else every,
         settings=BandSettings(alpha, width),
         band=band,
         hold_limit=hold_limit,
+        report_every=report_every,
     )
 
 
@@ -179,11 +214,12 @@ def system(
     symbols: str,
     warehouse: str,
     roster: str | None = None,
+    hold_limit: int | None = None,
     every: timedelta = POLL_EVERY,
     once: bool = False,
 ) -> None:
     """Run ingest, landing, training, batch runs and live serving side by side."""
-    with System(Warehouse(spark, warehouse), every) as running:
+    with System(Warehouse(spark, warehouse), every, hold_limit) as running:
         running.start(*_feeds(spark, payloads, symbols, roster))
         if once:
             running.catch_up()
@@ -192,33 +228,19 @@ def system(
 
 
 def drop_resends(
-    spark: SparkSession,
-    *,
-    topic: str,
-    output: str,
-    checkpoint: str,
-    horizon: timedelta | None = None,
-    every: timedelta = POLL_EVERY,
-    once: bool = False,
+    spark: SparkSession, *, topic: str, output: str, checkpoint: str, every: timedelta = POLL_EVERY, once: bool = False
 ) -> StreamingQuery:
     """Store each distinct tick once."""
     table = resends.distinct_ticks_table(spark, output)
-    return resends.start_dropping_resends(_messages(spark, topic), table, checkpoint, None if once else every, horizon)
+    return resends.start_dropping_resends(_messages(spark, topic), table, checkpoint, None if once else every)
 
 
 def minute_trend(
-    spark: SparkSession,
-    *,
-    topic: str,
-    output: str,
-    checkpoint: str,
-    horizon: timedelta | None = None,
-    every: timedelta = POLL_EVERY,
-    once: bool = False,
+    spark: SparkSession, *, topic: str, output: str, checkpoint: str, every: timedelta = POLL_EVERY, once: bool = False
 ) -> StreamingQuery:
     """Keep a table of each series' minute means."""
     table = aggregates.trend_table(spark, output)
-    return aggregates.start_minute_trend(_messages(spark, topic), table, checkpoint, None if once else every, horizon)
+    return aggregates.start_minute_trend(_messages(spark, topic), table, checkpoint, None if once else every)
 
 
 def indicators(
@@ -248,6 +270,8 @@ COMMANDS = (
     system,
     ingest,
     land,
+    land_in_flushes,
+    warm_start,
     batch_runs,
     serve,
     route,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -32,15 +34,6 @@ class Files:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
-    def holds_less_than(self, path: str, files: int, total_bytes: int) -> bool:
-        """Whether there are fewer files and bytes than that under ``path``. Listing stops at either limit."""
-        listing = self._system.listFiles(self._path(path), True)
-        while files > 0 and total_bytes > 0:
-            if not listing.hasNext():
-                return True
-            files, total_bytes = files - 1, total_bytes - listing.next().getLen()
-        return False
-
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
@@ -49,12 +42,9 @@ class Files:
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
-    def remove(self, folder: str) -> None:
-        """Delete a scratch folder that this run made."""
-        self._system.delete(self._path(folder), True)
-
-    def set_modified(self, path: str, epoch_millis: int) -> None:
-        self._system.setTimes(self._path(path), epoch_millis, -1)
+    def remove(self, path: str) -> None:
+        """Delete a scratch file or folder that this run made."""
+        self._system.delete(self._path(path), True)
 
     def read_text(self, path: str) -> str:
         """The content of a small file."""
@@ -71,3 +61,19 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def concatenate(self, parts: Sequence[str], target: str, first_byte: bytes, ending: bytes) -> None:
+        """Stream ``parts`` into a new file, with ``first_byte`` in place of their first and ``ending`` after them."""
+        output, is_at_start = self._system.create(self._path(target), False), True
+        try:
+            output.write(first_byte)
+            for part in parts:
+                stream = self._system.open(self._path(part))
+                try:
+                    is_at_start = is_at_start and stream.read() < 0
+                    stream.transferTo(output)
+                finally:
+                    stream.close()
+            output.write(ending)
+        finally:
+            output.close()

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import as_column
+from tickloom.functions.columns import any_of, as_column
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 MICROSECOND = timedelta(microseconds=1)
@@ -62,6 +62,21 @@ def is_among(day: Column | str, dates: Iterable[date | str]) -> Column:
     return as_column(day).isin([F.lit(str(each)).cast("date") for each in dates])
 
 
+def is_within(ts: Column | str, ranges: Sequence[tuple[int, int]]) -> Column:
+    """Whether ``ts`` lies in one of the closed ``ranges`` of epoch microseconds, in a form that reaches the scan."""
+    return any_of([as_column(ts).between(*(F.timestamp_micros(F.lit(end)) for end in ends)) for ends in ranges])
+
+
+def names_one_of(text: Column | str, dates: Iterable[date]) -> Column:
+    """Whether time text begins with one of ``dates``. Unlike a test of the parsed time, this reaches the scan."""
+    return any_of([as_column(text).between(f"{day}T", f"{day}U") for day in dates])
+
+
+def may_be_since(text: Column | str, moment: datetime) -> Column:
+    """False only for time text that is invalid or before ``moment``. Valid text sorts like time."""
+    return as_column(text) >= in_utc(moment).replace(microsecond=0, tzinfo=None).isoformat()
+
+
 def floor_time(ts: Column | str, step: timedelta) -> Column:
     """The start of the period that holds ``ts``, with periods of length ``step`` counted from the epoch."""
     micros = F.unix_micros(ts)

@@ -58,6 +58,6 @@ def compact_archive(archived: DataFrame, output: str, run_id: str) -> DataFrame:
 
 
 def republish(archived: DataFrame, roster: DataFrame, topic: Topic, as_of: datetime) -> None:
-    """Put every usable archived row on a topic as a tick message, with each series ordered by event time."""
+    """Put every usable archived row on a topic as a tick message, in bulk and by event time."""
     ticks = usable_ticks(archived).withColumns({"seq": F.unix_micros("ts"), "received_at": instant(as_of)})
-    topic.publish(encode(ticks, roster, instant(as_of)), run_name("republish", as_of))
+    topic.publish(encode(ticks, roster, instant(as_of)), run_name("republish", as_of), in_bulk=True)

@@ -9,24 +9,27 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import utc_date
+from tickloom.functions.times import instant, utc_date
 from tickloom.jobs.daily import merge_into_daily
 from tickloom.jobs.training import calibrate
-from tickloom.operators.adaptive import CHUNK_SIZE, is_accepted, run_filter
+from tickloom.operators.adaptive import ACCEPTED, CHUNK_SIZE, INCOMPLETE, REJECTED, is_accepted, run_filter
 from tickloom.operators.quality import tally_days, updated_counters
 from tickloom.operators.sigma import SigmaRule
 from tickloom.operators.summaries import summarise_days
-from tickloom.operators.ticks import is_calibration, with_event_time
+from tickloom.operators.ticks import is_calibration, usable_ticks, with_event_time
 from tickloom.scratch import materialize, pin, tidy_step
 from tickloom.session import side_by_side
-from tickloom.sources.stored_table import dates_in
+from tickloom.sources.landing_area import LandingArea
+from tickloom.sources.model_store import ModelStore
+from tickloom.sources.stored_table import StoredTable, dates_in
 from tickloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,15 +39,21 @@ _ONE_OFF = "backlog-"
 
 @dataclass(frozen=True)
 class BatchSettings:
-    """How a run filters."""
+    """How a run filters, and what it stores besides.
+
+    With ``tally_by``, a run counts its verdicts by that column in ``Warehouse.tallies``. A series whose id is
+    empty gets no daily summary, unless ``summarise_unnamed`` is set.
+    """
 
     rule: SigmaRule = SigmaRule()
     chunk_size: int = CHUNK_SIZE
+    tally_by: Literal["sensor_id", "file_name"] | None = None
+    summarise_unnamed: bool = False
 
 
 @dataclass(frozen=True)
 class Run:
-    """Landed ``rows`` with their event time, to be processed as of a time. They are read several times.
+    """Landed ``rows`` with their event time, to be processed as of a time. They are read twice.
 
     If they have a column ``is_learnt``, it marks those that the model was already trained on. Such rows
     are filtered like any other, but not pooled into the model a second time.
@@ -69,15 +78,20 @@ def update_counters(verdicts: DataFrame, warehouse: Warehouse, run_id: str) -> D
     return warehouse.counters.read(dates)
 
 
-def _is_finished(run: Run, warehouse: Warehouse) -> bool:
-    outputs = (warehouse.daily, warehouse.counters, warehouse.archive, warehouse.models)
-    return all(output.has(run.id) for output in outputs)
+def run_outputs(warehouse: Warehouse) -> tuple[StoredTable | ModelStore, ...]:
+    """The stores that every run writes to."""
+    return warehouse.daily, warehouse.counters, warehouse.archive, warehouse.models
+
+
+def is_finished(run_id: str, warehouse: Warehouse) -> bool:
+    """Whether all of a run's outputs are stored."""
+    return all(output.has(run_id) for output in run_outputs(warehouse))
 
 
 def _filter_and_learn(run: Run, warehouse: Warehouse, settings: BatchSettings) -> DataFrame:
     """Publish the model that the run ends with, and return its verdicts."""
     result = run_filter(
-        run.rows.drop("file_name"),
+        run.rows if settings.tally_by == "file_name" else run.rows.drop("file_name"),
         warehouse.models.current(before=run.id),
         rule=settings.rule,
         chunk_size=settings.chunk_size,
@@ -91,11 +105,14 @@ def _filter_and_learn(run: Run, warehouse: Warehouse, settings: BatchSettings) -
     return verdicts
 
 
-def _store(verdicts: DataFrame, run: Run, warehouse: Warehouse) -> None:
-    market = verdicts.where(is_accepted() & ~is_calibration())
+def _store(verdicts: DataFrame, run: Run, warehouse: Warehouse, settings: BatchSettings) -> None:
+    if settings.tally_by:
+        counts = (F.count_if(F.col("status") == status).alias(status) for status in (ACCEPTED, REJECTED, INCOMPLETE))
+        warehouse.tallies(settings.tally_by).append(verdicts.groupBy(settings.tally_by).agg(*counts), run.id)
+    market, daily = verdicts.where(is_accepted() & ~is_calibration()), warehouse.daily
     side_by_side(
         warehouse.spark,
-        lambda: merge_into_daily(summarise_days(market), warehouse.daily, run.id, run.as_of),
+        lambda: merge_into_daily(summarise_days(market), daily, run.id, run.as_of, settings.summarise_unnamed),
         lambda: update_counters(verdicts, warehouse, run.id),
         lambda: archive_accepted(verdicts, warehouse, run.id, run.as_of),
     )
@@ -110,41 +127,70 @@ def make_runs(runs: Iterable[Run], warehouse: Warehouse, settings: BatchSettings
     with tidy_step(warehouse.spark):
         unstored = []
         for run in runs:
-            if not _is_finished(run, warehouse):
+            if not is_finished(run.id, warehouse):
                 clean = partial(_filter_and_learn, run, warehouse, settings)
                 verdicts, *_ = side_by_side(warehouse.spark, clean, *unstored)
-                unstored = [partial(_store, verdicts, run, warehouse)]
+                unstored = [partial(_store, verdicts, run, warehouse, settings)]
         for store in unstored:
             store()
 
 
 def process_backlog(
-    landed: DataFrame, warehouse: Warehouse, as_of: datetime, settings: BatchSettings = BatchSettings()
+    landing: LandingArea,
+    warehouse: Warehouse,
+    as_of: datetime,
+    settings: BatchSettings = BatchSettings(),
+    *,
+    appeared_by: datetime | None = None,
+    is_learnt: Column | None = None,
 ) -> None:
-    """Make one run over the landing files that no run has taken. With none, nothing is written.
+    """Make one run over the landing files that no run has taken, and open no other. With none, nothing is written.
 
-    If the previous call was interrupted, its run is first finished on the same files, whatever has landed since.
+    Files that appeared after ``appeared_by`` are left for the next run. For ``is_learnt``, see ``Run``. If the
+    previous call was interrupted, its run is first finished on the same files, whatever has landed since.
     """
     ledger, interrupted = warehouse.ledger, warehouse.ledger.open_claim() or ""
+    is_in_time = F.col("appeared_at") <= instant(appeared_by) if appeared_by else None
     resumed = [interrupted] if interrupted.startswith(_ONE_OFF) else []
     for run_id in [*resumed, f"{_ONE_OFF}{uuid.uuid4().hex}"]:
-        with tidy_step(warehouse.spark):
-            rows = materialize(with_event_time(ledger.due(landed, run_id)))
-            if run_id not in resumed and rows.isEmpty():
-                log.info("no new landing files")
-                return
-            ledger.open(rows, run_id)
-            make_runs([Run(run_id, rows, as_of)], warehouse, settings)
-            ledger.close(run_id)
+        files = pin(ledger.due(landing.files(), run_id, is_in_time))
+        if run_id not in resumed and files.isEmpty():
+            log.info("no new landing files")
+            return
+        ledger.open(files, run_id)
+        rows = with_event_time(landing.read(files))
+        marked = rows if is_learnt is None else rows.withColumn("is_learnt", is_learnt)
+        make_runs([Run(run_id, marked, as_of)], warehouse, settings)
+        ledger.close(run_id)
 
 
 def cold_start(
-    landed: DataFrame, warehouse: Warehouse, as_of: datetime, settings: BatchSettings = BatchSettings()
+    landing: LandingArea, warehouse: Warehouse, as_of: datetime, settings: BatchSettings = BatchSettings()
 ) -> None:
     """Learn a first model from the warm-up ticks if there is none, then process the backlog with it.
 
-    After too short a warm-up the first model is empty, and every series starts unknown.
+    After too short a warm-up the first model is empty, and every series starts unknown. The first daily table has
+    every series, even one with an empty id.
     """
-    if not calibrate(landed, warehouse.models, as_of):
+    if not calibrate(usable_ticks(landing.read().where(is_calibration())), warehouse.models, as_of):
         warehouse.models.publish(warehouse.models.current(), "uncalibrated", as_of)
-    process_backlog(landed.withColumn("is_learnt", is_calibration()), warehouse, as_of, settings)
+    process_backlog(landing, warehouse, as_of, replace(settings, summarise_unnamed=True), is_learnt=is_calibration())
+
+
+def retire_landed(landing: LandingArea, warehouse: Warehouse, started_at: datetime) -> DataFrame:
+    """Make a run over the files that had appeared by ``started_at``, retire them, and account for every line.
+
+    A file is retired in the ledger once all that comes of it is stored. No later run opens it, and a retention job
+    may remove it; the library itself removes no input. Returns each file's ``state``, ``retired`` or ``waiting``,
+    and how many of its lines such runs have ``archived`` and ``discarded``, and how many are ``remaining``.
+    """
+    process_backlog(landing, warehouse, started_at, BatchSettings(tally_by="file_name"), appeared_by=started_at)
+    counts = warehouse.tallies("file_name").read()
+    retired = warehouse.ledger.retired().join(counts, "file_name", "left")
+    waiting = landing.read(pin(warehouse.ledger.unclaimed(landing.files()))).groupBy("file_name").count()
+    discarded = (F.col(REJECTED) + F.col(INCOMPLETE)).alias("discarded")
+    return (
+        retired.select("file_name", F.lit("retired").alias("state"), F.col(ACCEPTED).alias("archived"), discarded)
+        .unionByName(waiting.withColumnRenamed("count", "remaining"), allowMissingColumns=True)
+        .fillna({"state": "waiting", "archived": 0, "discarded": 0, "remaining": 0})
+    )

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.functions.times import format_time, instant, is_among, utc_date
+from tickloom.functions.times import format_time, instant, is_among, names_one_of, utc_date
 from tickloom.operators.adaptive import REJECTED, is_accepted, run_filter
 from tickloom.operators.feeds import merge_feeds
-from tickloom.operators.summaries import SUMMARY_COLUMNS, SUMMARY_KEY, merge_summaries, summarise_days
+from tickloom.operators.summaries import SUMMARY_COLUMNS, SUMMARY_KEY, is_named, merge_summaries, summarise_days
 from tickloom.operators.ticks import usable_ticks
 from tickloom.scratch import pin
 from tickloom.session import side_by_side
@@ -26,12 +26,17 @@ def _stamped(summaries: DataFrame, as_of: datetime) -> DataFrame:
     return summaries.withColumns({"processed_at": processed_at, "runs": F.lit(1).cast("bigint")})
 
 
-def merge_into_daily(summaries: DataFrame, daily: StoredTable, run_id: str, as_of: datetime) -> None:
-    """Merge a run's summaries into the daily table. Only the dates that it touches are read and rewritten."""
+def merge_into_daily(
+    summaries: DataFrame, daily: StoredTable, run_id: str, as_of: datetime, keep_unnamed: bool = False
+) -> None:
+    """Merge a run's summaries into the daily table. Only the dates that it touches are read and rewritten.
+
+    Summaries with an empty id are not stored, unless ``keep_unnamed`` is set.
+    """
     if daily.has(run_id):
         return
-    run = pin(_stamped(summaries, as_of))
-    daily.replace(merge_summaries(daily.read(dates_in(run, "summary_date")), run), run_id)
+    run = pin(_stamped(summaries if keep_unnamed else summaries.where(is_named()), as_of))
+    daily.replace(merge_summaries(daily.read(dates_in(run, "summary_date"), before=run_id), run), run_id)
 
 
 def rebuild_days(warehouse: Warehouse, as_of: datetime) -> DataFrame:
@@ -40,11 +45,11 @@ def rebuild_days(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     This undoes the approximations that merging run after run leaves. Returns the whole daily table, with
     ``rebuilt`` set on those dates.
     """
-    archived, event_date = usable_ticks(warehouse.archive.read()), F.to_date("ts")
-    touched = dates_in(archived.where(F.col("archive_date") == utc_date(as_of)), event_date)
+    touched = dates_in(usable_ticks(warehouse.archive.read([utc_date(as_of)])), F.to_date("ts"))
+    archived = warehouse.archive.read().where(names_one_of("time_text", touched))
     # Archived rows have no id. Numbering them, fixed by pinning, lets a flood of copies be shared among tasks.
     order = ["ts", "feed", "price", "copy"]
-    ticks = archived.where(is_among(event_date, touched)).withColumn("copy", F.monotonically_increasing_id())
+    ticks = usable_ticks(archived).withColumn("copy", F.monotonically_increasing_id())
     summaries = summarise_days(pin(ticks.select("sensor_id", *order)), order)
     warehouse.daily.replace(_stamped(summaries, as_of), run_name("rebuild", as_of))
     return warehouse.daily.read().select(*SUMMARY_COLUMNS, is_among("summary_date", touched).alias("rebuilt"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.times import is_among
 from tickloom.operators.messages import decode, rejects
 from tickloom.operators.serving import apply_writes, last_writes
 from tickloom.scratch import pin
@@ -24,10 +25,11 @@ def quarantine(messages: DataFrame, output: str, run_id: str) -> DataFrame:
 def load_serving(messages: DataFrame, serving: StoredTable, run_id: str) -> DataFrame:
     """Load ticks into the serving table unfiltered, rewriting only the dates that they fall on.
 
-    Returns the whole table, with the ``action`` that the load took on each row.
+    Returns the whole table as stored, with the ``action`` that the load took on each row.
     """
     no_band = F.lit(None).cast("double")
     writes = pin(last_writes(decode(messages))).withColumns({"ema_mean": no_band, "ema_variance": no_band})
-    touched = serving.read(dates_in(writes, F.to_date("ts")), before=run_id)
-    serving.replace(with_event_date(apply_writes(touched, writes)), run_id)
-    return apply_writes(serving.read(before=run_id), writes).select("sensor_id", "ts", "price", "action")
+    dates, annotated = dates_in(writes, F.to_date("ts")), serving.with_column("action string")
+    annotated.replace(with_event_date(apply_writes(serving.read(dates, before=run_id), writes)), run_id)
+    action = F.coalesce(F.when(is_among("event_date", dates), F.col("action")), F.lit("kept"))
+    return annotated.read().select("sensor_id", "ts", "price", action.alias("action"))

@@ -8,10 +8,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.adaptive import MIN_STREAK, final_streaks
+from tickloom.operators.adaptive import MIN_STREAK, final_streaks, run_filter
 from tickloom.operators.baselines import MODEL_COLUMNS, unmodelled_series
-from tickloom.operators.sigma import SigmaRule, with_baseline
-from tickloom.operators.ticks import is_calibration, union_history, usable_ticks
+from tickloom.operators.sigma import SigmaRule
+from tickloom.operators.ticks import union_history, usable_ticks, with_event_time
 from tickloom.operators.training import (
     LOOKBACK,
     MIN_COVERAGE,
@@ -61,9 +61,7 @@ def train_model(
     """
     trained = _train_if_covered(recent_ticks(landed, archived, as_of, lookback), min_coverage)
     if not trained.isEmpty():
-        run_id = run_name("train", as_of)
-        models.publish(trained, run_id, as_of)
-        models.export(run_id, TRAINED_DOCUMENT)
+        models.publish(trained, run_name("train", as_of), as_of, TRAINED_DOCUMENT)
     return trained.select("sensor_id", "n", "mean", "std_dev", "coverage_seconds")
 
 
@@ -93,11 +91,11 @@ def train_new_series(
     return series.select("sensor_id", "origin", "n", "mean", "variance")
 
 
-def calibrate(landed: DataFrame, models: ModelStore, as_of: datetime, min_coverage: timedelta = MIN_COVERAGE) -> bool:
-    """Publish a first model from the warm-up ticks, if there is none and they suffice. Tells whether there is one."""
+def calibrate(ticks: DataFrame, models: ModelStore, as_of: datetime, min_coverage: timedelta = MIN_COVERAGE) -> bool:
+    """Publish a first model from warm-up ``ticks``, if there is none and they suffice. Tells whether there is one."""
     if models.exists():
         return True
-    trained = _train_if_covered(usable_ticks(landed.where(is_calibration())), min_coverage)
+    trained = _train_if_covered(ticks, min_coverage)
     if trained.isEmpty():
         return False
     models.publish(trained, "calibrate", as_of)
@@ -119,20 +117,21 @@ def retrain_locked_out(
 ) -> DataFrame:
     """Move the baseline of each series that has left it for good, and keep all others.
 
-    Such a series ends in at least ``min_streak`` prices that the model rejects. Its new baseline is learnt
-    from them, without their own spikes. Returns the new baselines beside the ``old_mean``.
+    Such a series ends in at least ``min_streak`` prices that the learning filter rejects. Its new baseline is
+    learnt from them, without their own spikes. Returns the new baselines beside the ``old_mean``.
     """
     run_id = run_name("locked-out", as_of)
     model = models.current(before=run_id).select(*MODEL_COLUMNS)
-    ticks = with_baseline(usable_ticks(landed), model, only_known=True)
-    streaks = pin(final_streaks(ticks, ~rule.rejects(F.col("price"), F.col("baseline"))).select("sensor_id", "price"))
+    rows = with_event_time(landed).select("seq", "sensor_id", "ts", "price")
+    streaks = final_streaks(run_filter(rows, model, rule=rule))
     moved = clip_and_train(streaks, rule).withColumn("streak_ticks", F.col("n") + F.col("removed"))
     moved = moved.where(F.col("streak_ticks") >= min_streak)
     if not moved.isEmpty():
         baselines = moved.withColumn("variance", F.col("std_dev") ** 2).select(*MODEL_COLUMNS)
         models.publish(model.join(moved, "sensor_id", "left_anti").unionByName(baselines), run_id, as_of)
     old = model.select("sensor_id", F.col("mean").alias("old_mean"))
-    return moved.join(old, "sensor_id").select("sensor_id", "streak_ticks", "old_mean", "n", "mean", "std_dev")
+    compared = moved.join(old, "sensor_id", "left")
+    return compared.select("sensor_id", "streak_ticks", "old_mean", "n", "mean", "std_dev")
 
 
 def import_documents(files: DataFrame, output: str, run_id: str) -> DataFrame:

@@ -11,11 +11,13 @@ point the result is that of a single pass from start to end.
 
 from __future__ import annotations
 
+import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.moments import MOMENTS_TYPE, moments, moments_of, no_moments
@@ -23,7 +25,7 @@ from tickloom.functions.numbers import finite, is_finite, or_zero
 from tickloom.operators import recurrences
 from tickloom.operators.lookups import attach
 from tickloom.operators.sigma import SigmaRule, with_baseline
-from tickloom.operators.spans import EVENT_ORDER, SPANS_PER_PARTITION, Spans, split_series
+from tickloom.operators.spans import EVENT_ORDER, SPANS_PER_PARTITION, split_series
 from tickloom.operators.ticks import is_placed
 from tickloom.scratch import materialize, pin
 
@@ -37,23 +39,27 @@ MIN_BLOCK_ROWS = 500_000
 _CHUNK = ["sensor_id", "chunk_id"]
 _BLOCK = ["sensor_id", "block"]
 
+# Rows without a place in a series pass through the same sort, dealt over this many stand-in series.
+_STAND_INS = 1024
+
 
 def is_accepted() -> Column:
     """Whether a verdict keeps its row."""
     return F.col("status") == ACCEPTED
 
 
-def _in_chunks(spans: Spans, chunk_size: int) -> DataFrame:
+def _chunk_id(chunk_size: int) -> Column:
     if chunk_size < 1:
         raise ValueError("a chunk must hold at least one row")
-    return spans.with_position().withColumn("chunk_id", F.floor(F.col("position") / chunk_size)).drop("position")
+    return F.floor(F.col("position") / chunk_size)
 
 
 def chunk_moments(rows: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """Each chunk's extent and the moments of its finite prices. Rows without one still take up a place."""
     return (
-        _in_chunks(split_series(rows.where(is_placed()), EVENT_ORDER), chunk_size)
-        .groupBy(*_CHUNK)
+        split_series(rows.where(is_placed()), EVENT_ORDER)
+        .with_position()
+        .groupBy("sensor_id", _chunk_id(chunk_size).alias("chunk_id"))
         .agg(
             F.count("*").alias("chunk_rows"),
             F.min("ts").alias("first_ts"),
@@ -88,20 +94,27 @@ def run_filter(
     """Filter timed ``rows``, starting from ``model``. A series that it lacks starts from nothing.
 
     If ``learn_from`` is given, rows that do not meet it get a verdict but never reach the baseline.
+    ``rows`` is read twice, for a sample and to be numbered. All else works on the stored, numbered rows.
     """
-    spans = split_series(rows.where(is_placed()), order)
-    chunked = _in_chunks(spans, chunk_size)
+    # Unplaced rows get negative chunk numbers, which match no baseline and yet spread evenly in the join.
+    chunk_id = F.when(is_placed(), _chunk_id(chunk_size)).otherwise(-1 - F.col("position"))
+    stand_in = F.pmod(F.xxhash64(*order), F.lit(_STAND_INS)).cast("string")
+    series = F.when(is_placed(), F.concat(F.lit("="), "sensor_id")).otherwise(stand_in)
+    spans = split_series(rows.withColumn("series", series), order, keys=["series"])
+    chunked = spans.with_position(materialize).select(*rows.columns, chunk_id.alias("chunk_id"))
+
     lesson = finite("price") if learn_from is None else F.when(learn_from, finite("price"))
     # Sorting a chunk's prices makes their sum independent of the order in which a shuffle delivers them.
-    chunks = chunked.groupBy(*_CHUNK).agg(F.sort_array(F.collect_list(lesson)).alias("prices"))
+    chunks = chunked.where("chunk_id >= 0").groupBy(*_CHUNK).agg(F.sort_array(F.collect_list(lesson)).alias("prices"))
 
     min_block_rows = int(rows.sparkSession.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS)))
     block_chunks = max(SPANS_PER_PARTITION * spans.span_rows, min_block_rows, chunk_size) // chunk_size
-    blocks = _in_blocks(chunks, model, block_chunks)
     if spans.longest_series > block_chunks * chunk_size:
-        blocks = _with_settled_starts(pin(blocks), rule)
+        blocks = _with_settled_starts(pin(_in_blocks(chunks, model, block_chunks)), rule)
+    else:
+        blocks = _in_blocks(chunks, model, sys.maxsize)
     baselines = pin(_learn(blocks, rule).select(*_CHUNK, "before", "after"))
-    return FilterRun(_verdicts(rows, chunked, baselines, rule), _model_after(model, baselines))
+    return FilterRun(_verdicts(chunked, baselines, rule), _model_after(model, baselines))
 
 
 def _in_blocks(chunks: DataFrame, model: DataFrame, block_chunks: int) -> DataFrame:
@@ -135,6 +148,8 @@ def _with_settled_starts(blocks: DataFrame, rule: SigmaRule) -> DataFrame:
     Each pass runs the blocks whose start has changed. It settles at least one more block per series, so
     the loop ends; as a baseline moves less and less, most blocks settle together. Blocks are several
     spans long, so ``MAX_SPANS`` also bounds the one-row-per-block frames broadcast here.
+
+    The passes read a copy of just the unsettled blocks, which is renewed whenever those have halved.
     """
     openers = blocks.where("opens_block").select(*_BLOCK, "start")
     long_series = openers.where(F.col("block") == 1).select("sensor_id")
@@ -144,9 +159,14 @@ def _with_settled_starts(blocks: DataFrame, rule: SigmaRule) -> DataFrame:
         )
     )
     schema = f"sensor_id string, block bigint, gained {MOMENTS_TYPE}, start {MOMENTS_TYPE}, is_stale boolean"
-    while not (stale := starts.where("is_stale").select(*_BLOCK, "start")).isEmpty():
+    follows_stale = F.max("is_stale").over(Window.partitionBy("sensor_id").orderBy("block"))
+    at_hand, n_at_hand = blocks.drop("start"), math.inf
+    while n_unsettled := (unsettled := starts.withColumn("is_stale", follows_stale).where("is_stale")).count():
+        if 2 * n_unsettled <= n_at_hand:
+            at_hand, n_at_hand = pin(at_hand.join(F.broadcast(unsettled), _BLOCK, "left_semi")), n_unsettled
+        stale = starts.where("is_stale").select(*_BLOCK, "start")
         rerun = (
-            _learn(blocks.drop("start").join(F.broadcast(stale), _BLOCK), rule)
+            _learn(at_hand.join(F.broadcast(stale), _BLOCK), rule)
             .groupBy(*_BLOCK)
             .agg(F.max_by("gained", "chunk_id").alias("gained"), F.min_by("before", "chunk_id").alias("start"))
         )
@@ -156,15 +176,14 @@ def _with_settled_starts(blocks: DataFrame, rule: SigmaRule) -> DataFrame:
     return blocks.join(settled, _BLOCK, "left").withColumn("start", F.coalesce("settled", "start")).drop("settled")
 
 
-def _verdicts(rows: DataFrame, chunked: DataFrame, baselines: DataFrame, rule: SigmaRule) -> DataFrame:
+def _verdicts(chunked: DataFrame, baselines: DataFrame, rule: SigmaRule) -> DataFrame:
     status = (
-        F.when(~is_finite("price"), INCOMPLETE)
+        F.when((F.col("chunk_id") < 0) | ~is_finite("price"), INCOMPLETE)
         .when(rule.rejects(F.col("price"), F.col("before")), REJECTED)
         .otherwise(ACCEPTED)
     )
-    placed = chunked.join(baselines, _CHUNK, "left").select(*rows.columns, "chunk_id", status.alias("status"))
-    unplaced = rows.where(~is_placed()).withColumn("status", F.lit(INCOMPLETE))
-    return placed.unionByName(unplaced, allowMissingColumns=True)
+    judged = chunked.join(baselines, _CHUNK, "left").select(*chunked.columns, status.alias("status"))
+    return judged.withColumn("chunk_id", F.when(F.col("chunk_id") >= 0, F.col("chunk_id")))
 
 
 def _model_after(model: DataFrame, baselines: DataFrame) -> DataFrame:
@@ -177,12 +196,13 @@ def _model_after(model: DataFrame, baselines: DataFrame) -> DataFrame:
     )
 
 
-def final_streaks(ticks: DataFrame, is_kept: Column) -> DataFrame:
-    """The ticks that follow the last one of their series for which ``is_kept`` holds, or all if there is none."""
-    place = F.struct(*EVENT_ORDER)
-    last_kept = ticks.where(is_kept).groupBy("sensor_id").agg(F.max(place).alias("last_kept"))
+def final_streaks(run: FilterRun) -> DataFrame:
+    """The rejected ticks that follow the last accepted one of their series, or all if there is none."""
+    complete = run.verdicts.where(F.col("status") != INCOMPLETE)
+    ticks, place = materialize(complete.select("sensor_id", *EVENT_ORDER, "price", "status")), F.struct(*EVENT_ORDER)
+    last_kept = ticks.where(is_accepted()).groupBy("sensor_id").agg(F.max(place).alias("last_kept"))
     is_later = F.coalesce(place > F.col("last_kept"), F.lit(True))
-    return attach(ticks.where(~is_kept), last_kept).where(is_later).drop("last_kept")
+    return attach(ticks.where(~is_accepted()), last_kept).where(is_later).drop("last_kept")
 
 
 def locked_out_series(run: FilterRun, min_streak: int = MIN_STREAK) -> DataFrame:
@@ -190,9 +210,8 @@ def locked_out_series(run: FilterRun, min_streak: int = MIN_STREAK) -> DataFrame
 
     Rejected prices never reach the baseline, so a series that has moved for good stays shut out until it is retrained.
     """
-    complete = run.verdicts.where(F.col("status") != INCOMPLETE).select("sensor_id", *EVENT_ORDER, "price", "status")
     return (
-        final_streaks(materialize(complete), is_accepted())
+        final_streaks(run)
         .groupBy("sensor_id")
         .agg(F.count("*").alias("streak_ticks"), F.min("ts").alias("locked_since"), F.avg("price").alias("streak_mean"))
         .where(F.col("streak_ticks") >= min_streak)

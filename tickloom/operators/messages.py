@@ -106,5 +106,5 @@ def landing_lines(messages: DataFrame, ready_at: datetime | None) -> DataFrame:
     one_line = F.trim(F.translate("body", "\r\n\t", "   "))
     own_fields = F.nullif(F.trim(F.substring(one_line, 2, F.length(one_line) - 2)), F.lit(""))
     line = F.concat(F.lit("{"), F.concat_ws(",", own_fields, F.substr(added, F.lit(2))))
-    parsed = with_document(messages, "body", "is_calibration string")
-    return parsed.where(F.col("document").isNotNull()).select(line.alias("line"))
+    objects = with_document(messages, "body", "is_calibration string").where(F.col("document").isNotNull())
+    return objects.select("seq", "received_at", in_warm_up(ready_at).alias("is_warm_up"), line.alias("line"))

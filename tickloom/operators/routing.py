@@ -11,13 +11,13 @@ Every message gets one route:
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import or_zero
-from tickloom.functions.times import elapsed_millis, instant
+from tickloom.functions.times import elapsed_millis, floor_time, instant
 from tickloom.operators.lookups import attach
 from tickloom.operators.messages import inspect
 from tickloom.operators.moving_band import BandSettings, track_band
@@ -26,6 +26,7 @@ from tickloom.operators.ticks import in_warm_up
 from tickloom.scratch import pin
 
 HOLD_LIMIT = 1000
+REPORT_EVERY = timedelta(seconds=30)
 INVALID, SKIPPED, DIRECT, HELD, RELEASED, OVERFLOW = "invalid", "skipped", "direct", "held", "released", "overflow"
 STREAM_ORDER = ("received_at", "seq")
 ROUTED_COLUMNS = ["seq", "received_at", "sensor_id", "ts", "price", "route", "released_at"]
@@ -37,9 +38,9 @@ def is_admitted() -> Column:
 
 
 def route_messages(
-    messages: DataFrame, series: DataFrame, ready_at: datetime | None, hold_limit: int = HOLD_LIMIT
+    messages: DataFrame, series: DataFrame, ready_at: datetime | None, hold_limit: int | None = HOLD_LIMIT
 ) -> DataFrame:
-    """Route each message. ``ready_at`` is when the first model of all was written.
+    """Route each message. ``ready_at`` is when the first model of all was written. Without a limit, none overflows.
 
     ``series`` holds what is known per series: ``modelled_at``, the time of its first model entry or null,
     and ``waited``, the number of its earlier ticks that were given a place to wait.
@@ -54,12 +55,11 @@ def route_messages(
             "seq", "received_at", "sensor_id", "ts", "price", "modelled_at", "waited", at_once.alias("route")
         )
     )
-    after_waiting = (
-        F.when(or_zero("waited") + F.col("position") >= hold_limit, OVERFLOW)
-        .when(modelled_at.isNull(), HELD)
-        .otherwise(RELEASED)
-    )
-    waiting = split_series(sorted_out.where(route.isNull()), STREAM_ORDER).with_position()
+    after_waiting = F.when(modelled_at.isNull(), HELD).otherwise(RELEASED)
+    waiting = sorted_out.where(route.isNull())
+    if hold_limit is not None:
+        waiting = split_series(waiting, STREAM_ORDER).with_position(pin)
+        after_waiting = F.when(or_zero("waited") + F.col("position") >= hold_limit, OVERFLOW).otherwise(after_waiting)
     return (
         sorted_out.where(route.isNotNull())
         .unionByName(waiting.withColumn("route", after_waiting).drop("position"))
@@ -107,17 +107,46 @@ def live_status(routed: DataFrame, seeds: DataFrame, settings: BandSettings = Ba
     }
     per_series = outcomes.groupBy("sensor_id").agg(*(count.alias(name) for name, count in counts.items()))
     overall = per_series.agg(*(or_zero(F.sum(name)).alias(name) for name in counts))
-    accepted, tested = F.col("accepted"), F.col("tested")
+    return _with_rate(_by_band(per_series.unionByName(overall, allowMissingColumns=True), "sensor_id"))
+
+
+def _by_band(counts: DataFrame, key: str) -> DataFrame:
+    bands = counts.unpivot([key, "tested", "buffered", "overflow"], ["pre", "post"], "band", "accepted")
+    filtered = (F.col("tested") - F.col("accepted")).alias("filtered")
+    return bands.select("band", key, "accepted", filtered, "buffered", "overflow")
+
+
+def _with_rate(counts: DataFrame) -> DataFrame:
+    accepted = F.col("accepted")
+    return counts.withColumn("accept_pct", F.try_divide(100 * accepted, accepted + F.col("filtered")))
+
+
+def status_changes(arrivals: DataFrame, tracked: DataFrame, every: timedelta = REPORT_EVERY) -> DataFrame:
+    """By how much routed ``arrivals`` and ``tracked`` ticks change each count, per period ending at ``report_at``.
+
+    A tick enters the buffer or overflows when it is received. It is tested then too, or else when it is released.
+    """
+    route, was_released = F.col("route"), F.col("released_at").isNotNull()
+    turned_away = arrivals.where(route.isin(HELD, RELEASED, OVERFLOW)).select("received_at", "route")
+    tested = tracked.select("received_at", "released_at", "pre_ok", "post_ok")
+    period_start = floor_time(F.coalesce("released_at", "received_at"), every)
+    report_at = period_start + F.make_dt_interval(secs=F.lit(every.total_seconds()))
     return (
-        per_series.unionByName(overall, allowMissingColumns=True)
-        .unpivot(["sensor_id", "tested", "buffered", "overflow"], ["pre", "post"], "band", "accepted")
-        .select(
-            "band",
-            "sensor_id",
-            "accepted",
-            (tested - accepted).alias("filtered"),
-            "buffered",
-            "overflow",
-            F.try_divide(100 * accepted, tested).alias("accept_pct"),
+        turned_away.unionByName(tested, allowMissingColumns=True)
+        .groupBy(report_at.alias("report_at"))
+        .agg(
+            F.count("pre_ok").alias("tested"),
+            F.count_if("pre_ok").alias("pre"),
+            F.count_if("post_ok").alias("post"),
+            (F.count_if(route != OVERFLOW) - F.count_if(was_released)).alias("buffered"),
+            F.count_if(route == OVERFLOW).alias("overflow"),
         )
     )
+
+
+def status_reports(changes: DataFrame) -> DataFrame:
+    """Each band's running totals at every ``report_at``. The window holds one row per period of the calendar."""
+    counts = ["accepted", "filtered", "buffered", "overflow"]
+    so_far = Window.partitionBy("band").orderBy("report_at")
+    periods = _by_band(changes, "report_at").groupBy("band", "report_at")
+    return _with_rate(periods.agg(*(F.sum(F.sum(name)).over(so_far).alias(name) for name in counts)))

@@ -1,19 +1,23 @@
-"""What the dashboard makes of the daily table."""
+"""What the dashboard makes of the daily table, and whether its labels foretell anything."""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.functions.numbers import finite, is_finite, or_zero
-from tickloom.operators.indicators import rsi_signal
+from tickloom.functions.times import MICROSECOND
+from tickloom.operators.indicators import Momentum, Rsi, lookback_of, rsi_signal
 from tickloom.operators.lookups import with_display_name
+from tickloom.operators.spans import EVENT_ORDER, over_recent_rows, split_series
 from tickloom.operators.summaries import is_named
+from tickloom.scratch import materialize
 
 MOVERS_PER_DAY = 10
+OUTCOME_AFTER = timedelta(minutes=5)
 
 
 def look_up_day(roster: DataFrame, summaries: DataFrame, day: date) -> DataFrame:
@@ -58,3 +62,57 @@ def top_movers(summaries: DataFrame, roster: DataFrame, places: int = MOVERS_PER
     return with_display_name(movers, roster).select(
         "summary_date", "direction", "place", "sensor_id", "display_name", "daily_change_pct"
     )
+
+
+def _labelled_ticks(ticks: DataFrame) -> DataFrame:
+    """The ticks with their ``rsi`` and ``momentum`` labels, which are null while the RSI's frame is short."""
+    rsi, momentum = Rsi(), Momentum()
+
+    def add_labels(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        has_full_frame = F.lag("price", rsi.ticks - 1).over(window).isNotNull()
+        labels = {
+            "rsi": F.when(has_full_frame, F.coalesce(rsi_signal(F.round("rsi", 6)), F.lit("neutral"))),
+            "momentum": F.when(has_full_frame, _sign_label(F.col("momentum"))),
+        }
+        return rsi.add_to(momentum.add_to(rows, window), window).withColumns(labels)
+
+    labelled = over_recent_rows(ticks, add_labels, rows=lookback_of([rsi, momentum]), order=EVENT_ORDER)
+    return labelled.select("sensor_id", *EVENT_ORDER, "price", "rsi", "momentum")
+
+
+def _with_outcomes(ticks: DataFrame, after: timedelta) -> DataFrame:
+    """The ticks that have an ``outcome``: the price of their series' first tick that is at least ``after`` later.
+
+    Each tick also asks a question at that later time. Going backwards through both, a question's answer is the
+    last tick passed, which one value per span hands on.
+    """
+    asked = ticks.withColumn("is_question", F.explode(F.lit([False, True])))
+    moment = F.unix_micros("ts") + F.when(F.col("is_question"), after // MICROSECOND).otherwise(0)
+    events = asked.withColumns({"time_back": -moment, "seq_back": F.bitwise_not("seq")})
+    spans = split_series(events, ["time_back", "is_question", "seq_back"])
+    answer = F.max(F.when(~F.col("is_question"), F.struct("time_back", "seq_back", "price")))
+    so_far = spans.window.rowsBetween(Window.unboundedPreceding, 0)
+    outcome = F.coalesce(answer.over(so_far), "carried")["price"]
+    answered = spans.carry(spans.rows, answer, F.max).withColumn("outcome", outcome)
+    return answered.where("is_question AND outcome IS NOT NULL").select(*ticks.columns, "outcome")
+
+
+def backtest_signals(ticks: DataFrame, after: timedelta = OUTCOME_AFTER) -> DataFrame:
+    """Per series, indicator and label: how often the price ``rose`` and ``fell`` by the first tick ``after`` later.
+
+    ``hit_pct`` is the share of ``signals`` that moved the labelled way; a neutral label has none.
+    """
+    price, outcome, label = F.col("price"), F.col("outcome"), F.col("label")
+    hits = F.when(label == "positive", F.col("rose")).when(label == "negative", F.col("fell"))
+    return (
+        _with_outcomes(materialize(_labelled_ticks(ticks)), after)
+        .unpivot(["sensor_id", "price", "outcome"], ["rsi", "momentum"], "indicator", "label")
+        .where(label.isNotNull())
+        .groupBy("sensor_id", "indicator", "label")
+        .agg(
+            F.count("*").alias("signals"),
+            F.count_if(outcome > price).alias("rose"),
+            F.count_if(outcome < price).alias("fell"),
+        )
+        .withColumn("hit_pct", 100 * hits / F.col("signals"))
+    )

@@ -41,7 +41,10 @@ OVERLAP_SHARE = 0.1
 
 @dataclass(frozen=True)
 class Spans:
-    """Rows with a ``span`` column: 0, 1, 2, ... along a series that was cut, and null in any other."""
+    """Rows with a ``span`` column: 0, 1, 2, ... along a series that was cut, and null in any other.
+
+    ``longest_series`` is an estimate.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
@@ -76,10 +79,14 @@ class Spans:
         )
         return frame.join(F.broadcast(pin(carried)), self.group, "left").select(*frame.columns, "carried")
 
-    def with_position(self) -> DataFrame:
-        """The rows with ``position``, their place in the whole series counted from 0."""
-        position = or_zero("carried").cast("bigint") + F.row_number().over(self.window) - 1
-        return self.carry(self.rows, F.count("*"), F.sum).withColumn("position", position).drop("carried", "span")
+    def with_position(self, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows with ``position``, their place in the whole series counted from 0.
+
+        ``keep`` may store the rows once they are sorted, so that nothing has to read or sort the source again.
+        """
+        numbered = keep(self.rows.withColumn("position", F.row_number().over(self.window)))
+        position = or_zero("carried").cast("bigint") + F.col("position") - 1
+        return self.carry(numbered, F.count("*"), F.sum).withColumn("position", position).drop("carried", "span")
 
     def in_blocks(self, run_up: int) -> DataFrame:
         """The rows as contiguous, ordered blocks within partitions, ready for one pass of ``mapInArrow``.
@@ -110,21 +117,24 @@ class Spans:
 
 
 def split_series(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = SERIES, overlap: int = 0) -> Spans:
-    """Measure the series in ``rows`` and cut the long ones along ``order``.
+    """Cut the long series in ``rows`` along ``order``. One sampling pass gives both their sizes and the cuts.
 
     With an ``overlap``, every span starts with copies of at least that many of the rows before it, and a
     column ``is_context`` marks the copies. If no series is long enough to hold up a stage, nothing is cut
     and the rest of the plan is a plain window per series.
     """
     conf = rows.sparkSession.conf
-    total, longest = rows.groupBy(*keys).count().agg(or_zero(F.sum("count")), or_zero(F.max("count"))).first()
-    wanted_spans = min(SPANS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), MAX_SPANS)
     samples = max(SAMPLES_PER_SPAN, math.ceil(overlap / OVERLAP_SHARE))
-    span_rows = max(total // wanted_spans, int(conf.get(MIN_SPAN_ROWS_SETTING, str(MIN_SPAN_ROWS))), samples)
+    min_rows = max(int(conf.get(MIN_SPAN_ROWS_SETTING, str(MIN_SPAN_ROWS))), samples)
+    sample = pin(rows.select(*keys, F.struct(*order).alias("place")).sample(samples / min_rows, seed=0))
+    sampled = sample.groupBy(*keys).count().agg(or_zero(F.sum("count")), or_zero(F.max("count"))).first()
+    total, longest = (count * min_rows // samples for count in sampled)
+    wanted_spans = min(SPANS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), MAX_SPANS)
+    span_rows = max(total // wanted_spans, min_rows)
 
     is_split = longest > 2 * span_rows
     if is_split:
-        marks = pin(_sample_marks(rows, order, keys, samples / span_rows, samples, overlap))
+        marks = pin(_marks_from(sample.sample(min_rows / span_rows, seed=1), keys, samples, overlap))
         spanned = _assign_spans(rows.join(F.broadcast(marks), list(keys), "left"), order, 4 * longest // span_rows)
     else:
         spanned = rows.withColumns({"span": F.lit(None).cast("int"), "is_context": F.lit(False)})
@@ -132,9 +142,7 @@ def split_series(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = SE
     return Spans(spanned.select(*rows.columns, *added), keys, order, span_rows, longest, is_split)
 
 
-def _sample_marks(
-    rows: DataFrame, order: Sequence[str], keys: Sequence[str], fraction: float, samples: int, overlap: int
-) -> DataFrame:
+def _marks_from(sample: DataFrame, keys: Sequence[str], samples: int, overlap: int) -> DataFrame:
     """Per long series, the ascending ``marks``: where the overlap before each cut begins, and the cut itself.
 
     There is a cut after every ``samples`` sampled rows. Its overlap begins ``overlap`` sampled rows earlier,
@@ -142,9 +150,7 @@ def _sample_marks(
     """
     along = Window.partitionBy(*keys).orderBy("place")
     return (
-        rows.select(*keys, F.struct(*order).alias("place"))
-        .sample(fraction, seed=0)
-        .distinct()
+        sample.distinct()
         .withColumns({"before": F.row_number().over(along) - 1, "earlier": F.lag("place", overlap).over(along)})
         .where(F.col("before") >= samples)
         .groupBy(*keys, F.floor(F.col("before") / samples))

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.functions.numbers import finite, is_finite, or_zero, percent_change, sample_variance, weighted_mean
+from tickloom.functions.times import parse_time
 from tickloom.operators.indicators import STANDARD_INDICATORS, Indicator, with_indicators
+from tickloom.operators.lookups import attach
 from tickloom.operators.spans import EVENT_ORDER
 
 SUMMARY_KEY = ["sensor_id", "summary_date"]
@@ -33,6 +35,16 @@ def with_daily_change(days: DataFrame) -> DataFrame:
     )
 
 
+def _price_figures(place: Column | str) -> list[Column]:
+    return [
+        F.min_by("price", place).alias("open_price"),
+        F.max_by("price", place).alias("close_price"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.avg("price").alias("mean_price"),
+    ]
+
+
 def summarise_days(
     ticks: DataFrame, order: Sequence[str] = EVENT_ORDER, indicators: Sequence[Indicator] = STANDARD_INDICATORS
 ) -> DataFrame:
@@ -46,11 +58,7 @@ def summarise_days(
         with_indicators(dated, indicators, order=order, keys=SUMMARY_KEY)
         .groupBy(*SUMMARY_KEY)
         .agg(
-            F.min_by("price", place).alias("open_price"),
-            F.max_by("price", place).alias("close_price"),
-            F.min("price").alias("min_price"),
-            F.max("price").alias("max_price"),
-            F.avg("price").alias("mean_price"),
+            *_price_figures(place),
             F.when(count > 1, F.sqrt(sample_variance("price"))).alias("volatility"),
             count.alias("tick_count"),
             F.avg("rsi").alias("avg_rsi"),
@@ -74,6 +82,22 @@ def repair_summaries(stored: DataFrame) -> DataFrame:
     )
 
 
+def _merged_prices(old: Column, new: Column) -> dict[str, Column]:
+    """How a day's prices change when ``new`` ticks follow the ``old``."""
+    return {
+        "open_price": F.coalesce(old["open_price"], new["open_price"]),
+        "close_price": new["close_price"],
+        "min_price": F.least(old["min_price"], new["min_price"]),
+        "max_price": F.greatest(old["max_price"], new["max_price"]),
+        "mean_price": weighted_mean(old["mean_price"], old["tick_count"], new["mean_price"], new["tick_count"]),
+        "tick_count": old["tick_count"] + new["tick_count"],
+    }
+
+
+def _either_or_merged(old: Column, new: Column, merged: Column) -> Column:
+    return F.when(old.isNull(), new).when(new.isNull(), old).otherwise(merged).alias("day")
+
+
 def merge_summaries(stored: DataFrame, run: DataFrame) -> DataFrame:
     """Merge one run's summaries into the stored ones. Both sides also have ``runs`` and ``processed_at``.
 
@@ -88,21 +112,38 @@ def merge_summaries(stored: DataFrame, run: DataFrame) -> DataFrame:
         .join(run.select(*SUMMARY_KEY, F.struct(*values).alias("new")), SUMMARY_KEY, "full")
     )
     old, new = F.col("old"), F.col("new")
-    opening = F.coalesce(old["open_price"], new["open_price"])
-    rules = {
-        "open_price": opening,
-        "min_price": F.least(old["min_price"], new["min_price"]),
-        "max_price": F.greatest(old["max_price"], new["max_price"]),
-        "daily_change": new["close_price"] - opening,
-        "daily_change_pct": F.coalesce(percent_change(new["close_price"], opening), new["daily_change_pct"]),
-        "tick_count": old["tick_count"] + new["tick_count"],
-        "runs": old["runs"] + new["runs"],
-    }
-    for name in ("mean_price", "volatility", "avg_rsi", "avg_momentum"):
+    rules = _merged_prices(old, new)
+    opening, closing = rules["open_price"], rules["close_price"]
+    rules["daily_change"] = closing - opening
+    rules["daily_change_pct"] = F.coalesce(percent_change(closing, opening), new["daily_change_pct"])
+    rules["runs"] = old["runs"] + new["runs"]
+    for name in ("volatility", "avg_rsi", "avg_momentum"):
         rules[name] = weighted_mean(old[name], old["tick_count"], new[name], new["tick_count"])
     both = F.struct(*(rules.get(name, new[name]).alias(name) for name in values))
-    merged = F.when(old.isNull(), new).when(new.isNull(), old).otherwise(both)
-    return pairs.select(*SUMMARY_KEY, merged.alias("day")).select(*SUMMARY_KEY, "day.*")
+    return pairs.select(*SUMMARY_KEY, _either_or_merged(old, new, both)).select(*SUMMARY_KEY, "day.*")
+
+
+def top_up_summaries(stored: DataFrame, served: DataFrame) -> DataFrame:
+    """Each day's prices as they stand now: its stored summary, merged with the served ticks that came after it.
+
+    Those are the ticks later than the summary's ``processed_at``, all ticks of a day without a summary, and none
+    if that time cannot be read. ``live_ticks`` counts them.
+    """
+    days = repair_summaries(stored)
+    cutoff = parse_time(F.regexp_extract("processed_at", r"(?s)^(.*)Z\z", 1))
+    cutoffs = days.select(*SUMMARY_KEY, cutoff.alias("cutoff"), F.lit(True).alias("is_stored"))
+    ticks = served.where(is_named() & is_finite("price")).select(
+        "sensor_id", F.to_date("ts").alias("summary_date"), "ts", F.col("price").cast("double")
+    )
+    fresh = attach(ticks, cutoffs, SUMMARY_KEY).where(F.isnull("is_stored") | (F.col("ts") > F.col("cutoff")))
+    figures = F.struct(*_price_figures("ts"), F.count("*").alias("tick_count"))
+    live = fresh.groupBy(*SUMMARY_KEY).agg(figures.alias("new"))
+
+    old, new = F.col("old"), F.col("new")
+    rules = _merged_prices(old, new)
+    day = _either_or_merged(old, new, F.struct(*(value.alias(name) for name, value in rules.items())))
+    pairs = days.select(*SUMMARY_KEY, F.struct(*rules).alias("old")).join(live, SUMMARY_KEY, "full")
+    return pairs.select("*", day).select(*SUMMARY_KEY, "day.*", or_zero(new["tick_count"]).alias("live_ticks"))
 
 
 def roll_up_weeks(stored: DataFrame) -> DataFrame:

@@ -10,13 +10,15 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import opaque
 from tickloom.functions.moments import moments
 from tickloom.functions.numbers import mean_of, or_zero, sample_variance
-from tickloom.functions.times import floor_time, instant, utc_date
+from tickloom.functions.times import floor_time, instant, may_be_since, utc_date
 from tickloom.operators.lookups import attach
 from tickloom.operators.sigma import SigmaRule, with_baseline
+from tickloom.operators.spans import split_series
 from tickloom.operators.ticks import union_history, usable_ticks
-from tickloom.scratch import materialize, pin
+from tickloom.scratch import materialize
 
 # How far back training looks, and how much time its ticks must span.
 LOOKBACK = timedelta(minutes=5)
@@ -43,7 +45,8 @@ def is_recent(ts: Column, as_of: datetime, lookback: timedelta) -> Column:
 def recent_ticks(landed: DataFrame, archived: DataFrame, as_of: datetime, lookback: timedelta = LOOKBACK) -> DataFrame:
     """The ticks in the training window, out of the landing area and the archive folder of the day of ``as_of``."""
     todays = archived.where(F.col("archive_date") == utc_date(as_of))
-    return usable_ticks(union_history(landed, todays)).where(is_recent(F.col("ts"), as_of, lookback))
+    history = union_history(landed, todays).where(may_be_since("time_text", as_of - lookback))
+    return usable_ticks(history).where(is_recent(F.col("ts"), as_of, lookback))
 
 
 def train(ticks: DataFrame) -> DataFrame:
@@ -60,6 +63,17 @@ def coverage_seconds(trained: DataFrame) -> int | None:
     return trained.agg(_whole_seconds_between(F.min("trained_from"), F.max("trained_to"))).first()[0]
 
 
+def once_covered(ticks: DataFrame, min_coverage: timedelta = MIN_COVERAGE) -> DataFrame:
+    """The ticks by whose receipt those received so far, over all series, span ``min_coverage`` of event time."""
+    spans = split_series(ticks.withColumn("all", opaque(F.lit(0))), ["received_at", "seq"], keys=["all"])
+    rows = spans.carry(spans.rows, F.min("ts"), F.min).withColumnRenamed("carried", "earliest")
+    rows = spans.carry(rows, F.max("ts"), F.max).withColumnRenamed("carried", "latest")
+    earliest = F.least("earliest", F.min("ts").over(spans.window))
+    latest = F.greatest("latest", F.max("ts").over(spans.window))
+    covered = rows.withColumn("seconds", _whole_seconds_between(earliest, latest))
+    return covered.where(F.col("seconds") >= min_coverage.total_seconds()).select(*ticks.columns)
+
+
 def coverage_report(
     landed: DataFrame,
     archived: DataFrame,
@@ -104,15 +118,15 @@ def clip_and_train(ticks: DataFrame, rule: SigmaRule = SigmaRule()) -> DataFrame
     """Baselines that spikes do not inflate: train, remove the outliers, and repeat until none is left.
 
     ``rounds`` counts the passes that removed something. A series is finished once its lowest and highest
-    price both pass, and its prices are then left out of all later passes. Every pass is a join and an
-    aggregation, so no series is ever gathered in one place.
+    price both pass. What is left of a series always lies between those two, so a pass hands on only one row
+    per series. Every pass is a join and an aggregation, so no series is ever gathered in one place.
     """
     price, baseline = F.col("price"), moments()
     has_outliers = F.coalesce(
         rule.rejects(F.col("lowest"), baseline) | rule.rejects(F.col("highest"), baseline), F.lit(False)
     )
     # A removed price stays behind as a null, so that it can still be counted.
-    prices = ticks.select("sensor_id", "price")
+    prices = every_price = materialize(ticks.select("sensor_id", "price"))
     finished = []
     for passes in count():
         trained = materialize(
@@ -127,8 +141,8 @@ def clip_and_train(ticks: DataFrame, rule: SigmaRule = SigmaRule()) -> DataFrame
         unfinished = trained.where(has_outliers)
         if unfinished.isEmpty():
             break
-        kept = F.when(~rule.rejects(price, F.col("baseline")), price)
-        prices = pin(with_baseline(prices, unfinished, only_known=True).select("sensor_id", kept.alias("price")))
+        kept = F.when(price.between(F.col("lowest"), F.col("highest")) & ~rule.rejects(price, baseline), price)
+        prices = attach(every_price, unfinished, only_known=True).select("sensor_id", kept.alias("price"))
     return reduce(DataFrame.unionByName, finished).select(
         "sensor_id", "rounds", "removed", "n", "mean", F.sqrt("variance").alias("std_dev")
     )

@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.numbers import or_zero
 from tickloom.functions.times import utc_date
 from tickloom.jobs.batch import archive_accepted, update_counters
 from tickloom.operators import adaptive, quality, sigma
@@ -23,8 +24,9 @@ def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_event_time(read_table(spark, data_dir, "landed_ticks"))
 
 
-def _filter_run(spark: SparkSession, data_dir: str) -> adaptive.FilterRun:
-    return adaptive.run_filter(_landed(spark, data_dir), current_model(spark, data_dir))
+def _filter_run(spark: SparkSession, data_dir: str, *more_columns: str) -> adaptive.FilterRun:
+    rows = _landed(spark, data_dir).select("seq", "sensor_id", "ts", "price", *more_columns)
+    return adaptive.run_filter(rows, current_model(spark, data_dir))
 
 
 def sigma_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,10 +51,12 @@ def adaptive_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adaptive_model(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Publish the model that the learning filter ends with, and return it."""
-    model = _filter_run(spark, data_dir).model
-    scratch_warehouse(spark).models.publish(model, run_name("batch", as_of), as_of)
-    return model.select("sensor_id", "n", "mean", "variance", F.sqrt("variance").alias("std_dev"), "added")
+    """Publish the model that the learning filter ends with, and return it as stored, with the ticks ``added``."""
+    models, run_id = scratch_warehouse(spark, adopt=data_dir).models, run_name("batch", as_of)
+    models.publish(_filter_run(spark, data_dir).model, run_id, as_of)
+    had = models.current(before=run_id).select("sensor_id", F.col("n").alias("had"))
+    figures = {"std_dev": F.sqrt("variance"), "added": F.col("n") - or_zero("had")}
+    return models.current().join(had, "sensor_id", "left").withColumns(figures).drop("written_at", "had")
 
 
 def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,15 +71,15 @@ def locked_out_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_clean_ticks(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Append the accepted ticks to the archive, and return the whole archive."""
-    warehouse = scratch_warehouse(spark, adopt=data_dir)
-    archive_accepted(_filter_run(spark, data_dir).verdicts, warehouse, run_name("batch", as_of), as_of)
+    warehouse, run = scratch_warehouse(spark, adopt=data_dir), _filter_run(spark, data_dir, "time_text", "feed")
+    archive_accepted(run.verdicts, warehouse, run_name("batch", as_of), as_of)
     return warehouse.archive.read()
 
 
 def quality_counters(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Update the daily counters with a run over the landing area, and return those of the dates that it touched."""
-    warehouse = scratch_warehouse(spark, adopt=data_dir)
-    return update_counters(_filter_run(spark, data_dir).verdicts, warehouse, run_name("batch", as_of))
+    run = _filter_run(spark, data_dir, "is_calibration", "landed_at")
+    return update_counters(run.verdicts, scratch_warehouse(spark, adopt=data_dir), run_name("batch", as_of))
 
 
 def read_counters(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

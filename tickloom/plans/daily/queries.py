@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.jobs.batch import cold_start, process_backlog
+from tickloom.jobs.batch import cold_start, process_backlog, retire_landed
 from tickloom.jobs.daily import backfill, merge_into_daily, rebuild_days
 from tickloom.operators import candles
 from tickloom.operators.summaries import SUMMARY_COLUMNS, repair_summaries, roll_up_weeks, summarise_days
@@ -14,11 +14,16 @@ from tickloom.operators.ticks import market_ticks
 from tickloom.plans import AS_OF
 from tickloom.schemas import column_names
 from tickloom.scratch import scratch_folder
-from tickloom.sources.inputs import find_table, read_table, read_tables, stream_table
+from tickloom.sources.inputs import find_location, read_table, read_tables, stream_table
 from tickloom.sources.journal import run_name
+from tickloom.sources.landing_area import LandingArea
 from tickloom.sources.warehouse import scratch_warehouse
 from tickloom.streaming.aggregates import CANDLE_SCHEMA, candle_table, start_daily_candles
-from tickloom.streaming.batch_runs import start_batch_runs
+from tickloom.streaming.batch_runs import run_by_period
+
+
+def _landing(spark: SparkSession, data_dir: str) -> LandingArea:
+    return LandingArea(spark, find_location(spark, data_dir, "landed_ticks"))
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,21 +61,26 @@ def backfill_from_feeds(spark: SparkSession, data_dir: str, as_of: datetime = AS
 def batch_summary_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Make one batch run over the whole landing area, and return the daily table."""
     warehouse = scratch_warehouse(spark, adopt=data_dir)
-    process_backlog(find_table(spark, data_dir, "landed_ticks"), warehouse, as_of)
+    process_backlog(_landing(spark, data_dir), warehouse, as_of)
     return repair_summaries(warehouse.daily.read()).select(*SUMMARY_COLUMNS)
 
 
 def cold_start_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Start from an empty warehouse: calibrate, work off the landing area, and return the first daily table."""
     warehouse = scratch_warehouse(spark)
-    cold_start(find_table(spark, data_dir, "landed_ticks"), warehouse, as_of)
+    cold_start(_landing(spark, data_dir), warehouse, as_of)
     return warehouse.daily.read().select(*SUMMARY_COLUMNS)
 
 
+def retire_landing_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Store and retire the landing files that had appeared by ``as_of``, and return what became of every line."""
+    return retire_landed(_landing(spark, data_dir), scratch_warehouse(spark, adopt=data_dir), as_of)
+
+
 def incremental_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landing area through one batch run per half day, and return the daily table with its run counts."""
-    warehouse, landed = scratch_warehouse(spark, adopt=data_dir), stream_table(spark, data_dir, "landed_ticks")
-    start_batch_runs(landed, warehouse, warehouse.checkpoint("batch_runs")).awaitTermination()
+    warehouse = scratch_warehouse(spark, adopt=data_dir)
+    run_by_period(_landing(spark, data_dir), warehouse, warehouse.checkpoint("batch_runs"))
     return repair_summaries(warehouse.daily.read()).select(*SUMMARY_COLUMNS, "runs")
 
 

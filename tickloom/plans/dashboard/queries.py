@@ -10,7 +10,7 @@ from tickloom.functions.times import utc_date
 from tickloom.jobs.dashboard import read_view, refresh_dashboard
 from tickloom.operators import serving, signals
 from tickloom.operators.serving import MINUTE_KEY
-from tickloom.operators.summaries import SUMMARY_KEY, is_named
+from tickloom.operators.summaries import SUMMARY_KEY, is_named, top_up_summaries
 from tickloom.plans import AS_OF
 from tickloom.scratch import scratch_folder
 from tickloom.sources.inputs import find_table, read_table, read_tables, stream_table
@@ -71,6 +71,11 @@ def daily_lookup(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
     return signals.look_up_day(*read_tables(spark, data_dir, "series_roster", "stored_summaries"), utc_date(as_of))
 
 
+def live_daily_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored daily summary, brought up to date with the ticks that were served after it."""
+    return top_up_summaries(*read_tables(spark, data_dir, "stored_summaries", "served_ticks"))
+
+
 def signal_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels of each daily summary's change, RSI and momentum."""
     labelled = signals.with_labels(read_table(spark, data_dir, "stored_summaries").where(is_named()))

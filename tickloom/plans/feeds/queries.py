@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from tickloom.operators import feeds
 from tickloom.operators.messages import with_fields
-from tickloom.operators.spans import ARRIVAL_ORDER
 from tickloom.scratch import scratch_folder
-from tickloom.sources.inputs import read_table
-from tickloom.sources.replay import replay_in_order
+from tickloom.sources.inputs import read_table, read_tables, stream_table
 from tickloom.sources.topic import FolderTopic
 from tickloom.streaming.ingest import start_ingest
 
@@ -59,9 +57,7 @@ def unmapped_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the payloads through ingest and return the fields of the published messages."""
-    payloads, symbols = _inputs(spark, data_dir)
-    roster, folder = read_table(spark, data_dir, "series_roster"), scratch_folder(spark, "ingest")
-    topic = FolderTopic(spark, f"{folder}/topic")
-    stream = replay_in_order(payloads, ARRIVAL_ORDER)
-    start_ingest(stream, symbols, roster, topic, f"{folder}/progress").awaitTermination()
+    lookups, folder = read_tables(spark, data_dir, "feed_symbols", "series_roster"), scratch_folder(spark, "ingest")
+    payloads, topic = stream_table(spark, data_dir, "feed_payloads"), FolderTopic(spark, f"{folder}/topic")
+    start_ingest(payloads, *lookups, topic, f"{folder}/progress").awaitTermination()
     return with_fields(topic.read()).drop("received_at", "body")

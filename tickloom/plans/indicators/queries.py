@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import indicators
-from tickloom.operators.spans import ARRIVAL_ORDER
+from tickloom.operators import indicators, signals
 from tickloom.operators.ticks import market_ticks
 from tickloom.scratch import scratch_folder
-from tickloom.sources.inputs import read_table
-from tickloom.sources.replay import replay_in_order
+from tickloom.sources.inputs import read_table, stream_table
 from tickloom.streaming.indicators import enriched_table, start_indicators
 
 
@@ -42,10 +40,15 @@ def rsi_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.rsi_episodes(_ticks(spark, data_dir))
 
 
+def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each series' price had moved the way of its RSI and momentum labels five minutes later."""
+    return signals.backtest_signals(_ticks(spark, data_dir))
+
+
 def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a table of ticks with their indicators, and return it."""
     folder = scratch_folder(spark, "enriched-ticks")
     table = enriched_table(spark, f"{folder}/table")
-    messages = replay_in_order(read_table(spark, data_dir, "tick_messages"), ARRIVAL_ORDER)
+    messages = stream_table(spark, data_dir, "tick_messages")
     start_indicators(messages, table, f"{folder}/progress").awaitTermination()
     return table.read()

@@ -10,26 +10,24 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import fetch_time, utc_date
 from tickloom.jobs.messages import load_serving
 from tickloom.operators import moving_band, routing
-from tickloom.operators.spans import ARRIVAL_ORDER
 from tickloom.plans import AS_OF
 from tickloom.plans.messages.queries import decode_ticks
 from tickloom.plans.models.queries import current_model
-from tickloom.sources.inputs import read_table, read_tables
-from tickloom.sources.replay import replay_in_order
+from tickloom.sources.inputs import find_location, read_table, read_tables, stream_table
+from tickloom.sources.landing_area import LandingArea
 from tickloom.sources.warehouse import scratch_warehouse
 from tickloom.streaming.gate import Gate, interleave, routes_table, start_routing
 from tickloom.streaming.live import alerts_table, start_alerts, start_live_serving
 from tickloom.streaming.system import System
+from tickloom.streaming.warm_start import run_from_documents
 
-# Recorded feeds are replayed as a warm-up of two hours, the rest of the first day, and all that follows.
-REPLAY_CUTS = [timedelta(hours=2), timedelta(days=1)]
-REPLAY_POLL = timedelta(milliseconds=100)
+# Recorded feeds are all there from the start, so the system's queries hardly need to pause for each other.
+RECORDED_POLL = timedelta(milliseconds=100)
 
 
-def _replayed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages and the model writes as one stream, in the order in which they happened."""
-    events = interleave(*read_tables(spark, data_dir, "tick_messages", "model_entries"))
-    return replay_in_order(events, routing.STREAM_ORDER)
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages and the model writes as one stream."""
+    return interleave(stream_table(spark, data_dir, "tick_messages"), stream_table(spark, data_dir, "model_entries"))
 
 
 def ema_seed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,28 +90,45 @@ def hold_and_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic and the model writes through the gate, and return every message's route."""
     warehouse = scratch_warehouse(spark)
     routes, checkpoint = routes_table(spark, f"{warehouse.root}/routes"), warehouse.checkpoint("routing")
-    start_routing(_replayed_events(spark, data_dir), routes, checkpoint).awaitTermination()
+    start_routing(_events(spark, data_dir), routes, checkpoint).awaitTermination()
     return routes.read().unionByName(Gate(spark, checkpoint).held().select(*routes.columns))
 
 
 def live_serving_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic and the model writes through the live job, and return the serving table."""
-    warehouse, events = scratch_warehouse(spark, adopt=data_dir), _replayed_events(spark, data_dir)
-    start_live_serving(events, warehouse.serving, warehouse.checkpoint("live")).awaitTermination()
+    warehouse, events = scratch_warehouse(spark, adopt=data_dir), _events(spark, data_dir)
+    start_live_serving(events, warehouse, warehouse.checkpoint("live")).awaitTermination()
     return warehouse.serving.read().drop("event_date")
 
 
+def stream_live_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live job, and return the counts and acceptance rate that it logged for every 30 seconds."""
+    warehouse, events = scratch_warehouse(spark), _events(spark, data_dir)
+    checkpoint = warehouse.checkpoint("live")
+    start_live_serving(events, warehouse, checkpoint, report_every=routing.REPORT_EVERY).awaitTermination()
+    return routing.status_reports(warehouse.live_counts.read())
+
+
+def warm_start_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Start the live job and a batch run from JSON model documents, and return the states that they end with."""
+    documents, messages = read_table(spark, data_dir, "model_files"), stream_table(spark, data_dir, "tick_messages")
+    landing = LandingArea(spark, find_location(spark, data_dir, "landed_ticks"))
+    return run_from_documents(documents, messages, landing, scratch_warehouse(spark), as_of)
+
+
 def stream_ema_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic through the moving band, and return the alerts raised."""
     warehouse = scratch_warehouse(spark, adopt=data_dir)
     table = alerts_table(spark, f"{warehouse.root}/alerts")
-    messages = replay_in_order(read_table(spark, data_dir, "tick_messages"), ARRIVAL_ORDER)
+    messages = stream_table(spark, data_dir, "tick_messages")
     start_alerts(messages, warehouse.models, table, warehouse.checkpoint("alerts")).awaitTermination()
     return table.read()
 
 
 def continuous_system_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole system from nothing on the recorded feeds, and return how far each series' ticks got."""
-    with System(scratch_warehouse(spark), REPLAY_POLL) as system:
-        system.replay(*read_tables(spark, data_dir, "feed_payloads", "feed_symbols", "series_roster"), REPLAY_CUTS)
+    payloads = stream_table(spark, data_dir, "feed_payloads")
+    with System(scratch_warehouse(spark), RECORDED_POLL) as system:
+        system.start(payloads, *read_tables(spark, data_dir, "feed_symbols", "series_roster"))
+        system.catch_up()
     return system.overview()

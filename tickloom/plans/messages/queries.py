@@ -12,15 +12,13 @@ from tickloom.jobs.archive import republish
 from tickloom.jobs.messages import quarantine
 from tickloom.operators import monitoring
 from tickloom.operators.messages import TICK_COLUMNS, decode, with_fields
-from tickloom.operators.spans import ARRIVAL_ORDER
 from tickloom.operators.ticks import is_calibration
 from tickloom.plans import AS_OF
 from tickloom.scratch import scratch_folder
 from tickloom.sources.inputs import read_optional, read_table, stream_table
-from tickloom.sources.replay import replay_in_order
 from tickloom.sources.topic import FolderTopic
 from tickloom.sources.warehouse import scratch_warehouse
-from tickloom.streaming.landing import start_landing
+from tickloom.streaming.landing import FlushedLanding, start_landing
 from tickloom.streaming.resends import distinct_ticks_table, start_dropping_resends
 
 
@@ -55,10 +53,18 @@ def landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.withColumns({"price": finite("price"), "is_calibration": is_calibration()})
 
 
+def stream_landing_flushes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into landing files that close at 5,000 lines or after three minutes, and return their log."""
+    warehouse = scratch_warehouse(spark, adopt=data_dir)
+    landing = FlushedLanding(spark, f"{warehouse.root}/landing", warehouse.checkpoint("landing"))
+    landing.start(stream_table(spark, data_dir, "tick_messages"), warehouse.models).awaitTermination()
+    return landing.log()
+
+
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a table that holds each distinct tick once, and return it."""
     folder = scratch_folder(spark, "distinct-ticks")
     table = distinct_ticks_table(spark, f"{folder}/table")
-    messages = replay_in_order(read_table(spark, data_dir, "tick_messages"), ARRIVAL_ORDER)
+    messages = stream_table(spark, data_dir, "tick_messages")
     start_dropping_resends(messages, table, f"{folder}/progress").awaitTermination()
     return table.read().select(*TICK_COLUMNS)

@@ -77,7 +77,7 @@ def train_baseline(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
 
 def locked_out_training_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Publish new baselines for the series whose latest prices the model all rejects, and return those."""
+    """Publish new baselines for the series whose latest prices the filter all rejects, and return those."""
     models = scratch_warehouse(spark, adopt=data_dir).models
     return retrain_locked_out(read_table(spark, data_dir, "landed_ticks"), models, as_of)
 

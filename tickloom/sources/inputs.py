@@ -6,6 +6,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tickloom.files import Files
 from tickloom.schemas import INPUT_TABLES
@@ -20,10 +21,6 @@ _JSON_READERS = {
     "counter_files": json_layouts.read_counter_files,
 }
 
-# The tables whose rows hold JSON to parse, and the size below which a scan uses under half of the cores.
-_COSTLY_ROWS = ("tick_messages", "feed_payloads")
-_BYTES_PER_CORE = 2 * 1024 * 1024
-
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer removes from joins and unions."""
@@ -35,15 +32,6 @@ def is_parquet(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
-def _spread_if_small(rows: DataFrame, name: str, location: str) -> DataFrame:
-    """Share a small table of costly rows among the cores, most of which its scan would leave idle."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if name in _COSTLY_ROWS and Files(spark, location).holds_less_than(location, cores, cores * _BYTES_PER_CORE):
-        return rows.repartition(cores, "seq")
-    return rows
-
-
 def table_location(data_dir: str, name: str) -> str:
     """Where a folder of Parquet tables keeps the table ``name``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -66,8 +54,7 @@ def read_optional(spark: SparkSession, name: str, location: str | None) -> DataF
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` in a folder of Parquet tables."""
-    location = table_location(data_dir, name)
-    return _spread_if_small(read_input(spark, name, location), name, location)
+    return read_input(spark, name, table_location(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -75,17 +62,26 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def find_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` in a folder: ``<name>.parquet``, else the folder ``<name>``, else no rows."""
+def find_location(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a folder keeps the table ``name``: in ``<name>.parquet`` if that exists, else in the folder ``<name>``."""
     parquet = table_location(data_dir, name)
-    return read_optional(spark, name, parquet if Files(spark, parquet).exists(parquet) else f"{data_dir}/{name}")
+    return parquet if Files(spark, parquet).exists(parquet) else f"{data_dir}/{name}"
+
+
+def find_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table at ``find_location``, or no rows if there is none."""
+    return read_optional(spark, name, find_location(spark, data_dir, name))
+
+
+def file_stream(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    """A reader that takes at most ``max_files`` files into one micro-batch."""
+    reader = prepare(spark).readStream
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
 def stream_input(spark: SparkSession, name: str, location: str, max_files: int | None = None) -> DataFrame:
     """The table ``name`` as a stream that takes up each file once, oldest first, ``max_files`` at a time."""
-    reader = prepare(spark).readStream
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = file_stream(spark, max_files)
     if name == "landed_ticks" and not is_parquet(location):
         Files(spark, location).make_folder(location)
         return json_layouts.scan_landing(reader, location)
@@ -96,5 +92,4 @@ def stream_input(spark: SparkSession, name: str, location: str, max_files: int |
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` in a folder of Parquet tables, as a stream of its files."""
-    location = table_location(data_dir, name)
-    return _spread_if_small(stream_input(spark, name, location), name, location)
+    return stream_input(spark, name, table_location(data_dir, name))

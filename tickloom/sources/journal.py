@@ -20,6 +20,11 @@ log = logging.getLogger(__name__)
 _DIGITS = 10
 _ANY_NUMBER = "[0-9]" * _DIGITS
 
+# Runs whose ids agree up to this mark start from the same state, so each revises what the others stored.
+REVISION = "~"
+# How the run id of a micro-batch begins.
+MICRO_BATCH = "micro-batch-"
+
 
 def run_name(job: str, moment: datetime) -> str:
     """A run id for ``job`` at ``moment``, so that running it again for the same moment counts as a retry."""
@@ -38,33 +43,44 @@ class Journal:
         self.every_entry = f"{self.path}/{_ANY_NUMBER}_*"
         self._files = Files(prepare(spark), path)
 
-    def _entry_of(self, run_id: str) -> str | None:
-        if not re.fullmatch(r"[\w.-]+", run_id, re.ASCII):
+    def _entries_of(self, run_id: str, with_revisions: bool = False) -> list[str]:
+        if not re.fullmatch(r"[\w.~-]+", run_id, re.ASCII):
             raise ValueError(f"a run id may hold only letters, digits, dots, dashes and underscores: {run_id!r}")
-        return self._files.find_last(f"{self.path}/{_ANY_NUMBER}_{run_id}")
+        name, mark, _ = run_id.partition(REVISION)
+        pattern = f"{name}{mark}*" if with_revisions and mark else run_id
+        return self._files.find(f"{self.path}/{_ANY_NUMBER}_{pattern}")
 
     def has(self, run_id: str) -> bool:
         """Whether the run has published its entry."""
-        return self._entry_of(run_id) is not None
+        return bool(self._entries_of(run_id))
 
     def latest(self, before: str | None = None) -> str | None:
-        """The path of the newest entry. With ``before``, the one that was newest when that run first published.
+        """The path of the newest entry. With ``before``, the one ahead of that run and of all that it revises.
 
         A run that reads its inputs this way sees the same inputs on every retry.
         """
-        own = self._entry_of(before) if before else None
-        if own is None:
+        own = self._entries_of(before, with_revisions=True) if before else []
+        if not own:
             return self._files.find_last(self.every_entry)
-        return self._files.find_last(f"{self.path}/{_number_of(own) - 1:0{_DIGITS}d}_*")
+        return self._files.find_last(f"{self.path}/{_number_of(own[0]) - 1:0{_DIGITS}d}_*")
+
+    def latest_text(self) -> str | None:
+        """The content of the newest entry, if there is one."""
+        latest = self.latest()
+        return latest and self._files.read_text(latest)
 
     def entries(self) -> list[str]:
         """The paths of all entries, oldest first."""
         return self._files.find(self.every_entry)
 
+    def runs(self) -> list[str]:
+        """The ids of the runs that have published, oldest first."""
+        return [_run_of(entry) for entry in self.entries()]
+
     def latest_run(self) -> str | None:
         """The id of the run that published last."""
         latest = self.latest()
-        return latest and basename(latest)[_DIGITS + 1 :]
+        return latest and _run_of(latest)
 
     def next_number(self) -> str:
         """The number that the next entry will get, as text that sorts like the number."""
@@ -82,10 +98,32 @@ class Journal:
             return
         draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
         write(draft)
-        free_number = self.next_number()
-        if number not in (None, free_number):
+        self._take_number(number or self.next_number(), draft, run_id)
+        if not self.has(run_id):
             raise RuntimeError(f"another job wrote to {self.path} during the run {run_id}; run it again")
-        self._files.rename(draft, f"{self.path}/{free_number}_{run_id}")
+
+    def _take_number(self, number: str, draft: str, run_id: str) -> None:
+        """Publish under ``number`` the draft that claimed it first, which need not be this one.
+
+        A claim is a folder that is named by the number alone, so of several renames only one can make it. Whoever
+        finds it carries it out, and a writer that dies with a claim therefore blocks nobody.
+        """
+        claim, offer = f"{self.path}/_claim-{number}", f"{draft}-claim"
+        self._files.write_text(f"{offer}/owner", f"{basename(draft)} {run_id}")
+        try:
+            self._files.rename(offer, claim)
+        except OSError:
+            if not self._files.exists(claim):
+                raise
+        first_draft, first_run = self._files.read_text(f"{claim}/owner").split()
+        if self.next_number() == number:
+            self._files.rename(f"{self.path}/{first_draft}", self.entry_path(number, first_run))
+        if first_draft == basename(draft):
+            self._files.remove(claim)
+
+    def entry_path(self, number: str, run_id: str) -> str:
+        """Where the entry with that number and run id lies."""
+        return f"{self.path}/{number}_{run_id}"
 
     def publish_text(self, run_id: str, text: str = "", number: str | None = None) -> None:
         """Add an entry that is one small file."""
@@ -94,3 +132,7 @@ class Journal:
 
 def _number_of(entry: str) -> int:
     return int(basename(entry)[:_DIGITS])
+
+
+def _run_of(entry: str) -> str:
+    return basename(entry)[_DIGITS + 1 :]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.lookups import attach
@@ -13,8 +13,9 @@ from tickloom.sources.stored_table import StoredTable
 class Ledger:
     """Claims on landing files, shared by one-off and streaming runs so that neither repeats the other's work.
 
-    Files are claimed before anything is stored from them, and the claim is closed once everything is.
-    Only one claim may be open, so an interrupted run is finished before any newer file is taken.
+    Files are claimed before anything is stored from them, and the claim is closed once everything is. That
+    *retires* them. Only one claim may be open, so an interrupted run is finished before any newer file is taken.
+    The methods take any rows with a ``file_name``, such as a list of files.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -26,27 +27,36 @@ class Ledger:
         latest = self._opened.latest_run()
         return None if latest is None or self._closed.has(latest) else latest
 
-    def unclaimed(self, landed: DataFrame) -> DataFrame:
+    def latest_note(self) -> str | None:
+        """What the latest claim was opened with."""
+        return self._opened.latest_text()
+
+    def with_claim(self, rows: DataFrame) -> DataFrame:
+        """Add the ``claim`` that first took each row's file, or null."""
+        return attach(rows, self._files.read(), ["file_name"])
+
+    def unclaimed(self, rows: DataFrame) -> DataFrame:
         """The rows of the files that no run has taken."""
-        return self._with_claim(landed).where(F.col("claim").isNull()).drop("claim")
+        return self.with_claim(rows).where(F.col("claim").isNull()).drop("claim")
 
-    def due(self, landed: DataFrame, claim: str) -> DataFrame:
-        """The rows that ``claim`` has to process: those of its recorded files, or else all unclaimed ones."""
+    def due(self, rows: DataFrame, claim: str, is_wanted: Column | None = None) -> DataFrame:
+        """The rows that ``claim`` has to process: those of its recorded files, or else the wanted unclaimed ones."""
         if self._files.has(claim):
-            return self._with_claim(landed).where(F.col("claim") == claim).drop("claim")
-        return self.unclaimed(landed)
+            return self.with_claim(rows).where(F.col("claim") == claim).drop("claim")
+        return self.unclaimed(rows if is_wanted is None else rows.where(is_wanted))
 
-    def open(self, rows: DataFrame, claim: str) -> None:
-        """Record that the files of ``rows`` belong to ``claim``."""
+    def retired(self) -> DataFrame:
+        """The ``file_name`` of every file whose claim is closed."""
+        return self._files.read().where(F.col("claim") != (self.open_claim() or "")).select("file_name")
+
+    def open(self, rows: DataFrame, claim: str, note: str = "") -> None:
+        """Record that the unclaimed files of ``rows`` belong to ``claim``, with a ``note`` for whoever resumes it."""
         unfinished = self.open_claim()
         if unfinished not in (None, claim):
             raise RuntimeError(f"the run {unfinished} is not finished; start the job that it belongs to again first")
-        self._opened.publish_text(claim)
-        self._files.append(rows.select("file_name").distinct().withColumn("claim", F.lit(claim)), claim)
+        self._opened.publish_text(claim, note)
+        self._files.append(self.unclaimed(rows.select("file_name").distinct()).withColumn("claim", F.lit(claim)), claim)
 
     def close(self, claim: str) -> None:
         """Record that all outputs of ``claim`` are stored."""
         self._closed.publish_text(claim)
-
-    def _with_claim(self, landed: DataFrame) -> DataFrame:
-        return attach(landed, self._files.read(), ["file_name"])

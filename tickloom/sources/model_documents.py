@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.files import Files
 from tickloom.functions.documents import as_integer, as_number, members, value_at, with_document
 from tickloom.functions.numbers import or_zero
 from tickloom.operators.baselines import stated_variance
 from tickloom.operators.lookups import attach
 
-# About 10 MB of JSON. A larger model is spread over several documents, each of which stands on its own.
-SERIES_PER_DOCUMENT = 100_000
-
 
 @dataclass(frozen=True)
 class DocumentStyle:
@@ -30,16 +27,27 @@ FULL_DOCUMENT = DocumentStyle(("mean", "std_dev", "variance"), 6)
 TRAINED_DOCUMENT = DocumentStyle(("mean", "std_dev"), 4)
 
 
-def to_documents(
-    model: DataFrame, style: DocumentStyle = FULL_DOCUMENT, series_per_document: int = SERIES_PER_DOCUMENT
-) -> DataFrame:
-    """The model as one JSON ``body``, or as several if it has more than ``series_per_document`` series."""
+def write_document(model: DataFrame, path: str, style: DocumentStyle = FULL_DOCUMENT) -> None:
+    """Write a model of any size as one JSON object in a new file, with a line for each series.
+
+    Tasks write the lines side by side, each after a comma. Their files are then only copied together.
+    """
     rounded = (F.round(name, style.places).alias(name) for name in style.statistics)
-    entry = F.struct("sensor_id", F.struct(*rounded, F.col("n").alias("count")))
-    body = F.to_json(F.map_from_entries(F.sort_array(F.collect_list(entry)))).alias("body")
-    documents = math.ceil(model.count() / series_per_document)
-    shard = [F.pmod(F.xxhash64("sensor_id"), F.lit(documents))] if documents > 1 else []
-    return model.withColumn("std_dev", F.sqrt("variance")).groupBy(*shard).agg(body).select("body")
+    alone = F.to_json(F.create_map("sensor_id", F.struct(*rounded, F.col("n").alias("count"))))
+    lines = model.withColumn("std_dev", F.sqrt("variance")).select(F.regexp_replace(alone, r"(?s)^\{(.*)\}\z", ",$1"))
+    files, parts = Files(model.sparkSession, path), f"{path}-lines"
+    lines.write.text(parts, compression="none")
+    files.concatenate(files.find(f"{parts}/part-*"), path, b"{", b"}")
+    files.remove(parts)
+
+
+def read_document(spark: SparkSession, path: str) -> DataFrame:
+    """The entries of a file from ``write_document``, read line by line so that many tasks can share it."""
+    figures = ", ".join(f"{name} double" for name in FULL_DOCUMENT.statistics)
+    alone = F.regexp_replace("value", r"(?s)^.(.*)\z", "{$1}")
+    entry = F.explode(F.from_json(alone, f"map<string, struct<count long, {figures}>>"))
+    entries = spark.read.text(path).select(entry).select("key", "value.*")
+    return entries.withColumnsRenamed({"key": "sensor_id", "count": "n"})
 
 
 def document_entries(files: DataFrame) -> DataFrame:
@@ -59,18 +67,23 @@ def document_entries(files: DataFrame) -> DataFrame:
     )
 
 
-def with_defaults(entries: DataFrame) -> DataFrame:
-    """Document entries with what they leave out filled in, and ``is_latest`` on each series' newest."""
+def with_is_latest(entries: DataFrame) -> DataFrame:
+    """Document entries with ``is_latest`` set on each series' newest."""
     recency = F.struct("written_at", "file_name")
     newest = entries.groupBy("sensor_id").agg(F.max(recency).alias("newest"))
-    return attach(entries, newest).select(
+    return attach(entries, newest).withColumn("is_latest", recency == F.col("newest")).drop("newest")
+
+
+def with_defaults(entries: DataFrame) -> DataFrame:
+    """Document entries with what they leave out filled in, and ``is_latest``."""
+    return with_is_latest(entries).select(
         "file_name",
         "sensor_id",
         "written_at",
         or_zero("n").alias("n"),
         or_zero("mean").alias("mean"),
         stated_variance(F.col("variance"), F.col("std_dev")).alias("variance"),
-        (recency == F.col("newest")).alias("is_latest"),
+        "is_latest",
     )
 
 

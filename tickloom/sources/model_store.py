@@ -13,7 +13,7 @@ from tickloom.operators.baselines import complete_entries, current_model, first_
 from tickloom.scratch import pin
 from tickloom.sources.inputs import read_input, read_optional, stream_input
 from tickloom.sources.journal import Journal
-from tickloom.sources.model_documents import FULL_DOCUMENT, DocumentStyle, document_entries, to_documents
+from tickloom.sources.model_documents import FULL_DOCUMENT, DocumentStyle, read_document, write_document
 
 
 class ModelStore:
@@ -35,8 +35,12 @@ class ModelStore:
         return self._versions.latest() is not None or not self._adopted.isEmpty()
 
     def has(self, run_id: str) -> bool:
-        """Whether the run has published its version."""
-        return self._versions.has(run_id)
+        """Whether the run has published its version and its document."""
+        return self._versions.has(run_id) and self._documents.has(run_id)
+
+    def runs(self) -> list[str]:
+        """The ids of the runs that have published a version, oldest first."""
+        return self._versions.runs()
 
     def current(self, before: str | None = None) -> DataFrame:
         """The newest model, empty if there is none. With ``before``, the one that that run starts from.
@@ -69,22 +73,28 @@ class ModelStore:
         own = self._spark.readStream.schema(schemas.MODEL_ENTRIES).parquet(self._versions.every_entry)
         return own.unionByName(stream_input(self._spark, "model_entries", self._adopt)) if self._adopt else own
 
-    def publish(self, model: DataFrame, run_id: str, written_at: datetime) -> None:
-        """Make ``model`` the current one, dated ``written_at`` or, if that is later, just after its predecessor."""
+    def publish(
+        self, model: DataFrame, run_id: str, written_at: datetime, style: DocumentStyle = FULL_DOCUMENT
+    ) -> None:
+        """Make ``model`` the current one and export it. It is dated ``written_at``, or just after a later version."""
         previous = fetch_time(self._latest_entries(), F.max("written_at"))
         written_at = max(in_utc(written_at), previous + MICROSECOND) if previous else written_at
         entries = model.withColumns({"written_at": instant(written_at), "std_dev": F.sqrt("variance")})
         writer = entries.select(*schemas.column_names(schemas.MODEL_ENTRIES)).write
         self._versions.publish(run_id, writer.parquet, self._due_numbers.pop(run_id, None))
+        self.export(run_id, style)
 
     def export(self, run_id: str, style: DocumentStyle = FULL_DOCUMENT) -> None:
-        """Publish the current model as JSON, one document per file, in place of the previous export."""
-        self._documents.publish(run_id, to_documents(self.current(), style).write.option("maxRecordsPerFile", 1).text)
+        """Publish the current model as one JSON file, which takes over from the previous one."""
+        self._documents.publish(run_id, lambda draft: write_document(self.current(), draft, style))
+
+    def document(self) -> str | None:
+        """The path of the current JSON file: the last by name in the folder ``documents``."""
+        return self._documents.latest()
 
     def exported(self) -> DataFrame:
-        """The latest export, read back."""
-        files = read_optional(self._spark, "model_files", self._documents.latest())
-        return document_entries(files).select("sensor_id", "n", *FULL_DOCUMENT.statistics)
+        """The current JSON file, read back."""
+        return read_document(self._spark, self.document())
 
     def _latest_entries(self) -> DataFrame:
         version = self._versions.latest()

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import deque
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -17,15 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.files import Files
-from tickloom.functions.times import is_among
+from tickloom.functions.times import is_among, is_within
 from tickloom.schemas import column_names
 from tickloom.sources.inputs import empty_frame
-from tickloom.sources.journal import Journal
+from tickloom.sources.journal import MICRO_BATCH, Journal
 
-# So that a stream does not leave one folder per micro-batch, this many writes of one size to the same
-# date are merged into one of the next size. No row is rewritten more than twice.
-WRITES_PER_MERGE = 16
-_SIZES = ("small", "medium", "large")
+# A date is folded into one folder when it has this many, or when this many writes in a row have passed it by.
+FOLD_AFTER_WRITES = 256
+# How many of its latest manifests a running stream keeps. Spark only ever repeats its last micro-batch.
+KEPT_MANIFESTS = 16
 _UNDATED = "all"
 
 
@@ -64,11 +65,21 @@ class StoredTable:
         self._date_column, self._key, self._adopted = date_column, list(key), adopted
         self._files = Files(spark, path)
         self._manifests = Journal(spark, f"{self.path}/_manifests")
+        self._streamed: deque[tuple[str, str]] = deque()
+
+    def with_column(self, column: str) -> StoredTable:
+        """The same table with one more ``column``, given as name and type. It is null where others wrote."""
+        layout = {"date_column": self._date_column, "key": self._key, "adopted": self._adopted}
+        return StoredTable(self.spark, self.path, f"{self.schema}, {column}", **layout)
 
     def has(self, run_id: str) -> bool:
         """Whether the run's write is part of the table."""
         return self._manifests.has(run_id)
 
+    def runs(self) -> list[str]:
+        """The ids of the runs whose manifests are kept, oldest first."""
+        return self._manifests.runs()
+
     def read(self, dates: Iterable[date | str] | None = None, before: str | None = None) -> DataFrame:
         """The table's rows, of all dates or of some. With ``before``, as they were ahead of that run's write."""
         manifest = self._manifest(before)
@@ -85,36 +96,59 @@ class StoredTable:
         is_layered = self._is_on(sorted(layered))
         return rows.where(~is_layered).select(*self.columns).unionByName(self._newest(rows.where(is_layered)))
 
+    def read_near(self, rows: DataFrame, time_column: str | None = None) -> DataFrame:
+        """The stored rows that ``rows`` can touch: those of their series and dates, and within their times there."""
+        if self._adopted is None and self._manifests.latest() is None:
+            return self.read()
+        moment = F.unix_micros(time_column) if time_column else F.lit(0)
+        ranges = rows.groupBy(self._date_column).agg(F.min(moment), F.max(moment)).collect()
+        stored = self.read(day for day, _, _ in ranges)
+        if time_column:
+            stored = stored.where(is_within(time_column, [(first, last) for _, first, last in ranges]))
+        return stored.join(rows.select("sensor_id").distinct(), "sensor_id", "left_semi")
+
     def replace(self, rows: DataFrame, run_id: str) -> None:
         """Put ``rows`` in place of everything on their dates, or of the whole of an undated table."""
         if self.has(run_id):
             return
         with self._next_manifest(run_id) as manifest:
-            written = self._write(rows, _SIZES[-1])
+            written = self._write(rows)
             manifest.writes.update(written)
             manifest.replaced = sorted({*manifest.replaced, *written})
 
     def append(self, rows: DataFrame, run_id: str) -> None:
         """Add ``rows``."""
-        self._add(rows, run_id, _SIZES[0])
-        for size, larger in zip(_SIZES, _SIZES[1:]):
-            tails = {day: ids[-WRITES_PER_MERGE:] for day, ids in self._manifest().writes.items()}
-            full = {day: ids for day, ids in tails.items() if sum(i.endswith(size) for i in ids) == WRITES_PER_MERGE}
-            if not full:
-                break
-            self._add(self._newest(self._scan(full)), f"{run_id}.{larger}", larger, instead_of=full)
+        if self.has(run_id):
+            return
+        with self._next_manifest(run_id) as manifest:
+            for day, written in self._write(rows).items():
+                manifest.writes.setdefault(day, []).extend(written)
 
     def upsert(self, rows: DataFrame, run_id: str) -> None:
         """Put ``rows``, which are unique on the key, in place of any stored rows with their keys.
 
-        Only ``rows`` are written, so that a micro-batch does not rewrite a whole day. Readers pick each key's newest.
+        Only ``rows`` are written, so that a micro-batch does not rewrite a whole day. Until the date is folded,
+        readers pick each key's newest.
         """
         if not self._key:
             raise ValueError(f"the table at {self.path} has no key")
         self.append(rows, run_id)
+        self.fold(run_id)
+
+    def fold(self, run_id: str) -> None:
+        """Rewrite as one folder each date that a stream has finished with or has scattered too widely."""
+        manifest, idle_before = self._manifest(), int(self._manifests.next_number()) - FOLD_AFTER_WRITES
+        due = [
+            day
+            for day, ids in manifest.writes.items()
+            if len(ids) > 1 or (self._adopted is not None and day not in manifest.replaced)
+            if len(ids) >= FOLD_AFTER_WRITES or int(ids[-1].partition("-")[0]) < idle_before
+        ]
+        if due:
+            self.replace(self.read(due), f"{run_id}.fold")
 
     def superseded(self) -> list[str]:
-        """The folders of replaced and failed writes, which a retention job may remove once no run still reads them."""
+        """The folders of replaced and failed writes, for a retention job to remove once no run needs them."""
         current = {(day, write) for day, ids in self._manifest().writes.items() for write in ids}
         under_way = self._manifests.next_number()
         folders = {self._origin(folder): folder for folder in self._files.find(self._folder("*", "*"))}
@@ -136,18 +170,9 @@ class StoredTable:
         numbered = rows.withColumn("write_number", F.substring_index("write", "-", 1).cast("bigint"))
         return numbered.groupBy(*group).agg(*values).select(*self.columns)
 
-    def _add(self, rows: DataFrame, run_id: str, size: str, instead_of: Mapping[str, list[str]] | None = None) -> None:
-        if self.has(run_id):
-            return
-        with self._next_manifest(run_id) as manifest:
-            for day, merged in (instead_of or {}).items():
-                manifest.writes[day] = [write for write in manifest.writes[day] if write not in merged]
-            for day, written in self._write(rows, size).items():
-                manifest.writes.setdefault(day, []).extend(written)
-
-    def _write(self, rows: DataFrame, size: str) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         """Write ``rows`` to folders that no manifest lists yet, and return those as a manifest would list them."""
-        write = f"{self._manifests.next_number()}-{uuid.uuid4().hex[:12]}-{size}"
+        write = f"{self._manifests.next_number()}-{uuid.uuid4().hex[:12]}"
         rows = rows.select(*self.columns).to(empty_frame(self.spark, self.schema).schema)
         if self._date_column:
             rows.withColumn("write", F.lit(write)).write.parquet(self.path, "append", [self._date_column, "write"])
@@ -161,10 +186,20 @@ class StoredTable:
 
     @contextmanager
     def _next_manifest(self, run_id: str) -> Iterator[_Manifest]:
-        """The current manifest, to be changed in the block and published if that succeeds."""
-        number, manifest = self._manifests.next_number(), self._manifest()
+        """The manifest that the run builds on, to be changed in the block and published if that succeeds."""
+        number, manifest = self._manifests.next_number(), self._manifest(before=run_id)
         yield manifest
         self._manifests.publish_text(run_id, json.dumps(asdict(manifest)), number)
+        if run_id.startswith(MICRO_BATCH):
+            self._streamed.append((number, run_id))
+            self._prune_manifests()
+
+    def _prune_manifests(self) -> None:
+        """Remove the oldest manifest that this stream wrote, unless another job's builds on it."""
+        if len(self._streamed) > KEPT_MANIFESTS:
+            number, run_id = self._streamed.popleft()
+            if int(self._streamed[0][0]) == int(number) + 1:
+                self._files.remove(self._manifests.entry_path(number, run_id))
 
     def _folder(self, day: str, write: str) -> str:
         parent = f"{self.path}/{self._date_column}={day}" if self._date_column else self.path

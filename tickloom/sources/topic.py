@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
+from tickloom.operators.spans import ARRIVAL_ORDER, split_series
 from tickloom.session import prepare
-from tickloom.sources.inputs import empty_frame
+from tickloom.sources.inputs import empty_frame, file_stream
 from tickloom.sources.journal import Journal
 
 
@@ -28,8 +29,8 @@ class FolderTopic:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._runs = spark, Journal(spark, folder)
 
-    def publish(self, messages: DataFrame, run_id: str) -> None:
-        """Add a run's messages, unless it has added them before."""
+    def publish(self, messages: DataFrame, run_id: str, *, in_bulk: bool = False) -> None:
+        """Add a run's messages, unless it has added them before. Their ``seq`` keeps them in order, even in bulk."""
         kept = [name for name in schemas.column_names(self.SCHEMA) if name in messages.columns]
         self._runs.publish(run_id, messages.select(*kept).write.parquet)
 
@@ -39,9 +40,9 @@ class FolderTopic:
             return empty_frame(self._spark, self.SCHEMA)
         return self._spark.read.schema(self.SCHEMA).parquet(self._runs.every_entry)
 
-    def stream(self) -> DataFrame:
-        """The messages from the earliest on. A micro-batch takes whole runs, so their order is kept."""
-        return self._spark.readStream.schema(schemas.TICK_MESSAGES).parquet(self._runs.every_entry)
+    def stream(self, max_files: int | None = None) -> DataFrame:
+        """The messages from the earliest on. Without ``max_files`` a micro-batch takes whole runs, in their order."""
+        return file_stream(self._spark, max_files).schema(schemas.TICK_MESSAGES).parquet(self._runs.every_entry)
 
 
 class KafkaTopic:
@@ -55,19 +56,28 @@ class KafkaTopic:
         self._spark, self._name, self._source_options = prepare(spark), name, source_options
         self._connection = {"kafka.bootstrap.servers": servers}
 
-    def publish(self, messages: DataFrame, run_id: str) -> None:
+    def publish(self, messages: DataFrame, run_id: str, *, in_bulk: bool = False) -> None:
         """Send a run's messages. The broker cannot tell whether the run has sent them before."""
-        to_records(messages).write.format("kafka").options(topic=self._name, **self._connection).save()
+        to_records(messages, in_bulk).write.format("kafka").options(topic=self._name, **self._connection).save()
 
-    def stream(self) -> DataFrame:
+    def stream(self, max_files: int | None = None) -> DataFrame:
         """The messages from the earliest on, unless the source options say otherwise."""
+        if max_files:
+            raise ValueError("limit the intake from a broker with the source option maxOffsetsPerTrigger")
         options = {"subscribe": self._name, "startingOffsets": "earliest", **self._connection, **self._source_options}
         return from_records(self._spark.readStream.format("kafka").options(**options).load())
 
 
-def to_records(messages: DataFrame) -> DataFrame:
-    """Broker records for one micro-batch. A series has one sender, since its partition of the topic has one order."""
-    ordered = messages.repartition("sensor_id").sortWithinPartitions("seq")
+def to_records(messages: DataFrame, in_bulk: bool = False) -> DataFrame:
+    """Broker records. A series has one sender, since its partition of the topic has one order.
+
+    ``in_bulk``, a series that is too long for one task has a sender for each span, and those interleave.
+    """
+    if in_bulk:
+        dealt = split_series(messages, ARRIVAL_ORDER).rows.repartition("sensor_id", "span")
+    else:
+        dealt = messages.repartition("sensor_id")
+    ordered = dealt.sortWithinPartitions("seq")
     return ordered.select(F.col("sensor_id").alias("key"), F.col("body").alias("value"))
 
 

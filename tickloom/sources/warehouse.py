@@ -19,6 +19,8 @@ from tickloom.sources.model_store import ModelStore
 from tickloom.sources.stored_table import StoredTable
 
 SERVING_SCHEMA = "sensor_id string, ts timestamp, price double, ema_mean double, ema_variance double, event_date date"
+OVERFLOW_SCHEMA = "seq bigint, received_at timestamp, sensor_id string, ts timestamp, price double"
+LIVE_COUNTS_SCHEMA = "report_at timestamp, tested bigint, pre bigint, post bigint, buffered bigint, overflow bigint"
 
 
 def with_event_date(ticks: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, adopt: str | None = None) -> None:
         self.spark, self.root = spark, root.rstrip("/")
         files, record = Files(spark, root), Journal(spark, f"{self.root}/adopted")
-        self._adopt = files.read_text(entry) if (entry := record.latest()) else None
+        self._adopt = record.latest_text()
         if adopt and (folder := Files(spark, adopt).absolute(adopt)) != self._adopt:
             if files.find(f"{self.root}/*"):
                 raise ValueError(f"the warehouse at {root} is already in use and cannot start from {adopt}")
@@ -82,6 +84,21 @@ class Warehouse:
         key = ["sensor_id", "ts"]
         return StoredTable(self.spark, path, SERVING_SCHEMA, date_column="event_date", key=key, adopted=adopted)
 
+    @cached_property
+    def overflow(self) -> StoredTable:
+        """The ticks that the live job had no place to hold while their series had no model."""
+        return StoredTable(self.spark, f"{self.root}/overflow", OVERFLOW_SCHEMA)
+
+    @cached_property
+    def live_counts(self) -> StoredTable:
+        """What each micro-batch of the live job added to its counts; ``routing.status_reports`` totals them."""
+        return StoredTable(self.spark, f"{self.root}/live_counts", LIVE_COUNTS_SCHEMA)
+
+    def tallies(self, column: str) -> StoredTable:
+        """The verdicts of each batch run that was asked to count them by the text ``column``."""
+        schema = f"{column} string, accepted bigint, rejected bigint, incomplete bigint"
+        return StoredTable(self.spark, f"{self.root}/tallies/{column}", schema)
+
     @cached_property
     def ledger(self) -> Ledger:
         """The landing files that batch runs have taken."""

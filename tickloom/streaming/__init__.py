@@ -1,7 +1,7 @@
 """Structured Streaming jobs. Each ``start_*`` function returns the running query.
 
 Jobs that depend on the order within a series run the batch operators on every micro-batch and keep their
-state in small keyed tables. Unlike a per-key state function, that lets one busy series be spread over many
+state as Parquet snapshots. Unlike a per-key state function, that lets one busy series be spread over many
 tasks, and it makes the stream's results equal to the batch's by construction.
 
 ``every`` sets the pause between micro-batches; without it a job processes what is there and stops.

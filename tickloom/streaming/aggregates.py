@@ -1,8 +1,8 @@
-"""Tables of running aggregates. None depends on arrival order, and none drops a late tick unless told to.
+"""Tables of running aggregates. None depends on arrival order, and none drops a late tick.
 
 Aggregates with one row per series or container live in Spark's state store. Those keyed by time would grow
 there without end, since no watermark may close a period. They are merged into their own table instead,
-reading only the dates that a micro-batch touches.
+of which a micro-batch reads only its own series, dates and times.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.operators.baselines import fold_ticks
+from tickloom.functions.moments import moments, moments_of, pool
 from tickloom.operators.candles import day_candles, update_day_candles
 from tickloom.operators.messages import decode
 from tickloom.operators.resources import resource_panel
@@ -21,8 +21,8 @@ from tickloom.operators.serving import MINUTE_KEY, minute_means, update_minute_m
 from tickloom.operators.spans import SERIES
 from tickloom.operators.summaries import SUMMARY_KEY
 from tickloom.scratch import pin
-from tickloom.sources.stored_table import StoredTable, dates_in
-from tickloom.streaming.runs import for_each_run, interval
+from tickloom.sources.stored_table import StoredTable
+from tickloom.streaming.runs import for_each_run
 
 LATEST_SCHEMA = "sensor_id string, seq bigint, ts timestamp, price double, feed string, ticks bigint"
 PANEL_SCHEMA = (
@@ -83,11 +83,16 @@ def start_baseline(
     messages: DataFrame, table: StoredTable, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep ``baseline_table`` current, adding series as they appear. Outliers are learnt like any other tick."""
+    start = StoredTable(table.spark, f"{checkpoint}/start", BASELINE_SCHEMA)
+    start.replace(table.read(), "before-the-stream")
+    starts = start.read().select("sensor_id", moments().alias("start"))
 
-    def fold(ticks: DataFrame, run_id: str) -> None:
-        table.upsert(fold_ticks(table.read(), ticks).where(F.col("added") > 0), run_id)
+    def publish(changed: DataFrame, run_id: str) -> None:
+        pooled = changed.join(starts, "sensor_id", "left").withColumn("now", pool("start", "streamed"))
+        table.upsert(pooled.select("sensor_id", "now.*"), run_id)
 
-    return for_each_run(decode(messages).select("sensor_id", "price"), fold, checkpoint, every)
+    streamed = decode(messages).groupBy("sensor_id").agg(moments_of("price").alias("streamed"))
+    return for_each_run(streamed, publish, checkpoint, every, output_mode="update")
 
 
 def trend_table(spark: SparkSession, path: str) -> StoredTable:
@@ -96,39 +101,17 @@ def trend_table(spark: SparkSession, path: str) -> StoredTable:
 
 
 def start_minute_trend(
-    messages: DataFrame,
-    table: StoredTable,
-    checkpoint: str,
-    every: timedelta | None = None,
-    horizon: timedelta | None = None,
+    messages: DataFrame, table: StoredTable, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep ``trend_table`` current, correcting old minutes when their ticks come late.
-
-    With a ``horizon``, only ticks received within that of their event time count. Open minutes then fit in
-    Spark's state store, and the table is never read.
-    """
-    ticks, day = decode(messages), F.to_date("minute_start")
-    if horizon:
-        minutes = _open_minutes(ticks, horizon).withColumn("event_date", day)
-        return for_each_run(minutes, table.upsert, checkpoint, every, output_mode="update")
-
-    def merge(batch: DataFrame, run_id: str) -> None:
-        arrived = pin(minute_means(batch))
-        stored = table.read(dates_in(arrived, day))
-        table.upsert(update_minute_means(stored, arrived).withColumn("event_date", day), run_id)
-
-    return for_each_run(ticks.select("sensor_id", "ts", "price"), merge, checkpoint, every)
-
-
-def _open_minutes(ticks: DataFrame, horizon: timedelta) -> DataFrame:
-    # An early tick may move the watermark one horizon ahead, and a late one may lie one behind.
-    return (
-        ticks.where(F.abs(F.col("received_at") - F.col("ts")) <= F.lit(horizon))
-        .withWatermark("ts", interval(2 * horizon))
-        .groupBy("sensor_id", F.window("ts", "1 minute"))
-        .agg(F.count("*").alias("ticks"), F.avg("price").alias("mean_price"))
-        .withColumn("minute_start", F.col("window.start"))
-    )
+    """Keep ``trend_table`` current, correcting old minutes when their ticks come late."""
+
+    def merge(ticks: DataFrame, run_id: str) -> None:
+        day = F.to_date("minute_start")
+        arrived = pin(minute_means(ticks).withColumn("event_date", day))
+        merged = update_minute_means(table.read_near(arrived, "minute_start"), arrived)
+        table.upsert(merged.withColumn("event_date", day), run_id)
+
+    return for_each_run(decode(messages).select("sensor_id", "ts", "price"), merge, checkpoint, every)
 
 
 def candle_table(spark: SparkSession, path: str) -> StoredTable:
@@ -143,6 +126,6 @@ def start_daily_candles(
 
     def merge(ticks: DataFrame, run_id: str) -> None:
         arrived = pin(day_candles(ticks))
-        table.upsert(update_day_candles(table.read(dates_in(arrived, "summary_date")), arrived), run_id)
+        table.upsert(update_day_candles(table.read_near(arrived), arrived), run_id)
 
     return for_each_run(decode(messages).select("seq", "sensor_id", "ts", "price"), merge, checkpoint, every)

@@ -1,56 +1,157 @@
-"""The batch job as a stream: a run whenever files land."""
+"""The batch job as a stream: one run for each period of landing time, or one whenever files land."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from datetime import timedelta
+from itertools import pairwise, takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import floor_time, from_micros
-from tickloom.jobs.batch import BatchSettings, Run, make_runs
+from tickloom.functions.times import fetch_time, floor_time, from_micros
+from tickloom.jobs.batch import BatchSettings, Run, is_finished, make_runs, run_outputs
 from tickloom.operators.ticks import with_event_time
-from tickloom.scratch import materialize
+from tickloom.scratch import materialize, pin, tidy_step
+from tickloom.sources.journal import REVISION
+from tickloom.sources.landing_area import LandingArea
+from tickloom.sources.stored_table import StoredTable
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.runs import for_each_run
 
-# The pause between looks at the landing area, and the most landing time that one run covers.
+# The pause between looks at the landing area, and the landing time that one run covers.
 RUN_EVERY = timedelta(seconds=30)
 RUN_PERIOD = timedelta(hours=12)
 
+_PERIOD_RUN = "period-after-"
+_PIECES_SCHEMA = "file_name string, period bigint, first_landed timestamp, last_landed timestamp, arrival bigint"
 
-def start_batch_runs(
-    landed: DataFrame,
+
+class _Planned(NamedTuple):
+    """A run over the pieces of one ``period`` that arrived after number ``sealed``. Times are epoch microseconds."""
+
+    id: str
+    period: int
+    sealed: int
+    as_of: int
+
+
+class _PeriodRuns:
+    """Makes the stores hold exactly one run for each period, however its files arrive.
+
+    A *piece* is the part of a file that lies in one period; the pieces of one micro-batch share an ``arrival``
+    number. A run's id names the run that it follows, then its own period and the last arrival that bears on it. A
+    new piece therefore changes the ids from its period on: the first such run revises the one in its place, and
+    the others follow it afresh.
+
+    That would undo what another job has written in between, such as a retrained model. So such a write *seals* the
+    runs before it, and pieces that come later get a run of their own.
+    """
+
+    def __init__(self, landing: LandingArea, warehouse: Warehouse, settings: BatchSettings, period: timedelta) -> None:
+        self._landing, self._warehouse, self._settings, self._period = landing, warehouse, settings, period
+        self._ledger = warehouse.ledger
+        self._pieces = StoredTable(warehouse.spark, f"{warehouse.root}/ledger/pieces", _PIECES_SCHEMA)
+
+    def resume(self) -> None:
+        """Finish the runs that a failure interrupted."""
+        if (self._ledger.open_claim() or "").startswith(_PERIOD_RUN):
+            self._carry_out([_Planned(*fields) for fields in json.loads(self._ledger.latest_note())])
+
+    def take(self, batch: DataFrame, batch_id: str) -> None:
+        """Note the new files of a micro-batch, and store the periods that a later one has closed."""
+        known = self._pieces.read()
+        arrival = (known.agg(F.max("arrival")).first()[0] or 0) + 1
+        period = F.unix_micros(floor_time("landed_at", self._period)).alias("period")
+        pieces = batch.groupBy("file_name", period).agg(
+            F.min("landed_at").alias("first_landed"), F.max("landed_at").alias("last_landed")
+        )
+        new = self._ledger.unclaimed(pieces).join(known, "file_name", "left_anti")
+        self._pieces.append(new.withColumn("arrival", F.lit(arrival)), batch_id)
+        self.store(with_open_period=False)
+
+    def store(self, with_open_period: bool) -> None:
+        """Make the runs that the stores lack."""
+        ends = self._pieces.read().groupBy("period").agg(F.max("arrival"), F.unix_micros(F.max("last_landed")))
+        periods, seals = sorted(ends.collect()), self._seals()
+        plan, previous, version = [], "start", 0
+        for period, arrival, as_of in periods if with_open_period else periods[:-1]:
+            sealed = max((through for last_period, through in seals if last_period >= period), default=0)
+            if arrival > sealed:
+                version = max(version, arrival)
+                own = f"{period}.{version}"
+                plan.append(_Planned(f"{_PERIOD_RUN}{len(seals)}.{previous}{REVISION}{own}", period, sealed, as_of))
+                previous = own
+        missing = list(takewhile(lambda run: not is_finished(run.id, self._warehouse), reversed(plan)))
+        if missing:
+            self._carry_out(missing[::-1])
+
+    def _seals(self) -> set[tuple[int, ...]]:
+        """The period and last arrival of each run after which another job wrote."""
+        return {
+            tuple(map(int, run_id.partition(REVISION)[2].split(".")))
+            for output in run_outputs(self._warehouse)
+            for run_id, next_id in pairwise(output.runs())
+            if run_id.startswith(_PERIOD_RUN) and not next_id.startswith(_PERIOD_RUN)
+        }
+
+    def _carry_out(self, plan: list[_Planned]) -> None:
+        sealed = F.create_map(*(F.lit(number).cast("bigint") for run in plan for number in (run.period, run.sealed)))
+        is_own = F.coalesce(F.col("claim").startswith(_PERIOD_RUN), F.lit(True))
+        wanted = self._pieces.read().where(F.col("arrival") > sealed[F.col("period")])
+        pieces, claim = pin(self._ledger.with_claim(wanted).where(is_own)), plan[-1].id.replace(REVISION, "-")
+        self._ledger.open(pieces, claim, json.dumps(plan))
+        with tidy_step(self._warehouse.spark):
+            landed = self._landing.read(pieces)
+            in_pieces = landed.join(pieces, "file_name").where("landed_at BETWEEN first_landed AND last_landed")
+            rows = materialize(with_event_time(in_pieces.select(*landed.columns, "period")), partition_by="period")
+            runs = [Run(run.id, rows.where(F.col("period") == run.period), from_micros(run.as_of)) for run in plan]
+            make_runs(runs, self._warehouse, self._settings)
+        self._ledger.close(claim)
+
+
+def run_by_period(
+    landing: LandingArea,
     warehouse: Warehouse,
     checkpoint: str,
     every: timedelta | None = None,
     *,
     settings: BatchSettings = BatchSettings(),
-    period: timedelta | None = RUN_PERIOD,
-    before_run: Callable[[Run], Run] | None = None,
+    period: timedelta = RUN_PERIOD,
+    max_files: int | None = None,
+) -> None:
+    """Follow the landing area with one batch run for each ``period`` of landing time. Blocks until the stream ends.
+
+    A period is stored once a later one has begun. When the stream ends, the open period is stored too, and its
+    later files revise that same run. Triggers, stops and failures therefore change no result. A run is dated by
+    its newest row. Files must stay readable for as long as their period may be revised.
+    """
+    runs = _PeriodRuns(landing, warehouse, settings, period)
+    runs.resume()
+    for_each_run(landing.stream(max_files), runs.take, checkpoint, every).awaitTermination()
+    runs.store(with_open_period=True)
+
+
+def start_run_per_trigger(
+    landing: LandingArea,
+    warehouse: Warehouse,
+    checkpoint: str,
+    every: timedelta | None = None,
+    before_run: Callable[[Run], Run] = lambda run: run,
 ) -> StreamingQuery:
-    """Run the batch job on each new set of landing files, taking every file once.
+    """Make a run of whatever has landed at each trigger. Results are fresh, but depend on where triggers fall.
 
-    A backlog is worked off as one run per ``period`` of landing time, in order, each starting from what the
-    previous one stored. A run is dated by its newest row, so a retry on another day gives the same result.
     ``before_run`` may publish a model for a run to start from, and returns the run to make.
     """
-    period_start = F.unix_micros(floor_time("landed_at", period)) if period else F.lit(0)
-
-    def run_periods(batch: DataFrame, batch_id: str) -> None:
-        due = with_event_time(warehouse.ledger.due(batch, batch_id))
-        rows = materialize(due.withColumn("period", period_start), partition_by="period")
-        periods = rows.groupBy("period").agg(F.unix_micros(F.max("landed_at"))).collect()
-        if not periods:
-            return
-        warehouse.ledger.open(rows, batch_id)
-        runs = [
-            Run(f"{batch_id}-{number}", rows.where(F.col("period") == start).drop("period"), from_micros(last_landed))
-            for number, (start, last_landed) in enumerate(sorted(periods))
-        ]
-        make_runs(map(before_run, runs) if before_run else runs, warehouse, settings)
-        warehouse.ledger.close(batch_id)
-
-    return for_each_run(landed, run_periods, checkpoint, every)
+
+    def make_run(batch: DataFrame, run_id: str) -> None:
+        rows = materialize(with_event_time(warehouse.ledger.due(batch, run_id)))
+        if newest := fetch_time(rows, F.max("landed_at")):
+            warehouse.ledger.open(rows, run_id)
+            make_runs([before_run(Run(run_id, rows, newest))], warehouse)
+            warehouse.ledger.close(run_id)
+
+    return for_each_run(landing.stream(), make_run, checkpoint, every)

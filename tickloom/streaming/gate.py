@@ -7,27 +7,30 @@ its own and releases what was held, even if the series never ticks again.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.numbers import or_zero
+from tickloom.functions.moments import MOMENTS_TYPE, moments
 from tickloom.functions.times import fetch_time
-from tickloom.operators.moving_band import seeds_from
+from tickloom.operators.lookups import attach
+from tickloom.operators.moving_band import as_seeds
 from tickloom.operators.routing import HELD, HOLD_LIMIT, RELEASED, route_messages
-from tickloom.operators.spans import SERIES
 from tickloom.scratch import pin
 from tickloom.session import side_by_side
 from tickloom.sources.stored_table import StoredTable
 from tickloom.streaming.runs import for_each_run
+from tickloom.streaming.state import Snapshots
 
 ROUTES_SCHEMA = "seq bigint, sensor_id string, route string, released_at timestamp"
 
+# A series may have several rows, each with some of these. Every held tick has its own, so any number can wait.
 _STATE_SCHEMA = (
-    "sensor_id string, seed struct<modelled_at:timestamp,n:bigint,mean:double,variance:double>, waited bigint, "
-    "held array<struct<seq:bigint,received_at:timestamp,ts:timestamp,price:double>>"
+    f"sensor_id string, modelled_at timestamp, band {MOMENTS_TYPE}, waited bigint, "
+    "held struct<seq:bigint,received_at:timestamp,ts:timestamp,price:double>"
 )
 
 
@@ -37,73 +40,88 @@ def interleave(messages: DataFrame, entries: DataFrame) -> DataFrame:
     return messages.select("seq", "received_at", "body").unionByName(arrivals, allowMissingColumns=True)
 
 
-def _held_ticks(series: DataFrame, route: str) -> DataFrame:
-    released_at = F.col("seed.modelled_at").alias("released_at")
-    return series.select("sensor_id", F.inline("held"), F.lit(route).alias("route"), released_at)
-
-
-def _is_modelled() -> Column:
-    return F.col("seed").isNotNull()
+def _held_ticks(state: DataFrame) -> DataFrame:
+    return state.where(F.col("held").isNotNull()).select("sensor_id", "held.*")
 
 
 @dataclass(frozen=True)
 class Passage:
-    """One micro-batch at the gate: all that is known of each ``series``, and its messages with their routes."""
+    """One micro-batch at the gate: all that is known of each ``series``, and the routes of its messages."""
 
     series: DataFrame
     arrivals: DataFrame
+    held_before: DataFrame
 
     @property
     def routed(self) -> DataFrame:
-        """The micro-batch's messages and the earlier ticks that it releases."""
-        return self.arrivals.unionByName(_held_ticks(self.series.where(_is_modelled()), RELEASED))
+        """The micro-batch's messages and the ticks that were waiting, which it releases or goes on holding."""
+        return self.arrivals.unionByName(self.held_before)
 
     @property
-    def seeds(self) -> DataFrame:
-        """The starting state of every series that has a model."""
-        return self.series.where(_is_modelled()).select("sensor_id", "seed.*")
+    def bands(self) -> DataFrame:
+        """The state from which each series that has a model goes on. A new model never resets it."""
+        return self.series.dropna(subset="modelled_at").select("sensor_id", "band.*")
 
 
 class Gate:
-    """Remembers each series' first model entry and up to ``hold_limit`` of its waiting ticks, beside a checkpoint."""
-
-    def __init__(self, spark: SparkSession, checkpoint: str, hold_limit: int = HOLD_LIMIT) -> None:
-        self._state = StoredTable(spark, f"{checkpoint}/gate", _STATE_SCHEMA, key=SERIES)
-        self._hold_limit = hold_limit
+    """Remembers, beside a checkpoint, each series' moving band and up to ``hold_limit`` of its waiting ticks.
+
+    With a limit of None, all ticks wait. Messages received before ``ready_at`` are skipped; by default that is
+    when the first model was written.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        checkpoint: str,
+        hold_limit: int | None = HOLD_LIMIT,
+        ready_at: datetime | None = None,
+    ) -> None:
+        self._state = Snapshots(spark, f"{checkpoint}/gate", _STATE_SCHEMA)
+        self._hold_limit, self._ready_at = hold_limit, ready_at
 
     def route(self, events: DataFrame, run_id: str) -> Passage:
         """Take up a micro-batch's model entries and route its messages."""
-        is_message = F.col("seq").isNotNull()
-        offered = seeds_from(events.where(~is_message)).select(
-            "sensor_id", F.struct("modelled_at", "n", "mean", "variance").alias("offered")
-        )
+        state, is_message = self._state.before(run_id), F.col("seq").isNotNull()
+        offer = F.struct("modelled_at", moments().alias("band")).alias("offer")
+        offers, first_offer = as_seeds(events.where(~is_message)).select("sensor_id", offer), F.min("offer")
         series = pin(
-            self._state.read(before=run_id)
-            .join(offered, "sensor_id", "full")
-            .withColumn("is_debut", ~_is_modelled() & F.col("offered").isNotNull())
-            .select("sensor_id", F.coalesce("seed", "offered").alias("seed"), "waited", "held", "is_debut")
-        )
-        ready_at = fetch_time(series, F.min("seed.modelled_at"))
-        known = series.select("sensor_id", "seed.modelled_at", "waited")
-        return Passage(series, route_messages(events.where(is_message), known, ready_at, self._hold_limit))
-
-    def remember(self, passage: Passage, run_id: str) -> None:
-        """Store the series that got their model or more waiting ticks."""
-        route = F.col("route")
-        still_waiting = F.when(route == HELD, F.struct("seq", "received_at", "ts", "price"))
-        queued = (
-            passage.arrivals.where(route.isin(HELD, RELEASED))
+            state.unionByName(offers, allowMissingColumns=True)
             .groupBy("sensor_id")
-            .agg(F.count("*").alias("queued"), F.collect_list(still_waiting).alias("newly_held"))
+            .agg(
+                F.coalesce(F.min("modelled_at"), first_offer["modelled_at"]).alias("modelled_at"),
+                F.coalesce(F.max("band"), first_offer["band"]).alias("band"),
+                F.sum("waited").alias("waited"),
+            )
         )
-        held = F.coalesce(F.concat("held", "newly_held"), "held", "newly_held")
-        changed = passage.series.join(queued, "sensor_id", "full").where(F.col("is_debut") | (F.col("queued") > 0))
-        updates = {"waited": or_zero("waited") + or_zero("queued"), "held": F.when(~_is_modelled(), held)}
-        self._state.upsert(changed.withColumns(updates), run_id)
+        self._ready_at = self._ready_at or fetch_time(series, F.min("modelled_at"))
+        arrivals = route_messages(events.where(is_message), series, self._ready_at, self._hold_limit)
+        waiting = attach(_held_ticks(state), series.select("sensor_id", F.col("modelled_at").alias("released_at")))
+        route = F.when(F.isnull("released_at"), HELD).otherwise(RELEASED)
+        return Passage(series, arrivals, waiting.withColumn("route", route))
+
+    def remember(self, passage: Passage, run_id: str, moved: DataFrame | None = None) -> None:
+        """Store the state after a passage, with the ``n``, ``mean`` and ``variance`` of the bands that ``moved``."""
+        route, tick = F.col("route"), F.struct("seq", "received_at", "ts", "price")
+        parts = [
+            passage.series,
+            passage.arrivals.where(route.isin(HELD, RELEASED)).select("sensor_id", F.lit(1).alias("waited")),
+            passage.routed.where(route == HELD).select("sensor_id", tick.alias("held")),
+        ]
+        if moved is not None:
+            parts.append(moved.select("sensor_id", moments().alias("band")))
+        state = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+        self._state.store(state.hint("rebalance"), run_id)
 
     def held(self) -> DataFrame:
         """The ticks that are waiting now."""
-        return _held_ticks(self._state.read(), HELD)
+        unreleased = {"route": F.lit(HELD), "released_at": F.lit(None).cast("timestamp")}
+        return _held_ticks(self._state.latest()).withColumns(unreleased)
+
+    def bands(self) -> DataFrame:
+        """The ``n``, ``mean`` and ``variance`` that each modelled series has reached."""
+        newest = self._state.latest().groupBy("sensor_id").agg(F.max("band").alias("band"))
+        return newest.where(F.col("band").isNotNull()).select("sensor_id", "band.*")
 
 
 def routes_table(spark: SparkSession, path: str) -> StoredTable:

@@ -35,8 +35,9 @@ def start_indicators(
     frames = RecentRows(table.spark, f"{checkpoint}/frames", "seq bigint, price double", lookback)
 
     def enrich(batch: DataFrame, run_id: str) -> None:
-        ticks = frames.prepend_to(pin(batch), run_id)
-        enriched = with_indicators(ticks, order=ARRIVAL_ORDER).where(~F.col("is_remembered"))
+        ticks = pin(batch)
+        framed = frames.prepend_to(ticks, run_id)
+        enriched = with_indicators(framed, order=ARRIVAL_ORDER).where(~F.col("is_remembered"))
         side_by_side(table.spark, lambda: table.append(enriched, run_id), lambda: frames.remember(ticks, run_id))
 
     return for_each_run(decode(messages).select("seq", "sensor_id", "price"), enrich, checkpoint, every)

@@ -35,8 +35,8 @@ def start_ingest(
     last_trades = RecentRows(spark, f"{checkpoint}/last_trades", "seq bigint, ts timestamp, feed string", rows=1)
 
     def publish(batch: DataFrame, run_id: str) -> None:
-        ticks = last_trades.prepend_to(pin(normalize(batch, symbols)), run_id)
-        fresh = drop_repeated_trades(ticks).withColumn("time_text", format_time("ts"))
+        ticks = pin(normalize(batch, symbols))
+        fresh = drop_repeated_trades(last_trades.prepend_to(ticks, run_id)).withColumn("time_text", format_time("ts"))
         side_by_side(
             spark,
             lambda: topic.publish(encode(fresh, roster, F.current_timestamp()), run_id),

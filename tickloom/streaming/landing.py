@@ -2,21 +2,41 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Callable
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import fetch_time
+from tickloom.operators.flushes import FlushRule, assign_flushes, describe_flushes
 from tickloom.operators.messages import landing_lines
+from tickloom.scratch import materialize
+from tickloom.session import side_by_side
 from tickloom.sources.journal import Journal
 from tickloom.sources.model_store import ModelStore
+from tickloom.sources.stored_table import StoredTable
 from tickloom.streaming.runs import for_each_run
+from tickloom.streaming.state import Snapshots
 
-# A file is closed at this many lines, and a running job lands what it has this often.
-FLUSH_ROWS = 5000
-FLUSH_EVERY = timedelta(seconds=180)
+FLUSH_LOG_SCHEMA = (
+    "first_seq bigint, last_seq bigint, flushed_at timestamp, reason string, lines bigint, calibration_lines bigint"
+)
+# The lines of the open file. One more row, without a line, holds the time of the last flush.
+_PENDING_SCHEMA = "seq bigint, received_at timestamp, is_warm_up boolean, line string"
+
+
+class _LineMaker:
+    """Turns messages into lines. It looks for the first model before each micro-batch until it has found it."""
+
+    def __init__(self, models: ModelStore) -> None:
+        self._models = models
+        self._ready_at: datetime | None = None
+
+    def lines_of(self, messages: DataFrame) -> DataFrame:
+        self._ready_at = self._ready_at or fetch_time(self._models.entries(), F.min("written_at"))
+        return landing_lines(messages, self._ready_at)
 
 
 def start_landing(
@@ -25,19 +45,60 @@ def start_landing(
     landing: str,
     checkpoint: str,
     every: timedelta | None = None,
-    flush_rows: int = FLUSH_ROWS,
+    flush_rows: int = FlushRule.max_lines,
+    before_batch: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
     """Land every message that is a JSON object exactly once. A micro-batch's files appear together and complete.
 
-    Messages received before the first model was written are flagged as calibration. The job looks for
-    that model before each micro-batch until it has found it.
+    Messages received before the first model was written are flagged as calibration. ``before_batch`` may write it.
     """
-    folders = Journal(messages.sparkSession, landing)
-    ready_at = None
+    folders, maker = Journal(messages.sparkSession, landing), _LineMaker(models)
 
     def land(batch: DataFrame, run_id: str) -> None:
-        nonlocal ready_at
-        ready_at = ready_at or fetch_time(models.entries(), F.min("written_at"))
-        folders.publish(run_id, landing_lines(batch, ready_at).write.option("maxRecordsPerFile", flush_rows).text)
+        before_batch()
+        folders.publish(run_id, maker.lines_of(batch).select("line").write.option("maxRecordsPerFile", flush_rows).text)
 
     return for_each_run(messages, land, checkpoint, every)
+
+
+class FlushedLanding:
+    """Landing whose files follow a ``FlushRule`` on the messages' own clock, wherever micro-batches end.
+
+    Each flush is one file, logged in the table ``flushes`` beside the checkpoint. Lines wait there too, until a
+    message closes their file; silence closes none.
+    """
+
+    def __init__(self, spark: SparkSession, landing: str, checkpoint: str, rule: FlushRule = FlushRule()) -> None:
+        self._spark, self._checkpoint, self._rule = spark, checkpoint, rule
+        self._folders = Journal(spark, landing)
+        self._log = StoredTable(spark, f"{checkpoint}/flushes", FLUSH_LOG_SCHEMA)
+        self._pending = Snapshots(spark, f"{checkpoint}/pending", _PENDING_SCHEMA)
+
+    def start(self, messages: DataFrame, models: ModelStore, every: timedelta | None = None) -> StreamingQuery:
+        """Land a stream of messages that arrive in order of receipt, flagging them as ``start_landing`` does."""
+        maker = _LineMaker(models)
+        return for_each_run(
+            messages, lambda batch, run_id: self._land(maker.lines_of(batch), run_id), self._checkpoint, every
+        )
+
+    def log(self) -> DataFrame:
+        """One row for each file, and one for the lines that are pending."""
+        pending = self._pending.latest().dropna(subset="line").withColumn("flush", F.lit(None).cast("bigint"))
+        return self._log.read().unionByName(describe_flushes(pending, self._rule))
+
+    def _land(self, arrived: DataFrame, run_id: str) -> None:
+        rows, is_line = materialize(self._pending.before(run_id).unionByName(arrived)), F.col("line").isNotNull()
+        since = fetch_time(rows, F.coalesce(F.max(F.when(~is_line, F.col("received_at"))), F.min("received_at")))
+        lines = materialize(assign_flushes(rows.where(is_line), since, self._rule))
+        closed = lines.dropna(subset="flush")
+        flush_times = closed.select("received_at").union(rows.where(~is_line).select("received_at"))
+        last_flush = flush_times.agg(F.max("received_at").alias("received_at"))
+        still_pending = lines.where(F.isnull("flush")).unionByName(last_flush, allowMissingColumns=True)
+        if not closed.isEmpty():
+            files = closed.repartition("flush").sortWithinPartitions("flush", "position").select("flush", "line")
+            side_by_side(
+                self._spark,
+                lambda: self._folders.publish(run_id, files.write.partitionBy("flush").text),
+                lambda: self._log.append(describe_flushes(closed, self._rule), run_id),
+            )
+        self._pending.store(still_pending, run_id)

@@ -2,59 +2,66 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.messages import decode
-from tickloom.operators.moving_band import BandSettings, alerts, seeds_from, track_band
-from tickloom.operators.routing import HOLD_LIMIT, STREAM_ORDER, is_admitted
+from tickloom.operators.moving_band import BandSettings, alerts, final_state, seeds_from, track_band
+from tickloom.operators.routing import HOLD_LIMIT, OVERFLOW, STREAM_ORDER, is_admitted, status_changes
 from tickloom.operators.serving import last_writes
 from tickloom.scratch import pin
 from tickloom.session import side_by_side
 from tickloom.sources.model_store import ModelStore
 from tickloom.sources.stored_table import StoredTable
-from tickloom.sources.warehouse import with_event_date
+from tickloom.sources.warehouse import Warehouse, with_event_date
 from tickloom.streaming.gate import Gate
 from tickloom.streaming.runs import for_each_run
-from tickloom.streaming.state import BandState
+from tickloom.streaming.state import Snapshots
 
 ALERTS_SCHEMA = "seq bigint, sensor_id string, ts timestamp, price double, expected double, z_score double"
+_BANDS_SCHEMA = "sensor_id string, n bigint, mean double, variance double"
 
 
 def start_live_serving(
     events: DataFrame,
-    serving: StoredTable,
+    warehouse: Warehouse,
     checkpoint: str,
     every: timedelta | None = None,
     *,
     settings: BandSettings = BandSettings(),
     band: Literal["pre", "post"] = "post",
-    hold_limit: int = HOLD_LIMIT,
+    hold_limit: int | None = HOLD_LIMIT,
+    report_every: timedelta | None = None,
+    order: Sequence[str] = STREAM_ORDER,
+    ready_at: datetime | None = None,
 ) -> StreamingQuery:
-    """Upsert the acceptable ticks of a stream from ``gate.interleave`` into the serving table.
+    """Upsert the acceptable ticks of a stream from ``gate.interleave`` into the warehouse's serving table.
 
-    Nothing is served before the first model, and ticks of an unknown series wait for its model. ``band``
-    chooses whether a tick is tested before or after its own update; see ``track_band`` for why only ``pre``
-    stops spikes. Of ticks with the same series and millisecond, the last one tested wins.
+    Nothing is served before the first model, and ticks of an unknown series wait for its model; see ``Gate``.
+    Those that find no place to wait go to the table ``overflow``. ``band`` chooses whether a tick is tested before
+    or after its own update; see ``track_band`` for why only ``pre`` stops spikes. Of ticks with the same series and
+    millisecond, the last in ``order`` wins. With ``report_every``, the job logs its counts in ``live_counts``.
     """
-    spark = serving.spark
-    gate, bands = Gate(spark, checkpoint, hold_limit), BandState(spark, f"{checkpoint}/bands")
+    gate = Gate(warehouse.spark, checkpoint, hold_limit, ready_at)
 
     def serve(batch: DataFrame, run_id: str) -> None:
         passage = gate.route(batch, run_id)
-
-        def filter_and_store() -> None:
-            admitted = passage.routed.where(is_admitted()).drop("route", "released_at")
-            tracked = pin(track_band(admitted, bands.resume(passage.seeds, run_id), settings, STREAM_ORDER))
-            writes = last_writes(tracked.where(f"{band}_ok"), by="n", values=["price", "ema_mean", "ema_variance"])
-            side_by_side(
-                spark, lambda: serving.upsert(with_event_date(writes), run_id), lambda: bands.remember(tracked, run_id)
-            )
-
-        side_by_side(spark, filter_and_store, lambda: gate.remember(passage, run_id))
+        tracked = pin(track_band(passage.routed.where(is_admitted()).drop("route"), passage.bands, settings, order))
+        served = last_writes(tracked.where(f"{band}_ok"), by="n", values=["price", "ema_mean", "ema_variance"])
+        writes = [
+            lambda: warehouse.serving.upsert(with_event_date(served), run_id),
+            lambda: warehouse.overflow.append(passage.arrivals.where(F.col("route") == OVERFLOW), run_id),
+            lambda: gate.remember(passage, run_id, final_state(tracked)),
+        ]
+        if report_every:
+            changes = status_changes(passage.arrivals, tracked, report_every)
+            writes.append(lambda: warehouse.live_counts.append(changes, run_id))
+        side_by_side(warehouse.spark, *writes)
 
     return for_each_run(events, serve, checkpoint, every)
 
@@ -73,12 +80,15 @@ def start_alerts(
     settings: BandSettings = BandSettings(),
 ) -> StreamingQuery:
     """Append an alert for each tick of a modelled series that lies outside the band as it stood before that tick."""
-    bands = BandState(table.spark, f"{checkpoint}/bands")
+    bands = Snapshots(table.spark, f"{checkpoint}/bands", _BANDS_SCHEMA)
+
+    def preferring(newer: DataFrame, older: DataFrame) -> DataFrame:
+        return newer.unionByName(older.join(newer.select("sensor_id"), "sensor_id", "left_anti").select(*newer.columns))
 
     def raise_alerts(ticks: DataFrame, run_id: str) -> None:
-        tracked = pin(track_band(ticks, bands.resume(seeds_from(models.first_entries()), run_id), settings))
-        side_by_side(
-            table.spark, lambda: table.append(alerts(tracked), run_id), lambda: bands.remember(tracked, run_id)
-        )
+        starts = preferring(bands.before(run_id), seeds_from(models.first_entries()))
+        tracked = pin(track_band(ticks, starts, settings))
+        ends = preferring(final_state(tracked), bands.before(run_id))
+        side_by_side(table.spark, lambda: table.append(alerts(tracked), run_id), lambda: bands.store(ends, run_id))
 
     return for_each_run(decode(messages).select("seq", "sensor_id", "ts", "price"), raise_alerts, checkpoint, every)

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.operators.messages import decode, first_copies, not_among
-from tickloom.operators.ticks import TICK_IDENTITY
 from tickloom.scratch import pin
-from tickloom.sources.stored_table import StoredTable, dates_in
+from tickloom.sources.stored_table import StoredTable
 from tickloom.sources.warehouse import with_event_date
-from tickloom.streaming.runs import for_each_run, interval
+from tickloom.streaming.runs import for_each_run
 
 DISTINCT_SCHEMA = (
     "seq bigint, received_at timestamp, sensor_id string, ts timestamp, price double, feed string, event_date date"
@@ -25,27 +24,17 @@ def distinct_ticks_table(spark: SparkSession, path: str) -> StoredTable:
 
 
 def start_dropping_resends(
-    messages: DataFrame,
-    table: StoredTable,
-    checkpoint: str,
-    every: timedelta | None = None,
-    horizon: timedelta | None = None,
+    messages: DataFrame, table: StoredTable, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Append the first copy of each tick, however much later the others come.
 
     No watermark could bound the state for that, so the output itself is the memory: a copy has its
-    original's event date, and only the dates in a micro-batch are looked up.
-
-    If copies are known to be received within a ``horizon`` of each other, Spark's state store remembers
-    ticks for that long instead and the output is never read. Of copies in one micro-batch, any may then stay.
+    original's series and event time, and only those of a micro-batch are looked up.
     """
-    ticks = decode(messages)
-    if horizon:
-        recent = with_event_date(ticks).withWatermark("received_at", interval(horizon))
-        return for_each_run(recent.dropDuplicatesWithinWatermark(list(TICK_IDENTITY)), table.append, checkpoint, every)
 
     def append_new(batch: DataFrame, run_id: str) -> None:
         firsts = pin(with_event_date(first_copies(batch)))
-        table.append(not_among(firsts, table.read(dates_in(firsts, "event_date"))), run_id)
+        table.append(not_among(firsts, table.read_near(firsts, "ts")), run_id)
+        table.fold(run_id)
 
-    return for_each_run(ticks, append_new, checkpoint, every)
+    return for_each_run(decode(messages), append_new, checkpoint, every)

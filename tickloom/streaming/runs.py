@@ -12,13 +12,18 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.files import Files
 from tickloom.scratch import tidy_step
 from tickloom.session import prepare
+from tickloom.sources.journal import MICRO_BATCH
 
 
-def interval(length: timedelta) -> str:
-    """A duration as triggers and watermarks take it."""
+def _interval(length: timedelta) -> str:
     return f"{length // timedelta(milliseconds=1)} milliseconds"
 
 
+def batch_number(run_id: str) -> int:
+    """Which micro-batch of its query, counted from 0, a run id from ``for_each_run`` stands for."""
+    return int(run_id.rpartition("-")[2])
+
+
 def for_each_run(
     stream: DataFrame,
     step: Callable[[DataFrame, str], None],
@@ -36,8 +41,8 @@ def for_each_run(
     def run(batch: DataFrame, batch_id: int) -> None:
         query_id = json.loads(files.read_text(f"{checkpoint}/metadata"))["id"]
         with tidy_step(batch.sparkSession):
-            step(batch, f"{query_id}-{batch_id}")
+            step(batch, f"{MICRO_BATCH}{query_id}-{batch_id}")
 
-    trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
+    trigger = {"availableNow": True} if every is None else {"processingTime": _interval(every)}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     return writer.foreachBatch(run).trigger(**trigger).start()

@@ -1,56 +1,73 @@
-"""What a stream remembers about each series from one micro-batch to the next.
-
-State is read as it was before the run and written once per run, so a replayed micro-batch starts from
-the same state as the first time. A run writes only the series that it saw.
-"""
+"""What a stream remembers from one micro-batch to the next: one plain Parquet snapshot for each."""
 
 from __future__ import annotations
 
+import uuid
+from collections import deque
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.moments import moments
-from tickloom.operators.moving_band import final_state
+from tickloom.files import Files
 from tickloom.operators.spans import ARRIVAL_ORDER, SERIES, last_rows
-from tickloom.schemas import column_names
-from tickloom.sources.stored_table import StoredTable
+from tickloom.sources.inputs import empty_frame
+from tickloom.streaming.runs import batch_number
+
+KEPT_SNAPSHOTS = 3
+
+
+class Snapshots:
+    """A micro-batch reads the snapshot of the one before it, so a replay starts from the same state.
+
+    A running stream removes the older ones of the snapshots that it has written itself.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._spark, self._path, self._empty = spark, path, empty_frame(spark, schema)
+        self._files = Files(spark, path)
+        self._written: deque[str] = deque()
+
+    def before(self, run_id: str) -> DataFrame:
+        """The state that a micro-batch starts from."""
+        batch = batch_number(run_id)
+        return self._read(self._folder(batch - 1) if batch else None)
+
+    def latest(self) -> DataFrame:
+        """The state after the last micro-batch that stored one."""
+        return self._read(self._files.find_last(f"{self._path}/batch-*"))
+
+    def store(self, rows: DataFrame, run_id: str) -> None:
+        """Keep ``rows`` as the whole state after a micro-batch, unless it has stored that before."""
+        folder, draft = self._folder(batch_number(run_id)), f"{self._path}/_draft-{uuid.uuid4().hex}"
+        if self._files.exists(folder):
+            return
+        rows.to(self._empty.schema).write.parquet(draft)
+        self._files.rename(draft, folder)
+        self._written.append(folder)
+        if len(self._written) > KEPT_SNAPSHOTS:
+            self._files.remove(self._written.popleft())
+
+    def _folder(self, batch: int) -> str:
+        return f"{self._path}/batch-{batch:010d}"
+
+    def _read(self, folder: str | None) -> DataFrame:
+        return self._spark.read.schema(self._empty.schema).parquet(folder) if folder else self._empty
 
 
 class RecentRows:
     """The last ``rows`` rows of each series by ``seq``, with the columns of ``schema``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, rows: int) -> None:
-        self._fields, self._rows = column_names(schema), rows
-        element = schema.replace(", ", ",")
-        self._table = StoredTable(spark, path, f"sensor_id string, recent array<struct<{element}>>", key=SERIES)
+        self._snapshots, self._rows = Snapshots(spark, path, f"sensor_id string, {schema}"), rows
 
     def prepend_to(self, arrived: DataFrame, run_id: str) -> DataFrame:
         """``arrived`` together with the remembered rows of its series, on which ``is_remembered`` is set."""
-        remembered = (
-            self._table.read(before=run_id)
-            .join(arrived.select("sensor_id").distinct(), "sensor_id", "left_semi")
-            .select("sensor_id", F.inline("recent"), F.lit(True).alias("is_remembered"))
-        )
+        recent = self._snapshots.before(run_id).join(arrived.select("sensor_id").distinct(), "sensor_id", "left_semi")
+        remembered = recent.withColumn("is_remembered", F.lit(True))
         return arrived.withColumn("is_remembered", F.lit(False)).unionByName(remembered, allowMissingColumns=True)
 
-    def remember(self, rows: DataFrame, run_id: str) -> None:
-        """Keep the end of each series in ``rows``, which come from ``prepend_to``."""
-        ends = last_rows(rows, SERIES, ARRIVAL_ORDER, self._rows).groupBy(*SERIES)
-        self._table.upsert(ends.agg(F.collect_list(F.struct(*self._fields)).alias("recent")), run_id)
-
-
-class BandState:
-    """The moving band of each series that has had a tick."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = StoredTable(spark, path, "sensor_id string, n bigint, mean double, variance double", key=SERIES)
-
-    def resume(self, seeds: DataFrame, run_id: str) -> DataFrame:
-        """Where each series goes on from: its stored state, or else its seed. A new model never resets a series."""
-        stored = self._table.read(before=run_id).select("sensor_id", moments().alias("stored"))
-        both = stored.join(seeds.select("sensor_id", moments().alias("seed")), "sensor_id", "full")
-        return both.select("sensor_id", F.coalesce("stored", "seed").alias("state")).select("sensor_id", "state.*")
-
-    def remember(self, tracked: DataFrame, run_id: str) -> None:
-        """Keep the state that a result of ``track_band`` ends with."""
-        self._table.upsert(final_state(tracked), run_id)
+    def remember(self, arrived: DataFrame, run_id: str) -> None:
+        """Move the end of each series on by the rows that have ``arrived``."""
+        earlier = self._snapshots.before(run_id)
+        rows = earlier.unionByName(arrived.select(*earlier.columns))
+        self._snapshots.store(last_rows(rows, SERIES, ARRIVAL_ORDER, self._rows), run_id)

@@ -6,34 +6,36 @@
                                  |                  v
                                  +-----------> live serving -> serving table
 
-Batch runs begin once the landed warm-up ticks span enough time to calibrate a first model on. The system
-runs on the clock of its input: a model is dated by the newest message that it learnt from, so recorded
-feeds replay as they would have run live.
+The warm-up ends with the first message by which the ticks span enough time to calibrate a first model on.
+Batch runs and live serving begin then. The system runs on the clock of its input: a model is dated by the newest
+message that it learnt from, so the warm-up of recorded feeds ends where it would have ended live.
 """
 
 from __future__ import annotations
 
+import json
 from datetime import timedelta
 from functools import reduce
 from types import TracebackType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import MICROSECOND, fetch_time, instant, utc_date
+from tickloom.functions.times import from_micros, utc_date
 from tickloom.jobs.batch import Run
 from tickloom.jobs.training import calibrate, train_new_series
 from tickloom.operators.lookups import attach
 from tickloom.operators.messages import decode
+from tickloom.operators.routing import REPORT_EVERY
 from tickloom.operators.ticks import is_calibration
-from tickloom.operators.training import is_recent
+from tickloom.operators.training import is_recent, once_covered
 from tickloom.scratch import materialize
-from tickloom.sources.inputs import read_optional, stream_input
 from tickloom.sources.journal import Journal
+from tickloom.sources.landing_area import LandingArea
 from tickloom.sources.topic import FolderTopic
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming.batch_runs import start_batch_runs
+from tickloom.streaming.batch_runs import start_run_per_trigger
 from tickloom.streaming.gate import Gate, interleave
 from tickloom.streaming.ingest import start_ingest
 from tickloom.streaming.landing import start_landing
@@ -45,11 +47,15 @@ NEW_SERIES_LOOKBACK = timedelta(minutes=15)
 
 
 class System:
-    """Everything under one warehouse's root. Use it in a ``with`` block, which stops the queries at the end."""
+    """Everything under one warehouse's root. Use it in a ``with`` block, which stops the queries at the end.
 
-    def __init__(self, warehouse: Warehouse, every: timedelta = POLL_EVERY) -> None:
-        self._spark, self._warehouse, self._every = warehouse.spark, warehouse, every
+    Every tick of a series without a model waits for it, unless a ``hold_limit`` is given.
+    """
+
+    def __init__(self, warehouse: Warehouse, every: timedelta = POLL_EVERY, hold_limit: int | None = None) -> None:
+        self._spark, self._warehouse, self._every, self._hold_limit = warehouse.spark, warehouse, every, hold_limit
         self._topic, self._landing = FolderTopic(self._spark, f"{warehouse.root}/topic"), f"{warehouse.root}/landing"
+        self._warm_up = Journal(self._spark, f"{warehouse.root}/warm_up")
         self._queries: dict[str, StreamingQuery] = {}
 
     def __enter__(self) -> System:
@@ -63,9 +69,10 @@ class System:
         """Start on a stream of payloads, or resume where the system stopped."""
         store, topic, every, at = self._warehouse, self._topic, self._every, self._warehouse.checkpoint
         self._queries["ingest"] = start_ingest(payloads, symbols, roster, topic, at("ingest"), every)
-        self._queries["landing"] = start_landing(topic.stream(), store.models, self._landing, at("landing"), every)
-        events = interleave(topic.stream(), store.models.stream())
-        self._queries["live"] = start_live_serving(events, store.serving, at("live"), every, band="pre")
+        self._queries["landing"] = start_landing(
+            topic.stream(), store.models, self._landing, at("landing"), every, before_batch=self._calibrate
+        )
+        self._leave_warm_up()
 
     def run_until_stopped(self) -> None:
         """Block while the queries run. Raises if one of them fails."""
@@ -74,33 +81,18 @@ class System:
 
     def catch_up(self) -> None:
         """Wait until all payloads so far have passed through every query. Raises if one of them has failed."""
-        self._catch_up_batch_path()
-        self._queries["live"].processAllAvailable()
-
-    def replay(self, payloads: DataFrame, symbols: DataFrame, roster: DataFrame, cuts: list[timedelta]) -> None:
-        """Start on recorded payloads and hand them over in order, each part once the one before has been learnt.
-
-        The parts end at each of ``cuts`` after the first payload, and at the last payload.
-        """
-        first, seq = fetch_time(payloads, F.min("received_at")), F.col("seq")
-        if first is None:
-            return
-        # Cutting by ``seq`` keeps the arrival order even where receipt times disagree with it.
-        ends = [F.max(F.when(F.col("received_at") <= instant(first + cut), seq)) for cut in cuts]
-        inbox, pending = Journal(self._spark, f"{self._warehouse.root}/inbox"), payloads
-        self.start(self._spark.readStream.schema(payloads.schema).parquet(inbox.every_entry), symbols, roster)
-        for last_seq in sorted(set(payloads.agg(*ends, F.max(seq)).first())):
-            inbox.publish(f"up-to-{last_seq}", pending.where(seq <= last_seq).write.parquet)
-            pending = payloads.where(seq > last_seq)
-            self._catch_up_batch_path()
-        self.catch_up()
+        self._queries["ingest"].processAllAvailable()
+        self._queries["landing"].processAllAvailable()
+        if self._leave_warm_up():
+            self._queries["batch_runs"].processAllAvailable()
+            self._queries["live"].processAllAvailable()
 
     def overview(self) -> DataFrame:
         """Per series: how many of its ticks reached each stage, its baseline, and its newest served price."""
-        store, count = self._warehouse, F.count("*")
+        store, count, landed = self._warehouse, F.count("*"), LandingArea(self._spark, self._landing).read()
         stages = [
             (decode(self._topic.read()), {"published": count}),
-            (self._landed(), {"landed": count, "calibration": F.count_if(is_calibration())}),
+            (landed, {"landed": count, "calibration": F.count_if(is_calibration())}),
             (store.archive.read(), {"archived": count}),
             (store.daily.read(), {"summarised": F.sum("tick_count")}),
             (Gate(self._spark, store.checkpoint("live")).held(), {"held": count}),
@@ -114,29 +106,41 @@ class System:
         joined = reduce(lambda left, right: left.join(right, "sensor_id", "left"), per_series)
         return joined.fillna(0, ["landed", "calibration", "archived", "summarised", "held", "served", "model_n"])
 
-    def _landed(self) -> DataFrame:
-        return read_optional(self._spark, "landed_ticks", self._landing)
+    def _calibrate(self) -> None:
+        """Publish the first model if the topic now holds the whole warm-up.
 
-    def _catch_up_batch_path(self) -> None:
-        self._queries["ingest"].processAllAvailable()
-        self._queries["landing"].processAllAvailable()
-        if self._leave_warm_up():
-            self._queries["batch_runs"].processAllAvailable()
+        Landing calls this ahead of each micro-batch, so no later message can be flagged for want of the model.
+        """
+        if self._warehouse.models.exists():
+            return
+        ticks = materialize(decode(self._topic.read()))
+        if self._warm_up.latest() is None:
+            end = once_covered(ticks).agg(F.unix_micros(F.min("received_at"))).first()[0]
+            if end is None:
+                return
+            self._warm_up.publish_text("end", json.dumps({"micros": end, "seq": ticks.agg(F.max("seq")).first()[0]}))
+        ready_at = from_micros(json.loads(self._warm_up.latest_text())["micros"] + 1)
+        calibrate(ticks.where(self._was_calibrated_on("received_at")), self._warehouse.models, ready_at)
+
+    def _was_calibrated_on(self, received_at: str) -> Column:
+        """Whether a tick was received by the end of the warm-up, and was on the topic when that was found."""
+        if (record := self._warm_up.latest_text()) is None:
+            return F.lit(False)
+        end = json.loads(record)
+        return (F.unix_micros(received_at) <= end["micros"]) & (F.col("seq") <= end["seq"])
 
     def _leave_warm_up(self) -> bool:
-        """Start the batch runs if there is a model or one can now be calibrated. Tells whether they are running."""
-        store = self._warehouse
-        if "batch_runs" in self._queries:
-            return True
-        landed = self._landed()
-        newest = fetch_time(landed, F.max("landed_at"))
-        if newest is None or not calibrate(landed, store.models, newest + MICROSECOND):
-            return False
-        files = stream_input(self._spark, "landed_ticks", self._landing)
-        self._queries["batch_runs"] = start_batch_runs(
-            files, store, store.checkpoint("batch_runs"), self._every, period=None, before_run=self._train_new_series
-        )
-        return True
+        """Start the batch runs and live serving once there is a model. Tells whether they are running."""
+        store, every, at = self._warehouse, self._every, self._warehouse.checkpoint
+        if "live" not in self._queries and store.models.exists():
+            self._queries["batch_runs"] = start_run_per_trigger(
+                LandingArea(self._spark, self._landing), store, at("batch_runs"), every, self._train_new_series
+            )
+            events = interleave(self._topic.stream(), store.models.stream())
+            self._queries["live"] = start_live_serving(
+                events, store, at("live"), every, band="pre", hold_limit=self._hold_limit, report_every=REPORT_EVERY
+            )
+        return "live" in self._queries
 
     def _train_new_series(self, run: Run) -> Run:
         """Give a run's new series a baseline to start from, and mark the rows that the model has been trained on."""
@@ -144,5 +148,5 @@ class System:
         origins = train_new_series(run.rows, archived, self._warehouse.models, run.as_of, NEW_SERIES_LOOKBACK)
         was_trained_on = (F.col("origin") == "trained") & is_recent(F.col("ts"), run.as_of, NEW_SERIES_LOOKBACK)
         rows = attach(run.rows, origins.select("sensor_id", "origin"))
-        marked = rows.withColumn("is_learnt", is_calibration() | was_trained_on).drop("origin")
+        marked = rows.withColumn("is_learnt", self._was_calibrated_on("landed_at") | was_trained_on).drop("origin")
         return Run(run.id, materialize(marked), run.as_of)
