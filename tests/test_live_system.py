@@ -2,16 +2,17 @@
 
 from datetime import timedelta
 from pathlib import Path
+from statistics import fmean, variance
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import MODEL, Inbox, at, body, frame
-from tests.by_hand import grouped
+from tests.by_hand import Baseline, filter_rows, grouped
 from tests.compare import assert_rows, from_duckdb, records, tuples
 from tickloom.plans.live.queries import continuous_system_job
 from tickloom.schemas import FEED_PAYLOADS, FEED_SYMBOLS, MODEL_FILES, SERIES_ROSTER, TICK_MESSAGES
-from tickloom.sources.inputs import read_input
+from tickloom.sources.inputs import read_input, read_table
 from tickloom.sources.landing_area import LandingArea
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.aggregates import start_minute_trend, trend_table
@@ -21,7 +22,7 @@ from tickloom.streaming.live import start_live_serving
 from tickloom.streaming.resends import distinct_ticks_table, start_dropping_resends
 from tickloom.streaming.runs import for_each_run
 from tickloom.streaming.state import KEPT_SNAPSHOTS
-from tickloom.streaming.system import System
+from tickloom.streaming.system import NEW_SERIES_LOOKBACK, System
 from tickloom.streaming.warm_start import run_from_documents
 
 OFTEN = timedelta(milliseconds=100)
@@ -145,10 +146,22 @@ def test_a_warm_start_can_be_repeated_and_holds_series_without_an_entry(spark, i
     assert tuples(warehouse.models.exported().select("n")) == [(31,)]
 
 
+def spikes_trained_on(ticks, since):
+    """How many of the recent ticks that a new series is trained on, outliers and all, its run then rejects."""
+    prices = [row["price"] for row in ticks if row["ts"] >= since]
+    if not prices:
+        return 0
+    model = {ticks[0]["sensor_id"]: Baseline(len(prices), fmean(prices), variance(prices) if prices[1:] else 0.0)}
+    _, rejected = filter_rows(ticks, model, learns=lambda row: row["ts"] < since)
+    return sum(row["ts"] >= since for row in rejected)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 def test_the_whole_system_accounts_for_every_tick(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     ticks = grouped(records(from_duckdb("merge_feeds", data_dir)), lambda row: row["sensor_id"])
+    received = dict(tuples(read_table(spark, data_dir, "feed_payloads").select("seq", "received_at")))
+    trained_since = max(received[row["seq"]] for rows in ticks.values() for row in rows) - NEW_SERIES_LOOKBACK
     overview = continuous_system_job(spark, data_dir)
     series = records(overview)
     assert not spark.streams.active
@@ -157,7 +170,8 @@ def test_the_whole_system_accounts_for_every_tick(spark, request, tables):
     for row in series:
         assert len(ticks[row["sensor_id"]]) == row["published"] == row["landed"]
         assert row["summarised"] <= row["archived"] <= row["landed"]
-        assert row["model_n"] == row["summarised"] + row["calibration"]
+        spikes = 0 if row["calibration"] else spikes_trained_on(ticks[row["sensor_id"]], trained_since)
+        assert row["model_n"] == row["summarised"] + row["calibration"] + spikes
         assert row["served"] + row["held"] <= row["published"] - row["calibration"]
 
     calibration, summarised, served = tuples(overview.agg(*map(F.sum, ["calibration", "summarised", "served"])))[0]
