@@ -1,4 +1,4 @@
-"""Connected components of a graph that no task or driver could hold (after Kiveris et al., 2014)."""
+"""Connected components of a graph that no one machine could hold (after Kiveris et al., 2014)."""
 
 from __future__ import annotations
 

@@ -123,10 +123,10 @@ def _merged_in(tiles: DataFrame, candidates: Candidates, scheme: PartEnum) -> Da
     return merges.withColumnRenamed("node", "component")
 
 
-def _relabelled(rows: DataFrame, *rounds_of_merges: DataFrame) -> DataFrame:
-    """``rows`` with the ``component`` that their ``set_id`` has after these merges."""
+def _relabelled(rows: DataFrame, *passes: DataFrame) -> DataFrame:
+    """``rows`` with the ``component`` that their ``set_id`` has after these passes of merges."""
     rows = rows.withColumn("component", F.col("set_id"))
-    for merges in rounds_of_merges:
+    for merges in passes:
         rows = attach(rows, merges, ["component"]).withColumn("component", F.coalesce("root", "component")).drop("root")
     return rows
 
