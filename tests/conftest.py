@@ -56,7 +56,7 @@ def short_spans(configure: Callable[[dict], None]) -> None:
 
 def _data_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -70,6 +70,11 @@ def small_dir() -> str:
     return _data_folder("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return _data_folder("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), odd_rows())

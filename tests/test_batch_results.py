@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import by_hand
-from tests.compare import assert_rows, from_duckdb, records
+from tests.compare import assert_rows, assert_same, from_duckdb, records
 from tickloom.plans import AS_OF
+from tickloom.plans.cleaning.queries import locked_out_series
 from tickloom.plans.daily import queries
 from tickloom.plans.live.queries import warm_start_job
 from tickloom.plans.models.queries import locked_out_training_job
@@ -87,6 +88,12 @@ def test_exactly_the_locked_out_series_are_retrained(spark, data_dir, landed):
     assert_rows(locked_out_training_job(spark, data_dir), expected)
 
 
+def test_the_report_and_the_retraining_agree_on_long_series(spark, large_dir):
+    columns = ["sensor_id", "streak_ticks"]
+    retrained, reported = locked_out_training_job(spark, large_dir), locked_out_series(spark, large_dir)
+    assert_same(retrained.select(*columns), reported.select(*columns))
+
+
 def test_retiring_accounts_for_every_line(spark, data_dir, landed, model):
     files = by_hand.grouped(landed, lambda row: row["file_name"])
     late = {row["file_name"] for row in landed if row["landed_at"] > AS_OF.replace(tzinfo=None)}
