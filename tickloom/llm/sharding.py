@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tickloom.llm.corpus import shuffle_partitions
 from tickloom.llm.numbering import with_position
 
-_LANES_PER_PARTITION = 8
+# Lanes fall on partitions at random, so it takes many for each to get an even share.
+_LANES_PER_PARTITION = 64
 
 
 def _unit_interval(hashed: Column) -> Column:
