@@ -17,10 +17,19 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 BROADCAST_ROWS_SETTING = "spark.tickloom.maxBroadcastRows"
 _BROADCAST_ROWS = 2_000_000
 
+# A task's arrays take several times the bytes of its batch, so batches of whole texts are kept small.
+_ARROW_BATCH_BYTES = 8 * 1024 * 1024
+
+
+def prepare_for_texts(spark: SparkSession) -> SparkSession:
+    """Apply the session settings that the corpus operators rely on for hot keys and for bounded memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _ARROW_BATCH_BYTES)
+    return prepare(spark)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``documents``, ``labels``, ``benchmark`` or ``pages`` in a folder of Parquet tables."""
-    return prepare(spark).read.parquet(table_location(data_dir, name))
+    return prepare_for_texts(spark).read.parquet(table_location(data_dir, name))
 
 
 def ascii_lower(text: Column) -> Column:
