@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.corpus import DOCUMENT_COLUMNS, join_decisions, one_row_per_id, read_corpus_table
+from tickloom.llm.corpus import DOCUMENT_COLUMNS, join_decisions, one_row_per_id, prepare_for_texts, read_corpus_table
 from tickloom.llm.decontamination import find_contamination
 from tickloom.llm.jaccard_join import find_near_copies
 from tickloom.llm.language import train_language_model, with_language
@@ -18,13 +18,12 @@ from tickloom.llm.mixing import cycled_weights, plan_mix
 from tickloom.llm.queries import MIX_BUDGET, SHARD_WEIGHTS, SOURCE_WEIGHTS
 from tickloom.llm.sharding import assign_shards
 from tickloom.scratch import materialize
-from tickloom.session import prepare
 
 MIN_LANGUAGE_SCORE = 0.65
 
 
 def _document_columns(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    prepare(spark)
+    prepare_for_texts(spark)
     return docs.select(*DOCUMENT_COLUMNS)
 
 
@@ -66,7 +65,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """
     docs = one_row_per_id(_document_columns(spark, docs))
     plan = plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS), MIX_BUDGET).where("copies > 0")
-    taken = join_decisions(docs, plan.select("doc_id", "copies"), "inner")
+    taken = docs.join(plan.select("doc_id", "copies").hint("merge"), "doc_id")
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*DOCUMENT_COLUMNS)
 
 
