@@ -16,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import sorted_distinct, summed
+from tickloom.llm.batches import opens_run, sorted_distinct, summed
 from tickloom.llm.characters import Slab, bucket_of, runs_of, slabs
 from tickloom.llm.corpus import text_bytes
 from tickloom.scratch import materialize
 
-# A term is the hash of a word or of its first few characters, which its other forms share.
+# A term is the hash of a word or of its first few characters, which its other forms share. Its lowest bit is set
+# where it occurs again in the same text, since one use of a word is often harmless when several are not.
 _TERM_BITS = 22
 _STEM_LENGTHS = (4, 5)
 
@@ -69,7 +70,7 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 def _terms_of(slab: Slab) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = runs_of(slab.classify(str.isalnum))
     ends = np.stack([ends, *(np.minimum(starts + length, ends) for length in _STEM_LENGTHS)])
-    return np.tile(slab.rows[starts], len(ends)), bucket_of(slab.hash_ranges(starts, ends).ravel(), _TERM_BITS)
+    return np.tile(slab.rows[starts], len(ends)), bucket_of(slab.hash_ranges(starts, ends).ravel(), _TERM_BITS) & ~1
 
 
 def _presence(texts: pa.Array, terms: np.ndarray | None) -> Iterator[SparseRows]:
@@ -80,9 +81,10 @@ def _presence(texts: pa.Array, terms: np.ndarray | None) -> Iterator[SparseRows]
         column_of[terms] = np.arange(len(terms))
     for slab in slabs(texts, lower=True):
         rows, found = _terms_of(slab)
-        columns = column_of[found]
-        cells = sorted_distinct(((rows << _TERM_BITS) | columns)[columns >= 0])
-        yield SparseRows(slab.n_rows, *np.divmod(cells, 1 << _TERM_BITS))
+        uses = np.sort(((rows << _TERM_BITS) | found)[np.maximum(column_of[found], column_of[found + 1]) >= 0])
+        rows, held = np.divmod(sorted_distinct(uses + ~opens_run(uses)), 1 << _TERM_BITS)
+        columns = column_of[held]
+        yield SparseRows(slab.n_rows, rows[columns >= 0], columns[columns >= 0])
 
 
 def _count_holders(texts: DataFrame, terms: np.ndarray | None = None) -> np.ndarray:
