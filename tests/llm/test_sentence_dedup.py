@@ -69,6 +69,18 @@ def test_a_passage_is_found_in_text_without_punctuation():
     assert removed[0] == 0 and 90 <= removed[1] <= 120
 
 
+@pytest.mark.parametrize("vocabulary", [1, 2, 5, 1000])
+def test_fifty_shared_words_without_punctuation_are_always_found(vocabulary):
+    chance, texts = random.Random(vocabulary), []
+    for pair in range(100):
+        passage = chance.choices(fresh_words(vocabulary, pair), k=50)
+        for copy in range(2):
+            before, after = (fresh_words(chance.randrange(12), (pair, copy, side)) for side in range(2))
+            texts.append(" ".join(before + passage + after))
+    removed = by_id(remove_repeated_spans(documents(texts)), "removed_words")
+    assert all(20 <= removed[later] <= 50 for later in range(1, len(texts), 2))
+
+
 def test_odd_rows():
     passage, long_text = sentences("a", "b", "c"), sentences(*range(20_000))
     rows = [(1, None), (2, ""), (3, " \n"), (None, passage), (4, passage), (4, passage), (5, long_text + passage)]

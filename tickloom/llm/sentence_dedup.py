@@ -12,6 +12,7 @@ from itertools import compress, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ from tickloom.scratch import materialize
 _SENTENCE_END = re.compile(r"[.!?…\n。！？](?:(?<=[\n。！？])\s*|[\"'”’»)\]]*\s+)")
 _WORD_AND_SPACE = re.compile(r"\s*\S+\s*")
 
-# One word in this many ends a piece of a run-on sentence.
+# Of any this many consecutive words in a run-on sentence, those with the smallest hash end a piece.
 _PIECE_WORDS = 8
 
 # A span is known by 96 bits of its hash: among a trillion spans, a collision has a chance under one in 100,000.
@@ -37,7 +38,8 @@ class SpanRule:
 
     It holds ``sentences`` sentences. It takes more until it has ``min_words``, because a few short sentences recur
     by chance, and it takes fewer if those have ``enough_words`` already. A sentence longer than that is cut after
-    words chosen by their hash, so that text without punctuation falls into the same pieces wherever it stands.
+    words whose hash is a local minimum, so that text without punctuation falls into the same short pieces wherever
+    it stands. With the defaults, two such texts that share 50 words are sure to share a span.
     """
 
     sentences: int = 3
@@ -73,8 +75,11 @@ class SpanRule:
 
 def _pieces(sentence: str) -> list[str]:
     words = _WORD_AND_SPACE.findall(sentence)
-    ends = [i for i, word in enumerate(words[:-1], 1) if zlib.crc32(word.strip().encode()) % _PIECE_WORDS == 0]
-    return ["".join(words[start:end]) for start, end in pairwise([0, *ends, len(words)])]
+    hashes = np.array([zlib.crc32(word.strip().encode()) for word in words])
+    windows = sliding_window_view(hashes, min(_PIECE_WORDS, len(words)))
+    first, within = np.nonzero(windows == windows.min(axis=1, keepdims=True))
+    cuts = sorted({0, *(first + within + 1).tolist(), len(words)})
+    return ["".join(words[start:end]) for start, end in pairwise(cuts)]
 
 
 def _span_hashes(text: str, rule: SpanRule) -> list[bytes]:
