@@ -63,6 +63,13 @@ def test_later_copies_lose_their_text_and_most_documents_nothing(spark, sample_d
     assert sum(cleaned[doc["doc_id"]]["text"] == doc["text"] for doc in docs) > 0.75 * len(docs)
 
 
+def test_toxic_documents_are_caught_with_few_false_alarms(spark, large_dir):
+    labels = spark.read.parquet(table_location(large_dir, "labels"))
+    judged = queries.toxicity_scores(spark, large_dir).where("held_out").join(labels, "doc_id")
+    flagged = dict(judged.groupBy("toxic").avg("predicted").collect())
+    assert flagged[1] >= 0.9 and flagged[0] <= 0.02
+
+
 def test_the_mix_comes_near_every_target(spark, sample_dir):
     rows = records(queries.source_mix(spark, sample_dir))
     sources = grouped(rows, lambda row: row["source"]).values()

@@ -97,8 +97,10 @@ def _count_holders(texts: DataFrame, terms: np.ndarray | None = None) -> np.ndar
     return summed(texts, add, (1 << _TERM_BITS if terms is None else len(terms),))
 
 
-def _telling_terms(toxic: DataFrame, n_toxic: int, corpus: DataFrame, n_corpus: int, limit: int) -> np.ndarray:
-    """The terms whose excess in toxic texts over the corpus is least likely to be chance, by likelihood ratio."""
+def _telling_terms(
+    toxic: DataFrame, n_toxic: int, corpus: DataFrame, n_corpus: int, limit: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The terms whose excess in toxic texts over the corpus is least likely to be chance, and its factor."""
     holders = _count_holders(toxic)
     candidates = np.flatnonzero(holders > 1)
     candidates = candidates[np.argsort(-holders[candidates], kind="stable")[: limit * _CANDIDATES_PER_TERM]]
@@ -107,7 +109,8 @@ def _telling_terms(toxic: DataFrame, n_toxic: int, corpus: DataFrame, n_corpus:
     evidence = n_toxic * (seen * np.log(seen / usual) + (1 - seen) * np.log((1 - seen) / (1 - usual))) * (seen > usual)
     best = np.argsort(-evidence, kind="stable")[:limit]
     # More texts offer more terms that stand out by luck, so the bar rises with their number.
-    return candidates[best[evidence[best] > math.log1p(n_toxic / 2)]]
+    best = best[evidence[best] > math.log1p(n_toxic / 2)]
+    return candidates[best], seen[best] / usual[best]
 
 
 def _held_terms(terms: np.ndarray) -> Column:
@@ -122,7 +125,9 @@ def _held_terms(terms: np.ndarray) -> Column:
     return held("text").alias("held")
 
 
-def minimise_risk(toxic: SparseRows, unlabelled: SparseRows, n_terms: int, prior: float, sparsity: float) -> np.ndarray:
+def minimise_risk(
+    toxic: SparseRows, unlabelled: SparseRows, n_terms: int, prior: float, sparsity: float | np.ndarray
+) -> np.ndarray:
     """Weights, and last the bias, for the non-negative risk under the logistic loss, by projected Adam steps."""
     fit = np.append(np.zeros(n_terms), math.log(prior / (1 - prior)))
     penalty = np.append(np.full(n_terms, sparsity * prior / math.sqrt(toxic.n_rows)), 0)
@@ -155,7 +160,8 @@ def train_toxicity_model(
     At most ``max_toxic`` confirmed texts are used, chosen by a hash of their ids. All documents serve as unlabelled
     text: they are dealt into blocks of about ``block_rows``, each block trains a classifier against the confirmed
     texts, and the classifiers are averaged. What is broadcast is bounded by ``max_toxic`` times ``max_terms``.
-    ``sparsity`` scales an L1 penalty on the weights.
+    ``sparsity`` scales an L1 penalty on the weights. As in the adaptive lasso (Zou, 2006), a term's penalty is
+    divided by the square of a first estimate of its worth: the share of the texts with that term which are toxic.
 
     Null and empty texts hold no terms. Confirmed ids that are null, repeated or unknown add nothing, and equal
     confirmed texts count once. Without a confirmed text, or with a prior of 0 or 1, every text scores the prior.
@@ -170,13 +176,14 @@ def train_toxicity_model(
         with np.errstate(divide="ignore"):
             return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(prior) - np.log1p(-prior)))
 
-    terms = _telling_terms(toxic, n_toxic, corpus, n_corpus, max_terms)
+    terms, excess = _telling_terms(toxic, n_toxic, corpus, n_corpus, max_terms)
+    penalties = sparsity / np.minimum(prior * excess, 1) ** 2
     toxic_terms = toxic.orderBy(F.xxhash64("text")).select(_held_terms(terms)).toArrow()["held"]
     positives = docs.sparkSession.sparkContext.broadcast(toxic_terms)
 
     def train_block(block: pa.Table) -> pa.Table:
         unlabelled = SparseRows.from_lists(block.sort_by("doc_id")["held"])
-        fit = minimise_risk(SparseRows.from_lists(positives.value), unlabelled, len(terms), prior, sparsity)
+        fit = minimise_risk(SparseRows.from_lists(positives.value), unlabelled, len(terms), prior, penalties)
         return pa.table({"term": np.arange(len(fit)), "weight": fit * (len(block) / n_corpus)})
 
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(n_corpus / block_rows))).alias("block")
