@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from tests.compare import assert_rows, tuples
-from tests.llm.corpora import by_id, documents, prose, rows_of
+from tests.llm.corpora import by_id, documents, fresh_words, prose, rows_of
 from tickloom.llm.language import train_language_model, with_language
 
 SYLLABLES = {"aa": "the an of ing er st", "bb": "sch ein ung ä er st", "cc": "ли на то ско", "dd": "山 水 日 月"}
@@ -28,7 +28,8 @@ def test_unseen_texts_are_recognised(model):
     assert by_id(with_language(documents(texts), model), "lang_pred") == dict(enumerate(truth))
 
 
-def test_scores_are_the_posteriors_of_unhashed_naive_bayes():
+@pytest.mark.parametrize("unknown_prior", [0, 0.3])
+def test_scores_are_the_posteriors_of_unhashed_naive_bayes(unknown_prior):
     examples, texts = [("x", "Abba, ab!"), ("x", "cab"), ("y", "bac  ca 12 b")], ["a", "b c", "Ca-b", "zzz"]
 
     def grams(text):
@@ -40,12 +41,26 @@ def test_scores_are_the_posteriors_of_unhashed_naive_bayes():
         counts = Counter(gram for example in own for gram in grams(example))
         return len(own) * math.prod((counts[gram] + 0.5) / (counts.total() + 0.5 * 2**18) for gram in grams(text))
 
-    joints = [{language: joint(text, language) for language in "xy"} for text in texts]
-    expected = [(i, max(odds, key=odds.get), max(odds.values()) / sum(odds.values())) for i, odds in enumerate(joints)]
-    judged = with_language(documents(texts).coalesce(1), train_language_model(labelled(examples), smoothing=0.5))
+    def likeliest(text):
+        odds = {language: joint(text, language) for language in "xy"}
+        unknown = len(examples) * unknown_prior / (1 - unknown_prior) / 2 ** (18 * len(grams(text)))
+        return max(odds, key=odds.get), max(odds.values()) / (sum(odds.values()) + unknown)
+
+    expected = [(number, *likeliest(text)) for number, text in enumerate(texts)]
+    learnt = train_language_model(labelled(examples), smoothing=0.5)
+    judged = with_language(documents(texts).coalesce(1), learnt, unknown_prior)
     assert_rows(judged.select("doc_id", "lang_pred", "score"), expected, tolerance=1e-5)
 
 
+def test_texts_in_no_learnt_language_score_near_zero():
+    known = [prose(words, "known", syllables) for syllables in SYLLABLES.values() for words in (12, 5_000)]
+    foreign = [prose(words, "foreign", "κα λο μη ρες") for words in (12, 5_000)] + [" ".join(fresh_words(500, 1))]
+    examples = ((lang, prose(20_000, lang, syllables)) for lang, syllables in SYLLABLES.items())
+    judged = with_language(documents(known + foreign), train_language_model(labelled(examples)), unknown_prior=0.01)
+    for number, (language, score) in by_id(judged, "lang_pred", "score").items():
+        assert language in SYLLABLES and score == pytest.approx(int(number < len(known)), abs=1e-3)
+
+
 def test_odd_rows(model):
     long_text = prose(2_000, 1, SYLLABLES["aa"]) + prose(100_000, 1, SYLLABLES["bb"])
     rows = [(1, None), (2, ""), (3, "12 _ ?!"), (None, "山水"), (4, "лина"), (4, "лина"), (5, long_text)]

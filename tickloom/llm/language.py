@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -78,27 +79,36 @@ def train_language_model(
     return LanguageModel(languages, log_priors, log_probabilities, max_gram, bucket_bits)
 
 
-def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def with_language(docs: DataFrame, model: LanguageModel, unknown_prior: float = 0.0) -> DataFrame:
     """``docs`` with ``lang_pred``, the likeliest language of each whole ``text``, and its probability as ``score``.
 
+    ``unknown_prior`` is the share of texts expected in languages that the model never saw. They form one more
+    class, in which all n-grams are equally likely. It is never predicted, but takes its share of the probability,
+    so a text in a foreign script or of random letters scores near 0 instead of near 1.
+
     Nothing is shuffled, and every row is judged on its own. A text that is null or has no letter is ``und`` with
     score 0, as are all texts if the model knows no language. A tie goes to the language that sorts first. Columns
     already named ``lang_pred`` or ``score`` are replaced.
     """
+    if not 0 <= unknown_prior < 1:
+        raise ValueError("unknown_prior must be at least 0 and less than 1")
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
     names, log_priors = [UNDETERMINED, *model.languages], model.log_priors
     max_gram, bucket_bits = model.max_gram, model.bucket_bits
+    unknown_log_odds = math.log(unknown_prior / (1 - unknown_prior)) if unknown_prior else -math.inf
 
     def judge(slab: Slab) -> pa.StructArray:
         evidence = np.repeat(log_priors[:, None], slab.n_rows, axis=1)
-        has_letters = np.zeros(slab.n_rows, bool)
+        n_grams = np.zeros(slab.n_rows)
         for rows, buckets in _grams(slab, max_gram, bucket_bits):
-            has_letters[rows] = True
+            n_grams += np.diff(rows.searchsorted(np.arange(slab.n_rows + 1)))
             evidence += [slab.per_row(rows, of_language[buckets]) for of_language in matrix.value]
+        has_letters, unknown = n_grams > 0, unknown_log_odds - n_grams * math.log(1 << bucket_bits)
         best = pa.array(names).take((evidence.argmax(axis=0) + 1) * has_letters)
-        posterior = has_letters / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
+        against_best = np.vstack([evidence, unknown]) - evidence.max(axis=0)
+        posterior = has_letters * np.exp(-np.logaddexp.reduce(against_best))
         return pa.StructArray.from_arrays([best, pa.array(posterior)], ["lang_pred", "score"])
 
     @F.arrow_udf("lang_pred string, score double")
