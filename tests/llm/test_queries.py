@@ -2,6 +2,7 @@
 
 import shutil
 import zlib
+from hashlib import sha256
 
 import duckdb
 import pyarrow as pa
@@ -52,6 +53,13 @@ def test_no_step_runs_python(spark, small_dir, monkeypatch, query):
     assert not any(runs_python(plan) or "NestedLoop" in plan or "Cartesian" in plan for plan in plans)
 
 
+def test_an_id_with_several_rows_gets_the_digest_of_the_text_that_was_compared(spark, tmp_path):
+    docs = pa.table({"doc_id": [1, 1, 1, 2, None], "text": ["a", "b", "b", "b", "b"]})
+    pq.write_table(docs, table_location(str(tmp_path), "documents"))
+    expected = [(doc_id, 2, 2, doc_id == 2, sha256(b"b").hexdigest()) for doc_id in (1, 2)]
+    assert_rows(queries.exact_copies(spark, str(tmp_path)), expected)
+
+
 def test_later_copies_lose_their_text_and_most_documents_nothing(spark, sample_dir):
     cleaned = {row["doc_id"]: row for row in records(queries.repeated_spans(spark, sample_dir))}
     docs, seen = records(table(sample_dir, "documents").sort_by("doc_id")), set()

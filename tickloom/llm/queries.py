@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.corpus import read_corpus_table, text_bytes
+from tickloom.llm.corpus import keyed_texts, read_corpus_table, text_bytes
 from tickloom.llm.decontamination import find_contamination
 from tickloom.llm.exact_dedup import find_exact_copies
 from tickloom.llm.jaccard_join import find_near_copies
@@ -21,6 +21,7 @@ from tickloom.scratch import materialize
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 SHARD_WEIGHTS = (1.0,) * 24
+UNKNOWN_LANGUAGE_PRIOR = 0.01
 
 # Host, path and verdict.
 URL_RULES = (
@@ -66,7 +67,8 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, the one that stays, and a digest of the text."""
     docs = _documents(spark, data_dir)
-    return find_exact_copies(docs).join(docs.select("doc_id", F.sha2(text_bytes(), 256).alias("text_sha256")), "doc_id")
+    digests = keyed_texts(docs).select("doc_id", F.sha2(text_bytes(), 256).alias("text_sha256"))
+    return find_exact_copies(docs).join(digests.hint("merge"), "doc_id")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,5 +120,5 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, learnt from all but a held-out quarter."""
     docs, held_out = _documents(spark, data_dir), _held_out(4, 2)
-    judged = with_language(docs, train_language_model(docs.where(~held_out)))
+    judged = with_language(docs, train_language_model(docs.where(~held_out)), UNKNOWN_LANGUAGE_PRIOR)
     return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
