@@ -15,7 +15,7 @@ from tickloom.llm.decontamination import find_contamination
 from tickloom.llm.jaccard_join import find_near_copies
 from tickloom.llm.language import train_language_model, with_language
 from tickloom.llm.mixing import cycled_weights, plan_mix
-from tickloom.llm.queries import MIX_BUDGET, SHARD_WEIGHTS, SOURCE_WEIGHTS
+from tickloom.llm.queries import MIX_BUDGET, SHARD_WEIGHTS, SOURCE_WEIGHTS, UNKNOWN_LANGUAGE_PRIOR
 from tickloom.llm.sharding import assign_shards
 from tickloom.scratch import materialize
 
@@ -30,11 +30,12 @@ def _document_columns(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are not clearly in one of the languages which the documents are labelled with.
 
-    Null texts and those without a letter go, as does everything if no document has a ``lang``. Nulls elsewhere and
-    repeated rows make no difference.
+    Texts go that fit two of those languages about equally, or none, such as those in a script without labels. So do
+    null texts and those without a letter, and everything if no document has a ``lang``. Nulls elsewhere and repeated
+    rows make no difference.
     """
     docs = _document_columns(spark, docs)
-    judged = with_language(docs, train_language_model(docs))
+    judged = with_language(docs, train_language_model(docs), UNKNOWN_LANGUAGE_PRIOR)
     return judged.where(F.col("score") >= MIN_LANGUAGE_SCORE).select(*DOCUMENT_COLUMNS)
 
 
