@@ -51,6 +51,11 @@ def test_a_stage_drops_what_it_should_and_changes_nothing(spark, data_dir, stage
     assert_rows(kept.select(*DOCUMENT_COLUMNS), [row for name, row in ROWS.items() if name not in dropped])
 
 
+def test_a_text_in_a_language_without_labels_is_dropped(spark, data_dir):
+    rows = [ROWS["long"], ROWS["once"], (10, prose(300, 10, "ли на то ско"), None, "web", 10)]
+    assert_rows(STAGES["language_id"](spark, rows_of(rows, DOCUMENTS), data_dir), rows[:2])
+
+
 def test_mixing_repeats_the_documents_of_small_sources(spark, data_dir):
     mixed = STAGES["source_mixing"](spark, rows_of(ROWS.values(), DOCUMENTS), data_dir)
     assert mixed.columns == DOCUMENT_COLUMNS
