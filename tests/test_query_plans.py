@@ -6,13 +6,17 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.builders import at, frame
+from tests.builders import MODEL, at, frame, ticks, write_tables
 from tests.compare import tuples
 from tickloom.operators.lookups import attach
 from tickloom.operators.spans import ARRIVAL_ORDER, split_series
+from tickloom.operators.summaries import summarise_days
 from tickloom.plans.catalog import all_queries
+from tickloom.sources.inputs import table_location
+from tickloom.sources.landing_area import LandingArea
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.aggregates import TREND_SCHEMA, trend_table
+from tickloom.streaming.batch_runs import run_by_period
 
 QUERIES = all_queries()
 
@@ -128,6 +132,24 @@ def test_the_learning_filter_reads_twice_and_sorts_once(spark, odd_dir, short_sp
     assert len(re.findall(r"Sort \[.*span#.* ts#", plans)) == 1
 
 
+def test_a_run_stores_its_ticks_only_by_period_in_order_and_in_the_archive(spark, tmp_path, plans_run):
+    landed = [(seq, "A", at(seq).isoformat(), price, "trade", None, "one", at(9)) for seq, price in enumerate([10, 99])]
+    landing = LandingArea(spark, table_location(write_tables(tmp_path, {"landed_ticks": landed}), "landed_ticks"))
+    warehouse = Warehouse(spark, str(tmp_path / "store"))
+    warehouse.models.publish(frame(MODEL, [("A", 10, 10.0, 4.0)]), "start", at(0))
+    run_by_period(landing, warehouse, warehouse.checkpoint("runs"))
+    assert tuples(warehouse.archive.read().select("price")) == [(10.0,)]
+    with_whole_ticks = [plan for plan in plans_run if "feed:string" in plan]
+    assert len(with_whole_ticks) == 3
+    assert "".join(with_whole_ticks).count("Exchange hashpartitioning") == 1
+
+
+def test_the_summary_of_a_long_series_takes_one_window_and_no_sliding_frame(short_spans, plan_of):
+    plan = plan_of(summarise_days(ticks(range(2000))))
+    assert plan.count("Window [") == 1 and plan.count("Sort [") == 1
+    assert "stddev_samp" not in plan and "SortAggregate" not in plan
+
+
 def test_a_micro_batch_reads_only_its_own_series_and_times_of_a_stream_table(spark, tmp_path, plan_of):
     def minutes(*keys):
         return frame(TREND_SCHEMA, [(sensor_id, at(second), 1, 1.0, at(second).date()) for sensor_id, second in keys])

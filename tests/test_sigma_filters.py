@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests import by_hand
 from tests.builders import MODEL, TICKS, at, frame, ticks
 from tests.compare import assert_rows, records, tuples
-from tickloom.operators.adaptive import is_accepted, locked_out_series, run_filter
+from tickloom.operators.adaptive import MAX_BROADCAST_CHUNKS_SETTING, is_accepted, locked_out_series, run_filter
 from tickloom.operators.sigma import SigmaRule, sigma_filter
 from tickloom.operators.training import clip_and_train
 
@@ -45,6 +45,16 @@ def test_rows_can_be_filtered_without_being_learnt():
     assert tuples(run.model.select("n", "added")) == [(11, 1)]
 
 
+@pytest.mark.parametrize(("limit", "is_shuffled"), [(1, True), (2, False)])
+def test_only_chunks_with_an_outlier_count_towards_the_broadcast_limit(configure, limit, is_shuffled):
+    configure({MAX_BROADCAST_CHUNKS_SETTING: str(limit), "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows, model = ticks([10, 99, 10, None, -99, 10]), frame(MODEL, [("A", 100, 10.0, 1.0)])
+    run = run_filter(rows, model, chunk_size=2, learn_from=F.col("seq") < 4)
+    assert run.is_shuffled == is_shuffled
+    statuses = ["accepted", "rejected", "accepted", "incomplete", "rejected", "accepted"]
+    assert_rows(run.reusable_verdicts().select("ts", "status"), zip(map(at, range(6)), statuses))
+
+
 def test_a_lasting_jump_locks_a_series_out():
     run = run_filter(ticks([10, 99, 10] + [50] * 10 + [None]), frame(MODEL, [("A", 100, 10.0, 1.0)]))
     assert_rows(locked_out_series(run), [("A", 10, at(3), 50.0, 10.0)])

@@ -25,7 +25,7 @@ from tickloom.operators.quality import tally_days, updated_counters
 from tickloom.operators.sigma import SigmaRule
 from tickloom.operators.summaries import summarise_days
 from tickloom.operators.ticks import is_calibration, usable_ticks, with_event_time
-from tickloom.scratch import materialize, pin, tidy_step
+from tickloom.scratch import pin, tidy_step
 from tickloom.session import side_by_side
 from tickloom.sources.landing_area import LandingArea
 from tickloom.sources.model_store import ModelStore
@@ -88,10 +88,15 @@ def is_finished(run_id: str, warehouse: Warehouse) -> bool:
     return all(output.has(run_id) for output in run_outputs(warehouse))
 
 
+def needed_columns(rows: DataFrame, settings: BatchSettings) -> DataFrame:
+    """Landed rows without their file's name, unless the run counts by it."""
+    return rows if settings.tally_by == "file_name" else rows.drop("file_name")
+
+
 def _filter_and_learn(run: Run, warehouse: Warehouse, settings: BatchSettings) -> DataFrame:
     """Publish the model that the run ends with, and return its verdicts."""
     result = run_filter(
-        run.rows if settings.tally_by == "file_name" else run.rows.drop("file_name"),
+        needed_columns(run.rows, settings),
         warehouse.models.current(before=run.id),
         rule=settings.rule,
         chunk_size=settings.chunk_size,
@@ -99,7 +104,7 @@ def _filter_and_learn(run: Run, warehouse: Warehouse, settings: BatchSettings) -
     )
     verdicts, _ = side_by_side(
         warehouse.spark,
-        lambda: materialize(result.verdicts),
+        result.reusable_verdicts,
         lambda: warehouse.models.publish(result.model, run.id, run.as_of),
     )
     return verdicts

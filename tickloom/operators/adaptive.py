@@ -2,7 +2,8 @@
 
 Each series is cut into chunks. A chunk is tested against the baseline as it stands, and its accepted
 prices are then pooled into that baseline. Only this chain of baselines is sequential. It is computed from
-one row of bare prices per chunk and joined back to the ticks, which get their verdicts in parallel.
+one row of bare prices per chunk. The baselines of the chunks that hold an outlier are then joined back to
+the ticks, which get their verdicts in parallel.
 
 The chain of a very long series is cut too, into blocks that run side by side from guessed starting
 baselines. The guesses are corrected from what the earlier blocks accepted until none changes, at which
@@ -27,7 +28,7 @@ from tickloom.operators.lookups import attach
 from tickloom.operators.sigma import SigmaRule, with_baseline
 from tickloom.operators.spans import EVENT_ORDER, SPANS_PER_PARTITION, split_series
 from tickloom.operators.ticks import is_placed
-from tickloom.scratch import materialize, pin
+from tickloom.scratch import materialize, materialize_ticks, pin
 
 CHUNK_SIZE = 200
 MIN_STREAK = 10
@@ -36,8 +37,13 @@ ACCEPTED, REJECTED, INCOMPLETE = "accepted", "rejected", "incomplete"
 MIN_BLOCK_ROWS_SETTING = "spark.tickloom.minLearningBlockRows"
 MIN_BLOCK_ROWS = 500_000
 
+# Up to this many baselines, of about 100 bytes each, are sent to the ticks. With more, the ticks are shuffled.
+MAX_BROADCAST_CHUNKS_SETTING = "spark.tickloom.maxBroadcastChunks"
+MAX_BROADCAST_CHUNKS = 500_000
+
 _CHUNK = ["sensor_id", "chunk_id"]
 _BLOCK = ["sensor_id", "block"]
+_EXTREMES = ["lowest", "highest"]
 
 # Rows without a place in a series pass through the same sort, dealt over this many stand-in series.
 _STAND_INS = 1024
@@ -75,11 +81,17 @@ class FilterRun:
     """What one run of the filter gives.
 
     ``verdicts`` is every input row with its ``chunk_id`` and ``status``. ``model`` is the whole model
-    afterwards, with ``added`` counting the prices that each series learnt from.
+    afterwards, with ``added`` counting the prices that each series learnt from. ``is_shuffled`` tells whether
+    reading the verdicts may shuffle the rows.
     """
 
     verdicts: DataFrame
     model: DataFrame
+    is_shuffled: bool
+
+    def reusable_verdicts(self) -> DataFrame:
+        """The verdicts in a form that costs each of several readers no more than a scan."""
+        return materialize_ticks(self.verdicts) if self.is_shuffled else self.verdicts
 
 
 def run_filter(
@@ -101,20 +113,32 @@ def run_filter(
     stand_in = F.pmod(F.xxhash64(*order), F.lit(_STAND_INS)).cast("string")
     series = F.when(is_placed(), F.concat(F.lit("="), "sensor_id")).otherwise(stand_in)
     spans = split_series(rows.withColumn("series", series), order, keys=["series"])
-    chunked = spans.with_position(materialize).select(*rows.columns, chunk_id.alias("chunk_id"))
+    chunked = spans.with_position(materialize_ticks).select(*rows.columns, chunk_id.alias("chunk_id"))
 
-    lesson = finite("price") if learn_from is None else F.when(learn_from, finite("price"))
+    price = finite("price")
+    lesson = price if learn_from is None else F.when(learn_from, price)
     # Sorting a chunk's prices makes their sum independent of the order in which a shuffle delivers them.
-    chunks = chunked.where("chunk_id >= 0").groupBy(*_CHUNK).agg(F.sort_array(F.collect_list(lesson)).alias("prices"))
+    chunks = (
+        chunked.where("chunk_id >= 0")
+        .groupBy(*_CHUNK)
+        .agg(F.sort_array(F.collect_list(lesson)), F.min(price), F.max(price))
+        .toDF(*_CHUNK, "prices", *_EXTREMES)
+    )
 
-    min_block_rows = int(rows.sparkSession.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS)))
+    conf = rows.sparkSession.conf
+    min_block_rows = int(conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS)))
     block_chunks = max(SPANS_PER_PARTITION * spans.span_rows, min_block_rows, chunk_size) // chunk_size
     if spans.longest_series > block_chunks * chunk_size:
         blocks = _with_settled_starts(pin(_in_blocks(chunks, model, block_chunks)), rule)
     else:
         blocks = _in_blocks(chunks, model, sys.maxsize)
-    baselines = pin(_learn(blocks, rule).select(*_CHUNK, "before", "after"))
-    return FilterRun(_verdicts(chunked, baselines, rule), _model_after(model, baselines))
+    baselines = pin(_learn(blocks, rule).select(*_CHUNK, *_EXTREMES, "before", "after"))
+
+    too_low, too_high = (rule.rejects(F.col(extreme), F.col("before")) for extreme in _EXTREMES)
+    rejecting = baselines.where(too_low | too_high).select(*_CHUNK, "before")
+    is_shuffled = rejecting.count() > int(conf.get(MAX_BROADCAST_CHUNKS_SETTING, str(MAX_BROADCAST_CHUNKS)))
+    verdicts = _verdicts(chunked, rejecting if is_shuffled else F.broadcast(rejecting), rule)
+    return FilterRun(verdicts, _model_after(model, baselines), is_shuffled)
 
 
 def _in_blocks(chunks: DataFrame, model: DataFrame, block_chunks: int) -> DataFrame:
@@ -125,6 +149,7 @@ def _in_blocks(chunks: DataFrame, model: DataFrame, block_chunks: int) -> DataFr
         .select(
             *_CHUNK,
             "prices",
+            *_EXTREMES,
             F.floor(chunk_id / block_chunks).alias("block"),
             (chunk_id % block_chunks == 0).alias("opens_block"),
             F.coalesce("baseline", no_moments()).alias("start"),
@@ -134,12 +159,13 @@ def _in_blocks(chunks: DataFrame, model: DataFrame, block_chunks: int) -> DataFr
 
 
 def _learn(blocks: DataFrame, rule: SigmaRule) -> DataFrame:
-    learn = partial(
-        recurrences.learn_from_chunks, kept=[*_BLOCK, "chunk_id"], threshold=rule.threshold, min_ticks=rule.min_ticks
-    )
+    kept = [*_BLOCK, "chunk_id", *_EXTREMES]
+    learn = partial(recurrences.learn_from_chunks, kept=kept, threshold=rule.threshold, min_ticks=rule.min_ticks)
     added = ", ".join(f"{name} {MOMENTS_TYPE}" for name in ("before", "after", "gained"))
     ordered = blocks.sortWithinPartitions(*_CHUNK)
-    return ordered.mapInArrow(learn, f"sensor_id string, block bigint, chunk_id bigint, {added}")
+    return ordered.mapInArrow(
+        learn, f"sensor_id string, block bigint, chunk_id bigint, lowest double, highest double, {added}"
+    )
 
 
 def _with_settled_starts(blocks: DataFrame, rule: SigmaRule) -> DataFrame:

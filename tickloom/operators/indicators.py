@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import or_zero, percent_change
-from tickloom.operators.spans import EVENT_ORDER, SERIES, over_recent_rows, split_series
+from tickloom.operators.frames import Frame, slide, slide_in_bulk
+from tickloom.operators.spans import EVENT_ORDER, SERIES, over_recent_rows, rising_place, split_series
 from tickloom.scratch import pin
 
 # The ratio of gains to losses that stands in when a frame has no loss, and the levels beyond which
@@ -20,63 +21,91 @@ RSI_HIGH = 70
 RSI_LOW = 30
 
 
+class Indicator:
+    """Adds ``columns`` in three steps, each of which several indicators can take in one pass."""
+
+    columns: tuple[str, ...]
+    lookback: int
+
+    def with_lags(self, rows: DataFrame, window: WindowSpec) -> DataFrame:
+        """Add what comes from single earlier ticks."""
+        return rows
+
+    def frames(self) -> dict[str, Frame]:
+        """The columns that are aggregates of the latest ticks."""
+        return {}
+
+    def results(self) -> dict[str, Column]:
+        """The columns that follow from the lags and frames."""
+        return {}
+
+    def add_to(self, rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return _add_all(rows, window, [self])
+
+
 @dataclass(frozen=True)
-class Rsi:
+class Rsi(Indicator):
     """Adds ``price_change``, ``gain``, ``loss`` and ``rsi``, from simple means over the latest ``ticks`` ticks."""
 
     ticks: int = 15
+    columns = ("price_change", "gain", "loss", "rsi")
 
     @property
     def lookback(self) -> int:
         return self.ticks
 
-    def add_to(self, rows: DataFrame, window: WindowSpec) -> DataFrame:
-        frame = window.rowsBetween(1 - self.ticks, 0)
+    def with_lags(self, rows: DataFrame, window: WindowSpec) -> DataFrame:
         change = F.col("price_change")
-        ratio = F.try_divide(F.sum("gain").over(frame), F.sum("loss").over(frame))
-        return (
-            rows.withColumn("price_change", F.col("price") - F.lag("price").over(window))
-            .withColumns({"gain": F.greatest(F.lit(0.0), change), "loss": F.greatest(F.lit(0.0), -change)})
-            .withColumn("rsi", 100 - 100 / (1 + F.coalesce(ratio, F.lit(RATIO_WITHOUT_LOSS))))
+        return rows.withColumn("price_change", F.col("price") - F.lag("price").over(window)).withColumns(
+            {"gain": F.greatest(F.lit(0.0), change), "loss": F.greatest(F.lit(0.0), -change)}
         )
 
+    def frames(self) -> dict[str, Frame]:
+        return {f"{name}_in_frame": Frame("sum", name, self.ticks) for name in ("gain", "loss")}
+
+    def results(self) -> dict[str, Column]:
+        ratio = F.try_divide("gain_in_frame", "loss_in_frame")
+        return {"rsi": 100 - 100 / (1 + F.coalesce(ratio, F.lit(RATIO_WITHOUT_LOSS)))}
+
 
 @dataclass(frozen=True)
-class Bollinger:
+class Bollinger(Indicator):
     """Adds ``sma``, ``std_dev``, ``upper_band`` and ``lower_band`` over the latest ``ticks`` prices."""
 
     ticks: int = 21
     width: float = 2.0
+    columns = ("sma", "std_dev", "upper_band", "lower_band")
 
     @property
     def lookback(self) -> int:
         return self.ticks - 1
 
-    def add_to(self, rows: DataFrame, window: WindowSpec) -> DataFrame:
-        frame = window.rowsBetween(1 - self.ticks, 0)
+    def frames(self) -> dict[str, Frame]:
+        return {"sma": Frame("avg", "price", self.ticks), "std_dev": Frame("stddev_samp", "price", self.ticks)}
+
+    def results(self) -> dict[str, Column]:
         reach = self.width * F.col("std_dev")
-        return rows.withColumns(
-            {"sma": F.avg("price").over(frame), "std_dev": F.stddev_samp("price").over(frame)}
-        ).withColumns({"upper_band": F.col("sma") + reach, "lower_band": F.col("sma") - reach})
+        return {"upper_band": F.col("sma") + reach, "lower_band": F.col("sma") - reach}
 
 
 @dataclass(frozen=True)
-class Momentum:
+class Momentum(Indicator):
     """Adds ``base_price``, the price ``ticks`` ticks ago, and ``momentum``, the percent change since then or 0."""
 
     ticks: int = 10
+    columns = ("base_price", "momentum")
 
     @property
     def lookback(self) -> int:
         return self.ticks
 
-    def add_to(self, rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return rows.withColumn("base_price", F.lag("price", self.ticks).over(window)).withColumn(
-            "momentum", or_zero(percent_change("price", "base_price"))
-        )
+    def with_lags(self, rows: DataFrame, window: WindowSpec) -> DataFrame:
+        return rows.withColumn("base_price", F.lag("price", self.ticks).over(window))
+
+    def results(self) -> dict[str, Column]:
+        return {"momentum": or_zero(percent_change("price", "base_price"))}
 
 
-Indicator = Rsi | Bollinger | Momentum
 STANDARD_INDICATORS = (Momentum(), Bollinger(), Rsi())
 
 
@@ -85,19 +114,37 @@ def lookback_of(indicators: Sequence[Indicator]) -> int:
     return max(indicator.lookback for indicator in indicators)
 
 
+def _add_all(rows: DataFrame, window: WindowSpec, indicators: Sequence[Indicator], in_bulk: bool = False) -> DataFrame:
+    lagged = rows.withColumn("row_in_window", F.row_number().over(window)) if in_bulk else rows
+    frames, results, columns = {}, {}, list(rows.columns)
+    for indicator in indicators:
+        lagged = indicator.with_lags(lagged, window)
+        frames |= indicator.frames()
+        results |= indicator.results()
+        columns += indicator.columns
+    framed = slide_in_bulk(lagged, frames) if in_bulk else slide(lagged, window, frames)
+    return framed.withColumns(results).select(*dict.fromkeys(columns))
+
+
 def with_indicators(
     ticks: DataFrame,
     indicators: Sequence[Indicator] = STANDARD_INDICATORS,
     *,
     order: Sequence[str] = EVENT_ORDER,
     keys: Sequence[str] = SERIES,
+    with_place: bool = False,
 ) -> DataFrame:
-    """Add the indicators' columns in one shuffle. Frames restart with each value of ``keys`` and may be short."""
+    """Add the indicators' columns in one shuffle. Frames restart with each value of ``keys`` and may be short.
+
+    ``with_place`` also adds ``place``, a number that rises along ``order`` for each value of ``keys``.
+    """
 
-    def add_all(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        return reduce(lambda enriched, indicator: indicator.add_to(enriched, window), indicators, rows)
+    def add_all(rows: DataFrame, window: WindowSpec, in_bulk: bool = False) -> DataFrame:
+        placed = rows.withColumn("place", rising_place(window)) if with_place else rows
+        return _add_all(placed, window, indicators, in_bulk)
 
-    return over_recent_rows(ticks, add_all, rows=lookback_of(indicators), order=order, keys=keys)
+    add_in_bulk = partial(add_all, in_bulk=True)
+    return over_recent_rows(ticks, add_all, rows=lookback_of(indicators), order=order, keys=keys, in_bulk=add_in_bulk)
 
 
 def band_breakouts(ticks: DataFrame, bands: Bollinger = Bollinger()) -> DataFrame:

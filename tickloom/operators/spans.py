@@ -37,19 +37,22 @@ SPANS_PER_PARTITION = 8
 SAMPLES_PER_SPAN = 32
 # The share of a span that may be repeated in the next one. A smaller share takes a larger sample.
 OVERLAP_SHARE = 0.1
+# From about this many rows on, work on whole batches repays the start of Python workers.
+BULK_ROWS = 200_000
 
 
 @dataclass(frozen=True)
 class Spans:
     """Rows with a ``span`` column: 0, 1, 2, ... along a series that was cut, and null in any other.
 
-    ``longest_series`` is an estimate.
+    ``total_rows`` and ``longest_series`` are estimates.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
     span_rows: int
+    total_rows: int
     longest_series: int
     is_split: bool
 
@@ -126,7 +129,9 @@ def split_series(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = SE
     conf = rows.sparkSession.conf
     samples = max(SAMPLES_PER_SPAN, math.ceil(overlap / OVERLAP_SHARE))
     min_rows = max(int(conf.get(MIN_SPAN_ROWS_SETTING, str(MIN_SPAN_ROWS))), samples)
-    sample = pin(rows.select(*keys, F.struct(*order).alias("place")).sample(samples / min_rows, seed=0))
+    # Spark can move a filter on a hash towards the scan, whereas with ``sample`` all rows go through any joins first.
+    is_sampled = F.pmod(F.xxhash64(*keys, *order), F.lit(min_rows)) < samples
+    sample = pin(rows.where(is_sampled).select(*keys, F.struct(*order).alias("place")))
     sampled = sample.groupBy(*keys).count().agg(or_zero(F.sum("count")), or_zero(F.max("count"))).first()
     total, longest = (count * min_rows // samples for count in sampled)
     wanted_spans = min(SPANS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), MAX_SPANS)
@@ -139,7 +144,7 @@ def split_series(rows: DataFrame, order: Sequence[str], keys: Sequence[str] = SE
     else:
         spanned = rows.withColumns({"span": F.lit(None).cast("int"), "is_context": F.lit(False)})
     added = ["span", "is_context"] if overlap else ["span"]
-    return Spans(spanned.select(*rows.columns, *added), keys, order, span_rows, longest, is_split)
+    return Spans(spanned.select(*rows.columns, *added), keys, order, span_rows, total, longest, is_split)
 
 
 def _marks_from(sample: DataFrame, keys: Sequence[str], samples: int, overlap: int) -> DataFrame:
@@ -170,11 +175,13 @@ def _assign_spans(rows: DataFrame, order: Sequence[str], most_marks: int) -> Dat
     for bit in reversed(range(most_marks.bit_length())):
         is_beyond = F.get("marks", passed + (2**bit - 1)) <= F.col("sought")
         rows = rows.withColumn("passed", passed + F.when(is_beyond, 2**bit).otherwise(0))
-    own = F.struct(F.shiftright(passed, 1).alias("span"), F.lit(False).alias("is_context"))
-    copy = F.struct((own["span"] + 1).alias("span"), F.lit(True).alias("is_context"))
-    # Both columns must come out of the generator. A filter on one would otherwise be pushed down through
-    # the search, doubling in size with every step.
-    return rows.select("*", F.inline(F.when(passed % 2 == 1, F.array(own, copy)).otherwise(F.array(own))))
+    # Both columns, and whether they are null, must follow from the generator. A filter on one would otherwise be
+    # pushed down through the search, doubling in size with every step. Its arrays are constants, so no row builds one.
+    spans_ahead = F.when(passed % 2 == 1, F.lit([0, 1])).when(passed % 2 == 0, F.lit([0])).otherwise(F.lit([None]))
+    ahead = F.col("spans_ahead")
+    return rows.withColumn("spans_ahead", F.explode(spans_ahead)).withColumns(
+        {"span": F.shiftright(or_zero(passed), 1) + ahead, "is_context": ahead.eqNullSafe(1)}
+    )
 
 
 def last_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str], rows: int) -> DataFrame:
@@ -184,6 +191,11 @@ def last_rows(frame: DataFrame, keys: Sequence[str], order: Sequence[str], rows:
     return numbered.where(F.col("from_end") <= rows).drop("from_end")
 
 
+def rising_place(window: WindowSpec) -> Column:
+    """A number that rises along a whole series, with gaps, given the ordered ``window`` over one of its spans."""
+    return F.shiftleft(or_zero("span").cast("bigint"), 32) + F.row_number().over(window)
+
+
 def over_recent_rows(
     frame: DataFrame,
     compute: Callable[[DataFrame, WindowSpec], DataFrame],
@@ -191,10 +203,14 @@ def over_recent_rows(
     rows: int,
     order: Sequence[str],
     keys: Sequence[str] = SERIES,
+    in_bulk: Callable[[DataFrame, WindowSpec], DataFrame] | None = None,
 ) -> DataFrame:
     """Apply window logic that looks at most ``rows`` rows back, as if each series were one window partition.
 
-    ``compute`` receives the rows and the ordered window, and adds columns.
+    ``compute`` receives the rows and the ordered window, and adds columns. ``in_bulk`` is another way to the same
+    columns, which is taken if there are many rows or a series had to be cut.
     """
     spans = split_series(frame, order, keys, overlap=max(rows, 1))
+    if in_bulk and (spans.is_split or spans.total_rows >= BULK_ROWS):
+        compute = in_bulk
     return compute(spans.rows, spans.window).where(~F.col("is_context")).drop("is_context", "span")

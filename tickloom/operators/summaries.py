@@ -52,13 +52,14 @@ def summarise_days(
 
     Indicator frames restart every day. ``volatility`` is the sample deviation of the prices.
     """
-    dated = ticks.withColumn("summary_date", F.to_date("ts"))
-    place, count = F.struct(*order), F.count("*")
+    dated = ticks.withColumn("summary_date", F.to_date("ts")).select(*dict.fromkeys([*SUMMARY_KEY, *order, "price"]))
+    count = F.count("*")
+    # With open and close picked by one number instead of the columns of the order, Spark can aggregate by hashing.
     days = (
-        with_indicators(dated, indicators, order=order, keys=SUMMARY_KEY)
+        with_indicators(dated, indicators, order=order, keys=SUMMARY_KEY, with_place=True)
         .groupBy(*SUMMARY_KEY)
         .agg(
-            *_price_figures(place),
+            *_price_figures("place"),
             F.when(count > 1, F.sqrt(sample_variance("price"))).alias("volatility"),
             count.alias("tick_count"),
             F.avg("rsi").alias("avg_rsi"),

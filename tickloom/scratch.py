@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.files import Files
 
@@ -50,7 +51,7 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: str | None = None, *, dictionaries: bool = True) -> DataFrame:
     """Compute ``frame`` once, as Parquet.
 
     That costs more than ``pin``, but later steps read only the columns that they need, and Spark knows its true size.
@@ -59,10 +60,23 @@ def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     folder = scratch_folder(spark, "table")
     if (made := _made_in_step.get()) is not None:
         made.append(folder)
-    frame.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder, partitionBy=partition_by)
+    writer = frame.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.option("parquet.enable.dictionary", dictionaries).parquet(folder, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(folder).select(*frame.columns)
 
 
+def materialize_ticks(ticks: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """``materialize`` for many short rows, where encoding the values takes most of the time.
+
+    Times and prices rarely repeat, so no dictionaries are tried. Timestamps are stored as plain numbers, since a
+    session's default encoding for them is slow both to write and to read.
+    """
+    times = [name for name, kind in ticks.dtypes if kind == "timestamp"]
+    plain = ticks.withColumns({name: F.unix_micros(name) for name in times})
+    stored = materialize(plain, partition_by, dictionaries=False)
+    return stored.withColumns({name: F.timestamp_micros(name) for name in times})
+
+
 @contextmanager
 def tidy_step(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that ``materialize`` made inside the block when it ends. None may be used afterwards."""

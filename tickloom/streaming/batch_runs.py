@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.times import fetch_time, floor_time, from_micros
-from tickloom.jobs.batch import BatchSettings, Run, is_finished, make_runs, run_outputs
+from tickloom.jobs.batch import BatchSettings, Run, is_finished, make_runs, needed_columns, run_outputs
 from tickloom.operators.ticks import with_event_time
-from tickloom.scratch import materialize, pin, tidy_step
+from tickloom.scratch import materialize, materialize_ticks, tidy_step
 from tickloom.sources.journal import REVISION
 from tickloom.sources.landing_area import LandingArea
 from tickloom.sources.stored_table import StoredTable
@@ -102,13 +102,16 @@ class _PeriodRuns:
         sealed = F.create_map(*(F.lit(number).cast("bigint") for run in plan for number in (run.period, run.sealed)))
         is_own = F.coalesce(F.col("claim").startswith(_PERIOD_RUN), F.lit(True))
         wanted = self._pieces.read().where(F.col("arrival") > sealed[F.col("period")])
-        pieces, claim = pin(self._ledger.with_claim(wanted).where(is_own)), plan[-1].id.replace(REVISION, "-")
-        self._ledger.open(pieces, claim, json.dumps(plan))
+        claim = plan[-1].id.replace(REVISION, "-")
         with tidy_step(self._warehouse.spark):
+            # Knowing how small the list of pieces is, Spark joins it without shuffling the ticks by file.
+            pieces = materialize(self._ledger.with_claim(wanted).where(is_own))
+            self._ledger.open(pieces, claim, json.dumps(plan))
             landed = self._landing.read(pieces)
             in_pieces = landed.join(pieces, "file_name").where("landed_at BETWEEN first_landed AND last_landed")
-            rows = materialize(with_event_time(in_pieces.select(*landed.columns, "period")), partition_by="period")
-            runs = [Run(run.id, rows.where(F.col("period") == run.period), from_micros(run.as_of)) for run in plan]
+            needed = needed_columns(in_pieces.select(*landed.columns, "period"), self._settings)
+            rows, period = materialize_ticks(with_event_time(needed), partition_by="period"), F.col("period")
+            runs = [Run(run.id, rows.where(period == run.period).drop(period), from_micros(run.as_of)) for run in plan]
             make_runs(runs, self._warehouse, self._settings)
         self._ledger.close(claim)
 
